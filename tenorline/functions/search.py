@@ -50,19 +50,22 @@ def any_of(predicates: Iterable[Column]) -> Column:
     return reduce(operator.or_, predicates) if predicates else F.lit(False)
 
 
-def from_search_box(search_text: str | None) -> Column:
-    """The predicate of ``field:pattern`` clauses joined by `` OR ``, as typed into the dashboard.
+def clauses(search_text: str | None) -> set[tuple[str, str]]:
+    """The field and pattern of each clause of ``field:pattern OR field:pattern ...``.
 
-    ``*:*`` matches every row. A clause on any field but tag, location or userid matches nothing.
+    A clause on any field but tag, location or userid matches nothing and is left out.
     """
-    clauses = (search_text or "").split(" OR ")
-    if MATCH_ALL in clauses:
-        return exists()
-    predicates = []
+    # Every row has a tag, so the search for all rows is the search for any tag.
+    written = ["tag:*" if c == MATCH_ALL else c for c in (search_text or "").split(" OR ")]
+    parts = (clause.partition(":") for clause in written)
+    return {(field, pattern) for field, colon, pattern in parts if colon and field in SEARCH_FIELDS}
+
+
+def from_search_box(search_text: str | None) -> Column:
+    """The predicate of a search as it is typed into the dashboard."""
+    typed = sorted(clauses(search_text))
+    predicates = [wildcard(field, pattern) for field, pattern in typed if "*" in pattern]
     for field in SEARCH_FIELDS:
-        patterns = {c.partition(":")[2] for c in clauses if c.startswith(f"{field}:")}
-        terms = {pattern for pattern in patterns if "*" not in pattern}
-        if terms:
+        if terms := [pattern for name, pattern in typed if name == field and "*" not in pattern]:
             predicates.append(any_term(field, terms))
-        predicates += [wildcard(field, pattern) for pattern in sorted(patterns - terms)]
     return any_of(predicates)

@@ -1,5 +1,6 @@
 """Text rules: normalisation, sentence breaks, words, tags and handles."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -63,27 +64,24 @@ def term_words(text: Column) -> Column:
     return F.array_except(F.split(spaced, " "), F.array(F.lit("")))
 
 
-def tokens(sentence: Column) -> Column:
-    """The pieces between single spaces, without trailing punctuation. ``#`` and ``@`` stay."""
-    return F.transform(
-        F.split(sentence, " "), lambda word: F.rtrim(word, F.lit(TRAILING_PUNCTUATION))
-    )
-
-
-def is_tag(
-    token: Column, min_length: int = MIN_TAG_LENGTH, stop_words: Sequence[str] = STOP_WORDS
+def tag_words(
+    sentence: Column,
+    score: Column,
+    min_length: int = MIN_TAG_LENGTH,
+    stop_words: Sequence[str] = STOP_WORDS,
 ) -> Column:
-    """Whether a token is long enough, no link and no stop word."""
-    return (
-        (F.length(token) >= min_length)
-        & ~token.startswith(LINK_PREFIX)
-        & ~token.isin(list(stop_words))
-    )
+    """A sentence's tags in order, repeats kept; null if the sentence is neutral or unscored.
 
-
-def tag_words(sentence: Column, score: Column) -> Column:
-    """A sentence's tags in order, repeats kept; null if the sentence is neutral or unscored."""
-    return F.when(score != 0, F.filter(tokens(sentence), lambda token: is_tag(token)))
+    A tag is a piece between spaces, without its trailing punctuation, that is long enough, no link
+    and no stop word. ``#``, ``@`` and brackets stay. One pattern does it all in generated code.
+    """
+    marks = re.escape(TRAILING_PUNCTUATION)
+    at_word_start, at_word_end = "(?<![^ ])", "(?![^ ])"
+    unwanted = [re.escape(LINK_PREFIX)]
+    unwanted += [f"{re.escape(word)}[{marks}]*+{at_word_end}" for word in stop_words]
+    up_to_punctuation = f"[^ ]{{{max(min_length - 1, 0)},}}[^ {marks}]"
+    pattern = f"{at_word_start}(?!{'|'.join(unwanted)}){up_to_punctuation}"
+    return F.when(score != 0, F.regexp_extract_all(sentence, F.lit(pattern), 0))
 
 
 def is_handle(value: Column) -> Column:

@@ -12,7 +12,7 @@ from tenorline.operators.clusters import communities
 from tenorline.operators.cooccurrence import related_tags
 from tenorline.operators.joins import JoinSide
 from tenorline.operators.ranking import top_per_group
-from tenorline.runtime import checkpoint
+from tenorline.runtime import checkpoint, save_table
 
 ASSIGNMENT = schemas.struct(tag=schemas.TEXT, group=schemas.TEXT)
 NO_TOPIC = "(no topic)"
@@ -23,7 +23,7 @@ GENERAL_POSTS = 20
 
 def assign_topics(tags: DataFrame, partners: int = 10, min_lift: float = 5.0) -> DataFrame:
     """Each ``tag`` that is tied to another, with its ``group``. General and lone tags get none."""
-    posted = checkpoint(tags.select("tweetid", "tag").distinct())
+    posted = save_table(tags.select("tweetid", "tag").distinct())
     limit = F.greatest(posted.agg(F.count_distinct("tweetid")).scalar() * GENERAL_SHARE, F.lit(GENERAL_POSTS))
     general = JoinSide(posted.groupBy("tag").count().where(F.col("count") > limit).select("tag"))
     related = related_tags(general.joined_to(posted, ["tag"], "left_anti"), ["tweetid"], partners)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tenorline.operators.frames import union_all
 from tenorline.operators.joins import JoinSide, skew_join
-from tenorline.runtime import checkpoint, measured_checkpoint
+from tenorline.runtime import checkpoint, measured, save_table
 
 # How many levels of a search are kept as separate tables before they are written as one.
 _LEVELS_PER_TABLE = 16
@@ -24,7 +24,7 @@ def distances(links: DataFrame, start: DataFrame) -> DataFrame:
 
     ``via`` is the smallest user one hop nearer who links there. There is no limit on length.
     """
-    links = checkpoint(links)
+    links = save_table(links)
     level = JoinSide(start.select("userid", F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via")))
     levels = [level.rows]
     while level.count:
@@ -36,7 +36,7 @@ def distances(links: DataFrame, start: DataFrame) -> DataFrame:
         level = JoinSide(found.join(union_all(levels).select("userid"), "userid", "left_anti"))
         levels.append(level.rows)
         if len(levels) > _LEVELS_PER_TABLE:
-            levels = [checkpoint(union_all(levels))]
+            levels = [save_table(union_all(levels))]
     return union_all(levels)
 
 
@@ -47,7 +47,7 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     shrinks a chain by a steady factor, so the passes grow with the logarithm of its length
     (Bögeholz et al., "In-database connected component analysis", 2020).
     """
-    pairs, size = measured_checkpoint(_both_ways(links.select("src", "dst")), links=F.count("*"))
+    pairs, size = measured(save_table, _both_ways(links.select("src", "dst")), links=F.count("*"))
     merges = []
     for number in count():
         if not size["links"]:
@@ -62,7 +62,7 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         merge = JoinSide(_moves(first.select("src", F.least(place("src"), "first")["node"].alias("dst"))))
         merges.append(merge)
         remaining = _renamed(pairs, merge, "src", "dst").where(F.col("src") != F.col("dst")).distinct()
-        pairs, size = measured_checkpoint(remaining, links=F.count("*"))
+        pairs, size = measured(save_table, remaining, links=F.count("*"))
     return _groups(nodes, merges)
 
 
@@ -74,7 +74,7 @@ def communities(nodes: DataFrame, links: DataFrame, min_gain: float = 0.02) -> D
     larger and itself stays. Passes go on until modularity grows by less than the share ``min_gain``.
     All sums are of whole numbers, so the same input always gives the same communities.
     """
-    pairs, size = measured_checkpoint(_both_ways(links), total=F.sum("weight"))
+    pairs, size = measured(save_table, _both_ways(links), total=F.sum("weight"))
     total = size["total"]
     merges, best, kept = [], float("-inf"), 0
     while total:
@@ -93,7 +93,7 @@ def communities(nodes: DataFrame, links: DataFrame, min_gain: float = 0.02) -> D
             break
         merges.append(merge)
         renamed = _renamed(pairs, merge, "src", "dst")
-        pairs = checkpoint(renamed.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+        pairs = save_table(renamed.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
     return _groups(nodes, merges[:kept])
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tenorline.operators.joins import JoinSide, skew_join
 from tenorline.operators.ranking import top_per_group
-from tenorline.runtime import checkpoint
+from tenorline.runtime import save_table
 
 MIN_SHARED = 2
 MAX_BASKET = 256
@@ -34,7 +34,7 @@ def related_tags(
     ``lift`` is how many times more often the two meet than they would by chance.
     """
     basket = list(basket)
-    members = checkpoint(tags.select(*basket, "tag").distinct())
+    members = save_table(tags.select(*basket, "tag").distinct())
     counts = JoinSide(members.groupBy("tag").agg(F.count("*").alias("own")).where(F.col("own") >= MIN_SHARED))
     sizes = members.groupBy(basket).count()
     outsized = JoinSide(sizes.where(F.col("count") > max_basket).select(basket))

@@ -102,8 +102,7 @@ def repliedto_edges(sentences: DataFrame) -> DataFrame:
 
 
 def mentions_edges(sentences: DataFrame) -> DataFrame:
-    mentioned = sentences.select("tweet_id", F.explode(handles(F.col("mentions"))).alias("userid"))
-    return _edges("mentions", mentioned.distinct(), ["tweet_id"], ["userid"])
+    return _edges("mentions", users.mentions(sentences), ["tweet_id"], ["userid"])
 
 
 def post_edges(posts: DataFrame, *keep: str) -> DataFrame:

@@ -11,6 +11,7 @@ several steps run as one Spark job.
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from tenorline.operators.joins import SALT, JoinSide, hot_keys, replicate, scatt
 from tenorline.runtime import cached, checkpoint, session_settings, shuffle_partitions
 
 DAMPING = 0.85
-STEPS_PER_JOB = 7
+STEPS_PER_JOB = 6
+_EXTRAPOLATE_AFTER_JOBS = 3
 # No account has the empty handle.
 _POOL = ""
 # Re-planning after every shuffle would cost more than the steps, and would undo the partitioning
@@ -39,11 +41,13 @@ def page_rank(links: DataFrame, seeds: DataFrame, tolerance: float = 0.01) -> Da
         horizon = math.log(max(walk.seed_count, 1) / (1 - DAMPING)) / -math.log(DAMPING)
         enough = tolerance / (horizon / STEPS_PER_JOB + 1 / (1 - DAMPING**STEPS_PER_JOB))
         before = walk.advance(walk.start(), STEPS_PER_JOB)
-        while True:
+        for job in count(2):
             after = walk.advance(before, STEPS_PER_JOB)
-            if _largest_change(before, after) <= enough:
+            changes = _changes(before, after)
+            largest = changes.agg(F.max(F.try_divide(F.abs("change"), F.abs("value")))).first()[0]
+            if (largest or 0.0) <= enough:
                 return walk.finish(after)
-            before = after
+            before = _extrapolated(changes) if job == _EXTRAPOLATE_AFTER_JOBS else after
 
 
 def page_rank_after(links: DataFrame, seeds: DataFrame, steps: int) -> DataFrame:
@@ -102,7 +106,7 @@ def _shares(links: DataFrame, seeds: DataFrame) -> tuple[DataFrame, int]:
     """What ``share`` of its value each ``src`` passes to ``dst``, and the node that then holds it."""
     seeds = JoinSide(seeds.where(F.col("weight") > 0), total=F.sum("weight"))
     degrees = JoinSide(links.groupBy("src").agg(F.count("*").alias("degree")))
-    direct = degrees.joined_to(links, ["src"]).select("src", "dst", (1 / F.col("degree")).alias("share"))
+    direct = degrees.joined_to(links, ["src"], size="degree").select("src", "dst", (1 / F.col("degree")).alias("share"))
     weight = F.col("weight") / F.lit(seeds.measures["total"])
     from_pool = seeds.rows.select(F.lit(_POOL), "userid", weight)
     # A link to itself that carries nothing keeps the pool among the values in every step.
@@ -117,7 +121,18 @@ def _received(passing: DataFrame) -> DataFrame:
     return passing.groupBy(F.col("dst").alias("src")).agg(F.sum(passed * F.col("share")).alias("value"))
 
 
-def _largest_change(before: DataFrame, after: DataFrame) -> float:
+def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
     paired = after.join(before.withColumnRenamed("value", "before"), "src", "left")
-    change = F.try_divide(F.abs(F.col("value") - F.coalesce("before", F.lit(0.0))), "value")
-    return paired.agg(F.max(change)).first()[0] or 0.0
+    change = F.col("value") - F.coalesce("before", F.lit(0.0))
+    return paired.select("src", "value", change.alias("change"))
+
+
+def _extrapolated(changes: DataFrame) -> DataFrame:
+    """Jump to where the slowest part of the error is heading, which saves a third of the steps.
+
+    Closed circles of users settle at exactly the rate of the damping (Haveliwala et al.,
+    "Computing PageRank using Power Extrapolation", 2003). The test for convergence is unaffected.
+    """
+    rate = DAMPING**STEPS_PER_JOB
+    ahead = F.col("value") + F.col("change") * rate / (1 - rate)
+    return checkpoint(changes.select("src", ahead.alias("value")))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tenorline.runtime import measured_checkpoint, shuffle_partitions
+from tenorline.runtime import checkpoint, measured, shuffle_partitions
 
 # A key is hot above this many rows, and is then cut into pieces of about this size.
 ROWS_PER_PIECE = 50_000
@@ -19,17 +19,21 @@ _ROW_OVERHEAD_BYTES = 32
 SALT = "_salt"
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str], rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
-    """The commonest keys of ``rows`` by their hash, with the number of pieces each is cut into."""
-    sizes = rows.groupBy(F.xxhash64(*on).alias("_key")).count()
-    pieces = F.least(
-        F.ceil(F.col("count") / rows_per_piece), F.lit(shuffle_partitions(rows.sparkSession) * 4)
-    )
+def hot_keys(rows: DataFrame, on: Sequence[str], size: str | None = None) -> DataFrame:
+    """The commonest keys of ``rows`` by their hash, with the number of pieces each is cut into.
+
+    Where the rows of each key are counted already, ``size`` names that column.
+    """
+    key = F.xxhash64(*on).alias("_key")
+    sizes = rows.groupBy(key).count() if size is None else rows.select(key, F.col(size).alias("count"))
+    most_pieces = shuffle_partitions(rows.sparkSession) * 4
+    pieces = F.least(F.ceil(F.col("count") / ROWS_PER_PIECE), F.lit(most_pieces))
     return (
-        sizes.where(F.col("count") > rows_per_piece)
+        sizes.where(F.col("count") > ROWS_PER_PIECE)
         .orderBy(F.desc("count"), "_key")
         .limit(MAX_HOT_KEYS)
-        .select("_key", pieces.cast("int").alias("_pieces"))
+        .groupBy("_key")
+        .agg(F.max(pieces).cast("int").alias("_pieces"))
     )
 
 
@@ -50,16 +54,17 @@ def skew_join(
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    rows_per_piece: int = ROWS_PER_PIECE,
+    size: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which the hot keys of ``rows`` are salted.
 
     Spark's own skew handling passes over a join whose other side is an aggregate on the same key,
-    which is the usual case here. Only the hot keys' rows of ``lookup`` are repeated.
+    which is the usual case here. Only the hot keys' rows of ``lookup`` are repeated. Finding them
+    costs a pass over ``rows``, unless ``lookup`` has a column ``size`` that about counts them.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the rows of the lookup side")
-    hot = hot_keys(rows, on, rows_per_piece)
+    hot = hot_keys(rows, on) if size is None else hot_keys(lookup, on, size)
     return scatter(rows, on, hot).join(replicate(lookup, on, hot), [*on, SALT], how).drop(SALT)
 
 
@@ -75,21 +80,26 @@ class JoinSide:
         texts = [field.name for field in rows.schema.fields if isinstance(field.dataType, StringType)]
         lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name in texts]
         row_bytes = sum(lengths, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)))
-        self.rows, self.measures = measured_checkpoint(
-            rows, count=F.count("*"), bytes=F.sum(row_bytes), **aggregates
+        self.rows, self.measures = measured(
+            checkpoint, rows, count=F.count("*"), bytes=F.sum(row_bytes), **aggregates
         )
         self.count = self.measures["count"]
         limit = MAX_BROADCAST_BYTES if max_broadcast_bytes is None else max_broadcast_bytes
         self.is_small = (self.measures["bytes"] or 0) <= limit
 
     def joined_to(
-        self, other: DataFrame, on: Sequence[str], how: str = "inner", **renamed: str
+        self,
+        other: DataFrame,
+        on: Sequence[str],
+        how: str = "inner",
+        size: str | None = None,
+        **renamed: str,
     ) -> DataFrame:
         """``other`` joined with this table, whose columns are first renamed as ``old=new``."""
         side = self.rows.toDF(*[renamed.get(name, name) for name in self.rows.columns])
         if self.is_small:
             return other.join(F.broadcast(side), list(on), how)
-        return skew_join(other, side, on, how)
+        return skew_join(other, side, on, how, size)
 
 
 def _with_pieces(rows: DataFrame, on: Sequence[str], hot: DataFrame) -> DataFrame:

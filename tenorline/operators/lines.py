@@ -71,7 +71,7 @@ def posts_as_lines(scored_posts: DataFrame) -> DataFrame:
     texts = F.concat(F.array(*_TEXT_FIELDS), F.col("sentences.sentence"))
     writable = ~F.exists(texts, line_format.breaks_line)
     return scored_posts.select(
-        *POST_FIELDS, line_format.write_line(items).alias("value"), writable.alias("writable")
+        *POST_FIELDS, "version", line_format.write_line(items).alias("value"), writable.alias("writable")
     )
 
 

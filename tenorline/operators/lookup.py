@@ -2,21 +2,31 @@
 
 import json
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
 from tenorline.operators.joins import skew_join
 
-MAX_INLINE_ENTRIES = 10_000
-MAX_INLINE_BYTES = 2 * 1024 * 1024
+MAX_INLINE_ENTRIES = 30_000
+MAX_INLINE_BYTES = 4 * 1024 * 1024
 _ENTRIES_PER_BUCKET = 2
 
 Find = Callable[[Column], Column]
 
 
+def constant_map(entries: Mapping[str, object], value_type: DataType) -> Find:
+    """A function from a key column to its value in ``entries``, or null, in constant time."""
+    # Spark searches a map entry by entry, so the entries are hashed into many tiny maps.
+    buckets = [{} for _ in range(len(entries) // _ENTRIES_PER_BUCKET + 1)]
+    for key, value in entries.items():
+        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
+    maps = F.from_json(F.lit(json.dumps(buckets)), ArrayType(MapType(StringType(), value_type)))
+    return lambda key: F.get(maps, (F.crc32(key.cast("binary")) % len(buckets)).cast("int"))[key]
+
+
 class Lookup:
     """A table with a unique text ``key`` and a ``value``, for rows that each need many keys.
 
@@ -60,11 +70,5 @@ class Lookup:
         size = sum(len(key) + len(value) for key, value in entries)
         if len(entries) > max_entries or size > MAX_INLINE_BYTES:
             return None
-
-        # Spark searches a map entry by entry, so the table is hashed into many tiny maps.
-        buckets = [{} for _ in range(len(entries) // _ENTRIES_PER_BUCKET + 1)]
-        for key, value in entries:
-            buckets[zlib.crc32(key.encode()) % len(buckets)][key] = json.loads(value)[0]
-        maps_type = ArrayType(MapType(StringType(), self._table.schema["value"].dataType))
-        maps = F.from_json(F.lit(json.dumps(buckets)), maps_type)
-        return lambda key: F.get(maps, (F.crc32(key.cast("binary")) % len(buckets)).cast("int"))[key]
+        values = {key: json.loads(value)[0] for key, value in entries}
+        return constant_map(values, self._table.schema["value"].dataType)

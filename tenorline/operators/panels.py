@@ -72,9 +72,14 @@ def time_histograms(hits: DataFrame, layouts: Mapping[str, tuple[TimeRange, Span
     time = F.col("datetime")
     chosen = list(layouts.values())
     numbers = [_bucket_number(time, period, gap) for period, gap in chosen]
+    instants = hits.where(_covering(period for period, _ in chosen).holds(time))
+    if len(chosen) > 1:
+        # Times are whole seconds, so counting them first spares each row its many placements.
+        instants = instants.groupBy(time).agg(F.count("*").alias("hits"))
+    else:
+        instants = instants.withColumn("hits", F.lit(1))
     counted = (
-        hits.where(_covering(period for period, _ in chosen).holds(time))
-        .select(F.posexplode(F.array(*numbers)).alias("layout", "bucket"), F.lit(1).alias("hits"))
+        instants.select(F.posexplode(F.array(*numbers)).alias("layout", "bucket"), "hits")
         .where(F.col("bucket").isNotNull())
     )
     sizes = F.lit([_bucket_count(period, gap) for period, gap in chosen])

@@ -1,38 +1,39 @@
-"""Answering many saved searches together."""
+"""Answering many saved searches together, without pairing rows with searches.
 
+Up to 63 searches share one scan. Each is a bit of a 64-bit word, and a row's word says which of
+them it answers. Rows are then counted by word, and only the few distinct words are taken apart.
+"""
+
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tenorline import schemas
 from tenorline.functions import search
 from tenorline.functions.times import TimeRange
-from tenorline.operators.frames import mean, union_all
+from tenorline.operators.frames import mean, union_all, with_costly_columns
+from tenorline.operators.lookup import constant_map
 
 DEFAULT_SPAN_HOURS = 24
-SEARCHES_PER_SCAN = 250
+_SEARCHES_PER_SCAN = 63
 # Longer than any history, yet short enough to stay within the calendar.
-_LONGEST_SPAN_HOURS = 24 * 365 * 1000
+_LONGEST_SPAN_HOURS = 24 * 365 * 400
 
 
-def answer_searches(
-    tags: DataFrame, searches: DataFrame, now: datetime, per_scan: int = SEARCHES_PER_SCAN
-) -> DataFrame:
+def answer_searches(tags: DataFrame, searches: DataFrame, now: datetime) -> DataFrame:
     """Per saved search: its hits, their distinct posts and their mean sentiment.
 
-    Each search looks back its own ``span_hours`` from the start of the current hour and forward to
-    that hour's end. The searches are compiled to predicates, ``per_scan`` at a time, and each scan
-    tells every row which searches it answers. Rows and searches are never paired up.
+    Each search looks back its own ``span_hours`` from the start of the current hour, and forward
+    to that hour's end.
     """
-    unanswered = searches.select(
-        "search_id",
-        F.lit(0).alias("hits"),
-        F.lit(0).alias("posts"),
-        F.lit(0.0).alias("total"),
-        F.lit(0).alias("scored"),
-    )
-    answers = [_hits_per_post(tags, page, now) for page in _pages(searches, per_scan)]
+    nothing = {"hits": F.lit(0), "posts": F.lit(0), "total": F.lit(0.0), "scored": F.lit(0)}
+    unanswered = searches.select("search_id").withColumns(nothing)
+    end = TimeRange.relative(now, "1h").end
+    answers = [_partial_answers(tags, page, end) for page in _pages(searches)]
     return (
         union_all([unanswered, *answers])
         .groupBy("search_id")
@@ -44,38 +45,64 @@ def answer_searches(
     )
 
 
-def _pages(searches: DataFrame, size: int) -> Iterator[list[Row]]:
+def _pages(searches: DataFrame) -> Iterator[list[Row]]:
     remaining = searches
-    while page := remaining.orderBy("search_id").take(size):
+    while page := remaining.orderBy("search_id").take(_SEARCHES_PER_SCAN):
         yield page
-        if len(page) < size:
+        if len(page) < _SEARCHES_PER_SCAN:
             return
         remaining = searches.where(F.col("search_id") > page[-1].search_id)
 
 
-def _hits_per_post(tags: DataFrame, searches: Sequence[Row], now: datetime) -> DataFrame:
-    this_hour = TimeRange.relative(now, "1h").end - timedelta(hours=1)
-
-    def start(saved: Row) -> datetime:
-        hours = DEFAULT_SPAN_HOURS if saved.span_hours is None else saved.span_hours
-        return this_hour - timedelta(hours=max(min(hours, _LONGEST_SPAN_HOURS), -2))
+def _partial_answers(tags: DataFrame, searches: Sequence[Row], end: datetime) -> DataFrame:
+    by_start, by_clause = defaultdict(int), defaultdict(int)
+    for bit, saved in enumerate(searches):
+        by_start[_start(saved.span_hours, end)] |= 1 << bit
+        for clause in search.clauses(saved.search_text):
+            by_clause[clause] |= 1 << bit
 
     time = F.col("datetime")
-    matched = [
-        F.when((time >= F.lit(start(saved))) & search.from_search_box(saved.search_text), saved.search_id)
-        for saved in searches
-    ]
-    covered = TimeRange(min(map(start, searches)), this_hour + timedelta(hours=1))
-    search_ids = F.explode(F.array_compact(F.array(*matched)).cast("array<long>"))
-    return (
-        tags.where(covered.holds(time))
-        .select(search_ids.alias("search_id"), "tweetid", "sentiment")
-        .groupBy("search_id", "tweetid")
+    in_span = _union([F.when(time >= F.lit(start), bits) for start, bits in by_start.items()])
+    recent = tags.where(TimeRange(min(by_start), end).holds(time))
+    rows = with_costly_columns(recent, word=_matched(by_clause).bitwiseAND(in_span))
+    # Rows are counted by their own word, and posts by the union of their rows' words.
+    counted = (
+        rows.where(F.col("word") != 0)
+        .withColumn("bits", F.col("word"))
+        .groupingSets([["word"], ["tweetid"]], "word", "tweetid")
         .agg(
+            F.bit_or("bits").alias("bits"),
             F.count("*").alias("hits"),
-            F.lit(1).alias("posts"),
             F.sum("sentiment").alias("total"),
             F.count("sentiment").alias("scored"),
         )
-        .drop("tweetid")
     )
+    of_rows = F.col("word").isNotNull()
+    by_word = counted.groupBy("bits").agg(
+        F.count_if(~of_rows).alias("posts"),
+        *[F.sum(F.when(of_rows, F.col(name))).alias(name) for name in ("hits", "total", "scored")],
+    )
+    ids = F.array(*[F.lit(saved.search_id).cast("long") for saved in searches])
+    answered = F.filter(ids, lambda _, bit: F.bit_get("bits", bit) == 1)
+    return by_word.withColumn("search_id", F.explode(answered)).drop("bits")
+
+
+def _start(span_hours: int | None, end: datetime) -> datetime:
+    hours = DEFAULT_SPAN_HOURS if span_hours is None else span_hours
+    # Any span below minus one hour starts after the end, and so holds nothing.
+    return end - timedelta(hours=1 + max(min(hours, _LONGEST_SPAN_HOURS), -2))
+
+
+def _matched(by_clause: dict[tuple[str, str], int]) -> Column:
+    """The searches whose text a row matches. All exact terms of a field cost one lookup."""
+    words = [F.when(search.wildcard(*c), bits) for c, bits in by_clause.items() if "*" in c[1]]
+    for field in search.SEARCH_FIELDS:
+        terms = {p: bits for (name, p), bits in by_clause.items() if name == field and "*" not in p}
+        if terms:
+            words.append(constant_map(terms, schemas.LONG)(F.col(field)))
+    return _union(words)
+
+
+def _union(words: Sequence[Column]) -> Column:
+    none = F.lit(0).cast("long")
+    return reduce(lambda all_, word: all_.bitwiseOR(F.coalesce(word.cast("long"), none)), words, none)

@@ -26,6 +26,11 @@ def all_users(sentences: DataFrame) -> DataFrame:
     return appearances(sentences).select("userid").distinct()
 
 
+def mentions(sentences: DataFrame) -> DataFrame:
+    """The distinct pairs of a ``tweet_id`` and a ``userid`` that it mentions."""
+    return sentences.select("tweet_id", F.explode(handles(F.col("mentions"))).alias("userid")).distinct()
+
+
 def addressed(sentences: DataFrame, *keep: str) -> DataFrame:
     """Each row once for every other user it mentions or answers, from author ``src`` to ``dst``."""
     others = F.array_union(handles(F.col("mentions")), F.array("reply_to"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.functions.text import is_handle
-from tenorline.operators.joins import JoinSide, skew_join
+from tenorline.operators.joins import JoinSide
 from tenorline.operators.keys import greatest_per_key
 from tenorline.operators.ranking import top, top_per_group
 from tenorline.operators.users import RANKING_SIZE
@@ -19,10 +19,10 @@ def path_counts(sentences: DataFrame, tags: DataFrame) -> DataFrame:
     sentences = sentences.withColumnRenamed("tweet_id", "tweetid")
     line = ["tweetid", "sentence_line"]
     authors = sentences.where(is_handle(F.col("user_id"))).select("tweetid", F.col("user_id").alias("userid"))
-    # The stored sentences are looked up with their authors attached, so that the far larger tag
-    # table takes part in only one join.
-    written = skew_join(sentences.select(line).distinct(), authors.distinct(), ["tweetid"])
-    paths = skew_join(tags.select(*line, "tag").distinct(), written, line)
+    # Copies collapse before either join, which therefore meets no user and no tag as a key, only
+    # posts. Both its sides are shuffled for it, so adaptive execution can split an outsized post.
+    written = sentences.select(line).distinct().join(authors.distinct(), "tweetid")
+    paths = tags.select(*line, "tag").distinct().join(written, line)
     return paths.groupBy("userid", "tag").agg(F.count("*").alias("paths"))
 
 
@@ -73,13 +73,14 @@ def similar_users(tags: DataFrame, userid: str, k: int = RANKING_SIZE) -> DataFr
     """The other users whose set of tags is most like one user's, by Jaccard similarity."""
     written = tags.where(is_handle(F.col("userid"))).select("userid", "tag")
     own = written.where(F.col("userid") == userid).select("tag").distinct()
-    others = written.where(F.col("userid") != userid).distinct()
+    vocabulary = JoinSide(own.withColumn("common", F.lit(True)))
     sizes = (
-        skew_join(others, own.withColumn("common", F.lit(True)), ["tag"], "left")
+        vocabulary.joined_to(written.where(F.col("userid") != userid), ["tag"], "left")
+        .distinct()
         .groupBy("userid")
         .agg(F.count("common").alias("shared"), F.count("*").alias("size"))
         .where(F.col("shared") > 0)
     )
-    either = F.col("size") + own.agg(F.count("*")).scalar() - F.col("shared")
+    either = F.col("size") + vocabulary.count - F.col("shared")
     scored = sizes.select("userid", "shared", (F.col("shared") / either).alias("similarity"))
     return top(scored, [F.desc("similarity"), "userid"], k)

@@ -96,6 +96,20 @@ def result_pages(
     return export.read().select("row_no", "page_no", "datetime", "location", "sentiment", "tag", "userid")
 
 
+def result_page(
+    spark: SparkSession,
+    data_dir: str,
+    page: int = 1,
+    sort: str = "sentiment",
+    descending: bool = True,
+    now: datetime = NOW,
+    span: str = SPAN,
+) -> DataFrame:
+    """One page of hits by its number, counted from 0, with the table sorted on any column."""
+    order = panels.result_order(sort, descending)
+    return panels.result_page(_hits(spark, data_dir, now, span), page, order=order)
+
+
 def export_facets(
     spark: SparkSession, data_dir: str, now: datetime = NOW, span: str = SPAN, out: str | None = None
 ) -> DataFrame:

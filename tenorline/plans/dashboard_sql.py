@@ -59,6 +59,10 @@ TAG_CLOUD = f"WITH {_HITS} SELECT rank_no, tag, hits FROM ({_TOP_TAGS})"
 RESULT_PAGES = f"""WITH {_HITS}
 SELECT row_no, (row_no - 1) // 25 AS page_no, datetime, location, sentiment, tag, userid FROM ({_FETCHED})"""
 
+_BY_SENTIMENT = ranked("FROM hits", f"sentiment DESC NULLS LAST, datetime, {_KEY}", 50, rank="row_no")
+SECOND_PAGE_BY_SENTIMENT = f"""WITH {_HITS}
+SELECT row_no, 1 AS page_no, * EXCLUDE (row_no) FROM ({_BY_SENTIMENT}) WHERE row_no > 25"""
+
 EXPORTED_FACETS = f"""WITH {_HITS}
 SELECT 'location' AS facet, rank_no, location AS label, hits, NULL::DOUBLE AS mean_sentiment
 FROM ({ranked(_LOCATION_COUNTS, "hits DESC, location", 10_000)})

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenorline import schemas
+from tenorline.functions import text
 from tenorline.functions.times import TimeRange
 from tenorline.operators import lines, messages, panels, posts
 from tenorline.operators.frames import zero_within
@@ -14,11 +15,11 @@ from tenorline.operators.rows import sentence_rows, tag_rows
 from tenorline.operators.scoring import LexiconScorer
 from tenorline.operators.tracking import TermTracker
 from tenorline.plans import defaults
-from tenorline.runtime import checkpoint, scratch_folder, spread
+from tenorline.runtime import save_table, scratch_folder, spread
 from tenorline.sources.dataset import Dataset
 from tenorline.sources.snapshots import Snapshots
 from tenorline.sources.store import TAG_TABLE, Store
-from tenorline.streaming.consumer import PostConsumer
+from tenorline.streaming.consumer import LineConsumer, PostConsumer, stream_lines
 from tenorline.streaming.producer import SAMPLE_RATE, Producer
 
 
@@ -30,7 +31,7 @@ def read_feed_json(spark: SparkSession, data_dir: str, out: str | None = None) -
     classified = messages.classify_messages(spread(Dataset(spark, data_dir).feed_messages.read()))
     corrupt = F.col("kind") == "corrupt"
     # Only a corrupt message's text is needed again, so only that is saved with the parsed fields.
-    parsed = checkpoint(classified.withColumn("body", F.when(corrupt, F.col("body"))))
+    parsed = save_table(classified.withColumn("body", F.when(corrupt, F.col("body"))))
     out = out or scratch_folder(spark, "feed")
     Snapshots(spark, f"{out}/quarantine", schemas.FEED_MESSAGES).publish(parsed.where(corrupt))
     return messages.describe_messages(parsed)
@@ -42,6 +43,26 @@ def track_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return TermTracker(data.tracked_terms.read()).deliveries(spread(data.raw_posts.read().select("id", "text")))
 
 
+def filter_languages(
+    spark: SparkSession, data_dir: str, languages: Sequence[str] | None = defaults.LANGUAGES
+) -> DataFrame:
+    """The deliveries in the chosen languages."""
+    chosen = posts.filter_languages(Dataset(spark, data_dir).raw_posts.read(), languages)
+    return chosen.select("id", "received_at", "lang", "text")
+
+
+def sample_posts(spark: SparkSession, data_dir: str, rate: float = SAMPLE_RATE) -> DataFrame:
+    """The deliveries of a fair share of the posts, the same in every run."""
+    chosen = posts.sample_posts(Dataset(spark, data_dir).raw_posts.read(), rate)
+    return chosen.select("id", "received_at", "lang", "text")
+
+
+def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery's text as the sentence splitter sees it: no line breaks, pipes or quotes."""
+    cleaned = text.clean(F.col("text")).alias("text")
+    return Dataset(spark, data_dir).raw_posts.read().select("id", "received_at", cleaned)
+
+
 def flatten_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered post with an author, as the flat, normalised fields that the tables store."""
     return posts.flatten(Dataset(spark, data_dir).raw_posts.read())
@@ -112,8 +133,22 @@ def backfill_sentences_from_posts(spark: SparkSession, data_dir: str, out: str |
     return store.sentences.read()
 
 
+def feed_to_tag_cloud(
+    spark: SparkSession, data_dir: str, now: datetime = defaults.NOW, out: str | None = None
+) -> DataFrame:
+    """The deployed chain: JSON feed, producer, text files, consumer, store, and a panel over it."""
+    data, out = Dataset(spark, data_dir), out or scratch_folder(spark, "chain")
+    scorer = LexiconScorer(data.lexicon.read())
+    producer = Producer(spark, f"{out}/producer", scorer, terms=data.tracked_terms.read())
+    producer.catch_up(messages.posts_in(messages.classify_messages(data.feed_messages.stream())))
+    store = Store(spark, f"{out}/store")
+    LineConsumer(store).catch_up(stream_lines(spark, producer.lines.path, "text"))
+    return panels.tag_cloud(store.tags.read(TimeRange.relative(now)))
+
+
 def _publish(spark: SparkSession, data: Dataset, out: str | None, **selection) -> DataFrame:
-    producer = Producer(spark, out or scratch_folder(spark, "producer"), LexiconScorer(data.lexicon.read()), **selection)
+    scorer = LexiconScorer(data.lexicon.read())
+    producer = Producer(spark, out or scratch_folder(spark, "producer"), scorer, **selection)
     producer.catch_up(data.raw_posts.stream())
     published = lines.parse_lines(producer.lines.read_all())
     fields = [name for name in posts.POST_FIELDS if name != "retweet"]

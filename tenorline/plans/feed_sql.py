@@ -43,24 +43,27 @@ matches AS (
     WHERE len(wanted) > 0 AND list_has_all(words, wanted))"""
 
 _SAMPLED = "('0x' || md5(id::VARCHAR)[:8])::BIGINT < 0.1 * 4294967296"
+_TRACKED = "delivery IN (SELECT delivery FROM matches)"
 
 
-def _published(chosen: str) -> str:
+def _published(chosen: str, position: str = "sentence_no") -> str:
     texts = "concat_ws(chr(1), user_id, location, reply_to, mentions, sentence)"
     return rf"""WITH {_POSTS}
-    SELECT tweet_id, user_id, datetime, location, reply_to, mentions, sentence_no, sentence, score
+    SELECT tweet_id, user_id, datetime, location, reply_to, mentions, {position}, sentence, score
     FROM scored_sentences WHERE {chosen}
     QUALIFY NOT bool_or(regexp_matches({texts}, '[\r\n]|~\|,~|@@\^[%^]')) OVER (PARTITION BY delivery)"""
 
 
-FEED_MESSAGES = rf"""
-WITH kinds AS (
-    SELECT message_no, CASE WHEN regexp_full_match(body, '\s*') THEN 'blank'
+_KINDS = r"""
+kinds AS (
+    SELECT message_no, received_at, CASE WHEN regexp_full_match(body, '\s*') THEN 'blank'
         WHEN NOT json_valid(body) THEN 'corrupt'
         WHEN json_type(body) <> 'OBJECT' THEN 'corrupt'
         WHEN json_type(body, '$.id') IN ('BIGINT', 'UBIGINT') THEN 'post' ELSE 'other' END AS kind,
         if(kind = 'post', body, NULL)::JSON AS post
-    FROM feed_messages)
+    FROM feed_messages)"""
+
+FEED_MESSAGES = f"""WITH {_KINDS}
 SELECT message_no, kind, (post ->> 'id')::BIGINT AS id,
     {utc("try_cast(post ->> 'created_at' AS TIMESTAMPTZ)")} AS created_at,
     post ->> '$.user.screen_name' AS screen_name, post ->> '$.user.location' AS location,
@@ -70,6 +73,14 @@ FROM kinds"""
 
 TERM_MATCHES = f"WITH {_POSTS} SELECT id, term, count(*) AS deliveries FROM matches GROUP BY ALL"
 
+_DELIVERIES = f"SELECT id, {utc('received_at')} AS received_at, lang, text FROM raw_posts"
+
+POSTS_IN_LANGUAGES = f"{_DELIVERIES} WHERE lower(lang) IN ('en', 'es')"
+
+SAMPLED_POSTS = f"{_DELIVERIES} WHERE {_SAMPLED}"
+
+CLEANED_TEXTS = f"WITH {_POSTS} SELECT id, received_at, cleaned AS text FROM posts"
+
 FLAT_POSTS = f"""WITH {_POSTS}
 SELECT tweet_id, user_id, datetime, location, reply_to, mentions, retweet FROM posts WHERE user_id IS NOT NULL"""
 
@@ -82,7 +93,7 @@ _RECENT_TAG_MEANS = f"""
     FROM post_tags WHERE {IN_RANGE} GROUP BY tag"""
 TOP_TAG_SENTIMENT = f"WITH {_POSTS} {ranked(_RECENT_TAG_MEANS, 'hits DESC, tag', 20)}"
 
-TRACKED_SENTENCES = _published("lower(lang) IN ('en', 'es') AND delivery IN (SELECT delivery FROM matches)")
+TRACKED_SENTENCES = _published(f"lower(lang) IN ('en', 'es') AND {_TRACKED}")
 
 SAMPLED_SENTENCES = _published(_SAMPLED)
 
@@ -92,3 +103,15 @@ SENTENCES_OF_POSTS = f"""WITH {_POSTS}
 SELECT {SENTENCE_COLUMNS} FROM (SELECT *, score::FLOAT AS sentiment FROM scored_sentences)
 QUALIFY row_number() OVER (PARTITION BY user_id, tweet_id, datetime, sentence_line
     ORDER BY received_at DESC, sentence DESC, location DESC, reply_to DESC, mentions DESC) = 1"""
+
+_FEED_TAG_COUNTS = f"""
+    SELECT tag, count(DISTINCT (datetime, user_id, tweet_id, sentence_line)) AS hits
+    FROM ({tagged(_published(_TRACKED, "sentence_line"))}) WHERE {IN_RANGE} GROUP BY tag"""
+TAG_CLOUD_OF_FEED = f"""WITH {_KINDS},
+raw_posts AS (
+    SELECT received_at, unnest(json_transform(post, '{{
+        "id": "BIGINT", "text": "VARCHAR", "created_at": "TIMESTAMPTZ", "in_reply_to_screen_name": "VARCHAR",
+        "user": {{"screen_name": "VARCHAR", "location": "VARCHAR"}},
+        "entities": {{"user_mentions": [{{"screen_name": "VARCHAR"}}]}}}}'))
+    FROM kinds WHERE kind = 'post')
+{ranked(_FEED_TAG_COUNTS, "hits DESC, tag", 20)}"""

@@ -1,5 +1,6 @@
 """Jobs that load the graph, keep it current and walk it."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from tenorline.operators import graph, traversals, users
 from tenorline.operators.frames import union_all
 from tenorline.operators.graph import TableGraph
 from tenorline.operators.places import Gazetteer
-from tenorline.plans.defaults import AUTHOR, LAST_GRAPH_LOAD, TAG, YESTERDAY
+from tenorline.plans.defaults import AUTHOR, LAST_GRAPH_LOAD, PUBLIC_FIGURE, TAG, YESTERDAY
 from tenorline.runtime import checkpoint, run_together, scratch_folder
 from tenorline.sources.dataset import Dataset
 from tenorline.sources.graph_store import DEFAULT_GRAPH, GraphStore
@@ -115,6 +116,37 @@ def lines_to_graph_rankings(
     )
 
 
+def find_vertices(spark: SparkSession, data_dir: str, label: str = "user", key: str | None = None) -> DataFrame:
+    """All vertices of a label with their properties or, given its key, the one."""
+    found = traversals.find_vertices(_table_graph(Dataset(spark, data_dir)), label, *([key] if key else []))
+    return found.drop("origin")
+
+
+def out_degree(spark: SparkSession, data_dir: str, label: str = "tweeted") -> DataFrame:
+    """How many edges of a label leave each vertex that they can leave, zeros included."""
+    degrees = traversals.out_degree(_table_graph(Dataset(spark, data_dir)), label)
+    return degrees.withColumnRenamed("paths", "edges")
+
+
+def hop_out(
+    spark: SparkSession, data_dir: str, userid: str = AUTHOR, labels: Sequence[str] = ("tweeted", "mentions")
+) -> DataFrame:
+    """Walk forwards from a user over edges with these labels: by default, to all whom they mention."""
+    walked = _table_graph(Dataset(spark, data_dir))
+    return traversals.walk_out(walked, traversals.find_vertices(walked, "user", userid), labels)
+
+
+def hop_in(
+    spark: SparkSession,
+    data_dir: str,
+    userid: str = PUBLIC_FIGURE,
+    labels: Sequence[str] = ("mentions", "tweeted"),
+) -> DataFrame:
+    """Walk backwards from a user over edges with these labels: by default, to all who mention them."""
+    walked = _table_graph(Dataset(spark, data_dir))
+    return traversals.walk_in(walked, traversals.find_vertices(walked, "user", userid), labels)
+
+
 def neighbourhood_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edge that touches a neighbour of a post, with the number of paths that end in it."""
     return traversals.neighbourhood_edges(_table_graph(Dataset(spark, data_dir)))

@@ -1,6 +1,6 @@
 """The results of the jobs in ``graph``, stated in DuckDB SQL."""
 
-from tenorline.plans.defaults import AUTHOR, TAG
+from tenorline.plans.defaults import AUTHOR, PUBLIC_FIGURE, TAG
 from tenorline.plans.shared_sql import (
     COUNTRIES,
     LINES,
@@ -78,6 +78,22 @@ _TOTALS = f"""
 RANKINGS_AFTER_MERGE = f"""WITH {LINES}, sentences AS ({MERGED_SENTENCES}), tags AS ({MERGED_TAGS}), {USERS}
 SELECT ranking, rank_no, entry, total FROM ({ranked(_TOTALS, "total DESC, entry", 10, "ranking")})"""
 
+USER_VERTICES = f"WITH {TABLES}, {_GRAPH} SELECT id, label, userid, location FROM vertices WHERE label = 'user'"
+
+POSTS_PER_USER = f"WITH {TABLES}, {USERS} SELECT 'user:' || userid AS id, posts AS edges FROM post_counts"
+
+
+def _mention_paths(start: str, handle: str, end: str) -> str:
+    return f"""WITH {TABLES}, {_GRAPH}
+    SELECT {end} AS id, count(*) AS paths FROM edges wrote JOIN edges names ON names.src = wrote.dst
+    WHERE wrote.label = 'tweeted' AND names.label = 'mentions' AND {start} = 'user:{handle}'
+      AND {end} IN (SELECT id FROM vertices) GROUP BY ALL"""
+
+
+USERS_MENTIONED_BY_AUTHOR = _mention_paths("wrote.src", AUTHOR, "names.dst")
+
+USERS_MENTIONING_PUBLIC_FIGURE = _mention_paths("names.dst", PUBLIC_FIGURE, "wrote.src")
+
 NEIGHBOURHOOD = f"""WITH {TABLES}, {_GRAPH},
 ends AS (SELECT *, src AS near, dst AS far FROM edges UNION ALL SELECT *, dst, src FROM edges),
 reach AS (

@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenorline.operators import lines, upkeep
 from tenorline.operators.frames import union_all
-from tenorline.runtime import checkpoint, scratch_folder, spread
+from tenorline.operators.posts import POST_FIELDS
+from tenorline.runtime import save_table, scratch_folder, spread
 from tenorline.sources.dataset import Dataset
 from tenorline.sources.exports import export_lines
 from tenorline.sources.store import DEFAULT_NAMESPACE, Store
@@ -21,6 +23,12 @@ _TABLE_SUMMARY = """
 """
 
 
+def explode_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the well-formed lines say, before any upsert: one typed row per item, repeats kept."""
+    posts = _scored_posts(Dataset(spark, data_dir))
+    return posts.select(F.col("version").alias("line_no"), *POST_FIELDS, F.inline("sentences"))
+
+
 def ingest_lines_to_sentences(
     spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE, out: str | None = None
 ) -> DataFrame:
@@ -100,11 +108,19 @@ def ingest_into_namespaces(
 
 def export_scored_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the stored sentences as text lines that another store's consumer can replay."""
-    exported = checkpoint(lines.stored_as_lines(Dataset(spark, data_dir).sentences.read()))
+    exported = save_table(lines.stored_as_lines(Dataset(spark, data_dir).sentences.read()))
     export_lines(exported, out or scratch_folder(spark, "lines"))
     return exported
 
 
+def replay_store(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Copy the sentences to a new store by way of text lines; returns the new sentence table."""
+    out = out or scratch_folder(spark, "replay")
+    export = export_lines(lines.stored_as_lines(Dataset(spark, data_dir).sentences.read()), f"{out}/lines")
+    consume_lines(spark, export.path, f"{out}/store", interval=None, source_format="text").awaitTermination()
+    return Store(spark, f"{out}/store").sentences.read()
+
+
 def _consumed(spark: SparkSession, data_dir: str, namespace: str, out: str | None) -> Store:
     root = out or scratch_folder(spark, "store")
     source = Dataset(spark, data_dir).scored_lines.path

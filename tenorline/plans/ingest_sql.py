@@ -2,6 +2,10 @@
 
 from tenorline.plans.shared_sql import LINES, MERGED_SENTENCES, MERGED_TAGS, STORED_SENTENCES
 
+LINE_ITEMS = f"""WITH {LINES}
+SELECT line_no, tweet_id, user_id, datetime, location, reply_to, mentions, retweet, sentence_line, sentence, score
+FROM items"""
+
 SENTENCES_OF_LINES = f"WITH {LINES} FROM line_sentences"
 
 TAGS_OF_LINES = f"WITH {LINES} FROM line_tags"
@@ -56,3 +60,7 @@ SELECT user_id, tweet_id, datetime, regexp_replace(concat_ws('~|,~', tweet_id, u
     arg_min(coalesce(reply_to, ''), sentence_line), arg_min(coalesce(mentions, ''), sentence_line),
     arg_min(coalesce(retweet, ''), sentence_line)), '[\r\n]', ' ', 'g') AS value
 FROM parts GROUP BY user_id, tweet_id, datetime"""
+
+REPLAYED_SENTENCES = f"""
+WITH scored_lines AS (SELECT 0 AS line_no, datetime AS received_at, value FROM ({EXPORTED_LINES})), {LINES}
+FROM line_sentences"""

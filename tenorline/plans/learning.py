@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 def evaluate_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sign of the word list's score against the hand ratings, as a confusion matrix."""
     data = Dataset(spark, data_dir)
-    rated = data.rated_sentences.read().where(F.col("label").isin(*classifier.LABELS))
+    rated = spread(data.rated_sentences.read()).where(F.col("label").isin(*classifier.LABELS))
     scored = LexiconScorer(data.lexicon.read()).score(rated)
     return classifier.confusion_matrix(scored.withColumn("predicted", F.signum("score").cast("int")))
 
@@ -31,7 +31,8 @@ def learn_sentiment_classifier(spark: SparkSession, data_dir: str, out: str | No
 
     The model goes to ``<out>/model``, and its accuracy beside the baseline's to ``<out>/accuracy``.
     """
-    ratings, out = Dataset(spark, data_dir).rated_sentences.read(), out or scratch_folder(spark, "classifier")
+    ratings = spread(Dataset(spark, data_dir).rated_sentences.read())
+    out = out or scratch_folder(spark, "classifier")
     held_out = F.col("rating_id") % 5 == 0
     SentimentClassifier.train(ratings.where(~held_out)).save(f"{out}/model")
     predicted = SentimentClassifier.load(spark, f"{out}/model").predict(ratings.where(held_out))

@@ -19,6 +19,11 @@ def user_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.degrees(_sentences(spark, data_dir))
 
 
+def explode_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post once with every account that it mentions."""
+    return users.mentions(_sentences(spark, data_dir))
+
+
 def user_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 25 sentences of every author, in the sentence table's declared order."""
     return users.timelines(_sentences(spark, data_dir))

@@ -9,6 +9,8 @@ MOST_ACTIVE_USERS = f"{_WITH} {ranked('SELECT userid, posts FROM post_counts', '
 
 USER_DEGREES = f"{_WITH} FROM post_counts"
 
+MENTIONS = f"{_WITH} SELECT DISTINCT tweet_id, userid FROM roles WHERE role = 'mention'"
+
 TIMELINES = f"""{_WITH}
 SELECT user_id, row_no, tweet_id, datetime, sentence_line, sentence, sentiment
 FROM ({ranked("FROM sentences", "tweet_id DESC, datetime DESC, sentence_line", 25, "user_id", "row_no")})"""

@@ -11,18 +11,22 @@ from tenorline.operators import upkeep
 from tenorline.operators.joins import JoinSide
 from tenorline.operators.rows import tag_rows
 from tenorline.operators.scoring import LexiconScorer
-from tenorline.runtime import checkpoint, scratch_folder, spread
+from tenorline.runtime import save_table, scratch_folder, spread
 from tenorline.sources.dataset import Dataset
 from tenorline.sources.store import DEFAULT_NAMESPACE, Store
 
 
+def tag_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tag table that follows from the stored sentences, as it should be. Nothing is written."""
+    return tag_rows(spread(Dataset(spark, data_dir).sentences.read()))
+
+
 def repair_tag_table(
     spark: SparkSession, data_dir: str, out: str | None = None, namespace: str = DEFAULT_NAMESPACE
 ) -> DataFrame:
     """Rebuild the tag table from the sentences; returns the inserts, updates and deletes that this amounts to."""
-    data, store = Dataset(spark, data_dir), _store(spark, out, namespace)
-    before = data.tags.read()
-    store.tags.replace(tag_rows(spread(data.sentences.read())))
+    before, store = Dataset(spark, data_dir).tags.read(), _store(spark, out, namespace)
+    store.tags.replace(tag_table(spark, data_dir))
     return upkeep.tag_repairs(store.tags.read(), before)
 
 
@@ -44,7 +48,7 @@ def rescore_stored_tables(
 ) -> DataFrame:
     """Score all history with the current word list and rebuild the tags; returns how verdicts moved."""
     data = Dataset(spark, data_dir)
-    rescored = checkpoint(LexiconScorer(data.lexicon.read()).score(spread(data.sentences.read())))
+    rescored = save_table(LexiconScorer(data.lexicon.read()).score(spread(data.sentences.read())))
     sentences = rescored.withColumn("sentiment", F.col("score").cast("float"))
     _store(spark, out, namespace).load(sentences, tag_rows(sentences))
     return upkeep.verdict_moves(rescored)

@@ -2,8 +2,11 @@
 
 from tenorline.plans.shared_sql import AS_TAG_COLUMNS, TABLES, scored, tagged
 
-TAG_REPAIRS = f"""WITH {TABLES},
-expected AS (SELECT DISTINCT {AS_TAG_COLUMNS} FROM ({tagged("SELECT *, sentiment AS score FROM sentences")}))
+_EXPECTED = f"SELECT DISTINCT {AS_TAG_COLUMNS} FROM ({tagged('SELECT *, sentiment AS score FROM sentences')})"
+
+DERIVED_TAGS = f"WITH {TABLES} {_EXPECTED}"
+
+TAG_REPAIRS = f"""WITH {TABLES}, expected AS ({_EXPECTED})
 SELECT CASE WHEN tags.tag IS NULL THEN 'insert' WHEN expected.tag IS NULL THEN 'delete' ELSE 'update' END AS action,
        tag, tweetid, sentence_line, datetime, userid, expected.location, expected.sentiment
 FROM expected FULL JOIN tags USING (tag, datetime, userid, tweetid, sentence_line)

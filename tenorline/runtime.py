@@ -68,11 +68,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured_checkpoint(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``checkpoint``, and the named aggregates of the rows, taken in the same pass."""
+def save_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet in the shared folder: compact, and of known size.
+
+    Use it for large results, and at least once in every pass of a loop with joins. A checkpoint
+    keeps the size that was *estimated* for its plan; joins multiply such estimates, and after a few
+    passes the planner would spend minutes on numbers with millions of digits.
+    """
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def measured(
+    keep: Callable[[DataFrame], DataFrame], rows: DataFrame, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``keep(rows)``, and the named aggregates of the rows, taken in the same pass."""
     observation = Observation()
-    saved = checkpoint(rows.observe(observation, *[c.alias(name) for name, c in aggregates.items()]))
-    return saved, observation.get
+    kept = keep(rows.observe(observation, *[c.alias(name) for name, c in aggregates.items()]))
+    return kept, observation.get
 
 
 @contextmanager

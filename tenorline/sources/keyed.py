@@ -138,6 +138,16 @@ class KeyedTable:
         wanted = set(partitions)
         return self._read(lambda value: not wanted or value in wanted).select(self.spec.schema.names)
 
+    def retired_folders(self) -> list[str]:
+        """The folders that the current table no longer reads.
+
+        The library leaves them alone. Remove them once no query that began before the last
+        compaction is still running.
+        """
+        current = self._pending_folder(self._settled.newest())
+        upserts = [f"{self.path}/pending/{name}" for name in files.names_in(self.spark, f"{self.path}/pending")]
+        return self._settled.retired_folders() + [folder for folder in upserts if folder != current]
+
     def _read(self, wanted: Callable[[str], bool]) -> DataFrame:
         newest = self._settled.newest()
         settled = {} if newest is None else self._settled.partition_folders(newest)

@@ -29,11 +29,14 @@ def read_text(
 def number_lines(lines: DataFrame, batch_id: int = 0) -> DataFrame:
     """Give the lines of ``read_text`` a ``line_no``: by batch, then file time, then place in the file.
 
-    Only the line counts of the file splits are brought together; the lines stay where they are.
+    The part files of one Spark write count as one file, so a sorted write keeps its order. Only
+    the line counts of the file splits are brought together; the lines stay where they are.
     """
     rows = lines.withColumn("_row", F.monotonically_increasing_id())
     splits = rows.groupBy(_SPLIT).agg(F.count("*").alias("lines"), F.min("_row").alias("first_row"))
-    earlier_lines = F.sum("lines").over(Window.orderBy(_SPLIT)) - F.col("lines")
+    one_write = Window.partitionBy(F.regexp_replace("_file", r"/part-\d+-([0-9a-f-]{36})[^/]*\z", "/$1"))
+    splits = splits.withColumn("finished", F.max("received_at").over(one_write))
+    earlier_lines = F.sum("lines").over(Window.orderBy("finished", "_file", "_offset")) - F.col("lines")
     shifts = JoinSide(splits.select(*_SPLIT, (earlier_lines - F.col("first_row")).alias("_shift")))
     line_no = F.col("_row") + F.col("_shift") + batch_id * _LINES_PER_BATCH
     return shifts.joined_to(rows, _SPLIT).select(line_no.alias("line_no"), "received_at", "value")

@@ -125,6 +125,12 @@ class PartitionedSnapshots(Snapshots):
                 break
         return found
 
+    def retired_folders(self) -> list[str]:
+        """The partition folders that a newer snapshot has replaced."""
+        current = set(self.partition_folders().values())
+        written = (partition_folders(self.spark, self.folder(n), self.partition) for n in self.numbers())
+        return [folder for held in written for folder in held.values() if folder not in current]
+
     def read(self, number: int | None = None) -> DataFrame:
         return self.read_partitions(self.partition_folders(number).values())
 

@@ -11,13 +11,16 @@ from tenorline.operators.posts import filter_languages, sample_posts
 from tenorline.operators.scoring import LexiconScorer
 from tenorline.operators.tracking import TermTracker
 from tenorline.runtime import cached, run_together, spread
+from tenorline.sources import files
 from tenorline.sources.exports import LINE_FILE
 from tenorline.sources.snapshots import Snapshots
 from tenorline.streaming.job import StreamingJob
 
 MODES = ("terms", "sample")
 SAMPLE_RATE = 0.1
-SET_ASIDE = schemas.struct(tweet_id=schemas.TEXT, user_id=schemas.TEXT, datetime=schemas.INSTANT, value=schemas.TEXT)
+SET_ASIDE = schemas.struct(
+    tweet_id=schemas.TEXT, user_id=schemas.TEXT, datetime=schemas.INSTANT, value=schemas.TEXT
+)
 
 
 class Producer(StreamingJob):
@@ -27,7 +30,8 @@ class Producer(StreamingJob):
     column; in mode ``sample``, the share ``rate`` of all posts. ``languages`` narrows either.
     A post that would break the line format goes to ``<folder>/set_aside`` instead.
 
-    Each batch appears as one whole folder, so any number of consumers can follow the lines.
+    Each batch appears as one whole folder, so any number of consumers can follow the lines. They
+    are in order of arrival, so that a consumer lets the later delivery of a post win.
     """
 
     def __init__(
@@ -46,6 +50,8 @@ class Producer(StreamingJob):
             raise ValueError("The mode 'terms' needs at least one term")
         super().__init__(spark, f"{folder}/progress")
         self.lines = Snapshots(spark, f"{folder}/lines", LINE_FILE, "text")
+        # Consumers may start to follow the folder before the first line is published.
+        files.make_folder(spark, self.lines.path)
         self.set_aside = Snapshots(spark, f"{folder}/set_aside", SET_ASIDE)
         self._scorer, self._languages, self._rate = scorer, languages, rate
         self._tracker = TermTracker(terms) if mode == "terms" else None
@@ -58,16 +64,13 @@ class Producer(StreamingJob):
         posts = spread(batch)
         if self._tracker:
             posts = self._tracker.keep_tracked(posts)
-        prepared = posts_as_lines(self._scorer.score_posts(posts)).select(*SET_ASIDE.names, "writable")
-        with cached(prepared) as lines:
+        prepared = posts_as_lines(self._scorer.score_posts(posts))
+        with cached(prepared.select(*SET_ASIDE.names, "version", "writable")) as lines:
             writable = F.col("writable")
-            counts = lines.agg(F.count_if(writable), F.count_if(~writable)).first()
-            outputs = [(self.lines, writable), (self.set_aside, ~writable)]
-            run_together(
-                self.spark,
-                *[
-                    lambda target=target, chosen=chosen: target.publish(lines.where(chosen), batch_id)
-                    for (target, chosen), count in zip(outputs, counts)
-                    if count
-                ],
-            )
+            good, bad = lines.agg(F.count_if(writable), F.count_if(~writable)).first()
+            writes = []
+            if good:
+                writes.append(lambda: self.lines.publish(lines.where(writable).sort("version"), batch_id))
+            if bad:
+                writes.append(lambda: self.set_aside.publish(lines.where(~writable), batch_id))
+            run_together(self.spark, *writes)

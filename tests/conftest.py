@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from tenorline.operators import joins
 from tenorline.runtime import build_session
 
 
@@ -20,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # No result may depend on the session's zone, so the tests run in an awkward one.
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
@@ -33,3 +35,10 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir(request):
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
+
+
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Make small inputs take the paths of large ones: nothing is broadcast, and hot keys are salted."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 3)

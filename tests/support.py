@@ -2,15 +2,61 @@
 
 import math
 import os
+from collections.abc import Iterable
 from datetime import UTC, datetime
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-TABLES = (
-    "raw_posts feed_messages scored_lines stored_sentences stored_tags rated_sentences "
-    "polarity_lexicon tracked_terms saved_searches place_names"
-).split()
+from tenorline import schemas
+
+TABLES = {
+    "raw_posts": schemas.RAW_POSTS,
+    "feed_messages": schemas.FEED_MESSAGES,
+    "scored_lines": schemas.SCORED_LINES,
+    "stored_sentences": schemas.SENTENCES,
+    "stored_tags": schemas.TAGS,
+    "rated_sentences": schemas.RATED_SENTENCES,
+    "polarity_lexicon": schemas.LEXICON,
+    "tracked_terms": schemas.TRACKED_TERMS,
+    "saved_searches": schemas.SAVED_SEARCHES,
+    "place_names": schemas.PLACE_NAMES,
+}
+
+
+def arrow_table(rows: Iterable[tuple], schema: StructType) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+
+
+def table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """A small DataFrame that needs no Python worker to be read."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
+
+
+def write_tables(folder, **rows: Iterable[tuple]) -> str:
+    """A data folder with the given rows; the tables that are not named are empty."""
+    os.makedirs(folder, exist_ok=True)
+    for name, schema in TABLES.items():
+        pq.write_table(arrow_table(rows.get(name, []), schema), os.path.join(folder, f"{name}.parquet"))
+    return str(folder)
+
+
+def land(folder, rows: Iterable[tuple], schema: StructType) -> None:
+    """Add one more file to a stream's source folder, later than all before it."""
+    os.makedirs(folder, exist_ok=True)
+    number = len(os.listdir(folder))
+    path = os.path.join(folder, f"{number:04d}.parquet")
+    pq.write_table(arrow_table(rows, schema), path)
+    os.utime(path, (1_700_000_000 + number,) * 2)
+
+
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def at(text: str) -> datetime:
@@ -26,13 +72,14 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and sorted rows of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = os.path.join(data_dir, f"{table}.parquet")
+        for name in TABLES:
+            path = os.path.join(data_dir, f"{name}.parquet")
             if os.path.exists(path):
                 files = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
-                connection.read_parquet(files).create_view(table)
+                connection.read_parquet(files).create_view(name)
         result = connection.sql(statement)
-        return result.columns, _sorted([_in_utc(value, local=False) for value in row] for row in result.fetchall())
+        rows = _sorted([_in_utc(value, local=False) for value in row] for row in result.fetchall())
+        return result.columns, rows
 
 
 def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> list[tuple]:

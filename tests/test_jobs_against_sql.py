@@ -22,11 +22,15 @@ from tenorline.plans import (
     upkeep,
     upkeep_sql,
 )
-from tests.support import assert_matches_sql
+from tests import samples
+from tests.support import assert_matches_sql, write_tables
 
 STATEMENTS = [
     (feed.read_feed_json, feed_sql.FEED_MESSAGES),
     (feed.track_terms, feed_sql.TERM_MATCHES),
+    (feed.filter_languages, feed_sql.POSTS_IN_LANGUAGES),
+    (feed.sample_posts, feed_sql.SAMPLED_POSTS),
+    (feed.clean_text, feed_sql.CLEANED_TEXTS),
     (feed.flatten_posts, feed_sql.FLAT_POSTS),
     (feed.split_sentences, feed_sql.POST_SENTENCES),
     (feed.score_sentences, feed_sql.SENTENCE_SCORES),
@@ -35,6 +39,8 @@ STATEMENTS = [
     (feed.publish_sampled_posts, feed_sql.SAMPLED_SENTENCES),
     (feed.stream_posts_to_tables, feed_sql.TAGS_OF_POSTS),
     (feed.backfill_sentences_from_posts, feed_sql.SENTENCES_OF_POSTS),
+    (feed.feed_to_tag_cloud, feed_sql.TAG_CLOUD_OF_FEED),
+    (ingest.explode_sentences, ingest_sql.LINE_ITEMS),
     (ingest.ingest_lines_to_sentences, ingest_sql.SENTENCES_OF_LINES),
     (ingest.ingest_lines_to_tags, ingest_sql.TAGS_OF_LINES),
     (ingest.quarantine_lines, ingest_sql.REJECTED_LINES),
@@ -44,6 +50,7 @@ STATEMENTS = [
     (ingest.ingest_batch_counts, ingest_sql.ARRIVAL_COUNTS),
     (ingest.ingest_into_namespaces, ingest_sql.NAMESPACE_SIZES),
     (ingest.export_scored_lines, ingest_sql.EXPORTED_LINES),
+    (ingest.replay_store, ingest_sql.REPLAYED_SENTENCES),
     (dashboard.dashboard_refresh, dashboard_sql.WATCHED_PANELS),
     (dashboard.total_hits, dashboard_sql.TOTAL_HITS),
     (dashboard.time_histogram, dashboard_sql.TIME_HISTOGRAM),
@@ -54,6 +61,7 @@ STATEMENTS = [
     (dashboard.tags_by_mean_sentiment, dashboard_sql.EXTREME_TAGS),
     (dashboard.tag_cloud, dashboard_sql.TAG_CLOUD),
     (dashboard.result_pages, dashboard_sql.RESULT_PAGES),
+    (dashboard.result_page, dashboard_sql.SECOND_PAGE_BY_SENTIMENT),
     (dashboard.export_facets, dashboard_sql.EXPORTED_FACETS),
     (dashboard.top_field_values, dashboard_sql.TOP_FIELD_VALUES),
     (dashboard.search_term, dashboard_sql.ROWS_AT_LOCATION),
@@ -69,11 +77,16 @@ STATEMENTS = [
     (graph.load_country_edges, graph_sql.RESIDENTS),
     (graph.load_retweet_edges, graph_sql.REPOSTS),
     (graph.lines_to_graph_rankings, graph_sql.RANKINGS_AFTER_MERGE),
+    (graph.find_vertices, graph_sql.USER_VERTICES),
+    (graph.out_degree, graph_sql.POSTS_PER_USER),
+    (graph.hop_out, graph_sql.USERS_MENTIONED_BY_AUTHOR),
+    (graph.hop_in, graph_sql.USERS_MENTIONING_PUBLIC_FIGURE),
     (graph.neighbourhood_edges, graph_sql.NEIGHBOURHOOD),
     (graph.check_graph_integrity, graph_sql.INTEGRITY_PROBLEMS),
     (graph.negative_sentences_in_period, graph_sql.NEGATIVE_SENTENCES),
     (people.most_active_users, people_sql.MOST_ACTIVE_USERS),
     (people.user_degrees, people_sql.USER_DEGREES),
+    (people.explode_mentions, people_sql.MENTIONS),
     (people.user_timelines, people_sql.TIMELINES),
     (people.user_interactions, people_sql.INTERACTIONS),
     (people.sentiment_toward_users, people_sql.SENTIMENT_TOWARD_USERS),
@@ -94,6 +107,7 @@ STATEMENTS = [
     (tags.tag_opinion_by_user, tags_sql.TAG_OPINION),
     (tags.sentiment_shift_alerts, tags_sql.SHIFT_ALERTS),
     (tags.related_tags, tags_sql.RELATED_TAGS),
+    (upkeep.tag_table, upkeep_sql.DERIVED_TAGS),
     (upkeep.repair_tag_table, upkeep_sql.TAG_REPAIRS),
     (upkeep.collapse_redelivered_posts, upkeep_sql.REDELIVERED_POSTS),
     (upkeep.rescore_stored_tables, upkeep_sql.VERDICT_MOVES),
@@ -107,7 +121,30 @@ STATEMENTS = [
 ]
 
 
-@pytest.mark.parametrize("job, statement", STATEMENTS, ids=[job.__name__ for job, _ in STATEMENTS])
-def test_job_equals_its_sql(spark, data_dir, job, statement):
-    rows = assert_matches_sql(job(spark, data_dir), statement, data_dir)
-    assert rows, "an empty result would prove nothing"
+@pytest.fixture(scope="module")
+def odd_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **samples.odd_tables())
+
+
+@pytest.fixture(params=STATEMENTS, ids=[job.__name__ for job, _ in STATEMENTS])
+def pair(request):
+    return request.param
+
+
+def test_on_the_feed_tables(spark, data_dir, pair):
+    job, statement = pair
+    assert assert_matches_sql(job(spark, data_dir), statement, data_dir), "no rows would prove nothing"
+
+
+@pytest.mark.thorough
+def test_on_odd_rows(spark, odd_dir, pair):
+    job, statement = pair
+    assert_matches_sql(job(spark, odd_dir), statement, odd_dir)
+
+
+@pytest.mark.thorough
+def test_on_empty_tables(spark, tmp_path, pair):
+    job, statement = pair
+    # The producer refuses to start without terms, so that one table has a row.
+    empty_dir = write_tables(tmp_path, tracked_terms=[("zelvara",)])
+    assert_matches_sql(job(spark, empty_dir), statement, empty_dir)
