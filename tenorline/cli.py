@@ -90,11 +90,11 @@ def _produce(args: argparse.Namespace) -> None:
     lexicon = ParquetTable(spark, args.lexicon, schemas.LEXICON).read() if args.lexicon else english_lexicon(spark)
     terms = spark.createDataFrame([(term,) for term in args.terms or ()], schemas.TRACKED_TERMS)
     if args.format == "json":
-        posts = landed.read_json_posts(spark, args.source, streaming=True)
+        source = landed.read_messages(spark, args.source, streaming=True)
     else:
-        posts = ParquetTable(spark, args.source, schemas.RAW_POSTS).stream()
+        source = ParquetTable(spark, args.source, schemas.RAW_POSTS).stream()
     producer = Producer(spark, args.out, LexiconScorer(lexicon), args.mode, terms, args.languages, args.rate)
-    producer.start(posts, args.interval).awaitTermination()
+    producer.start(source, args.interval).awaitTermination()
 
 
 def _consume(args: argparse.Namespace) -> None:
@@ -159,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
 
     produce = command("produce", _produce, "Follow raw posts and publish scored lines.")
     add_stream(produce, ("json", "parquet"))
-    produce.add_argument("--out", required=True, help="the folder for lines, set-aside posts and progress")
+    produce.add_argument("--out", required=True, help="the folder for the lines, the rejects and progress")
     produce.add_argument("--mode", choices=MODES, default=MODES[0])
     produce.add_argument("--terms", type=words, help="the terms to track, comma separated")
     produce.add_argument("--languages", type=words, help="the languages to keep, comma separated")

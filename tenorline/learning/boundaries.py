@@ -1,9 +1,13 @@
 """Sentence boundaries learned from the posts themselves, without labels.
 
-The method is the type-based part of Kiss and Strunk, "Unsupervised Multilingual Sentence Boundary
-Detection" (2006). An abbreviation is a short word that sticks to its full stop far more than
-chance allows. A sentence starter is a word that follows sure breaks far more than chance allows.
-A full stop after an abbreviation ends a sentence only if a capitalised starter comes next.
+The method follows Kiss and Strunk, "Unsupervised Multilingual Sentence Boundary Detection" (2006).
+An abbreviation is a word that sticks to its full stop far more than chance allows, and that is
+either short or mostly followed by lower case where a new sentence would have a capital. A sentence
+starter is a word that follows sure breaks far more than chance allows. A full stop after an
+abbreviation ends a sentence only if a capitalised starter comes next.
+
+The paper's penalty for each use without a full stop is left out: in a feed of any size, every
+abbreviation has enough such uses to be ruled out by it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +27,10 @@ STARTER_SCORE = 30.0
 _STOP_AFTER_ABBREVIATION = 0.99
 # With fewer occurrences, one stray full stop would make any short word an abbreviation.
 MIN_OCCURRENCES = 3
+# A longer word needs this much evidence from the case of what follows it. It may otherwise be just
+# the last word of a much repeated sentence.
+MAX_SHORT_LETTERS = 4
+LOWER_CASE_SCORE = 20.0
 
 MODEL = schemas.struct(word=schemas.TEXT, abbreviation=schemas.BOOLEAN, starter=schemas.BOOLEAN)
 
@@ -35,13 +43,18 @@ class SentenceSplitter:
     def train(cls, posts: DataFrame) -> "SentenceSplitter":
         """Learn from the ``text`` of all posts. Only counts per word cross the network."""
         split = with_costly_columns(posts.select("text"), tokens=F.split(text.trimmed(F.col("text")), r"[ \t]+"))
-        previous = F.get("tokens", F.col("position") - 1)
+        token, previous = F.col("token"), F.get("tokens", F.col("position") - 1)
         # ``after`` is null inside a sentence, empty after a sure break, else the word before a full stop.
         after = F.when(previous.rlike(r"[!?]\z"), "").when(previous.endswith("."), _word(previous))
         uses = checkpoint(
             split.select("tokens", F.posexplode("tokens").alias("position", "token"))
-            .groupBy(_word(F.col("token")).alias("word"), after.alias("after"))
-            .agg(F.count("*").alias("uses"), F.count_if(F.col("token").rlike(r"[^.]\.\z")).alias("stops"))
+            .groupBy(_word(token).alias("word"), after.alias("after"))
+            .agg(
+                F.count("*").alias("uses"),
+                F.count_if(token.rlike(r"\p{L}\.\p{Punct}*\z")).alias("stops"),
+                F.count_if(token.rlike(r"\A\p{Ll}")).alias("lower"),
+                F.count_if(token.rlike(r"\A\p{Lu}")).alias("upper"),
+            )
         )
         abbreviations = JoinSide(_abbreviations(uses))
         sure = abbreviations.joined_to(uses, ["after"], "left", word="after").withColumn(
@@ -78,7 +91,7 @@ class SentenceSplitter:
             return F.array_join(F.transform(pieces, closed), "")
 
         asked = F.flatten(F.transform(pieces, lambda p: F.array(_word(ending(p)), _word(opening(p)))))
-        known = Lookup(self.model.select(F.col("word").alias("key"), F.struct("abbreviation", "starter").alias("value")))
+        known = Lookup(self.model.select("word", F.struct("abbreviation", "starter")).toDF("key", "value"))
         cut = with_costly_columns(posts.select(*keep, "text"), _pieces=text.split_at_breaks(marked))
         sentences = text.split_at_breaks(text.normalize(F.col("_marked")))
         return known.with_column(cut, "_marked", asked, rejoined).select(
@@ -93,26 +106,44 @@ def _word(token: Column) -> Column:
 
 def _abbreviations(uses: DataFrame) -> DataFrame:
     words = uses.groupBy("word").agg(F.sum("uses").alias("uses"), F.sum("stops").alias("stops"))
-    chance = uses.agg(F.try_divide(F.sum("stops") + 0.5, F.sum("uses") + 1)).scalar()
     stops, bare = F.col("stops"), F.col("uses") - F.col("stops")
-    evidence = 2 * (
-        _log_likelihood(stops, bare, F.lit(_STOP_AFTER_ABBREVIATION)) - _log_likelihood(stops, bare, chance)
-    )
+    sticks = _evidence(stops, bare, F.lit(_STOP_AFTER_ABBREVIATION), _overall_share(uses, "stops", F.col("uses")))
     letters = F.length(F.replace("word", F.lit("."), F.lit("")))
     inner_stops = F.length("word") - letters
-    score = evidence * F.exp(-letters) * (inner_stops + 1) * F.pow(letters, -bare)
-    likely = F.col("word").rlike(r"\A\p{L}[\p{L}.]*\z") & (stops >= MIN_OCCURRENCES) & (score >= ABBREVIATION_SCORE)
-    return words.where(likely).select("word", F.lit(True).alias("abbreviation"))
+    short = (letters <= MAX_SHORT_LETTERS) & (sticks * F.exp(-letters) * (inner_stops + 1) >= ABBREVIATION_SCORE)
+
+    lower, upper = F.col("lower"), F.col("upper")
+    followers = uses.groupBy(F.col("after").alias("word")).agg(F.sum(lower).alias("lower"), F.sum(upper).alias("upper"))
+    usual = _overall_share(uses.where(F.col("after") == ""), "lower", lower + upper)
+    own = _share(lower, lower + upper)
+    goes_on = (lower > upper) & (own > usual) & (_evidence(lower, upper, own, usual) >= LOWER_CASE_SCORE)
+
+    candidates = words.where(F.col("word").rlike(r"\A\p{L}[\p{L}.]*\z") & (stops >= MIN_OCCURRENCES) & (sticks > 0))
+    return candidates.join(followers, "word", "left").where(short | goes_on).select(
+        "word", F.lit(True).alias("abbreviation")
+    )
 
 
 def _starters(uses: DataFrame) -> DataFrame:
     words = uses.groupBy("word").agg(F.sum("uses").alias("uses"), F.sum("opens").alias("opens"))
-    chance = uses.agg(F.try_divide(F.sum("opens") + 0.5, F.sum("uses") + 1)).scalar()
     opens, inside = F.col("opens"), F.col("uses") - F.col("opens")
-    own = (opens + 0.5) / (F.col("uses") + 1)
-    evidence = 2 * (_log_likelihood(opens, inside, own) - _log_likelihood(opens, inside, chance))
-    likely = (F.col("word") != "") & (own > chance) & (evidence >= STARTER_SCORE)
-    return words.where(likely).select("word", F.lit(True).alias("starter"))
+    own, usual = _share(opens, F.col("uses")), _overall_share(uses, "opens", F.col("uses"))
+    likely = (own > usual) & (_evidence(opens, inside, own, usual) >= STARTER_SCORE)
+    return words.where(F.col("word").rlike(r"\A\p{L}[\p{L}']*\z") & likely).select("word", F.lit(True).alias("starter"))
+
+
+def _share(hits: Column, total: Column) -> Column:
+    """A share that is never quite 0 or 1, and a half where nothing was seen."""
+    return (F.coalesce(hits, F.lit(0)) + 0.5) / (F.coalesce(total, F.lit(0)) + 1)
+
+
+def _overall_share(uses: DataFrame, hits: str, total: Column) -> Column:
+    return uses.agg(_share(F.sum(hits), F.sum(total))).scalar()
+
+
+def _evidence(hits: Column, misses: Column, chance: Column, against: Column) -> Column:
+    """The log-likelihood ratio for one chance of a hit against another."""
+    return 2 * (_log_likelihood(hits, misses, chance) - _log_likelihood(hits, misses, against))
 
 
 def _log_likelihood(hits: Column, misses: Column, chance: Column) -> Column:

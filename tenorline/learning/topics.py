@@ -1,39 +1,41 @@
 """Topics as communities of tags that appear in the same posts far more often than by chance.
 
+Two tags are tied if their meetings are too many to be luck. The communities of that graph are the
+cores of the topics, and a rarer tag then follows the core that leads in most of its posts. A word
+that goes with every subject is tied to nothing, however common it is.
+
 Unlike a topic model with a fixed vocabulary, this holds no matrix of all tags on one machine, and
 it finds the number of topics by itself.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorline import schemas
 from tenorline.operators.clusters import communities
-from tenorline.operators.cooccurrence import related_tags
+from tenorline.operators.cooccurrence import MIN_SHARED, Cooccurrence
 from tenorline.operators.joins import JoinSide
 from tenorline.operators.ranking import top_per_group
-from tenorline.runtime import checkpoint, save_table
+from tenorline.runtime import checkpoint
 
 ASSIGNMENT = schemas.struct(tag=schemas.TEXT, group=schemas.TEXT)
 NO_TOPIC = "(no topic)"
-# A tag in more than this share of the posts, and in more than a few, is part of every subject.
-GENERAL_SHARE = 0.02
-GENERAL_POSTS = 20
-
-
-def assign_topics(tags: DataFrame, partners: int = 10, min_lift: float = 5.0) -> DataFrame:
-    """Each ``tag`` that is tied to another, with its ``group``. General and lone tags get none."""
-    posted = save_table(tags.select("tweetid", "tag").distinct())
-    limit = F.greatest(posted.agg(F.count_distinct("tweetid")).scalar() * GENERAL_SHARE, F.lit(GENERAL_POSTS))
-    general = JoinSide(posted.groupBy("tag").count().where(F.col("count") > limit).select("tag"))
-    related = related_tags(general.joined_to(posted, ["tag"], "left_anti"), ["tweetid"], partners)
-    ties = checkpoint(
-        related.where(F.col("lift") >= min_lift)
-        .groupBy(F.least("tag", "related_tag").alias("src"), F.greatest("tag", "related_tag").alias("dst"))
-        .agg(F.max("shared").alias("weight"))
-    )
+# With enough posts any slight leaning is significant, so a tie must also be this strong.
+MIN_LIFT = 3.0
+# A single tie may still be chance.
+MIN_CORE_TAGS = 3
+
+
+def assign_topics(tags: DataFrame, min_lift: float = MIN_LIFT) -> DataFrame:
+    """Each ``tag`` that belongs to a topic, with its ``group``. General and lone tags get none."""
+    together = Cooccurrence(_without_copied_sentences(tags), ["tweetid"])
+    ties = checkpoint(_ties(together, min_lift))
     tied = ties.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    return communities(tied, ties).select(F.col("node").alias("tag"), "group")
+    groups = communities(tied, ties).where(F.col("members") >= MIN_CORE_TAGS)
+    cores = JoinSide(groups.select(F.col("node").alias("tag"), "group"))
+    return cores.rows.unionByName(_followers(together, cores))
 
 
 def describe_topics(tags: DataFrame, assigned: DataFrame, shown_tags: int = 8) -> DataFrame:
@@ -71,3 +73,34 @@ def describe_topics(tags: DataFrame, assigned: DataFrame, shown_tags: int = 8) -
         "hits",
         "mean_sentiment",
     )
+
+
+def _without_copied_sentences(tags: DataFrame) -> DataFrame:
+    """The tags of each wording's first sentence. A much reposted one would pass for a topic of its own."""
+    sentence = ["tweetid", "sentence_line"]
+    words = tags.select(*sentence, "tag").distinct()
+    # A repost differs from its source only in the handle before it.
+    wording = F.bit_xor(F.when(~F.col("tag").startswith("@"), F.xxhash64("tag")))
+    worded = words.groupBy(sentence).agg(wording.alias("wording"))
+    firsts = worded.groupBy("wording").agg(F.min(F.struct(*sentence)).alias("first")).select("first.*")
+    return words.join(firsts, sentence, "left_semi")
+
+
+def _ties(together: Cooccurrence, min_lift: float) -> DataFrame:
+    """The pairs that pass a log-likelihood test (Dunning, 1993), as links weighted by their posts."""
+    shared, lift = F.col("shared"), F.col("lift")
+    surprise = 2 * shared * (F.log(lift) - 1 + 1 / lift)
+    # Every tag is tested against all others; this bar lets less than one chance tie per tag through.
+    bar = 2 * math.log(max(together.counts.count, 1))
+    significant = together.pairs().where((lift >= min_lift) & (surprise >= bar))
+    return significant.select("tag", "related_tag", "shared").toDF("src", "dst", "weight")
+
+
+def _followers(together: Cooccurrence, cores: JoinSide) -> DataFrame:
+    """The other tags that have most of their posts in one topic. A post is in that of most of its core tags."""
+    votes = cores.joined_to(together.members, ["tag"]).groupBy("tweetid", "group").count()
+    leading = top_per_group(votes, ["tweetid"], [F.desc("count"), "group"], 1).select("tweetid", "group")
+    others = cores.joined_to(together.members, ["tag"], "left_anti")
+    seen = JoinSide(leading).joined_to(others, ["tweetid"]).groupBy("tag", "group").count()
+    repeated = together.counts.joined_to(seen.where(F.col("count") >= MIN_SHARED), ["tag"])
+    return repeated.where(2 * F.col("count") > F.col("own")).select("tag", "group")

@@ -4,100 +4,161 @@ Counting pairs is quadratic in the size of a basket (a sentence or a post), so t
 ways that change no result:
 
 * A tag in only one basket cannot share two with anything, and is dropped.
-* An ordinary basket has at most ``max_basket`` tags, so it costs a bounded amount per row. Baskets
-  with the same tags, such as a sentence that many posts repeat, are counted once with a weight.
-* An outsized basket is never expanded into pairs. Each tag instead carries the list of outsized
-  baskets that it is in, and two lists are intersected to complete a pair's count. Pairs that meet
-  only in outsized baskets are found between lists rather than between tags, and tags with the
-  same list tie, so just the first few of them can be anyone's best partner.
+* Pairs are listed from blocks of bounded size. Nearly every basket is one block; a long one is cut
+  into several, which go to different tasks two at a time. Equal blocks, as from a sentence that
+  many posts repeat, are counted once with a weight.
+* The few giant baskets are never expanded. Each is a bit, each tag has the mask of the giants that
+  it is in, and two masks complete a pair's count. Tags with the same mask tie, so just the first
+  few of them can be the best partner of a tag that they meet nowhere else.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.operators.joins import JoinSide, skew_join
-from tenorline.operators.ranking import top_per_group
-from tenorline.runtime import save_table
+from tenorline.operators.ranking import top, top_per_group
+from tenorline.runtime import measured, save_table, shuffle_partitions
 
 MIN_SHARED = 2
-MAX_BASKET = 256
-_LIST_PIECES = 16
+BLOCK_SIZE = 128
+GIANT_SIZE = 2048
+# As many as a mask has bits. Any further baskets of that size are cut into blocks like the others.
+MAX_GIANTS = 63
 
 
-def related_tags(
-    tags: DataFrame, basket: Sequence[str], k: int = 5, max_basket: int = MAX_BASKET
-) -> DataFrame:
-    """For every tag, the ``k`` tags with which it shares most baskets, if at least two.
+class Cooccurrence:
+    """The pairs of tags that share at least two baskets. ``basket`` names the columns that key one.
 
-    ``lift`` is how many times more often the two meet than they would by chance.
+    ``members`` holds each tag of each basket once, and ``counts`` the ``own`` number of baskets of
+    every tag that has at least two. A pair's ``lift`` is how many times more often its tags meet
+    than they would by chance.
     """
-    basket = list(basket)
-    members = save_table(tags.select(*basket, "tag").distinct())
-    counts = JoinSide(members.groupBy("tag").agg(F.count("*").alias("own")).where(F.col("own") >= MIN_SHARED))
-    sizes = members.groupBy(basket).count()
-    outsized = JoinSide(sizes.where(F.col("count") > max_basket).select(basket))
-    repeated = counts.joined_to(members, ["tag"], "left_semi")
-
-    pairs = _ordinary_pairs(outsized.joined_to(repeated, basket, "left_anti"), basket)
-    if outsized.count:
-        pairs = _with_outsized(pairs, outsized.joined_to(repeated, basket, "left_semi"), basket, k)
-
-    often = pairs.where(F.col("shared") >= MIN_SHARED)
-    best = top_per_group(often, ["tag"], [F.desc("shared"), "related_tag"], k)
-    sized = counts.joined_to(counts.joined_to(best, ["tag"]), ["related_tag"], tag="related_tag", own="other")
-    baskets = sizes.agg(F.count("*")).scalar()
-    lift = F.col("shared").cast("double") * baskets / (F.col("own").cast("double") * F.col("other"))
-    return sized.select("tag", "rank_no", "related_tag", "shared", lift.alias("lift"))
-
-
-def _ordinary_pairs(members: DataFrame, basket: list[str]) -> DataFrame:
-    """``shared`` for each ordered pair of tags. A pair is counted once and then mirrored."""
-    tag_sets = (
-        members.groupBy(basket)
-        .agg(F.sort_array(F.collect_list("tag")).alias("tags"))
-        .where(F.size("tags") > 1)
-        .groupBy("tags")
-        .agg(F.count("*").alias("copies"))
-    )
-    later = F.slice("tags", F.col("position") + 2, F.size("tags"))
+
+    def __init__(
+        self, tags: DataFrame, basket: Sequence[str], block_size: int = BLOCK_SIZE, giant_size: int = GIANT_SIZE
+    ):
+        basket = list(basket)
+        self.members = save_table(tags.select(*basket, "tag").distinct())
+        own = self.members.groupBy("tag").agg(F.count("*").alias("own"))
+        self.counts = JoinSide(own.where(F.col("own") >= MIN_SHARED))
+
+        long, totals = measured(
+            lambda sizes: JoinSide(sizes.where(F.col("size") > min(block_size, giant_size))),
+            self.members.groupBy(basket).agg(F.count("*").alias("size")),
+            baskets=F.count("*"),
+            largest=F.coalesce(F.max("size"), F.lit(0)),
+        )
+        self._baskets = totals["baskets"]
+        repeated = self.counts.joined_to(self.members, ["tag"], "left_semi")
+
+        self._masks = None
+        if totals["largest"] > giant_size:
+            largest = top(long.rows.where(F.col("size") > giant_size), [F.desc("size"), *basket], MAX_GIANTS)
+            giants = F.broadcast(largest.select(*basket, _bit(F.col("rank_no") - 1).alias("bit")))
+            self._masks = JoinSide(repeated.join(giants, basket).groupBy("tag").agg(F.bit_or("bit").alias("mask")))
+            repeated = repeated.join(giants, basket, "left_anti")
+
+        self._pairs = _listed_pairs(repeated, basket, long, block_size)
+        if self._masks is not None:
+            self._pairs = _completed(self._pairs, self._masks)
+
+    def pairs(self) -> DataFrame:
+        """Each pair once, with ``shared`` and ``lift``, except those that meet only in giant baskets."""
+        once = self._pairs.where((F.col("tag") < F.col("related_tag")) & (F.col("shared") >= MIN_SHARED))
+        return self._with_lift(once).select("tag", "related_tag", "shared", "lift")
+
+    def related(self, k: int = 5) -> DataFrame:
+        """For every tag, the ``k`` tags with which it shares most baskets of any size."""
+        pairs = self._pairs if self._masks is None else _with_contenders(self._pairs, self._masks.rows, k)
+        best = top_per_group(pairs.where(F.col("shared") >= MIN_SHARED), ["tag"], _best_first(), k)
+        return self._with_lift(best).select("tag", "rank_no", "related_tag", "shared", "lift")
+
+    def _with_lift(self, pairs: DataFrame) -> DataFrame:
+        sized = self.counts.joined_to(pairs, ["tag"])
+        sized = self.counts.joined_to(sized, ["related_tag"], tag="related_tag", own="other")
+        by_chance = F.col("own").cast("double") * F.col("other")
+        return sized.withColumn("lift", F.col("shared").cast("double") * self._baskets / by_chance)
+
+
+def _listed_pairs(members: DataFrame, basket: list[str], long: JoinSide, block_size: int) -> DataFrame:
+    """``shared`` for each ordered pair of tags. ``long`` has the ``size`` of the baskets to be cut."""
+    members = long.joined_to(members, basket, "left", size="size").fillna(1, ["size"])
+    block = F.pmod(F.xxhash64("tag"), F.ceil(F.col("size") / block_size)).alias("block")
+    blocks = members.groupBy(*basket, "size", block).agg(F.sort_array(F.collect_list("tag")).alias("tags"))
+    meetings = _within_blocks(blocks)
+    if long.count:
+        meetings = meetings.unionByName(_across_blocks(blocks.where(F.col("size") > block_size), basket))
     counted = (
-        tag_sets.select("tags", "copies", F.posexplode("tags").alias("position", "a"))
-        .select("a", F.explode(later).alias("b"), "copies")
-        .groupBy("a", "b")
+        meetings.select("tag", F.explode("partners").alias("partner"), "copies")
+        .groupBy(F.least("tag", "partner").alias("a"), F.greatest("tag", "partner").alias("b"))
         .agg(F.sum("copies").alias("shared"))
     )
     mirrored = [F.struct(F.col(x).alias("tag"), F.col(y).alias("related_tag")) for x, y in ("ab", "ba")]
     return counted.select(F.inline(F.array(*mirrored)), "shared")
 
 
-def _with_outsized(pairs: DataFrame, members: DataFrame, basket: list[str], k: int) -> DataFrame:
-    """Complete the counts of ``pairs``, and add the contenders that meet only in outsized baskets."""
-    lists = JoinSide(
-        members.groupBy("tag").agg(F.sort_array(F.collect_list(F.struct(*basket))).alias("within")),
-        max_broadcast_bytes=0,
-    )
-    both = lists.joined_to(lists.joined_to(pairs, ["tag"], "left"), ["related_tag"], "left", tag="related_tag", within="other")
-    extra = F.coalesce(F.array_size(F.array_intersect("within", "other")), F.lit(0))
-    completed = both.select("tag", "related_tag", (F.col("shared") + extra).alias("shared"))
-
-    classed = lists.rows.where(F.size("within") >= MIN_SHARED).withColumn("kind", F.sha2(F.to_json("within"), 256))
-    placed = classed.select("kind", F.explode("within").alias("basket")).distinct()
-    pieces = F.explode(F.sequence(F.lit(0), F.lit(_LIST_PIECES - 1)))
-    kinds = (
-        placed.withColumn("piece", F.pmod(F.xxhash64("kind"), F.lit(_LIST_PIECES)).cast("int"))
-        .join(placed.select("basket", F.col("kind").alias("other"), pieces.alias("piece")), ["basket", "piece"])
-        .groupBy("kind", "other")
-        .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") >= MIN_SHARED)
+def _within_blocks(blocks: DataFrame) -> DataFrame:
+    """Each tag with the later tags of its block as ``partners``."""
+    distinct = blocks.where(F.size("tags") > 1).groupBy("tags").agg(F.count("*").alias("copies"))
+    placed = distinct.select("*", F.posexplode("tags").alias("position", "tag"))
+    return placed.select("tag", F.slice("tags", F.col("position") + 2, F.size("tags")).alias("partners"), "copies")
+
+
+def _across_blocks(blocks: DataFrame, basket: list[str]) -> DataFrame:
+    """Each tag with the tags of every earlier block of its basket, one block at a time."""
+    earlier = F.explode(F.sequence(F.lit(0), F.col("block") - 1))
+    return (
+        blocks.where(F.col("block") > 0)
+        .select(*basket, "tags", earlier.alias("block"))
+        .join(blocks.select(*basket, "block", F.col("tags").alias("partners")), [*basket, "block"])
+        .groupBy("tags", "partners")
+        .agg(F.count("*").alias("copies"))
+        .select(F.explode("tags").alias("tag"), "partners", "copies")
     )
-    # One more than k, since a tag may find itself among the first of its own kind.
-    firsts = top_per_group(classed.select(F.col("kind").alias("other"), F.col("tag").alias("related_tag")), ["other"], ["related_tag"], k + 1)
-    offers = kinds.join(firsts, "other").select("kind", "related_tag", "shared")
-    best_offers = top_per_group(offers, ["kind"], [F.desc("shared"), "related_tag"], k + 1)
-    contenders = skew_join(classed.select("kind", "tag"), best_offers, ["kind"]).where(F.col("tag") != F.col("related_tag"))
-
-    # A contender that also meets in an ordinary basket has its full count among the completed.
-    every = completed.unionByName(contenders.select(completed.columns))
-    return every.groupBy("tag", "related_tag").agg(F.max("shared").alias("shared"))
+
+
+def _completed(pairs: DataFrame, masks: JoinSide) -> DataFrame:
+    """``pairs`` with their meetings in giant baskets added."""
+    masked = masks.joined_to(pairs, ["tag"], "left")
+    masked = masks.joined_to(masked, ["related_tag"], "left", tag="related_tag", mask="other")
+    in_giants = F.coalesce(F.bit_count(F.col("mask").bitwiseAND(F.col("other"))), F.lit(0))
+    return masked.select("tag", "related_tag", (F.col("shared") + in_giants).alias("shared"))
+
+
+def _with_contenders(pairs: DataFrame, masks: DataFrame, k: int) -> DataFrame:
+    """``pairs``, and those that meet only in giant baskets and could be among a tag's best ``k``."""
+    eligible = masks.where(F.bit_count("mask") >= MIN_SHARED)
+    # One more than k, since a tag may find itself among the offers to its own mask.
+    offered = skew_join(eligible, _best_offers(eligible, k + 1), ["mask"])
+    contenders = offered.where(F.col("tag") != F.col("related_tag")).select(pairs.columns)
+    # A contender that also meets the tag in a listed basket has its full count among the pairs.
+    return pairs.unionByName(contenders).groupBy("tag", "related_tag").agg(F.max("shared").alias("shared"))
+
+
+def _best_offers(masks: DataFrame, k: int) -> DataFrame:
+    """For each distinct ``mask``, the ``k`` tags that are in most of its giants."""
+
+    def per_bit(rows: DataFrame, mask: str) -> DataFrame:
+        bits = F.transform(F.sequence(F.lit(0), F.lit(MAX_GIANTS - 1)), _bit)
+        return rows.withColumn("bit", F.explode(F.filter(bits, lambda bit: bit.bitwiseAND(F.col(mask)) != 0)))
+
+    pieces = shuffle_partitions(masks.sparkSession)
+    askers = per_bit(masks.select("mask").distinct(), "mask")
+    askers = askers.withColumn("piece", F.pmod(F.xxhash64("mask"), F.lit(pieces)))
+    firsts = top_per_group(masks.toDF("related_tag", "other"), ["other"], ["related_tag"], k).drop("rank_no")
+    offers = per_bit(firsts, "other").withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))))
+    common = F.col("mask").bitwiseAND(F.col("other"))
+    # Two masks meet in each of their common giants; only the meeting at the lowest bit is kept.
+    met = askers.join(offers, ["bit", "piece"]).where(common.bitwiseAND(-common) == F.col("bit"))
+    counted = met.select("mask", "related_tag", F.bit_count(common).alias("shared"))
+    return top_per_group(counted.where(F.col("shared") >= MIN_SHARED), ["mask"], _best_first(), k)
+
+
+def _bit(position: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position)
+
+
+def _best_first() -> list[Column | str]:
+    return [F.desc("shared"), "related_tag"]

@@ -38,10 +38,6 @@ class Lookup:
         self._table = table.select("key", "value").where(F.col("key").isNotNull())
         self._inline = self._inlined(max_inline_entries)
 
-    @property
-    def is_inline(self) -> bool:
-        return self._inline is not None
-
     def with_column(
         self, rows: DataFrame, name: str, keys: Column, build: Callable[[Find], Column]
     ) -> DataFrame:

@@ -23,7 +23,8 @@ _BUCKETS = """
 PANELS_OF_HITS = f"""
 SELECT 'total_hits' AS panel, 1 AS rank_no, NULL::VARCHAR AS label, NULL::TIMESTAMP AS datetime,
        (SELECT count(*) FROM hits) AS hits, NULL::DOUBLE AS sentiment FROM period
-UNION ALL SELECT 'time_histogram', rank_no, NULL, bucket_start, hits, NULL FROM ({ranked(_BUCKETS, "bucket_start", 150)})
+UNION ALL SELECT 'time_histogram', rank_no, NULL, bucket_start, hits, NULL
+    FROM ({ranked(_BUCKETS, "bucket_start", 150)})
 UNION ALL SELECT 'location_facet', rank_no, location, NULL, hits, NULL FROM ({_TOP_LOCATIONS})
 UNION ALL SELECT 'value_series', point_no, NULL, datetime, NULL, sentiment FROM ({_POINTS})
 UNION ALL SELECT 'mean_sentiment_by_tag', rank_no, tag, NULL, hits, mean_sentiment FROM ({_TOP_TAGS})

@@ -28,12 +28,9 @@ def read_feed_json(spark: SparkSession, data_dir: str, out: str | None = None) -
 
     Corrupt messages are kept, unchanged, under ``<out>/quarantine``.
     """
-    classified = messages.classify_messages(spread(Dataset(spark, data_dir).feed_messages.read()))
-    corrupt = F.col("kind") == "corrupt"
-    # Only a corrupt message's text is needed again, so only that is saved with the parsed fields.
-    parsed = save_table(classified.withColumn("body", F.when(corrupt, F.col("body"))))
+    parsed = save_table(messages.classify_messages(spread(Dataset(spark, data_dir).feed_messages.read())))
     out = out or scratch_folder(spark, "feed")
-    Snapshots(spark, f"{out}/quarantine", schemas.FEED_MESSAGES).publish(parsed.where(corrupt))
+    Snapshots(spark, f"{out}/quarantine", schemas.FEED_MESSAGES).publish(messages.corrupt_in(parsed))
     return messages.describe_messages(parsed)
 
 
@@ -140,7 +137,7 @@ def feed_to_tag_cloud(
     data, out = Dataset(spark, data_dir), out or scratch_folder(spark, "chain")
     scorer = LexiconScorer(data.lexicon.read())
     producer = Producer(spark, f"{out}/producer", scorer, terms=data.tracked_terms.read())
-    producer.catch_up(messages.posts_in(messages.classify_messages(data.feed_messages.stream())))
+    producer.catch_up(data.feed_messages.stream())
     store = Store(spark, f"{out}/store")
     LineConsumer(store).catch_up(stream_lines(spark, producer.lines.path, "text"))
     return panels.tag_cloud(store.tags.read(TimeRange.relative(now)))

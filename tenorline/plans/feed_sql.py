@@ -24,7 +24,8 @@ posts AS MATERIALIZED (
         {normalized("coalesce(in_reply_to_screen_name, '')")} AS reply_to,
         {normalized(f"coalesce({_MENTIONED}, '')")} AS mentions, '' AS retweet,
         regexp_replace(replace(text, chr(10), '. '), '[\r|"]', '', 'g') AS cleaned,
-        [trim(p, ' ' || chr(9)) FOR p IN string_split(regexp_replace(cleaned, '([.!?])[ \t]', '\1|', 'g'), '|')] AS pieces,
+        [trim(p, ' ' || chr(9))
+         FOR p IN string_split(regexp_replace(cleaned, '([.!?])[ \t]', '\1|', 'g'), '|')] AS pieces,
         [{normalized("p")} FOR p IN pieces IF p <> ''] AS sentences
     FROM raw_posts),
 post_sentences AS (

@@ -73,7 +73,8 @@ def load_country_edges(
     Only an author's latest location counts, so the edges of an earlier run are replaced.
     """
     data, stored = Dataset(spark, data_dir), _graph_store(spark, out, graph_name)
-    located = Gazetteer(data.place_names.read()).with_country(users.latest_locations(data.sentences.read()), "countryname")
+    homes = users.latest_locations(data.sentences.read())
+    located = Gazetteer(data.place_names.read()).with_country(homes, "countryname")
     residents = checkpoint(located.where(F.col("countryname").isNotNull()).select("userid", "countryname"))
     run_together(
         spark,
@@ -162,7 +163,8 @@ def negative_sentences_in_period(
 ) -> DataFrame:
     """The strongly negative sentences of the posts created on one UTC day."""
     data = Dataset(spark, data_dir)
-    return traversals.negative_sentences(traversals.graph_of_day(data.sentences.read(), data.tags.read(), day), day, at_most)
+    that_day = traversals.graph_of_day(data.sentences.read(), data.tags.read(), day)
+    return traversals.negative_sentences(that_day, day, at_most)
 
 
 def _table_graph(data: Dataset) -> TableGraph:

@@ -49,7 +49,8 @@ EDGES = f"WITH {TABLES}, {_GRAPH} FROM edges"
 def _elements(rows: str) -> str:
     return f"""
     WITH sentences AS (FROM ({STORED_SENTENCES}) WHERE {rows}), tags AS (FROM ({STORED_TAGS}) WHERE {rows}), {_GRAPH}
-    SELECT label, id, to_json([location, createdtime::VARCHAR, sentence, (sentiment + 0)::VARCHAR]) AS properties FROM vertices
+    SELECT label, id, to_json([location, createdtime::VARCHAR, sentence, (sentiment + 0)::VARCHAR]) AS properties
+    FROM vertices
     UNION ALL SELECT label, to_json([src, dst])::VARCHAR, to_json([(sentiment + 0)::VARCHAR]) FROM edges"""
 
 
@@ -68,7 +69,8 @@ SELECT userid, country AS countryname FROM homes JOIN countries ON place = {PLAC
 
 REPOSTS = """
 FROM (SELECT tweet_id AS tweetid, retweet AS userid FROM stored_sentences
-      UNION SELECT tweet_id, regexp_extract(sentence, '^rt @([a-z0-9_]+):', 1) FROM stored_sentences WHERE sentence_line = 0)
+      UNION SELECT tweet_id, regexp_extract(sentence, '^rt @([a-z0-9_]+):', 1)
+      FROM stored_sentences WHERE sentence_line = 0)
 WHERE userid NOT IN ('', 'null')"""
 
 _TOTALS = f"""

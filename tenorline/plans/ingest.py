@@ -98,9 +98,8 @@ def ingest_into_namespaces(
     for query in running:
         query.awaitTermination()
 
-    post_column = {"sentences": "tweet_id", "tags": "tweetid"}
     return union_all(
-        spark.sql(_TABLE_SUMMARY, {"namespace": store.namespace, "table": table, "post": post_column[table], "view": view})
+        _table_summary(spark, store.namespace, table, view)
         for store in stores
         for table, view in store.register_views().items()
     )
@@ -128,5 +127,10 @@ def _consumed(spark: SparkSession, data_dir: str, namespace: str, out: str | Non
     return Store(spark, root, namespace)
 
 
+def _table_summary(spark: SparkSession, namespace: str, table: str, view: str) -> DataFrame:
+    post = {"sentences": "tweet_id", "tags": "tweetid"}[table]
+    return spark.sql(_TABLE_SUMMARY, {"namespace": namespace, "table": table, "post": post, "view": view})
+
+
 def _scored_posts(data: Dataset) -> DataFrame:
     return lines.accepted(lines.parse_lines(spread(data.scored_lines.read())))

@@ -52,7 +52,8 @@ NAMESPACE_SIZES = f"WITH {LINES}" + " UNION ALL ".join(
 EXPORTED_LINES = rf"""
 WITH parts AS (
     SELECT *, round(coalesce(sentiment, 0)::DOUBLE * 1000000)::BIGINT AS millionths,
-           printf('%s%d.%06d', if(millionths < 0, '-', ''), abs(millionths) // 1000000, abs(millionths) % 1000000) AS score
+           printf('%s%d.%06d', if(millionths < 0, '-', ''),
+                  abs(millionths) // 1000000, abs(millionths) % 1000000) AS score
     FROM ({STORED_SENTENCES}))
 SELECT user_id, tweet_id, datetime, regexp_replace(concat_ws('~|,~', tweet_id, user_id,
     string_agg(coalesce(sentence, '') || '@@^^' || score, '@@^%' ORDER BY sentence_line),

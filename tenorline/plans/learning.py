@@ -1,4 +1,4 @@
-"""Jobs that judge the scorer, and train models to extend or replace it."""
+"""Jobs that evaluate the scorer, and train models to extend or replace it."""
 
 import logging
 

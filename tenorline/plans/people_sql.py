@@ -36,9 +36,13 @@ SELECT tweet_id, user_id, datetime, count(*) AS sentences, avg(sentiment::DOUBLE
 FROM (FROM sentences QUALIFY rank() OVER (PARTITION BY tweet_id ORDER BY datetime DESC, user_id DESC) = 1)
 GROUP BY tweet_id, user_id, datetime"""
 
-TOP_TAGS_FOR_USER = _WITH + ranked(f"SELECT tag, paths FROM path_counts WHERE userid = '{AUTHOR}'", "paths DESC, tag", 10)
+TOP_TAGS_FOR_USER = _WITH + ranked(
+    f"SELECT tag, paths FROM path_counts WHERE userid = '{AUTHOR}'", "paths DESC, tag", 10
+)
 
-TOP_USERS_FOR_TAG = _WITH + ranked(f"SELECT userid, paths FROM path_counts WHERE tag = '{TAG}'", "paths DESC, userid", 10)
+TOP_USERS_FOR_TAG = _WITH + ranked(
+    f"SELECT userid, paths FROM path_counts WHERE tag = '{TAG}'", "paths DESC, userid", 10
+)
 
 TOP_TAGS_PER_USER = f"""{_WITH}
 SELECT userid, rank_no, tag, paths FROM ({ranked("FROM path_counts", "paths DESC, tag", 10, "userid")})"""
@@ -74,7 +78,8 @@ walk(step, userid, value) AS (
         SELECT step, dst AS userid, 0.85 * value * share AS value FROM walk JOIN shares ON src = userid
         UNION ALL
         SELECT step, userid, weight * (0.15 + 0.85 * idle)
-        FROM weights, (SELECT step, sum(if(userid IN (SELECT src FROM links), 0, value)) AS idle FROM walk GROUP BY step))
+        FROM weights,
+             (SELECT step, sum(if(userid IN (SELECT src FROM links), 0, value)) AS idle FROM walk GROUP BY step))
     WHERE step < 20 GROUP BY step, userid)
 SELECT userid, value AS influence FROM walk WHERE step = 20 AND value > 0"""
 

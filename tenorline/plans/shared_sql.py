@@ -56,9 +56,10 @@ RANGE_START = "TIMESTAMP '2024-03-13 12:00:00'"
 RANGE_END = "TIMESTAMP '2024-03-14 13:00:00'"
 IN_RANGE = f"datetime BETWEEN {RANGE_START} AND {RANGE_END}"
 
-SENTENCE_COLUMNS = "user_id, sentiment, datetime, tweet_id, sentence_line, location, reply_to, mentions, retweet, sentence"
-TAG_COLUMNS = "tag, tweetid, sentence_line, datetime, userid, location, sentiment"
-AS_TAG_COLUMNS = "tag, tweet_id AS tweetid, sentence_line, datetime, user_id AS userid, location, score::FLOAT AS sentiment"
+SENTENCE_COLUMNS = """
+    user_id, sentiment, datetime, tweet_id, sentence_line, location, reply_to, mentions, retweet, sentence"""
+AS_TAG_COLUMNS = """
+    tag, tweet_id AS tweetid, sentence_line, datetime, user_id AS userid, location, score::FLOAT AS sentiment"""
 
 STORED_SENTENCES = f"SELECT * REPLACE ({utc('datetime')} AS datetime) FROM stored_sentences"
 STORED_TAGS = f"SELECT * REPLACE ({utc('datetime')} AS datetime) FROM stored_tags"
@@ -95,7 +96,8 @@ line_sentences AS (
     QUALIFY row_number() OVER (PARTITION BY user_id, tweet_id, datetime, sentence_line ORDER BY line_no DESC) = 1),
 line_tags AS (
     SELECT {AS_TAG_COLUMNS} FROM item_tags
-    QUALIFY row_number() OVER (PARTITION BY tag, user_id, tweet_id, datetime, sentence_line ORDER BY line_no DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY tag, user_id, tweet_id, datetime, sentence_line ORDER BY line_no DESC) = 1)"""
 
 MERGED_SENTENCES = f"""
     FROM line_sentences UNION ALL

@@ -32,7 +32,8 @@ def daily_tag_rollup(
 def sentiment_by_country(spark: SparkSession, data_dir: str, watched: Sequence[str] = WATCHED_TAGS) -> DataFrame:
     """The watched tags by the country of the author's stated location."""
     data = Dataset(spark, data_dir)
-    return trends.by_country(data.tags.read().where(search.any_term("tag", watched)), Gazetteer(data.place_names.read()))
+    hits = data.tags.read().where(search.any_term("tag", watched))
+    return trends.by_country(hits, Gazetteer(data.place_names.read()))
 
 
 def trending_tags(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
@@ -54,7 +55,7 @@ def sentiment_shift_alerts(
 
 def related_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every tag, the five that most often share a sentence with it."""
-    return cooccurrence.related_tags(_tags(spark, data_dir), ["tweetid", "sentence_line"])
+    return cooccurrence.Cooccurrence(_tags(spark, data_dir), ["tweetid", "sentence_line"]).related(5)
 
 
 def approx_tag_reach(

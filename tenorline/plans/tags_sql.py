@@ -30,7 +30,8 @@ TRENDING_TAGS = _WITH + ranked(_GROWTH, "growth DESC, users_now DESC, tag", 20)
 
 TAG_OPINION = f"""{_WITH}
 SELECT tag, count(*) AS users, count(*) FILTER (stance > 0) AS users_for, count(*) FILTER (stance < 0) AS users_against,
-       if(abs(avg(stance)) <= 1e-6, 0, avg(stance)) AS mean_stance, 2 * least(users_for, users_against) / users AS division
+       if(abs(avg(stance)) <= 1e-6, 0, avg(stance)) AS mean_stance,
+       2 * least(users_for, users_against) / users AS division
 FROM (SELECT tag, userid, if(abs(avg(sentiment)) <= 1e-6, 0, avg(sentiment)) AS stance
       FROM tags WHERE sentiment IS NOT NULL GROUP BY tag, userid)
 GROUP BY tag HAVING users >= 3"""
@@ -55,5 +56,6 @@ _PAIRS = """
     GROUP BY a.tag, b.tag, a.own, b.own HAVING shared >= 2"""
 RELATED_TAGS = f"""
 WITH members AS (
-    SELECT *, count(*) OVER (PARTITION BY tag) AS own FROM (SELECT DISTINCT tweetid, sentence_line, tag FROM stored_tags))
+    SELECT *, count(*) OVER (PARTITION BY tag) AS own
+    FROM (SELECT DISTINCT tweetid, sentence_line, tag FROM stored_tags))
 SELECT tag, rank_no, related_tag, shared, lift FROM ({ranked(_PAIRS, "shared DESC, related_tag", 5, "tag")})"""

@@ -25,12 +25,14 @@ SELECT *,
         AND (datetime <> kept_datetime OR userid <> kept_user_id)) AS tags_removed
 FROM kept"""
 
-_CLASS = "CASE WHEN {0} > 0 THEN 'positive' WHEN {0} < 0 THEN 'negative' WHEN {0} = 0 THEN 'neutral' ELSE 'unscored' END"
+_CLASS = """
+    CASE WHEN {0} > 0 THEN 'positive' WHEN {0} < 0 THEN 'negative' WHEN {0} = 0 THEN 'neutral' ELSE 'unscored' END"""
 VERDICT_MOVES = f"""WITH {TABLES},
 rescored AS (
     SELECT *, {_CLASS.format("sentiment")} AS old_class, {_CLASS.format("score")} AS new_class
     FROM ({scored("FROM sentences")}))
 SELECT old_class, new_class, sentences, coalesce(tag_rows, 0) AS tag_rows
 FROM (SELECT old_class, new_class, count(*) AS sentences FROM rescored GROUP BY ALL)
-LEFT JOIN (SELECT old_class, new_class, count(*) AS tag_rows FROM (SELECT DISTINCT * {tagged("FROM rescored")}) GROUP BY ALL)
+LEFT JOIN (SELECT old_class, new_class, count(*) AS tag_rows
+           FROM (SELECT DISTINCT * {tagged("FROM rescored")}) GROUP BY ALL)
 USING (old_class, new_class)"""

@@ -80,9 +80,9 @@ def save_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def measured(
-    keep: Callable[[DataFrame], DataFrame], rows: DataFrame, **aggregates: Column
-) -> tuple[DataFrame, dict[str, Any]]:
+def measured[Kept](
+    keep: Callable[[DataFrame], Kept], rows: DataFrame, **aggregates: Column
+) -> tuple[Kept, dict[str, Any]]:
     """``keep(rows)``, and the named aggregates of the rows, taken in the same pass."""
     observation = Observation()
     kept = keep(rows.observe(observation, *[c.alias(name) for name, c in aggregates.items()]))

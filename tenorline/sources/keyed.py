@@ -4,8 +4,8 @@ An upsert only appends its rows. A read keeps the winning row of each key, and t
 decided by the rows' own values, never by when they were written. So a batch may be replayed, cut
 in half by a failure or delivered out of order, and the table comes out the same.
 
-Only partitions with pending upserts pay for that choice; all others are scanned as they are.
-``compact`` settles the pending ones.
+Only partitions with pending upserts pay for that choice and, while the upserts are few, only the
+keys that they touch. All other rows are scanned as they are. ``compact`` settles the pending ones.
 """
 
 from collections.abc import Callable, Iterable
@@ -21,6 +21,9 @@ from tenorline.operators.keys import greatest_per_key
 from tenorline.sources import files
 from tenorline.sources.snapshots import PartitionedSnapshots, partition_folders, read_folders
 
+# Up to this many pending rows, their keys are broadcast as 8-byte hashes.
+MAX_BROADCAST_KEYS = 1_000_000
+
 _CALENDAR = {"day": utc_day, "month": utc_month}
 
 
@@ -76,6 +79,16 @@ class TableSpec:
         extremes += [F.max(name).alias(name) for name in self.latest]
         return greatest_per_key(rows, key, self.precedence, extremes)
 
+    def merged(self, settled: DataFrame, upserts: DataFrame) -> DataFrame:
+        """One row per key, where ``settled`` is unique by key already and mostly need not be shuffled."""
+        if upserts.count() > MAX_BROADCAST_KEYS:
+            return self.winners(upserts.unionByName(settled))
+        # Two keys with one hash merely send one more settled row through the choice.
+        digest = F.xxhash64(*self.key)
+        upserted, same = F.broadcast(upserts.select(digest.alias("_digest"))), digest == F.col("_digest")
+        contested = upserts.unionByName(settled.join(upserted, same, "left_semi"))
+        return settled.join(upserted, same, "left_anti").unionByName(self.winners(contested))
+
 
 class KeyedTable:
     """A table in one folder. Any number of jobs may read it while one writes."""
@@ -144,8 +157,8 @@ class KeyedTable:
         The library leaves them alone. Remove them once no query that began before the last
         compaction is still running.
         """
-        current = self._pending_folder(self._settled.newest())
-        upserts = [f"{self.path}/pending/{name}" for name in files.names_in(self.spark, f"{self.path}/pending")]
+        current, pending = self._pending_folder(self._settled.newest()), f"{self.path}/pending"
+        upserts = [f"{pending}/{name}" for name in files.names_in(self.spark, pending)]
         return self._settled.retired_folders() + [folder for folder in upserts if folder != current]
 
     def _read(self, wanted: Callable[[str], bool]) -> DataFrame:
@@ -156,12 +169,13 @@ class KeyedTable:
         if not pending:
             return self._settled.read_partitions(untouched)
 
-        contested = read_folders(
+        upserts = read_folders(
             self.spark, self._pending_folder(newest), list(pending.values()), self.spec.stored_schema
         )
         if touched := [settled[value] for value in pending if value in settled]:
-            contested = contested.unionByName(self._settled.read_partitions(touched))
-        rows = self.spec.winners(contested)
+            rows = self.spec.merged(self._settled.read_partitions(touched), upserts)
+        else:
+            rows = self.spec.winners(upserts)
         return self._settled.read_partitions(untouched).unionByName(rows) if untouched else rows
 
     def _pending_folder(self, snapshot: int | None) -> str:

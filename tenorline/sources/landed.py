@@ -42,12 +42,11 @@ def number_lines(lines: DataFrame, batch_id: int = 0) -> DataFrame:
     return shifts.joined_to(rows, _SPLIT).select(line_no.alias("line_no"), "received_at", "value")
 
 
-def read_json_messages(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """The messages of JSON Lines files, each with its ``kind`` and, if it is one, its ``post``."""
-    bodies = read_text(spark, path, streaming).select("received_at", F.col("value").alias("body"))
-    return classify_messages(bodies)
+def read_messages(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """The messages of JSON Lines files, unparsed: each one's ``body`` and ``received_at``."""
+    return read_text(spark, path, streaming).select("received_at", F.col("value").alias("body"))
 
 
 def read_json_posts(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """The posts of JSON Lines files, as raw posts for the producer or a backfill."""
-    return posts_in(read_json_messages(spark, path, streaming))
+    """Only the posts of JSON Lines files, as raw posts; notices and corrupt text are left out."""
+    return posts_in(classify_messages(read_messages(spark, path, streaming)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tenorline import schemas
 from tenorline.operators.lines import posts_as_lines
+from tenorline.operators.messages import classify_messages, corrupt_in, posts_in
 from tenorline.operators.posts import filter_languages, sample_posts
 from tenorline.operators.scoring import LexiconScorer
 from tenorline.operators.tracking import TermTracker
@@ -21,6 +22,7 @@ SAMPLE_RATE = 0.1
 SET_ASIDE = schemas.struct(
     tweet_id=schemas.TEXT, user_id=schemas.TEXT, datetime=schemas.INSTANT, value=schemas.TEXT
 )
+CORRUPT_MESSAGES = schemas.struct(received_at=schemas.INSTANT, body=schemas.TEXT)
 
 
 class Producer(StreamingJob):
@@ -30,6 +32,9 @@ class Producer(StreamingJob):
     column; in mode ``sample``, the share ``rate`` of all posts. ``languages`` narrows either.
     A post that would break the line format goes to ``<folder>/set_aside`` instead.
 
+    The stream holds raw posts, or JSON messages in a column ``body``. Corrupt messages are kept
+    in ``<folder>/quarantine``.
+
     Each batch appears as one whole folder, so any number of consumers can follow the lines. They
     are in order of arrival, so that a consumer lets the later delivery of a post win.
     """
@@ -53,15 +58,25 @@ class Producer(StreamingJob):
         # Consumers may start to follow the folder before the first line is published.
         files.make_folder(spark, self.lines.path)
         self.set_aside = Snapshots(spark, f"{folder}/set_aside", SET_ASIDE)
+        self.quarantine = Snapshots(spark, f"{folder}/quarantine", CORRUPT_MESSAGES)
         self._scorer, self._languages, self._rate = scorer, languages, rate
         self._tracker = TermTracker(terms) if mode == "terms" else None
 
-    def transform(self, source: DataFrame) -> DataFrame:
-        posts = filter_languages(source, self._languages)
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if "body" not in batch.columns:
+            self._publish(spread(self._chosen(batch)), batch_id)
+            return
+        with cached(classify_messages(spread(batch))) as messages:
+            if corrupt_in(messages).count():
+                self.quarantine.publish(corrupt_in(messages), batch_id)
+            self._publish(self._chosen(posts_in(messages)), batch_id)
+
+    def _chosen(self, posts: DataFrame) -> DataFrame:
+        """The cheap part of the choice; terms are matched once the posts are spread over the cores."""
+        posts = filter_languages(posts, self._languages)
         return posts if self._tracker else sample_posts(posts, self._rate)
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        posts = spread(batch)
+    def _publish(self, posts: DataFrame, batch_id: int) -> None:
         if self._tracker:
             posts = self._tracker.keep_tracked(posts)
         prepared = posts_as_lines(self._scorer.score_posts(posts))
@@ -70,7 +85,9 @@ class Producer(StreamingJob):
             good, bad = lines.agg(F.count_if(writable), F.count_if(~writable)).first()
             writes = []
             if good:
-                writes.append(lambda: self.lines.publish(lines.where(writable).sort("version"), batch_id))
+                # The line breaks ties, so that a flood of posts in one instant still spreads over the tasks.
+                in_order = lines.where(writable).sort("version", "value")
+                writes.append(lambda: self.lines.publish(in_order, batch_id))
             if bad:
                 writes.append(lambda: self.set_aside.publish(lines.where(~writable), batch_id))
             run_together(self.spark, *writes)

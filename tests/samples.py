@@ -89,18 +89,27 @@ def odd_tables() -> dict[str, list[tuple]]:
         raw_post(6, None),
         raw_post(7, "good zelvara 🙂🙂🙂🙂 tab\there", "日本", lang="es", time="2024-03-13 12:00:00.750"),
         raw_post(8, "good zelvara", None),
-        (9, "utterly great zelvara_x, #Orbrin... good", None, None, {"screen_name": "null"}, None, None, at(day + "13:00:00.9")),
+        (
+            9, "utterly great zelvara_x, #Orbrin... good", None, None, {"screen_name": "null"}, None, None,
+            at(day + "13:00:00.9"),
+        ),
         (10, "good", "en", at(day + "09:00:00"), None, None, {"user_mentions": None}, at(day + "09:00:00")),
     ]
-    message = {"id": 1, "text": "good zelvara é\n", "created_at": "2024-03-14T09:00:00.5Z", "user": {"screen_name": "A"}}
+    message = {
+        "id": 1, "text": "good zelvara é\n", "created_at": "2024-03-14T09:00:00.5Z", "user": {"screen_name": "A"}
+    }
     bodies = [
         json.dumps(message),
         json.dumps(message | {"id": 2, "created_at": "a moment ago", "extra": [1]}, ensure_ascii=False),
         json.dumps({"entities": {"user_mentions": [{"screen_name": "B"}, None, {}]}, "id": 3, "user": None}),
-        '{"id": null}', '{"delete": {"status": {"id": 4}}}', "{}", "", " \r\n", '{"id": 5, "text": "cut', "Too many", "[1]",
+        '{"id": null}', '{"delete": {"status": {"id": 4}}}', "{}", "", " \r\n",
+        '{"id": 5, "text": "cut', "Too many", "[1]",
     ]
     lines = [
-        line(1, "Wire_Ombrel", "Zelvara ORBRIN, wins@@^^6.25E-05@@^^note@@^%flat words@@^^-0.0", day + "10:30:00", offset="+0130"),
+        line(
+            1, "Wire_Ombrel", "Zelvara ORBRIN, wins@@^^6.25E-05@@^^note@@^%flat words@@^^-0.0", day + "10:30:00",
+            offset="+0130",
+        ),
         line(1, "wire_ombrel", "zelvara loses@@^^-.5", day + "09:00:00", "Pört", "mayor_quillox", "a  a null "),
         line(1, "wire_ombrel", "zelvara again@@^^+1", day + "09:05:00"),
         line(2, "wire_ombrel", "zelvara@@^^1@@^%zelvara@@^^1.0@@^%zelvara@@^^1", day + "09:10:01"),
@@ -134,14 +143,18 @@ def odd_tables() -> dict[str, list[tuple]]:
     ]
     tags += [("zelvara", "lost", n, at(day + "12:00:00"), f"ghost{n}", "port anvel ", 0.5) for n in range(3)]
     tags += [("zelvara", "lost", 9, at(day + "11:00:00") - timedelta(hours=n), "ghost", "x", -0.5) for n in range(3)]
-    searches = ["*:*", "tag:*", "tag:a_b* OR location:port *", "userid:", "tag:back\\*", "*:* OR", "tag", None, "tag:z*v*a"]
+    searches = [
+        "*:*", "tag:*", "tag:a_b* OR location:port *", "userid:", "tag:back\\*", "*:* OR", "tag", None, "tag:z*v*a"
+    ]
     return {
         "raw_posts": posts + posts[:1],
         "feed_messages": numbered(bodies, received=day + "09:00:00"),
         "scored_lines": numbered(lines, received=day + "12:00:00"),
         "stored_sentences": sentences,
         "stored_tags": tags,
-        "rated_sentences": [(1, "Not bad", 1), (2, None, 0), (3, "", None), (5, "good", 1), (6, "good", 7), (10, "x", None)],
+        "rated_sentences": [
+            (1, "Not bad", 1), (2, None, 0), (3, "", None), (5, "good", 1), (6, "good", 7), (10, "x", None)
+        ],
         "polarity_lexicon": LEXICON,
         "tracked_terms": [("zelvara",), ("zelvara",), (" ZELVARA  good",), ("#orbrin",), ("!!",), ("",), ("zelv",)],
         "saved_searches": [(n, text, (None, 0, 10**5, -3)[n % 4]) for n, text in enumerate(searches * 8)],

@@ -25,7 +25,7 @@ def test_from_a_json_feed_to_the_dashboard_and_the_graph(spark, tmp_path, capsys
         for n, text in enumerate(texts)
     ]
     (tmp_path / "feed").mkdir()
-    (tmp_path / "feed" / "1.json").write_text("\n".join(map(json.dumps, posts)))
+    (tmp_path / "feed" / "1.json").write_text("\n".join([*map(json.dumps, posts), "", '{"id": 9, "text": "cut']))
 
     for command in (
         "produce --source {0}/feed --out {0}/producer --terms match,goal --languages en --once",
@@ -37,6 +37,7 @@ def test_from_a_json_feed_to_the_dashboard_and_the_graph(spark, tmp_path, capsys
         cli.main(command.format(tmp_path).split())
 
     assert rows_of(spark.read.parquet(str(tmp_path / "cloud"))) == [(1, "match", 2), (2, "great", 1)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "producer/quarantine")), "body") == [('{"id": 9, "text": "cut',)]
     assert GraphStore(spark, str(tmp_path / "graphs")).edges("tweeted").count() == 2
     assert "tags/pending/after-nothing" in capsys.readouterr().out
 

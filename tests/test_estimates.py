@@ -23,7 +23,7 @@ def test_quantiles_are_own_values_near_their_rank(spark, data_dir):
 
 
 def test_quantiles_hold_for_a_tag_spread_over_many_tasks(spark):
-    rows = spark.range(400_000, numPartitions=64).select(F.lit("hot").alias("tag"), F.col("id").cast("float").alias("sentiment"))
+    rows = spark.range(400_000, numPartitions=64).selectExpr("'hot' AS tag", "float(id) AS sentiment")
     ((_, hits, *estimates),) = rows_of(sketches.sentiment_quantiles(rows))
     assert [estimate / hits for estimate in estimates] == pytest.approx([0.1, 0.5, 0.9], abs=0.01)
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenorline import schemas
-from tenorline.learning import outside_model
+from tenorline.learning import outside_model, topics
 from tenorline.learning.boundaries import SentenceSplitter
 from tenorline.learning.classifier import SentimentClassifier
 from tenorline.plans import feed, learning
@@ -54,7 +54,8 @@ def test_learned_polarities_recover_the_lexicon(spark, data_dir, tmp_path):
               FROM stored_sentences WHERE sentiment IS NOT NULL) GROUP BY word HAVING n >= 10"""
     assert {(word, n, listed) for word, n, _, listed in rows} == set(run_sql(counts, data_dir)[1])
 
-    polar = dict(run_sql("SELECT word, value FROM polarity_lexicon WHERE kind = 'polar' AND abs(value) >= 0.25", data_dir)[1])
+    strong_words = "SELECT word, value FROM polarity_lexicon WHERE kind = 'polar' AND abs(value) >= 0.25"
+    polar = dict(run_sql(strong_words, data_dir)[1])
     known = [(polarity, polar[word]) for word, _, polarity, _ in rows if word in polar]
     unlisted = {word: polarity for word, _, polarity, listed in rows if not listed}
     assert sum(learned * given > 0 for learned, given in known) >= 0.9 * len(known) > 0
@@ -68,7 +69,9 @@ def test_the_splitter_learns_abbreviations_and_starters(spark):
     def clause():
         return " ".join(chance.choices(words, k=6))
 
-    texts = [f"{clause()} Dr. Lee {clause()}. However {clause()} e.g. {clause()}! However {clause()}." for _ in range(60)]
+    texts = [
+        f"{clause()} Dr. Lee {clause()}. However {clause()} e.g. {clause()}! However {clause()}." for _ in range(60)
+    ]
     splitter = SentenceSplitter.train(table(spark, [(text,) for text in texts], "text string"))
     model = splitter.model.collect()
     assert {row.word for row in model if row.abbreviation} == {"dr", "e.g"}
@@ -83,6 +86,20 @@ def test_the_splitter_learns_abbreviations_and_starters(spark):
     ]
 
 
+def test_abbreviations_survive_stray_punctuation_and_a_repeated_last_word_is_none(spark):
+    chance, words = random.Random(5), [f"word{letter}" for letter in "abcdefghijklmnopqrst"]
+
+    def clause():
+        return " ".join(chance.choices(words, k=8))
+
+    # Made-up posts: most uses are tidy, some are not, and one slogan is copied very often.
+    forms = ["Prof.", "approx."] * 6 + ["Prof.,", "approx..", "Prof", "approx"]
+    texts = [f"{clause()} {form} {clause()}! {clause().capitalize()}." for form in forms * 40]
+    texts += [f"Vote for lemonade. {clause().capitalize()}." for _ in range(2000)]
+    model = SentenceSplitter.train(table(spark, [(text,) for text in texts], "text string")).model
+    assert rows_of(model.where("abbreviation"), "word") == [("approx",), ("prof",)]
+
+
 def test_the_learned_splitter_only_rejoins_and_loses_no_text(spark, data_dir):
     def letters(sentences):
         text = F.array_join(F.sort_array(F.collect_list(F.regexp_replace("sentence", r"\s", ""))), "")
@@ -101,13 +118,27 @@ def test_planted_topics_are_found(spark, tmp_path):
         rows += [(word, str(post), 0, at("2024-03-14"), "ann", None, topic / 16) for word in words]
     found = learning.learn_topics(spark, write_tables(tmp_path, stored_tags=rows)).collect()
     assert sum(row.hits for row in found) == len(rows)
-    topics = [row for row in found if row.topic != "(no topic)"]
-    assert len(topics) == 12
-    for row in topics:
+    named = [row for row in found if row.topic != topics.NO_TOPIC]
+    assert len(named) == 12
+    for row in named:
         (prefix,) = {tag.split("_")[0] for tag in row.top_tags.split()}
         assert (row.tags, row.posts, row.hits, row.mean_sentiment) == (5, 20, 60, int(prefix[1:]) / 16)
 
 
+def test_reposts_make_no_topic_and_rare_tags_follow_their_posts(spark):
+    def sentence(post, *words):
+        return [(word, str(post), 0, at("2024-03-14"), "ann", None, 0.5) for word in words]
+
+    rows = []
+    for post in range(400):
+        rows += sentence(post, *[f"t{post % 10}_{end}" for end in "abc"], "everywhere", f"once{post}")
+    rows += sentence(0, "rare") + sentence(10, "rare", "torn") + sentence(11, "torn")
+    for post in range(400, 600):
+        rows += sentence(post, f"@fan{post}", "much", "copied", "slogan")
+    group = dict(rows_of(topics.assign_topics(table(spark, rows, schemas.TAGS))))
+    assert group == {f"t{n}_{end}": f"t{n}_a" for n in range(10) for end in "abc"} | {"rare": "t0_a"}
+
+
 def test_an_outside_model_sees_sentences_as_written(spark):
     def loader():
         scores = {"LOUD!": 7.0, "Café 🙂.": -0.25, "unknown": None}
@@ -132,7 +163,12 @@ def test_the_stand_in_model_and_named_loaders(spark, tmp_path):
 @pytest.mark.parametrize("rows", [odd_tables(), {}], ids=["odd", "empty"])
 @pytest.mark.parametrize(
     "job",
-    [learning.learn_sentiment_classifier, learning.learn_word_polarity, learning.learn_sentence_boundaries, learning.learn_topics],
+    [
+        learning.learn_sentiment_classifier,
+        learning.learn_word_polarity,
+        learning.learn_sentence_boundaries,
+        learning.learn_topics,
+    ],
 )
 def test_training_on_next_to_nothing_does_not_fail(spark, tmp_path, job, rows):
     job(spark, write_tables(tmp_path, **rows)).collect()

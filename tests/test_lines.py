@@ -70,7 +70,8 @@ def test_written_posts_are_read_back_unchanged(spark):
     written = lines.posts_as_lines(scored)
     assert rows_of(written.where("NOT writable"), "tweet_id") == [("3",), ("4",), ("5",), ("6",)]
 
-    read_back = lines.accepted(lines.parse_lines(written.where("writable").select("value", F.lit(0).alias("received_at"))))
+    sent = written.where("writable").select("value", F.lit(0).alias("received_at"))
+    read_back = lines.accepted(lines.parse_lines(sent))
     columns = [*posts.POST_FIELDS, "sentences"]
     assert rows_of(read_back, *columns) == rows_of(scored.where("tweet_id IN ('1', '2')"), *columns)
 

@@ -123,13 +123,15 @@ def test_a_ring_of_cliques_falls_into_its_cliques(spark):
 
 
 def test_communities_are_good_and_repeatable(spark, data_dir):
-    pairs = run_sql(f"WITH {TABLES}, {USERS} SELECT DISTINCT least(src, dst), greatest(src, dst) FROM links", data_dir)[1]
+    undirected = f"WITH {TABLES}, {USERS} SELECT DISTINCT least(src, dst), greatest(src, dst) FROM links"
+    pairs = run_sql(undirected, data_dir)[1]
     rows = rows_of(people.user_communities(spark, data_dir))
     group = {user: community for user, community, _ in rows}
     assert modularity(pairs, group) >= 0.8 * modularity(pairs, sequential_louvain(pairs))
 
     sizes = Counter(group.values())
-    assert all(community <= user and group[community] == community and n == sizes[community] for user, community, n in rows)
+    for user, community, members in rows:
+        assert community <= user and group[community] == community and members == sizes[community]
     assert rows_of(people.user_communities(spark, data_dir)) == rows
 
 

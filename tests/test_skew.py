@@ -7,8 +7,9 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
+from tenorline import schemas
 from tenorline.operators import joins
-from tenorline.operators.cooccurrence import related_tags
+from tenorline.operators.cooccurrence import Cooccurrence
 from tenorline.operators.places import Gazetteer
 from tenorline.operators.ranking import top_per_group
 from tenorline.runtime import session_settings
@@ -23,7 +24,8 @@ def lopsided(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(spark, as_if_large, lopsided, how):
-    lookup = table(spark, [("hot", "a"), ("hot", "b"), ("cold", "c"), ("unused", "d"), (None, "e")], "key string, v string")
+    entries = [("hot", "a"), ("hot", "b"), ("cold", "c"), ("unused", "d"), (None, "e")]
+    lookup = table(spark, entries, "key string, v string")
     assert rows_of(joins.skew_join(lopsided, lookup, ["key"], how)) == rows_of(lopsided.join(lookup, "key", how))
 
 
@@ -47,9 +49,11 @@ def test_groups_are_cut_before_the_shuffle(spark, lopsided):
 
 
 def test_a_large_gazetteer_is_joined(spark, as_if_large):
-    names = table(spark, [("Bérn", "H"), ("twin", "A"), ("Twin ", "B"), ("x", "X")], "place_name string, country_name string")
+    names = table(spark, [("Bérn", "H"), ("twin", "A"), ("Twin ", "B"), ("x", "X")], schemas.PLACE_NAMES)
     places = table(spark, [(" BRN",)] * 5 + [("twin",), (None,), ("",)], "location string")
-    assert rows_of(Gazetteer(names, max_inline_entries=1).with_country(places)) == rows_of(Gazetteer(names).with_country(places))
+    joined = Gazetteer(names, max_inline_entries=1).with_country(places)
+    assert "Join" in plan_of(joined)
+    assert rows_of(joined) == rows_of(Gazetteer(names).with_country(places))
     assert Counter(rows_of(Gazetteer(names).with_country(places), "country")) == {("H",): 5, (None,): 3}
 
 
@@ -64,20 +68,35 @@ def plain_related(baskets, k):
     return rows
 
 
-@pytest.mark.parametrize("max_basket", [1000, 6, 0], ids=["all ordinary", "mixed", "all outsized"])
-def test_related_tags_are_exact_with_outsized_sentences(spark, max_basket):
+@pytest.mark.parametrize(
+    "block_size, giant_size",
+    [(1000, 1000), (4, 1000), (1000, 6), (4, 21), (3, 0)],
+    ids=["one block each", "several blocks", "giants", "blocks and giants", "more giants than bits"],
+)
+def test_related_tags_are_exact_with_outsized_sentences(spark, block_size, giant_size):
     chance, words = random.Random(3), [f"t{n:02d}" for n in range(40)]
-    baskets = [set(chance.sample(words[:25], chance.randint(1, 6))) for _ in range(40)]
+    baskets = [set(chance.sample(words[:25], chance.randint(1, 6))) for _ in range(70)]
     baskets += [set(chance.sample(words, 22)) for _ in range(4)] + [set(words), {"t00", "lone"}, baskets[0]]
+    baskets += [set(chance.sample(words, 15))] * 3
     rows = [(n, tag) for n, basket in enumerate(baskets) for tag in basket] * 2
-    found = related_tags(table(spark, rows, "sentence int, tag string"), ["sentence"], 3, max_basket)
+    tags = table(spark, rows, "sentence int, tag string")
+    found = Cooccurrence(tags, ["sentence"], block_size, giant_size).related(3)
     assert_same_rows(rows_of(found), rows_of(table(spark, plain_related(baskets, 3), found.schema)))
 
 
-def test_giant_sentences_are_not_expanded_into_pairs(spark):
-    # Listing the pairs of these three sentences would take billions of rows.
-    giants = spark.range(120_000).select((F.col("id") % 3).alias("sentence"), F.format_string("t%05d", F.floor(F.col("id") / 3)).alias("tag"))
-    found = related_tags(giants, ["sentence"], k=2)
-    assert rows_of(found.where("tag IN ('t00000', 't39999')"), "tag", "related_tag", "shared") == [
-        ("t00000", "t00001", 3), ("t00000", "t00002", 3), ("t39999", "t00000", 3), ("t39999", "t00001", 3),
+def equal_sentences(spark, copies, size):
+    tag = F.format_string("t%05d", F.floor(F.col("id") / copies))
+    return spark.range(copies * size).select((F.col("id") % copies).alias("sentence"), tag.alias("tag"))
+
+
+# Listing the pairs of every copy would take billions of rows in either case.
+@pytest.mark.parametrize("copies, size", [(3, 40_000), (4_000, 750)], ids=["few giants", "many long copies"])
+def test_large_sentences_are_not_expanded_one_by_one(spark, copies, size):
+    found = Cooccurrence(equal_sentences(spark, copies, size), ["sentence"]).related(2)
+    first, last = "t00000", f"t{size - 1:05d}"
+    assert rows_of(found.where(F.col("tag").isin(first, last)), "tag", "related_tag", "shared") == [
+        (first, "t00001", copies),
+        (first, "t00002", copies),
+        (last, "t00000", copies),
+        (last, "t00001", copies),
     ]

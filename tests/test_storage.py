@@ -12,6 +12,7 @@ from tenorline import schemas
 from tenorline.functions.times import TimeRange
 from tenorline.plans import dashboard, feed, tags, upkeep
 from tenorline.runtime import scratch_folder, session_settings, shared_folder
+from tenorline.sources import keyed as keyed_tables
 from tenorline.sources.dataset import Dataset
 from tenorline.sources.exports import export_json
 from tenorline.sources.keyed import KeyedTable
@@ -51,11 +52,14 @@ def test_a_new_table_is_empty_and_has_its_schema(keyed):
     assert keyed.read().isEmpty()
 
 
-def test_the_greatest_version_wins_in_any_order_and_across_compaction(spark, keyed):
-    keyed.replace(tag_frame(spark, tag("kept", 1, None), tag("changed", 2, "zz")))
+@pytest.mark.parametrize("broadcast_keys", [1000, 0], ids=["few upserts", "many upserts"])
+def test_the_greatest_version_wins_in_any_order_and_across_compaction(spark, keyed, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(keyed_tables, "MAX_BROADCAST_KEYS", broadcast_keys)
+    keyed.replace(tag_frame(spark, tag("kept", 1, None), tag("changed", 2, "zz"), tag("neighbour", 2, "n")))
     keyed.upsert(tag_frame(spark, tag("changed", 2, "newest", 9), tag("added", 3, "a", 1)))
-    expected = [("added", "a"), ("changed", "newest"), ("kept", None)]
+    expected = [("added", "a"), ("changed", "newest"), ("kept", None), ("neighbour", "n")]
     assert content(keyed) == expected
+    assert ("LeftAnti" in plan_of(keyed.read())) == (broadcast_keys > 0)
 
     keyed.compact()
     assert "Exchange" not in plan_of(keyed.read())
@@ -91,7 +95,7 @@ def test_a_period_opens_only_its_own_days(spark, keyed):
 def test_a_failed_write_leaves_the_old_result(spark, tmp_path):
     result = Snapshots(spark, str(tmp_path), NUMBERS)
     result.publish(spark.range(3).toDF("n"))
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error(F.lit("lost"))).alias("n"))
+    failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('lost')) AS n")
     with pytest.raises(Exception, match="lost"):
         result.publish(failing)
     assert result.read().count() == 3

@@ -25,7 +25,14 @@ from tests.support import assert_matches_sql, at, land, rows_of, table, write_ta
 # come late, overwrite each other, bridge two bursts, and one is dated far in the future.
 FUTURE = line(9, "cat", "future words@@^^0.5", "2018-09-01 00:00:00")
 DELIVERIES = [
-    numbered([*SIX_LINES, FUTURE, line(1, "eve", "first burst@@^^1"), line(2, "eve", "second burst@@^^1", "2018-02-22 09:10:00")]),
+    numbered(
+        [
+            *SIX_LINES,
+            FUTURE,
+            line(1, "eve", "first burst@@^^1"),
+            line(2, "eve", "second burst@@^^1", "2018-02-22 09:10:00"),
+        ]
+    ),
     numbered(
         [
             SIX_LINES[2],
@@ -39,7 +46,11 @@ DELIVERIES = [
         received="2018-02-23 10:00:00",
     ),
     numbered(
-        [FUTURE, line(6, "dave", "fresh news@@^^1", "2018-02-26 09:00:00"), line(101, "alice", "again@@^^1", "2018-02-26 09:30:00")],
+        [
+            FUTURE,
+            line(6, "dave", "fresh news@@^^1", "2018-02-26 09:00:00"),
+            line(101, "alice", "again@@^^1", "2018-02-26 09:30:00"),
+        ],
         first=200,
         received="2018-02-26 10:00:00",
     ),
@@ -129,7 +140,8 @@ def test_histogram_state_is_dropped_as_the_stream_ages(spark, tmp_path, line_sou
 
 def test_the_live_graph_adds_vertices_and_keeps_loaded_locations(spark, tmp_path, line_source):
     graph = GraphStore(spark, str(tmp_path / "out"))
-    known = table(spark, [("user:bob", "user", "bob", "home")], "id string, label string, userid string, location string")
+    columns = "id string, label string, userid string, location string"
+    known = table(spark, [("user:bob", "user", "bob", "home")], columns)
     graph.vertex_table.replace(known)
     land(line_source.path, numbered(SIX_LINES[:2]), schemas.SCORED_LINES)
     line_views.LiveGraph(graph).catch_up(line_source.stream())
@@ -155,7 +167,8 @@ def test_the_producer_feeds_a_consumer_once_and_in_order(spark, tmp_path, scorer
         [*edits, raw_post(4, "deal", location="two\nlines")],
         [raw_post(5, "Bad DEAL")] * 2,
     ]
-    source, terms = ParquetTable(spark, str(tmp_path / "in"), schemas.RAW_POSTS), table(spark, [("deal",)], "term string")
+    source = ParquetTable(spark, str(tmp_path / "in"), schemas.RAW_POSTS)
+    terms = table(spark, [("deal",)], "term string")
     producer = run_with_replays(
         lambda: Producer(spark, str(tmp_path / "out"), scorer, terms=terms, languages=["EN"]), source, deliveries
     )
