@@ -53,9 +53,9 @@ def sentences(text: Column, ascii_only: bool = True) -> Column:
     return split_at_breaks(normalize(mark_breaks(text), ascii_only))
 
 
-def scoring_words(sentence: Column) -> Column:
+def scoring_words(sentence: Column, is_normalized: bool = False) -> Column:
     """The words that a word list can match: runs of letters and apostrophes, normalised."""
-    return F.regexp_extract_all(normalize(sentence), F.lit("[a-z']+"), 0)
+    return F.regexp_extract_all(sentence if is_normalized else normalize(sentence), F.lit("[a-z']+"), 0)
 
 
 def term_words(text: Column) -> Column:

@@ -17,16 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.operators.joins import SALT, JoinSide, hot_keys, replicate, scatter
-from tenorline.runtime import cached, checkpoint, session_settings, shuffle_partitions
+from tenorline.runtime import SHUFFLE_PARTITIONS, cached, checkpoint, measured, session_settings, shuffle_partitions
 
 DAMPING = 0.85
 STEPS_PER_JOB = 6
 _EXTRAPOLATE_AFTER_JOBS = 3
 # No account has the empty handle.
 _POOL = ""
-# Re-planning after every shuffle would cost more than the steps, and would undo the partitioning
-# that lets the links stay where they are.
-_FIXED_PLANS = {"spark.sql.adaptive.enabled": "false"}
+# The links that one task should hold: enough to be worth its start, and few enough to fit it.
+_MIN_LINKS_PER_TASK = 25_000
+_MAX_LINKS_PER_TASK = 5_000_000
 
 
 def page_rank(links: DataFrame, seeds: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -70,17 +70,21 @@ class _Walk:
     @contextmanager
     def over(cls, links: DataFrame, seeds: DataFrame) -> Iterator["_Walk"]:
         spark = links.sparkSession
-        shares, seed_count = _shares(links, seeds)
+        seeds = JoinSide(seeds.where(F.col("weight") > 0), total=F.sum("weight"))
+        shares, size = measured(checkpoint, _shares(links, seeds), links=F.count("*"))
         pooled = shares.select("src", F.col("holder").alias("dst"), "share")
         hot = checkpoint(hot_keys(pooled, ["src"]))
         if hot.isEmpty():
             hot, on = None, ["src"]
         else:
             pooled, on = scatter(pooled, ["src"], hot), ["src", SALT]
-        with session_settings(spark, _FIXED_PLANS):
-            placed = pooled.repartition(shuffle_partitions(spark), *on).sortWithinPartitions(*on)
-            with cached(placed):
-                yield cls(shares, placed, hot, seed_count)
+        tasks = min(shuffle_partitions(spark), math.ceil(size["links"] / _MIN_LINKS_PER_TASK))
+        tasks = max(tasks, math.ceil(size["links"] / _MAX_LINKS_PER_TASK))
+        # Re-planning after every shuffle would cost more than the steps, and would undo the
+        # partitioning that lets the links stay where they are.
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false", SHUFFLE_PARTITIONS: str(tasks)}):
+            with cached(pooled.repartition(tasks, *on).sortWithinPartitions(*on)) as placed:
+                yield cls(shares, placed, hot, seeds.count)
 
     def start(self) -> DataFrame:
         """All value in the pool. The first step from here hands it to the seeds."""
@@ -102,9 +106,8 @@ class _Walk:
         return received.where(F.col("value") > 0).toDF("userid", "influence")
 
 
-def _shares(links: DataFrame, seeds: DataFrame) -> tuple[DataFrame, int]:
+def _shares(links: DataFrame, seeds: JoinSide) -> DataFrame:
     """What ``share`` of its value each ``src`` passes to ``dst``, and the node that then holds it."""
-    seeds = JoinSide(seeds.where(F.col("weight") > 0), total=F.sum("weight"))
     degrees = JoinSide(links.groupBy("src").agg(F.count("*").alias("degree")))
     direct = degrees.joined_to(links, ["src"], size="degree").select("src", "dst", (1 / F.col("degree")).alias("share"))
     weight = F.col("weight") / F.lit(seeds.measures["total"])
@@ -113,7 +116,7 @@ def _shares(links: DataFrame, seeds: DataFrame) -> tuple[DataFrame, int]:
     keep_pool = links.sparkSession.range(1, numPartitions=1).select(F.lit(_POOL), F.lit(_POOL), F.lit(0.0))
     every = degrees.joined_to(direct.union(from_pool).union(keep_pool), ["dst"], "left", src="dst")
     holder = F.when(F.col("degree").isNull(), _POOL).otherwise(F.col("dst")).alias("holder")
-    return checkpoint(every.select("src", "dst", holder, "share")), seeds.count
+    return every.select("src", "dst", holder, "share")
 
 
 def _received(passing: DataFrame) -> DataFrame:

@@ -14,8 +14,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     """Add each ``body``'s ``kind`` and, for kind ``post``, the nested ``post`` itself.
 
     The other kinds are ``blank``, ``corrupt`` (no complete JSON object) and ``other`` (an object
-    without an integer id, such as a delete notice). Only a corrupt message's text is needed again,
-    so only that one keeps its ``body``. Works on batches and streams alike.
+    without an integer id, such as a delete notice). Works on batches and streams alike.
     """
     body = F.col("body")
     parsed = with_costly_columns(
@@ -32,8 +31,12 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     written = F.col("post.created_at")
     created_at = F.when(written.rlike(_ISO_INSTANT), written.try_cast("timestamp"))
     post = F.when(F.col("kind") == "post", F.col("post").withField("created_at", created_at))
-    classified = parsed.withColumn("kind", kind).select(*messages.columns, "kind", post.alias("post"))
-    return classified.withColumn("body", F.when(F.col("kind") == "corrupt", body))
+    return parsed.withColumn("kind", kind).select(*messages.columns, "kind", post.alias("post"))
+
+
+def without_parsed_text(classified: DataFrame) -> DataFrame:
+    """Classified messages, about half as large to keep: only a corrupt one's ``body`` is needed again."""
+    return classified.withColumn("body", F.when(F.col("kind") == "corrupt", F.col("body")))
 
 
 def corrupt_in(classified: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 The method follows Taboada et al., "Lexicon-Based Methods for Sentiment Analysis" (2011).
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +61,7 @@ class LexiconScorer:
                 lambda sentence: F.struct(
                     (F.array_position(sentences, sentence) - 1).cast("int").alias("sentence_line"),
                     sentence.alias("sentence"),
-                    _score(text.scoring_words(sentence), find).alias("score"),
+                    _score(text.scoring_words(sentence, is_normalized=ascii_only), find).alias("score"),
                 ),
             )
 
@@ -70,26 +72,30 @@ class LexiconScorer:
 
 
 def _score(words: Column, find: Find) -> Column:
-    """One pass over the words. ``factor`` is what a polar word would be multiplied by next."""
+    contributions = _given(F.transform(words, find), _contributions)
+    return F.coalesce(_given(contributions, _mean), F.lit(0.0))
 
-    def state(total: Column, count: Column, factor: Column, negated: Column) -> Column:
-        return F.struct(
-            total.alias("total"), count.alias("count"), factor.alias("factor"), negated.alias("negated")
-        )
 
-    def step(so_far: Column, entry: Column) -> Column:
-        total, count, plain, no = so_far["total"], so_far["count"], F.lit(1.0), F.lit(False)
-        contribution = F.greatest(F.lit(-1.0), F.least(plain, entry["polarity"] * so_far["factor"]))
-        strengthened = entry["strength"] * F.when(so_far["negated"], NEGATION).otherwise(1.0)
-        return (
-            F.when(entry.isNull(), state(total, count, plain, no))
-            .when(entry["negates"], state(total, count, F.lit(NEGATION), F.lit(True)))
-            .when(entry["strength"].isNotNull(), state(total, count, strengthened, no))
-            .otherwise(state(total + contribution, count + 1, plain, no))
-        )
+def _contributions(entries: Column) -> Column:
+    """What each polar word adds, from the lexicon entries of a sentence's words."""
+
+    def contribution(entry: Column, position: Column) -> Column:
+        before, two_before = F.get(entries, position - 1), F.get(entries, position - 2)
+        strength = before["strength"]
+        negated = F.when(strength.isNull(), before["negates"]).otherwise(two_before["negates"])
+        value = entry["polarity"] * F.coalesce(strength, F.lit(1.0)) * F.when(negated, NEGATION).otherwise(1.0)
+        return F.when(entry["polarity"].isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), value)))
+
+    return F.array_compact(F.transform(entries, contribution))
+
+
+def _mean(values: Column) -> Column:
+    def finish(total: Column) -> Column:
+        return zero_within(F.try_divide(total, F.array_size(values)), ZERO_TOLERANCE)
+
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value, finish)
 
-    def finish(end: Column) -> Column:
-        return zero_within(end["total"] / F.greatest(end["count"], F.lit(1)), ZERO_TOLERANCE)
 
-    start = state(F.lit(0.0), F.lit(0), F.lit(1.0), F.lit(False))
-    return F.coalesce(F.aggregate(F.transform(words, find), start, step, finish), F.lit(0.0))
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]

@@ -28,7 +28,8 @@ def read_feed_json(spark: SparkSession, data_dir: str, out: str | None = None) -
 
     Corrupt messages are kept, unchanged, under ``<out>/quarantine``.
     """
-    parsed = save_table(messages.classify_messages(spread(Dataset(spark, data_dir).feed_messages.read())))
+    classified = messages.classify_messages(spread(Dataset(spark, data_dir).feed_messages.read()))
+    parsed = save_table(messages.without_parsed_text(classified))
     out = out or scratch_folder(spark, "feed")
     Snapshots(spark, f"{out}/quarantine", schemas.FEED_MESSAGES).publish(messages.corrupt_in(parsed))
     return messages.describe_messages(parsed)

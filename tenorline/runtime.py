@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # The jobs give the same results without these; they only make them cheaper.
 RECOMMENDED_SETTINGS = {
@@ -36,7 +37,16 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    # A stream's state keeps its number of partitions, and Spark's 200 are far too many for one machine.
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,7 +58,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if not (context.master == "local" or context.master.startswith("local[")):
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="tenorline-")
     if context.getCheckpointDir() is None:
@@ -92,7 +102,9 @@ def measured[Kept](
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in memory or on disk for the actions inside the block."""
-    rows.persist()
+    # Without this, a small result would be kept in as many pieces as there are shuffle partitions.
+    with session_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -133,4 +145,4 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks share the work after a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

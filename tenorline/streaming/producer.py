@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tenorline import schemas
 from tenorline.operators.lines import posts_as_lines
-from tenorline.operators.messages import classify_messages, corrupt_in, posts_in
+from tenorline.operators.messages import classify_messages, corrupt_in, posts_in, without_parsed_text
 from tenorline.operators.posts import filter_languages, sample_posts
 from tenorline.operators.scoring import LexiconScorer
 from tenorline.operators.tracking import TermTracker
@@ -66,7 +66,7 @@ class Producer(StreamingJob):
         if "body" not in batch.columns:
             self._publish(spread(self._chosen(batch)), batch_id)
             return
-        with cached(classify_messages(spread(batch))) as messages:
+        with cached(without_parsed_text(classify_messages(spread(batch)))) as messages:
             if corrupt_in(messages).count():
                 self.quarantine.publish(corrupt_in(messages), batch_id)
             self._publish(self._chosen(posts_in(messages)), batch_id)

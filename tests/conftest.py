@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from tenorline.operators import joins
+from tenorline.operators import influence, joins
 from tenorline.runtime import build_session
 
 
@@ -42,3 +42,4 @@ def as_if_large(monkeypatch):
     """Make small inputs take the paths of large ones: nothing is broadcast, and hot keys are salted."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "ROWS_PER_PIECE", 3)
+    monkeypatch.setattr(influence, "_MIN_LINKS_PER_TASK", 1)
