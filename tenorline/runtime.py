@@ -1,15 +1,19 @@
 """The Spark session, its shared scratch space, and helpers for running work on it."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any
+from pathlib import Path
+from typing import Any, Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tenorline.sources import files
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -90,6 +94,36 @@ def save_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Scratch:
+    """The intermediate tables of one job, as ``save_table`` writes them, removed when the block ends.
+
+    Whatever the job returns must not read them any more.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = scratch_folder(spark, purpose)
+        self._paths: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        files.remove_own(self._spark, self._folder)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path, compression="zstd")
+        table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        self._paths[table] = path
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables of this block early, such as a loop's previous pass."""
+        for table in tables:
+            files.remove_own(self._spark, self._paths.pop(table))
+
+
 def measured[Kept](
     keep: Callable[[DataFrame], Kept], rows: DataFrame, **aggregates: Column
 ) -> tuple[Kept, dict[str, Any]]:
@@ -143,6 +177,17 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let the Python workers of a local session import this package even if it is not installed.
+
+    On a cluster it is installed on the executors, or sent along with ``--py-files``.
+    """
+    if is_local(spark):
+        environment = spark.sparkContext.environment
+        folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[1])]
+        environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks share the work after a shuffle."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
