@@ -16,6 +16,10 @@ from tenorline.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The input that one batch of a stream may take. Without this setting, it is so much for every core.
+BATCH_BYTES = "spark.tenorline.batchBytes"
+BATCH_BYTES_PER_CORE = 64 << 20
 
 # The jobs give the same results without these; they only make them cheaper.
 RECOMMENDED_SETTINGS = {
@@ -113,7 +117,9 @@ class Scratch:
 
     def table(self, rows: DataFrame) -> DataFrame:
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path, compression="zstd")
+        # The table replaces the shuffles that made it, which would else fill the disks until a garbage collection.
+        with session_settings(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
+            rows.write.parquet(path, compression="zstd")
         table = rows.sparkSession.read.schema(rows.schema).parquet(path)
         self._paths[table] = path
         return table
@@ -145,6 +151,32 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``cached``, for rows of any size: they are kept as Parquet in the shared folder."""
+    with Scratch(rows.sparkSession, "staged") as scratch:
+        yield scratch.table(rows)
+
+
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which so reach no job that runs beside it."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
+def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows, for queries that another session of this application plans."""
+    name = f"rows_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and restore the session's own afterwards."""
@@ -188,6 +220,14 @@ def share_package(spark: SparkSession) -> None:
         environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
 
 
+def batch_limit(spark: SparkSession, files_per_batch: int | None = None) -> dict[str, str]:
+    """The options that make a file stream work off a backlog in bounded batches. It still reads everything."""
+    if files_per_batch is not None:
+        return {"maxFilesPerTrigger": str(files_per_batch)}
+    default = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return {"maxBytesPerTrigger": spark.conf.get(BATCH_BYTES, str(default))}
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks share the work after a shuffle."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
