@@ -10,27 +10,29 @@ an aggregate, and lines that crowd on one word first meet only its earliest hold
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.llm.documents import one_row_per_id, text_of
 from tenorline.operators.joins import JoinSide, skew_join
-from tenorline.runtime import Scratch
+from tenorline.runtime import Scratch, save_table
 
 # Words are counted by hash bucket. The table of counts has a byte per bucket and goes to every task.
-MAX_BUCKETS = 1 << 22
+MAX_BUCKETS = 1 << 20
 _BUCKETS_PER_DOCUMENT = 16
 _BUCKETS_PER_ROW = 1024
 _LEVELS_PER_DOUBLING = 3
 # A word that occurs more often than this is crowded. Any other pairs a line with at most as many.
-CROWD = 128
+CROWD = 256
+_LEADER_WORDS = 3
 _LEADERS_PER_WORD = 4
 
 _LINE = ["doc_id", "line_no"]
 _EARLIER = ["earlier_doc_id", "earlier_line_no"]
-_SET = ["fingerprint", "size", "low_bits", "high_bits"]
-_POSTING = [*_LINE, "size", "rest", "low_bits", "high_bits"]
+_SET = ["fingerprint", "size", "all_bits", "high_bits"]
+_POSTING = [*_LINE, "size", "rest", "all_bits", "high_bits"]
 
 
 def dedup_lines(docs: DataFrame, min_percent: int = 80, removed_column: str | None = None) -> DataFrame:
@@ -67,19 +69,19 @@ def later_matches(texts: DataFrame, min_percent: int = 80) -> DataFrame:
     if not 0 < min_percent <= 100:
         raise ValueError("The similarity must be from 1 to 100 percent")
     with Scratch(texts.sparkSession, "line-dedup") as scratch:
-        lines = scratch.table(_line_sets(texts, min_percent, scratch))
-        repeated = lines.groupBy(*_SET).agg(F.min(F.struct(*_LINE)).alias("first"), F.count("*").alias("copies"))
-        lines = JoinSide(repeated.where(F.col("copies") > 1)).joined_to(lines, _SET, "left", size="copies")
-        is_copy = F.coalesce(F.col("first") != F.struct(*_LINE), F.lit(False))
-        originals = lines.where(~is_copy)
-
-        rare, crowded = (_postings(originals, crowded) for crowded in (False, True))
-        among_rare = rare.join(_as_earlier(rare), "token")
-        settled = _verified(_candidates(min_percent, among_rare, _with_leaders(crowded)), texts, min_percent, scratch)
+        lines = _with_copies_marked(scratch.table(_line_sets(texts, min_percent, scratch)), scratch)
+        originals = lines.where(~F.col("is_copy"))
+        in_reach = _by_position(min_percent)
+
+        rare = _postings(originals, crowded=False)
+        among_rare = _candidates(rare.join(_as_earlier(rare), "token").where(in_reach), min_percent)
+        with_leaders = _candidates(_with_leaders(originals), min_percent)
+        settled = _verified(among_rare.union(with_leaders), texts, min_percent, scratch)
+
         unsettled = _postings(JoinSide(settled).joined_to(originals, _LINE, "left_anti"), crowded=True)
-        among_crowded = skew_join(_as_earlier(crowded), unsettled, ["token"])
-        remaining = _verified(_candidates(min_percent, among_crowded), texts, min_percent, scratch)
-        return JoinSide(lines.where(is_copy).select(*_LINE).union(settled).union(remaining)).rows
+        among_crowded = skew_join(_as_earlier(_postings(originals, crowded=True)), unsettled, ["token"])
+        remaining = _verified(_candidates(among_crowded.where(in_reach), min_percent), texts, min_percent, scratch)
+        return save_table(lines.where("is_copy").select(*_LINE).union(settled).union(remaining))
 
 
 def _spaced(text: Column | str) -> Column:
@@ -90,6 +92,11 @@ def _spaced(text: Column | str) -> Column:
     return text
 
 
+def _words(line: Column) -> Column:
+    """The words of a spaced line that has one. Few lines need the pattern."""
+    return F.split(F.trim(F.when(line.contains("  "), F.regexp_replace(line, " +", " ")).otherwise(line)), " ")
+
+
 def _rarity_table(texts: DataFrame, buckets: int) -> DataFrame:
     """One row with an array of levels: the logarithm of each bucket's count of words in the whole corpus."""
     words = texts.select(F.explode(F.split(F.replace(_spaced("text"), F.lit("\n"), F.lit(" ")), " ")).alias("word"))
@@ -115,17 +122,17 @@ def _line_sets(texts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
 
     def token(word_hash: Column) -> Column:
         level = F.col("levels")[word_hash.bitwiseAND(buckets - 1).cast("int")]
-        return F.shiftleft(level.cast("long"), 56) + F.shiftrightunsigned(word_hash, 8)
+        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
 
-    def bitmap(half: int) -> Column:
+    def bitmap(counted: Callable[[Column], Column]) -> Column:
         def toggle(bits: Column, own: Column) -> Column:
-            in_half = F.shiftright(own, 6).bitwiseAND(1).bitwiseXOR(half)
-            return bits.bitwiseXOR(F.call_function("shiftleft", in_half, own.bitwiseAND(63).cast("int")))
+            return bits.bitwiseXOR(F.call_function("shiftleft", counted(own), own.bitwiseAND(63).cast("int")))
 
         return F.aggregate("tokens", F.lit(0).cast("long"), toggle)
 
-    hashes = F.array_distinct(F.transform(F.split("line", " "), lambda word: F.xxhash64(word)))
-    tokens = F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), token))
+    # Whatever feeds a lambda is interpreted, so the set is made from its result, in generated code.
+    hashes = F.transform(_words(F.col("line")), lambda word: F.xxhash64(word))
+    tokens = F.sort_array(F.array_distinct(F.transform(hashes, token)))
     lines = texts.select("doc_id", F.posexplode(F.split(_spaced("text"), "\n")).alias("line_no", "line"))
     # A lambda may not hold a subquery, but the optimiser moves it there from a column that is used once.
     sets = lines.where(F.trim("line") != "").withColumn("levels", levels).select(*_LINE, tokens.alias("tokens"))
@@ -134,51 +141,68 @@ def _line_sets(texts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
         *_LINE,
         F.xxhash64("tokens").alias("fingerprint"),
         size.alias("size"),
-        bitmap(0).alias("low_bits"),
-        bitmap(1).alias("high_bits"),
+        bitmap(lambda own: F.lit(1).cast("long")).alias("all_bits"),
+        bitmap(lambda own: F.shiftright(own, 6).bitwiseAND(1)).alias("high_bits"),
         F.slice("tokens", 1, F.floor(size.cast("long") * (100 - percent) / 100).cast("int") + 1).alias("prefix"),
     )
 
 
+def _with_copies_marked(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """A new table in place of ``lines``, which says whether an earlier line has the very same set."""
+    # One number, unlike a struct, lets Spark aggregate without sorting.
+    place = F.col("doc_id").cast("decimal(19,0)") * (1 << 31) + F.col("line_no")
+    sets = lines.groupBy(*_SET).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    compared = JoinSide(sets.where(F.col("copies") > 1)).joined_to(lines, _SET, "left", size="copies")
+    is_copy = F.when(F.col("first").isNull(), False).otherwise(F.col("first") != place)
+    marked = scratch.table(compared.select(*_LINE, "size", "all_bits", "high_bits", "prefix", is_copy.alias("is_copy")))
+    scratch.release(lines)
+    return marked
+
+
 def _postings(lines: DataFrame, crowded: bool) -> DataFrame:
     """A row for each crowded, or each other, ``token`` of a prefix; ``rest`` counts the tokens from it on."""
-    postings = lines.select(*_LINE, "size", "low_bits", "high_bits", F.posexplode("prefix").alias("place", "token"))
+    postings = lines.select(*_LINE, "size", "all_bits", "high_bits", F.posexplode("prefix").alias("place", "token"))
     is_crowded = F.shiftright("token", 56) > math.floor(_LEVELS_PER_DOUBLING * math.log2(CROWD))
-    return postings.where(is_crowded if crowded else ~is_crowded).withColumn("rest", F.col("size") - F.col("place")).select("token", *_POSTING)
+    chosen = postings.where(is_crowded if crowded else ~is_crowded)
+    return chosen.withColumn("rest", F.col("size") - F.col("place")).select("token", *_POSTING)
 
 
 def _as_earlier(postings: DataFrame) -> DataFrame:
     return postings.withColumnsRenamed({name: f"earlier_{name}" for name in _POSTING})
 
 
-def _with_leaders(postings: DataFrame) -> DataFrame:
-    """Each posting beside one of the few earliest postings of its token; which one varies by token."""
+def _with_leaders(lines: DataFrame) -> DataFrame:
+    """Each line beside one of the earliest holders of its prefix's last few words, if those are crowded."""
+    last_words = F.slice(F.reverse("prefix"), 1, _LEADER_WORDS)
+    postings = _postings(lines.withColumn("prefix", last_words), crowded=True)
     postings = postings.withColumn("share", F.pmod(F.xxhash64("token", *_LINE), F.lit(_LEADERS_PER_WORD)))
     leaders = postings.groupBy("token", "share").agg(F.min(F.struct(*_POSTING)).alias("leader"))
     return skew_join(postings, _as_earlier(leaders.select("token", "share", "leader.*")), ["token", "share"])
 
 
-def _candidates(percent: int, *joined: DataFrame) -> DataFrame:
-    """The distinct pairs of joined postings that pass all filters, with their bitmaps' ``distance``."""
+def _by_position(percent: int) -> Column:
+    """Whether two lines can still overlap enough, if the word that joined them is their first common one."""
+    total = F.col("size").cast("long") + F.col("earlier_size")
+    return (100 + percent) * F.least("rest", "earlier_rest").cast("long") >= percent * total
+
+
+def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
+    """The joined postings whose order, lengths and bitmaps allow a match, with their bitmaps' ``distance``."""
     size, other_size = F.col("size").cast("long"), F.col("earlier_size").cast("long")
-    distance = sum(F.bit_count(F.col(bits).bitwiseXOR(F.col(f"earlier_{bits}"))) for bits in ("low_bits", "high_bits"))
+    all_bits, high_bits = (F.col(bits).bitwiseXOR(F.col(f"earlier_{bits}")) for bits in ("all_bits", "high_bits"))
+    distance = F.bit_count(high_bits) + F.bit_count(all_bits.bitwiseXOR(high_bits))
     by_length = 100 * F.least(size, other_size) >= percent * F.greatest(size, other_size)
-    by_position = (100 + percent) * F.least("rest", "earlier_rest").cast("long") >= percent * (size + other_size)
     # Each bit that differs stands for a word that only one of the lines has.
     by_bitmap = (100 + percent) * distance <= (100 - percent) * (size + other_size)
     is_earlier = (F.col("earlier_doc_id") < F.col("doc_id")) | (
         (F.col("earlier_doc_id") == F.col("doc_id")) & (F.col("earlier_line_no") < F.col("line_no"))
     )
-    passing = by_length & by_position & by_bitmap & is_earlier
-    first, *others = (pairs.where(passing).select(*_LINE, *_EARLIER, distance.alias("distance")) for pairs in joined)
-    for pairs in others:
-        first = first.union(pairs)
-    return first.distinct()
+    return pairs.where(by_length & by_bitmap & is_earlier).select(*_LINE, *_EARLIER, distance.alias("distance"))
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """The lines that match one of their candidates, by their words. The closest is tried first."""
-    candidates = scratch.table(candidates)
+    candidates = scratch.table(candidates.distinct())
     involved = candidates.select(*_LINE).union(candidates.select(*_EARLIER))
     numbers = involved.groupBy("doc_id").agg(F.array_join(F.collect_set("line_no"), ",").alias("numbers"))
     found = JoinSide(numbers).joined_to(texts, ["doc_id"]).select("doc_id", "numbers", F.split("text", "\n").alias("lines"))
@@ -187,7 +211,7 @@ def _verified(candidates: DataFrame, texts: DataFrame, percent: int, scratch: Sc
 
     def matching(pairs: DataFrame) -> DataFrame:
         pairs = skew_join(pairs, lines.toDF(*_EARLIER, "earlier_line"), _EARLIER).join(lines, _LINE)
-        own, other = (F.array_remove(F.split(name, " "), "") for name in ("line", "earlier_line"))
+        own, other = (_words(F.col(name)) for name in ("line", "earlier_line"))
         matches = 100 * F.size(F.array_intersect(own, other)).cast("long") >= percent * F.size(F.array_union(own, other)).cast("long")
         return scratch.table(pairs.where(matches).select(*_LINE).distinct())
 
