@@ -70,7 +70,7 @@ def train_extractor(pages: DataFrame, sample_size: int = 200) -> Forest:
     fillers = [parse(laid_out([], seed)) for seed in range(max(_MIN_LAYOUTS - _LAYOUTS_PER_PAGE * len(rows), 1))]
     filled = _labelled(fillers)
     examples = np.concatenate([*rows, filled.ravel()]).reshape(-1, filled.shape[1])
-    return fit_forest(examples[:, 1:], examples[:, 0], trees=40, depth=5, learning_rate=0.4)
+    return fit_forest(examples[:, 1:], examples[:, 0], trees=40, depth=6, learning_rate=0.3, min_leaf_weight=3.0)
 
 
 def extract_main_text(pages: DataFrame, model: Forest, keep: Sequence[str | Column] = ("page_id", "url")) -> DataFrame:
@@ -164,11 +164,14 @@ class _Nodes:
         previous[by_parent[1:]], following[by_parent[:-1]] = plain[by_parent[:-1]] * adjacent, plain[by_parent[1:]] * adjacent
         before = offsets(self.chars)[:-1]
 
-        density = [np.log1p(chars), np.log1p(blocks), np.log1p(share(chars, self.ends - nodes)), share(stops, chars)]
+        # Sizes are capped or set against the mean sibling, so that a long article looks like a short one.
+        density = [np.log1p(chars).clip(max=7), blocks.clip(max=8), np.log1p(share(chars, self.ends - nodes)), share(stops, chars)]
         linking = [share(links, chars), share(links, chars)[parents], share(plain, chars), in_boilerplate]
-        weight = [share(plain, plain[roots])[level] for level in (nodes, parents, parents[parents])]
-        place = [self.above(~self.is_root), share(before - before[roots], chars[roots])]
-        among_siblings = [np.log1p(siblings), share(rank, siblings), share(chars, chars[parents]), np.log1p(previous), np.log1p(following)]
+        page_share = share(plain, plain[roots])
+        weight = [page_share.clip(min=0.05), page_share[parents], page_share[parents[parents]]]
+        place = [self.above(~self.is_root).clip(max=8), share(before - before[roots], chars[roots])]
+        among_siblings = [siblings.clip(max=12), share(rank, siblings), share(chars * siblings, chars[parents]).clip(max=8)]
+        among_siblings += [np.log1p(previous).clip(max=7), np.log1p(following).clip(max=7)]
         landmarks = [count[level] > 0 for count in (titles, articles) for level in (nodes, parents, parents[parents], roots)]
         inherited = [self.above(kind) > 0 for kind in self.kinds.T[1:]]
         columns = [*density, *linking, *weight, *place, *among_siblings, *landmarks, *self.kinds.T, *inherited]

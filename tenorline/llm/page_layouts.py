@@ -29,11 +29,12 @@ _FILLER = "This sentence stands in for the text of a page that has none."
 def laid_out(blocks: Sequence[str], seed: int) -> str:
     """A made-up page that has some of ``blocks`` as its article, marked with ``MAIN_MARK``."""
     random = Random(seed)
-    blocks = [escape(block) for block in blocks] or [_FILLER]
+    blocks = [escape(block) for block in blocks] or [" ".join([_FILLER] * length) for length in (1, 2, 4, 9)]
     words = " ".join(blocks).split()
+    usual_tag, usual_share = random.choice(["p", "p", "p", "div"]), random.choice([0.1, 0.7, 0.7, 1.0])
 
     def phrase(shortest: int, longest: int) -> str:
-        return " ".join(random.choices(words, k=random.randint(shortest, longest)))
+        return " ".join(random.choices(words, k=round(shortest * (longest / shortest) ** random.random())))
 
     def element(opener: str, *content: str) -> str:
         return f"<{opener}>{''.join(content)}</{opener.split()[0]}>"
@@ -45,7 +46,7 @@ def laid_out(blocks: Sequence[str], seed: int) -> str:
         return html if random.random() < chance else ""
 
     def paragraph() -> str:
-        return random.choice(blocks) if random.random() < 0.7 else phrase(1, 60)
+        return random.choice(blocks) if random.random() < usual_share else phrase(1, 60)
 
     def links(longest: int) -> str:
         anchors = [element('a href="/"', phrase(1, longest)) for _ in range(random.randint(2, 7))]
@@ -66,34 +67,33 @@ def laid_out(blocks: Sequence[str], seed: int) -> str:
         return part("comments", sometimes(0.6, element("h2", phrase(1, 3))), *said)
 
     def main_block() -> str:
-        tag = random.choices(["p", "div", "h2", "blockquote", "pre", "ul", "table"], [16, 2, 2, 1, 1, 1, 1])[0]
+        tag = random.choices([usual_tag, "div", "h2", "blockquote", "pre", "ul", "table"], [16, 1, 2, 1, 1, 1, 1])[0]
         if tag in ("ul", "table"):
             cells = [element("li" if tag == "ul" else "td", phrase(1, 12)) for _ in range(random.randint(1, 4))]
             return element(f"{tag} {MAIN_MARK}", *(cells if tag == "ul" else [element("tr", *cells)]))
         cited = sometimes(0.15, " " + element('a href="/"', phrase(1, 3)))
         return element(f"{tag} {MAIN_MARK}", phrase(1, 8) if tag == "h2" else paragraph() + cited)
 
-    body = [main_block() for _ in range(random.choice([1, 1, 2, 3, 5, 8, 14]))]
+    body = [main_block() for _ in range(random.choices([1, 2, 3, 5, 8, 14, 60], [6, 5, 4, 3, 2, 2, 1])[0])]
     for intruder in (notice, sidebar, form, lambda: part("menu", links(2))):
         body.insert(random.randint(0, len(body)), sometimes(0.12, intruder()))
     title = sometimes(0.85, element(f"h1 {MAIN_MARK}", phrase(1, 14)))
     title = element("header", title) if random.random() < 0.2 else title
-    body = [element(random.choice(["div", "section"]), *body)] if random.random() < 0.25 else body
+    is_bare = random.random() < 0.25
+    while random.random() < 0.25:
+        body = [element(random.choice(["div", "section"]), *body)]
     article = part("article", title, *body, sometimes(0.15, part("footer", phrase(2, 15))), sometimes(0.15, comments()))
     middle = [sometimes(0.2, sidebar()), article, sometimes(0.35, comments()), sometimes(0.4, sidebar())]
     site_name = element(random.choice(["h1", "div", "p"]), phrase(1, 6))
-    return element(
-        "html",
-        element(
-            "body",
-            sometimes(0.3, notice()),
-            sometimes(0.5, part("header", site_name, sometimes(0.5, links(2)))),
-            sometimes(0.8, part("menu", links(2))),
-            sometimes(0.4, notice()),
-            sometimes(0.15, element("div", phrase(2, 8))),
-            part("wrapper", *middle) if random.random() < 0.5 else "".join(middle),
-            sometimes(0.25, form()),
-            sometimes(0.15, element("div", phrase(2, 12))),
-            sometimes(0.85, part("footer", phrase(2, 30), sometimes(0.4, links(2)))),
-        ),
-    )
+    page = [
+        sometimes(0.3, notice()),
+        sometimes(0.5, part("header", site_name, sometimes(0.5, links(2)))),
+        sometimes(0.8, part("menu", links(2))),
+        sometimes(0.4, notice()),
+        sometimes(0.15, element("div", phrase(2, 8))),
+        part("wrapper", *middle) if random.random() < 0.5 else "".join(middle),
+        sometimes(0.25, form()),
+        sometimes(0.15, element("div", phrase(2, 12))),
+        sometimes(0.85, part("footer", phrase(2, 30), sometimes(0.4, links(2)))),
+    ]
+    return "".join(page) if is_bare else element("html", element("body", *page))
