@@ -76,11 +76,11 @@ def train_toxicity_chain(
     folds, weights = np.arange(len(table)) % FOLDS, []
     for name in names:
         wanted = table[name].to_numpy()
-        weights.append(_fit_logistic(inputs, wanted))
+        weights.append(_fit_logistic(inputs, wanted, len(terms)))
         if name != names[-1]:
             unseen = np.zeros(len(table), np.float32)
             for fold in range(FOLDS):
-                fitted = _fit_logistic(inputs[folds != fold], wanted[folds != fold])
+                fitted = _fit_logistic(inputs[folds != fold], wanted[folds != fold], len(terms))
                 unseen[folds == fold] = sigmoid(fitted[0] + inputs[folds == fold] @ fitted[1:])
             inputs = np.column_stack([inputs, unseen])
     return ToxicityChain(list(categories), terms, weights)
@@ -143,10 +143,11 @@ def _telling_terms(sample: DataFrame) -> np.ndarray:
     return np.sort(np.array([row.term for row in best.collect()], np.int64).view(np.uint64))
 
 
-def _fit_logistic(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _fit_logistic(inputs: np.ndarray, labels: np.ndarray, n_terms: int) -> np.ndarray:
     """The bias and the weights of an elastic-net logistic model, by accelerated proximal steps.
 
-    Weights are never negative, so padding a text with harmless words cannot outweigh abuse.
+    Weights are never negative, so padding a text with harmless words cannot outweigh abuse. Only
+    the terms, which are the first inputs, must earn their weight against the lasso.
     """
     rows, columns = np.nonzero(inputs)
     values = inputs[rows, columns].astype(np.float64)
@@ -156,12 +157,13 @@ def _fit_logistic(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
     # A diagonal bound on the curvature gives every weight its own safe step.
     steps = 1 / (np.bincount(columns, values * np.bincount(rows, values)[rows], width) / 4 + _RIDGE)
     is_weight = np.arange(width) > 0
+    lasso = _LASSO * (np.arange(width) <= n_terms)
     weights = np.zeros(width)
     weights[0] = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1))
     ahead = weights
     for step in range(_STEPS if len(inputs) else 0):
         errors = sigmoid(np.bincount(rows, values * ahead[columns])) - labels
-        moved = ahead - steps * (np.bincount(columns, values * errors[rows], width) + is_weight * (_RIDGE * ahead + _LASSO))
+        moved = ahead - steps * (np.bincount(columns, values * errors[rows], width) + is_weight * (_RIDGE * ahead + lasso))
         moved = np.where(is_weight, np.maximum(moved, 0), moved)
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
     return weights.astype(np.float32)
