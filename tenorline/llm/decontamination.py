@@ -23,8 +23,8 @@ from tenorline.runtime import spread
 MATCH, MISMATCH, GAP = 2, -1, -1
 # An alignment needs as many points as this many matching words give, or else the whole item.
 MIN_MATCHED_WORDS = 8
-# This many are enough, however long the item is.
-ENOUGH_MATCHED_WORDS = 50
+# This many are enough, however long the item is, so that a copy of a part of it is found too.
+ENOUGH_MATCHED_WORDS = 13
 # The benchmark is sent to the executors in blocks of about this much text, with two scans for each.
 BLOCK_BYTES = 8 << 20
 
