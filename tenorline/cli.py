@@ -6,20 +6,27 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tenorline import schemas
+from tenorline.functions.search import MATCH_ALL
+from tenorline.learning.boundaries import SentenceSplitter
+from tenorline.learning.classifier import SentimentClassifier
+from tenorline.learning.model_scorer import ModelScorer
+from tenorline.learning.outside_model import OutsideModel, named_loader
 from tenorline.operators.graph import TableGraph
-from tenorline.operators.scoring import LexiconScorer
+from tenorline.operators.scoring import LexiconScorer, PostScorer
+from tenorline.operators.traversals import Walk, paths_between
 from tenorline.plans import dashboard, feed, graph, ingest, learning, live, people, tags, upkeep
+from tenorline.plans.defaults import SPAN
 from tenorline.runtime import build_session
 from tenorline.sources import landed
 from tenorline.sources.dataset import ParquetTable
 from tenorline.sources.english_words import english_lexicon
 from tenorline.sources.graph_store import DEFAULT_GRAPH, GraphStore
 from tenorline.sources.store import DEFAULT_NAMESPACE, Store
-from tenorline.streaming.consumer import LineConsumer, stream_lines
-from tenorline.streaming.job import DEFAULT_INTERVAL
+from tenorline.streaming.consumer import FeedConsumer, LineConsumer, stream_lines
+from tenorline.streaming.job import DEFAULT_INTERVAL, StreamingJob
 from tenorline.streaming.line_views import LivePanels
 from tenorline.streaming.producer import MODES, SAMPLE_RATE, Producer
 
@@ -49,9 +56,9 @@ def all_jobs() -> dict[str, Callable]:
 
 
 def job_options(job: Callable, assignments: Sequence[str]) -> dict[str, Any]:
-    """The keyword arguments for ``job`` that ``name=value`` texts stand for."""
+    """The keyword arguments for ``job`` that ``name=value`` texts stand for. ``now`` is the present unless given."""
     declared = dict(list(inspect.signature(job).parameters.items())[2:])
-    options = {}
+    options = {"now": datetime.now(UTC)} if "now" in declared else {}
     for assignment in assignments:
         name, equals, text = assignment.partition("=")
         if not equals or name not in declared:
@@ -78,31 +85,58 @@ def _run(args: argparse.Namespace) -> None:
     if job is None:
         raise SystemExit(f"There is no job {args.job!r}; 'jobs' lists them.")
     options = job_options(job, args.options)
-    result = job(_session(args), args.data_dir, **options)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(args.rows, truncate=60)
+    _deliver(job(_session(args), args.data_dir, **options), args)
 
 
 def _produce(args: argparse.Namespace) -> None:
     spark = _session(args)
-    lexicon = ParquetTable(spark, args.lexicon, schemas.LEXICON).read() if args.lexicon else english_lexicon(spark)
     terms = spark.createDataFrame([(term,) for term in args.terms or ()], schemas.TRACKED_TERMS)
     if args.format == "json":
         source = landed.read_messages(spark, args.source, streaming=True)
     else:
         source = ParquetTable(spark, args.source, schemas.RAW_POSTS).stream()
-    producer = Producer(spark, args.out, LexiconScorer(lexicon), args.mode, terms, args.languages, args.rate)
-    producer.start(source, args.interval).awaitTermination()
+    _follow(Producer(spark, args.out, _scorer(spark, args), args.mode, terms, args.languages, args.rate), source, args)
 
 
 def _consume(args: argparse.Namespace) -> None:
     spark = _session(args)
     store = Store(spark, args.root, args.namespace)
-    consumer = LivePanels(store) if args.panels else LineConsumer(store)
-    lines = stream_lines(spark, args.source, args.format, args.files_per_batch)
-    consumer.start(lines, args.interval).awaitTermination()
+    consumer = LivePanels(store, args.span, args.search) if args.panels else LineConsumer(store)
+    _follow(consumer, stream_lines(spark, args.source, args.format, args.files_per_batch), args)
+
+
+def _follow_feed(args: argparse.Namespace) -> None:
+    spark = _session(args)
+    consumer = FeedConsumer(Store(spark, args.root, args.namespace), _scorer(spark, args))
+    _follow(consumer, landed.read_messages(spark, args.source, streaming=True), args)
+
+
+def _walk(args: argparse.Namespace) -> None:
+    _deliver(paths_between(GraphStore(_session(args), args.graphs, args.graph), Walk(args.start, args.steps)), args)
+
+
+def _scorer(spark: SparkSession, args: argparse.Namespace) -> PostScorer:
+    splitter = SentenceSplitter.load(spark, args.splitter) if args.splitter else None
+    if args.model:
+        return ModelScorer(OutsideModel(named_loader(args.model)), splitter)
+    if args.classifier:
+        return ModelScorer(SentimentClassifier.load(spark, args.classifier), splitter)
+    lexicon = ParquetTable(spark, args.lexicon, schemas.LEXICON).read() if args.lexicon else english_lexicon(spark)
+    return ModelScorer(LexiconScorer(lexicon), splitter) if splitter else LexiconScorer(lexicon)
+
+
+def _follow(job: StreamingJob, source: DataFrame, args: argparse.Namespace) -> None:
+    if args.interval is None:
+        job.catch_up(source)
+    else:
+        job.start(source, args.interval).awaitTermination()
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(args.rows, truncate=60)
 
 
 def _load_graph(args: argparse.Namespace) -> None:
@@ -145,6 +179,21 @@ def _parser() -> argparse.ArgumentParser:
             "--once", dest="interval", action="store_const", const=None, help="catch up, then stop"
         )
 
+    def add_scorer(sub: argparse.ArgumentParser) -> None:
+        model = sub.add_mutually_exclusive_group()
+        model.add_argument("--lexicon", help="a Parquet word list; otherwise a small English one is used")
+        model.add_argument("--model", help="the loader of your own model, as package.module:function")
+        model.add_argument("--classifier", help="the folder of a trained sentence classifier")
+        sub.add_argument("--splitter", help="the folder of a trained sentence splitter")
+
+    def add_output(sub: argparse.ArgumentParser) -> None:
+        sub.add_argument("--save", help="a new folder for the result as Parquet; otherwise it is shown")
+        sub.add_argument("--rows", type=int, default=20, help="how many rows to show")
+
+    def add_graph(sub: argparse.ArgumentParser) -> None:
+        sub.add_argument("--graphs", required=True, help="the folder that holds the graphs")
+        sub.add_argument("--graph", default=DEFAULT_GRAPH, help="the graph's name")
+
     def words(text: str) -> list[str]:
         return text.split(",")
 
@@ -154,8 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job")
     run.add_argument("data_dir")
     run.add_argument("options", nargs="*", metavar="name=value", help="the job's keyword arguments")
-    run.add_argument("--save", help="a new folder for the result as Parquet; otherwise it is shown")
-    run.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    add_output(run)
 
     produce = command("produce", _produce, "Follow raw posts and publish scored lines.")
     add_stream(produce, ("json", "parquet"))
@@ -164,18 +212,30 @@ def _parser() -> argparse.ArgumentParser:
     produce.add_argument("--terms", type=words, help="the terms to track, comma separated")
     produce.add_argument("--languages", type=words, help="the languages to keep, comma separated")
     produce.add_argument("--rate", type=float, default=SAMPLE_RATE, help="the share kept in mode 'sample'")
-    produce.add_argument("--lexicon", help="a Parquet word list; otherwise a small English one is used")
+    add_scorer(produce)
 
     consume = command("consume", _consume, "Follow scored lines and upsert them into a store.")
     add_stream(consume, ("text", "parquet"))
     add_store(consume)
     consume.add_argument("--files-per-batch", type=int, help="a limit for working off a backlog")
     consume.add_argument("--panels", action="store_true", help="publish the dashboard after every batch")
+    consume.add_argument("--search", default=MATCH_ALL, help="the search that the panels show")
+    consume.add_argument("--span", default=SPAN, help="how far back the panels look, such as 15m or 7d")
+
+    follow = command("follow-feed", _follow_feed, "Follow a JSON feed straight into a store, with its delete notices.")
+    add_stream(follow, ("json",))
+    add_store(follow)
+    add_scorer(follow)
 
     load = command("load-graph", _load_graph, "Build a graph from the tables of a store.")
     add_store(load)
-    load.add_argument("--graphs", required=True, help="the folder that holds the graphs")
-    load.add_argument("--graph", default=DEFAULT_GRAPH, help="the graph's name")
+    add_graph(load)
+
+    walk = command("walk", _walk, "Count the paths of a walk in a stored graph.")
+    add_graph(walk)
+    walk.add_argument("start", help="a vertex label such as country, or one vertex such as tag:tea")
+    walk.add_argument("steps", nargs="+", metavar="step", help="a direction and an edge label, such as 'in residesin'")
+    add_output(walk)
 
     add_store(command("compact", _compact, "Settle a stopped store's upserts; print the folders now unused."))
     return parser

@@ -41,8 +41,12 @@ def wildcard(field: str, pattern: str) -> Column:
             return value.endswith(suffix)
         case ["", inner, ""]:
             return value.contains(inner)
-    literal = pattern.replace("\\", "\\\\").replace("%", "\\%").replace("_", "\\_")
-    return value.like(literal.replace("*", "%"))
+    return F.like(value, like_pattern(F.lit(pattern)))
+
+
+def like_pattern(pattern: Column) -> Column:
+    """A wildcard pattern as SQL's ``LIKE`` writes it."""
+    return F.replace(F.regexp_replace(pattern, r"([\\%_])", r"\\$1"), F.lit("*"), F.lit("%"))
 
 
 def any_of(predicates: Iterable[Column]) -> Column:

@@ -10,6 +10,8 @@ The paper's penalty for each use without a full stop is left out: in a feed of a
 abbreviation has enough such uses to be ruled out by it.
 """
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,11 +69,21 @@ class SentenceSplitter:
     def load(cls, spark: SparkSession, path: str) -> "SentenceSplitter":
         return cls(Snapshots(spark, path, MODEL).read())
 
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        return Snapshots(spark, path, MODEL).newest() is not None
+
     def save(self, path: str) -> None:
         Snapshots(self.model.sparkSession, path, MODEL).publish(self.model)
 
     def split(self, posts: DataFrame, *keep: str) -> DataFrame:
         """One row per sentence of ``text``: the ``keep`` columns, ``sentence_no`` and ``sentence``."""
+        split = self.with_sentences(posts.select(*keep, "text"), "_written")
+        sentences = split.select(*keep, F.posexplode("_written").alias("sentence_no", "sentence"))
+        return sentences.withColumn("sentence", text.normalize(F.col("sentence")))
+
+    def with_sentences(self, posts: DataFrame, name: str) -> DataFrame:
+        """Add the array of the cleaned sentences of ``text`` as they were written; null if it has none."""
         marked = F.regexp_replace(text.trimmed(F.col("text")), r"([.!?][ \t]+)", "$1" + text.BREAK)
         pieces = F.col("_pieces")
 
@@ -88,15 +100,15 @@ class SentenceSplitter:
                 goes_on = following.isNull() | (find(_word(ending(piece)))["abbreviation"] & ~starts)
                 return F.when(goes_on, piece).otherwise(F.concat(F.rtrim(piece, F.lit(" \t")), F.lit(text.BREAK)))
 
-            return F.array_join(F.transform(pieces, closed), "")
+            return text.split_at_breaks(F.array_join(F.transform(pieces, closed), ""))
 
         asked = F.flatten(F.transform(pieces, lambda p: F.array(_word(ending(p)), _word(opening(p)))))
-        known = Lookup(self.model.select("word", F.struct("abbreviation", "starter")).toDF("key", "value"))
-        cut = with_costly_columns(posts.select(*keep, "text"), _pieces=text.split_at_breaks(marked))
-        sentences = text.split_at_breaks(text.normalize(F.col("_marked")))
-        return known.with_column(cut, "_marked", asked, rejoined).select(
-            *keep, F.posexplode(sentences).alias("sentence_no", "sentence")
-        )
+        cut = with_costly_columns(posts, _pieces=text.split_at_breaks(marked))
+        return self._known.with_column(cut, name, asked, rejoined).drop("_pieces")
+
+    @cached_property
+    def _known(self) -> Lookup:
+        return Lookup(self.model.select("word", F.struct("abbreviation", "starter")).toDF("key", "value"))
 
 
 def _word(token: Column) -> Column:

@@ -6,6 +6,7 @@ A word shortly after a negator counts for the opposite label, in training and in
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,28 +68,50 @@ class SentimentClassifier:
     def load(cls, spark: SparkSession, path: str) -> "SentimentClassifier":
         return cls(Snapshots(spark, path, MODEL).read())
 
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        return Snapshots(spark, path, MODEL).newest() is not None
+
     def save(self, path: str) -> None:
         Snapshots(self.model.sparkSession, path, MODEL).publish(self.model)
 
     def predict(self, rows: DataFrame, negators: Sequence[str] = NEGATORS) -> DataFrame:
         """Add ``predicted``: -1, 0 or 1 for every ``sentence``, be it null, empty or unknown."""
+        featured = _with_features(rows, negators)
+        predicted = self._weights.with_column(
+            featured, "predicted", F.col("_features.word"), lambda find: self._best_label(F.col("_features"), find)
+        )
+        return predicted.drop("_features")
+
+    def with_scores(self, rows: DataFrame, sentences: str, scores: str, negators: Sequence[str] = NEGATORS) -> DataFrame:
+        """Add the array ``scores``, with the predicted label of each element of the array ``sentences``."""
+
+        def labels(find: Find) -> Column:
+            return F.transform("_words", lambda words: self._best_label(_features(words, negators), find).cast("double"))
+
+        worded = with_costly_columns(rows, _words=F.transform(sentences, lambda sentence: scoring_words(sentence)))
+        return self._weights.with_column(worded, scores, F.flatten("_words"), labels).drop("_words")
+
+    @cached_property
+    def _weights(self) -> Lookup:
+        return Lookup(self.model.toDF("key", "value"))
+
+    @cached_property
+    def _base(self) -> list[float]:
         base = self.model.where(F.col("word").isNull()).first()
         if base is None:
             raise ValueError("The model is empty; train and save one first")
+        return base.weights
 
-        def best_label(find: Find) -> Column:
-            def evidence(feature: Column) -> Column:
-                weights = find(feature["word"])
-                return F.when(feature["negated"], F.reverse(weights)).otherwise(weights)
+    def _best_label(self, features: Column, find: Find) -> Column:
+        def evidence(feature: Column) -> Column:
+            weights = find(feature["word"])
+            return F.when(feature["negated"], F.reverse(weights)).otherwise(weights)
 
-            known = F.array_compact(F.transform("_features", evidence))
-            scores = F.aggregate(known, F.lit(base.weights), lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
-            ranked = F.zip_with(scores, F.lit(list(LABELS)), lambda s, label: F.struct(s, label.alias("label")))
-            return F.array_max(ranked)["label"]
-
-        weights = Lookup(self.model.toDF("key", "value"))
-        featured = _with_features(rows, negators)
-        return weights.with_column(featured, "predicted", F.col("_features.word"), best_label).drop("_features")
+        known = F.array_compact(F.transform(features, evidence))
+        scores = F.aggregate(known, F.lit(self._base), lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
+        ranked = F.zip_with(scores, F.lit(list(LABELS)), lambda s, label: F.struct(s, label.alias("label")))
+        return F.array_max(ranked)["label"]
 
 
 def accuracy_report(training: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -102,6 +125,16 @@ def accuracy_report(training: DataFrame, predictions: DataFrame) -> DataFrame:
     )
 
 
+def agreement_report(scored: DataFrame, least: float = 0.5) -> DataFrame:
+    """One row: of the rows with a strong word-list ``score``, how many have a ``sentiment`` of that sign, or the opposite."""
+    groups = {"positive": F.col("score") >= least, "negative": F.col("score") <= -least}
+    product = F.signum("sentiment") * F.signum("score")
+    outcomes = {"rows": F.lit(True), "agreeing": product > 0, "opposed": product < 0}
+    return scored.agg(
+        *[F.count_if(member & holds).alias(f"{group}_{name}") for group, member in groups.items() for name, holds in outcomes.items()]
+    )
+
+
 def confusion_matrix(predictions: DataFrame) -> DataFrame:
     """All nine pairs of ``label`` and ``predicted``: their ratings, and their share of the label's."""
 
@@ -120,12 +153,15 @@ def confusion_matrix(predictions: DataFrame) -> DataFrame:
 
 
 def _with_features(rows: DataFrame, negators: Sequence[str]) -> DataFrame:
-    """Add the distinct words of each sentence, each with whether it is ``negated``."""
-    words = F.col("_words")
+    worded = with_costly_columns(rows, _words=scoring_words(F.coalesce("sentence", F.lit(""))))
+    return with_costly_columns(worded, _features=_features(F.col("_words"), negators)).drop("_words")
+
+
+def _features(words: Column, negators: Sequence[str]) -> Column:
+    """The distinct words of a sentence, each with whether it is ``negated``."""
 
     def feature(word: Column, position: Column) -> Column:
         before = [F.coalesce(F.get(words, position - n).isin(*negators), F.lit(False)) for n in (1, 2)]
         return F.struct(word.alias("word"), (before[0] | before[1]).alias("negated"))
 
-    worded = with_costly_columns(rows, _words=scoring_words(F.coalesce("sentence", F.lit(""))))
-    return with_costly_columns(worded, _features=F.array_distinct(F.transform(words, feature))).drop("_words")
+    return F.array_distinct(F.transform(words, feature))

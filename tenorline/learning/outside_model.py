@@ -9,11 +9,13 @@ import importlib
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenorline.functions import text
-from tenorline.operators.posts import POST_FIELDS, flatten
+from tenorline.learning.model_scorer import ModelScorer
+from tenorline.operators.posts import POST_FIELDS
+from tenorline.runtime import share_package
 from tenorline.sources.english_words import NEGATORS, POLARITY
 
 Model = Callable[[list[str]], Sequence[float]]
@@ -44,28 +46,43 @@ def demonstration_loader() -> Loader:
     return lambda: model
 
 
+class OutsideModel:
+    """A supplied model as a sentence model. Scores are clamped to [-1, 1], and a missing one becomes 0."""
+
+    def __init__(self, loader: Loader):
+        self._loader = loader
+
+    def with_scores(self, rows: DataFrame, sentences: str, scores: str) -> DataFrame:
+        """Add the array ``scores`` for the array ``sentences``. A batch's equal sentences are scored once."""
+        share_package(rows.sparkSession)
+        loader = self._loader
+
+        @F.arrow_udf("array<double>")
+        def polarities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            model = loader()
+            for batch in batches:
+                coded = batch.flatten().dictionary_encode()
+                given = pd.Series(list(model(coded.dictionary.to_pylist())) if len(coded) else [], dtype="float64")
+                if len(given) != len(coded.dictionary):
+                    raise ValueError(f"The model gave {len(given)} scores for {len(coded.dictionary)} sentences")
+                values = pa.array(given.clip(-1.0, 1.0).fillna(0.0)).take(coded.indices)
+                yield pa.ListArray.from_arrays(batch.offsets.to_numpy() - batch.offsets[0].as_py(), values)
+
+        return rows.withColumn(scores, polarities(sentences))
+
+
+def chosen_loader(spark: SparkSession, name: str | None = None) -> Loader:
+    """The loader that ``name``, or else ``MODEL_SETTING``, names; without either, the stand-in's."""
+    name = name or spark.conf.get(MODEL_SETTING, None)
+    return named_loader(name) if name else demonstration_loader()
+
+
 def score_posts(posts: DataFrame, loader: Loader) -> DataFrame:
     """One row per sentence of every post with an author: its fields, ``sentence_no``, text and ``score``.
 
     The model sees each sentence whole and as written, with its capitals and emoji; it is
-    normalised only afterwards. Scores are clamped to [-1, 1], and a missing one becomes 0.
+    normalised only afterwards.
     """
-
-    @F.pandas_udf("double")
-    def polarity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = loader()
-        for batch in batches:
-            codes, distinct = pd.factorize(batch)
-            scores = pd.Series(list(model(list(distinct))), dtype="float64")
-            if len(scores) != len(distinct):
-                raise ValueError(f"The model gave {len(scores)} scores for {len(distinct)} sentences")
-            yield scores.clip(-1.0, 1.0).fillna(0.0).take(codes).reset_index(drop=True)
-
-    pieces = F.posexplode(text.split_at_breaks(text.mark_breaks(F.col("text"))))
-    written = flatten(posts, "text").select(*POST_FIELDS, pieces.alias("sentence_no", "written"))
-    return written.select(
-        *POST_FIELDS,
-        "sentence_no",
-        text.normalize(F.col("written")).alias("sentence"),
-        polarity("written").alias("score"),
-    )
+    scored = ModelScorer(OutsideModel(loader)).score_posts(posts)
+    items = scored.select(*POST_FIELDS, F.posexplode("sentences").alias("sentence_no", "item"))
+    return items.select(*POST_FIELDS, "sentence_no", "item.sentence", "item.score")

@@ -1,8 +1,9 @@
 """Topics as communities of tags that appear in the same posts far more often than by chance.
 
 Two tags are tied if their meetings are too many to be luck. The communities of that graph are the
-cores of the topics, and a rarer tag then follows the core that leads in most of its posts. A word
-that goes with every subject is tied to nothing, however common it is.
+cores of the topics, and a rarer tag then follows the core that leads in most of its posts. The
+remaining repeated tags join the topic that they lean to most. A word that goes with every subject
+leans to none, however common it is.
 
 Unlike a topic model with a fixed vocabulary, this holds no matrix of all tags on one machine, and
 it finds the number of topics by itself.
@@ -10,7 +11,7 @@ it finds the number of topics by itself.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorline import schemas
@@ -26,6 +27,10 @@ NO_TOPIC = "(no topic)"
 MIN_LIFT = 3.0
 # A single tie may still be chance.
 MIN_CORE_TAGS = 3
+# A tag leans to a topic if it is this many times more frequent there than overall.
+MIN_LEANING = 1.5
+# Tags that were placed give more posts a topic, by which further tags can be placed.
+LEANING_PASSES = 2
 
 
 def assign_topics(tags: DataFrame, min_lift: float = MIN_LIFT) -> DataFrame:
@@ -35,7 +40,10 @@ def assign_topics(tags: DataFrame, min_lift: float = MIN_LIFT) -> DataFrame:
     tied = ties.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     groups = communities(tied, ties).where(F.col("members") >= MIN_CORE_TAGS)
     cores = JoinSide(groups.select(F.col("node").alias("tag"), "group"))
-    return cores.rows.unionByName(_followers(together, cores))
+    placed = JoinSide(cores.rows.unionByName(_followers(together, cores)))
+    for _ in range(LEANING_PASSES):
+        placed = JoinSide(placed.rows.unionByName(_leaning(together, placed)))
+    return placed.rows
 
 
 def describe_topics(tags: DataFrame, assigned: DataFrame, shown_tags: int = 8) -> DataFrame:
@@ -97,10 +105,32 @@ def _ties(together: Cooccurrence, min_lift: float) -> DataFrame:
 
 
 def _followers(together: Cooccurrence, cores: JoinSide) -> DataFrame:
-    """The other tags that have most of their posts in one topic. A post is in that of most of its core tags."""
-    votes = cores.joined_to(together.members, ["tag"]).groupBy("tweetid", "group").count()
-    leading = top_per_group(votes, ["tweetid"], [F.desc("count"), "group"], 1).select("tweetid", "group")
-    others = cores.joined_to(together.members, ["tag"], "left_anti")
-    seen = JoinSide(leading).joined_to(others, ["tweetid"]).groupBy("tag", "group").count()
-    repeated = together.counts.joined_to(seen.where(F.col("count") >= MIN_SHARED), ["tag"])
-    return repeated.where(2 * F.col("count") > F.col("own")).select("tag", "group")
+    """The other tags that have most of their posts in one topic."""
+    seen = _posts_by_topic(together, cores, _post_topics(together, cores))
+    return seen.where((F.col("count") >= MIN_SHARED) & (2 * F.col("count") > F.col("own"))).select("tag", "group")
+
+
+def _leaning(together: Cooccurrence, placed: JoinSide) -> DataFrame:
+    """The other tags with the one topic in which they have the most posts beyond what its size explains."""
+    posts = _post_topics(together, placed)
+    shares = JoinSide(posts.rows.groupBy("group").agg((F.count("*") / max(posts.count, 1)).alias("share")))
+    seen = shares.joined_to(_posts_by_topic(together, placed, posts), ["group"])
+    # A tag has at most one row for each topic.
+    of_tag = Window.partitionBy("tag")
+    expected = F.sum("count").over(of_tag) * F.col("share")
+    leanings = seen.withColumns({"excess": F.col("count") - expected, "lift": F.col("count") / expected})
+    strongest = leanings.where(F.col("lift") >= MIN_LEANING).withColumn("rank", F.rank().over(of_tag.orderBy(F.desc("excess"))))
+    chosen = strongest.where(F.col("rank") == 1).groupBy("tag").agg(F.min("group").alias("group"), F.count("*").alias("ties"))
+    return chosen.where(F.col("ties") == 1).drop("ties")
+
+
+def _post_topics(together: Cooccurrence, placed: JoinSide) -> JoinSide:
+    """A post is in the topic of most of its placed tags."""
+    votes = placed.joined_to(together.members, ["tag"]).groupBy("tweetid", "group").count()
+    return JoinSide(top_per_group(votes, ["tweetid"], [F.desc("count"), "group"], 1).select("tweetid", "group"))
+
+
+def _posts_by_topic(together: Cooccurrence, placed: JoinSide, posts: JoinSide) -> DataFrame:
+    """For each repeated tag without a topic, its ``count`` of posts in each topic and its ``own`` number."""
+    others = placed.joined_to(together.members, ["tag"], "left_anti")
+    return together.counts.joined_to(posts.joined_to(others, ["tweetid"]).groupBy("tag", "group").count(), ["tag"])

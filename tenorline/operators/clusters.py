@@ -6,14 +6,13 @@ checkpointed, so a lost executor costs at most that pass.
 """
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.operators.frames import union_all
 from tenorline.operators.joins import JoinSide, skew_join
-from tenorline.runtime import checkpoint, measured, save_table
+from tenorline.runtime import Scratch, checkpoint, measured, save_table
 
 # How many levels of a search are kept as separate tables before they are written as one.
 _LEVELS_PER_TABLE = 16
@@ -23,20 +22,29 @@ def distances(links: DataFrame, start: DataFrame) -> DataFrame:
     """The least number of ``hops`` from the ``userid`` in ``start`` to every user it can reach.
 
     ``via`` is the smallest user one hop nearer who links there. There is no limit on length.
+    Links into users that are settled are dropped as the search goes, so later hops read less.
     """
-    links = save_table(links)
     level = JoinSide(start.select("userid", F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via")))
     levels = [level.rows]
-    while level.count:
-        found = (
-            level.joined_to(links, ["src"], userid="src")
-            .groupBy(F.col("dst").alias("userid"))
-            .agg((F.min("hops") + 1).alias("hops"), F.min("src").alias("via"))
-        )
-        level = JoinSide(found.join(union_all(levels).select("userid"), "userid", "left_anti"))
-        levels.append(level.rows)
-        if len(levels) > _LEVELS_PER_TABLE:
-            levels = [save_table(union_all(levels))]
+    with Scratch(links.sparkSession, "distances") as scratch:
+        open_links, size = measured(scratch.table, links, links=F.count("*"))
+        # The levels since the links were last thinned out. No link that is left leads to an earlier one.
+        recent, passed = [level.rows], 0
+        while level.count:
+            reached = level.joined_to(open_links, ["src"], userid="src").groupBy(F.col("dst").alias("userid"))
+            found = reached.agg((F.min("hops") + 1).alias("hops"), F.min("src").alias("via"), F.count("*").alias("ways"))
+            new = JoinSide(found.join(union_all(recent).select("userid"), "userid", "left_anti"), ways=F.sum("ways"))
+            level, passed = new, passed + (new.measures["ways"] or 0)
+            levels.append(level.rows.drop("ways"))
+            recent.append(level.rows)
+            if level.count and (4 * passed > size["links"] or len(recent) > _LEVELS_PER_TABLE):
+                settled = JoinSide(union_all(recent).select("userid"))
+                onward = settled.joined_to(open_links, ["dst"], "left_anti", userid="dst")
+                thinned, size = measured(scratch.table, onward, links=F.count("*"))
+                scratch.release(open_links)
+                open_links, recent, passed = thinned, [level.rows], 0
+            if len(levels) > _LEVELS_PER_TABLE:
+                levels = [save_table(union_all(levels))]
     return union_all(levels)
 
 
@@ -47,22 +55,21 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     shrinks a chain by a steady factor, so the passes grow with the logarithm of its length
     (Bögeholz et al., "In-database connected component analysis", 2020).
     """
-    pairs, size = measured(save_table, _both_ways(links.select("src", "dst")), links=F.count("*"))
     merges = []
-    for number in count():
-        if not size["links"]:
-            break
-
-        # An order is kept for two passes: the first makes a hub the foremost of its circle, and
-        # the second lets it take in the whole circle.
-        def place(node: str, order: int = number // 2):
-            return F.struct(F.xxhash64(F.lit(order), node).alias("place"), F.col(node).alias("node"))
-
-        first = pairs.groupBy("src").agg(F.min(place("dst")).alias("first"))
-        merge = JoinSide(_moves(first.select("src", F.least(place("src"), "first")["node"].alias("dst"))))
-        merges.append(merge)
-        remaining = _renamed(pairs, merge, "src", "dst").where(F.col("src") != F.col("dst")).distinct()
-        pairs, size = measured(save_table, remaining, links=F.count("*"))
+    with Scratch(links.sparkSession, "components") as scratch:
+        pairs, size = measured(scratch.table, _both_ways(links.select("src", "dst")), links=F.count("*"))
+        while size["links"]:
+            # An order is kept for two passes: the first makes a hub the foremost of its circle, and
+            # the second lets it take in the whole circle.
+            def place(node: str, order: int = len(merges) // 2):
+                return F.struct(F.xxhash64(F.lit(order), node).alias("place"), F.col(node).alias("node"))
+
+            first = pairs.groupBy("src").agg(F.min(place("dst")).alias("first"))
+            merge = JoinSide(_moves(first.select("src", F.least(place("src"), "first")["node"].alias("dst"))))
+            merges.append(merge)
+            remaining = _renamed(pairs, merge, "src", "dst").where(F.col("src") != F.col("dst")).distinct()
+            previous, (pairs, size) = pairs, measured(scratch.table, remaining, links=F.count("*"))
+            scratch.release(previous)
     return _groups(nodes, merges)
 
 
@@ -74,7 +81,12 @@ def communities(nodes: DataFrame, links: DataFrame, min_gain: float = 0.02) -> D
     larger and itself stays. Passes go on until modularity grows by less than the share ``min_gain``.
     All sums are of whole numbers, so the same input always gives the same communities.
     """
-    pairs, size = measured(save_table, _both_ways(links), total=F.sum("weight"))
+    with Scratch(links.sparkSession, "communities") as scratch:
+        return _groups(nodes, _modularity_merges(links, min_gain, scratch))
+
+
+def _modularity_merges(links: DataFrame, min_gain: float, scratch: Scratch) -> list[JoinSide]:
+    pairs, size = measured(scratch.table, _both_ways(links), total=F.sum("weight"))
     total = size["total"]
     merges, best, kept = [], float("-inf"), 0
     while total:
@@ -93,8 +105,9 @@ def communities(nodes: DataFrame, links: DataFrame, min_gain: float = 0.02) -> D
             break
         merges.append(merge)
         renamed = _renamed(pairs, merge, "src", "dst")
-        pairs = save_table(renamed.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-    return _groups(nodes, merges[:kept])
+        previous, pairs = pairs, scratch.table(renamed.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+        scratch.release(previous)
+    return merges[:kept]
 
 
 def _best_mergers(pairs: DataFrame, volumes: JoinSide, total: int) -> DataFrame:

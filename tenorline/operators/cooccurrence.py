@@ -7,9 +7,9 @@ ways that change no result:
 * Pairs are listed from blocks of bounded size. Nearly every basket is one block; a long one is cut
   into several, which go to different tasks two at a time. Equal blocks, as from a sentence that
   many posts repeat, are counted once with a weight.
-* The few giant baskets are never expanded. Each is a bit, each tag has the mask of the giants that
-  it is in, and two masks complete a pair's count. Tags with the same mask tie, so just the first
-  few of them can be the best partner of a tag that they meet nowhere else.
+* To find each tag's best partners, the few giant baskets need not be expanded. Each is a bit, each
+  tag has the mask of the giants that it is in, and two masks complete a pair's count. Tags with the
+  same mask tie, so just the first few can be the best partner of a tag that they meet nowhere else.
 """
 
 from collections.abc import Sequence
@@ -53,6 +53,7 @@ class Cooccurrence:
         self._baskets = totals["baskets"]
         repeated = self.counts.joined_to(self.members, ["tag"], "left_semi")
 
+        self._listing = (repeated, basket, long, block_size)
         self._masks = None
         if totals["largest"] > giant_size:
             largest = top(long.rows.where(F.col("size") > giant_size), [F.desc("size"), *basket], MAX_GIANTS)
@@ -65,8 +66,8 @@ class Cooccurrence:
             self._pairs = _completed(self._pairs, self._masks)
 
     def pairs(self) -> DataFrame:
-        """Each pair once, with ``shared`` and ``lift``, except those that meet only in giant baskets."""
-        once = self._pairs.where((F.col("tag") < F.col("related_tag")) & (F.col("shared") >= MIN_SHARED))
+        """Every pair once, with ``shared`` and ``lift``. Baskets of all sizes are expanded alike."""
+        once = _listed_pairs(*self._listing).where((F.col("tag") < F.col("related_tag")) & (F.col("shared") >= MIN_SHARED))
         return self._with_lift(once).select("tag", "related_tag", "shared", "lift")
 
     def related(self, k: int = 5) -> DataFrame:

@@ -65,6 +65,11 @@ def bare_user_vertices(named: DataFrame) -> DataFrame:
     return _vertices("user", named.select("userid").distinct().withColumn("location", F.lit("")), "userid")
 
 
+def users_reposted(retweeted: DataFrame) -> DataFrame:
+    """Bare vertices for the users at which ``retweeted`` edges end."""
+    return bare_user_vertices(retweeted.select(F.regexp_replace("dst", r"\Auser:", "").alias("userid")))
+
+
 def tweet_vertices(sentences: DataFrame) -> DataFrame:
     posts = sentences.groupBy(F.col("tweet_id").alias("tweetid")).agg(F.max("datetime").alias("createdtime"))
     return _vertices("tweet", posts.withColumn("origin", _origin("createdtime")), "tweetid")
@@ -162,6 +167,7 @@ _EDGE_BUILDERS: dict[str, tuple[str, Builder]] = {
 }
 VERTEX_LABELS = tuple(_VERTEX_BUILDERS)
 EDGE_LABELS = tuple(_EDGE_BUILDERS)
+POST_EDGE_LABELS = ("tweeted", "repliedto", "mentions")
 
 
 class TableGraph:
@@ -174,7 +180,12 @@ class TableGraph:
         return self._build(_VERTEX_BUILDERS, labels)
 
     def edges(self, *labels: str) -> DataFrame:
-        return self._build(_EDGE_BUILDERS, labels)
+        labels = labels or EDGE_LABELS
+        if not set(POST_EDGE_LABELS) <= set(labels):
+            return self._build(_EDGE_BUILDERS, labels)
+        of_posts = post_edges(self._tables["sentences"]).distinct()
+        others = tuple(label for label in labels if label not in POST_EDGE_LABELS)
+        return union_all([of_posts, self._build(_EDGE_BUILDERS, others)]) if others else of_posts
 
     def _build(self, builders: dict[str, tuple[str, Builder]], labels: tuple[str, ...]) -> DataFrame:
         if unknown := set(labels) - set(builders):

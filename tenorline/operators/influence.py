@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.operators.joins import SALT, JoinSide, hot_keys, replicate, scatter
-from tenorline.runtime import SHUFFLE_PARTITIONS, cached, checkpoint, measured, session_settings, shuffle_partitions
+from tenorline.runtime import SHUFFLE_PARTITIONS, cached, checkpoint, in_session, measured, own_session, shuffle_partitions
 
 DAMPING = 0.85
 STEPS_PER_JOB = 6
@@ -82,13 +82,13 @@ class _Walk:
         tasks = max(tasks, math.ceil(size["links"] / _MAX_LINKS_PER_TASK))
         # Re-planning after every shuffle would cost more than the steps, and would undo the
         # partitioning that lets the links stay where they are.
-        with session_settings(spark, {"spark.sql.adaptive.enabled": "false", SHUFFLE_PARTITIONS: str(tasks)}):
-            with cached(pooled.repartition(tasks, *on).sortWithinPartitions(*on)) as placed:
-                yield cls(shares, placed, hot, seeds.count)
+        session = own_session(spark, {"spark.sql.adaptive.enabled": "false", SHUFFLE_PARTITIONS: str(tasks)})
+        with cached(in_session(pooled, session).repartition(tasks, *on).sortWithinPartitions(*on)) as placed:
+            yield cls(shares, placed, hot, seeds.count)
 
     def start(self) -> DataFrame:
         """All value in the pool. The first step from here hands it to the seeds."""
-        one_row = self._shares.sparkSession.range(1, numPartitions=1)
+        one_row = self._pooled.sparkSession.range(1, numPartitions=1)
         return one_row.select(F.lit(_POOL).alias("src"), F.lit(1.0).alias("value"))
 
     def advance(self, values: DataFrame, steps: int) -> DataFrame:

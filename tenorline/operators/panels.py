@@ -1,15 +1,17 @@
 """The dashboard's panels. Each takes the hits of a search, which are tag rows, not posts."""
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorline import schemas
-from tenorline.functions.times import MINUTE, Span, TimeRange, floor_time, from_utc_wall_clock, utc_wall_clock
+from tenorline.functions.times import MINUTE, Span, TimeRange, from_utc_wall_clock, utc_wall_clock
 from tenorline.operators.frames import conform, union_all
-from tenorline.operators.ranking import top, top_per_group
+from tenorline.operators.ranking import narrowed_to_first, top, top_per_group
+from tenorline.runtime import Scratch, checkpoint
 
 # The sizes that the dashboard asks for.
 HISTOGRAM_GAP = "10m"
@@ -192,18 +194,60 @@ def value_series(hits: DataFrame, points: int = SERIES_POINTS) -> DataFrame:
     If every task offered its own oldest 100,000, one task would have to merge them all. Counting
     the hits per minute first shows where the series ends, and later rows are left out at the scan.
     """
-    minutes = hits.groupBy(floor_time(F.col("datetime"), MINUTE).alias("minute")).count()
-    so_far = F.sum("count").over(Window.orderBy("minute"))
-    last_minute = minutes.withColumn("so_far", so_far).where(F.col("so_far") >= points)
-    end = last_minute.agg(F.min("minute") + F.lit(timedelta(minutes=1))).scalar()
-    early = hits.where(F.coalesce(F.col("datetime") < end, F.lit(True)))
-    series = top(early, ["datetime", *_TIE_BREAKERS], points, rank="point_no")
-    return series.select("point_no", "datetime", "sentiment")
+    minutes = hits.groupBy(F.floor(F.unix_seconds("datetime") / MINUTE).alias("minute")).count()
+    running = minutes.withColumn("so_far", F.sum("count").over(Window.orderBy("minute")))
+    last = running.where(F.col("so_far") >= points).orderBy("minute").first()
+    if last is None:
+        return _series(hits, points, 0)
+    end = datetime.fromtimestamp((last.minute + 1) * MINUTE, UTC)
+    return _series(hits.where(F.col("datetime") < F.lit(end)), points, last.so_far)
 
 
 def all_panels(hits: DataFrame, period: TimeRange, gap: str | None = HISTOGRAM_GAP) -> DataFrame:
-    """The seven panels as one table, in which ``panel`` names the one that a row belongs to."""
-    rank = F.row_number().over(Window.orderBy("bucket_start")).alias("rank_no")
+    """The seven panels of the hits in ``period`` as one table, in which ``panel`` names each row's.
+
+    The hits are resolved once. One pass over them gives the five panels that count, and shows which
+    buckets hold the oldest and the newest rows; only those are read for the other two.
+    """
+    width = period.auto_gap() if gap is None else Span.of(gap)
+    buckets = _bucket_count(period, width)
+    with Scratch(hits.sparkSession, "panels") as scratch:
+        hits = scratch.table(hits.where(period.holds(F.col("datetime"))))
+        # A hit on the period's last instant is in no bucket, and is counted as one more after them all.
+        bucket = F.coalesce(_bucket_number(F.col("datetime"), period, width), F.lit(buckets))
+        counts = scratch.table(
+            hits.withColumn("bucket", bucket)
+            .groupingSets([["bucket"], ["location"], ["tag"]], "bucket", "location", "tag")
+            .agg(F.count("*").alias("hits"), F.avg("sentiment").alias("mean_sentiment"))
+        )
+        counted = dict(counts.select("bucket", "hits").where(F.col("bucket").isNotNull()).collect())
+        sizes = [counted.get(number, 0) for number in range(buckets + 1)]
+
+        def buckets_holding(rows: int, in_order: list[int]) -> int:
+            return next((n for n, total in enumerate(accumulate(in_order), start=1) if total >= rows), len(in_order))
+
+        oldest, newest = buckets_holding(SERIES_POINTS, sizes), buckets_holding(PAGES * PAGE_SIZE, sizes[::-1])
+        early = hits.where(F.col("datetime") < F.lit(width.after(period.start, oldest)))
+        late = hits.where(F.col("datetime") >= F.lit(min(width.after(period.start, len(sizes) - newest), period.end)))
+        series = _series(early, SERIES_POINTS, sum(sizes[:oldest]))
+        return checkpoint(_as_panels(counts, sizes, series, result_pages(late), period, width))
+
+
+def _series(early: DataFrame, points: int, count: int) -> DataFrame:
+    order = ["datetime", *_TIE_BREAKERS]
+    series = top(narrowed_to_first(early, order, points, count), order, points, rank="point_no")
+    return series.select("point_no", "datetime", "sentiment")
+
+
+def _as_panels(
+    counts: DataFrame, sizes: list[int], series: DataFrame, pages: DataFrame, period: TimeRange, gap: Span
+) -> DataFrame:
+    one_row = counts.sparkSession.range(1, numPartitions=1)
+    histogram = one_row.select(F.posexplode(F.from_json(F.lit(str(sizes[:-1])), "array<long>")).alias("bucket", "hits"))
+
+    def commonest(field: str, k: int) -> DataFrame:
+        return top(counts.where(F.col(field).isNotNull()), [F.desc("hits"), field], k)
+
     # The cloud lists the same tags as the mean panel, so one ranking serves both.
     tag_panels = F.array(
         F.struct(F.lit("mean_sentiment_by_tag").alias("panel"), F.col("mean_sentiment").alias("sentiment")),
@@ -217,18 +261,17 @@ def all_panels(hits: DataFrame, period: TimeRange, gap: str | None = HISTOGRAM_G
         return F.col(column).alias("label")
 
     parts = [
-        total_hits(hits).select(panel("total_hits"), F.lit(1).alias("rank_no"), "hits"),
-        time_histogram(hits, period, gap).select(
-            panel("time_histogram"), rank, F.col("bucket_start").alias("datetime"), "hits"
-        ),
-        terms_facet(hits, "location").select(panel("location_facet"), "rank_no", label("location"), "hits"),
-        value_series(hits).select(
-            panel("value_series"), F.col("point_no").alias("rank_no"), "datetime", "sentiment"
-        ),
-        mean_sentiment_by_tag(hits).select(F.inline(tag_panels), "rank_no", label("tag"), "hits"),
-        result_pages(hits).select(
-            panel("result_pages"), F.col("row_no").alias("rank_no"), label("tag"), "datetime", "sentiment"
+        one_row.select(panel("total_hits"), F.lit(1).alias("rank_no"), F.lit(sum(sizes)).alias("hits")),
+        histogram.select(
+            panel("time_histogram"),
+            (F.col("bucket") + 1).alias("rank_no"),
+            _bucket_start(F.col("bucket"), period, gap).alias("datetime"),
+            "hits",
         ),
+        commonest("location", FACET_SIZE).select(panel("location_facet"), "rank_no", label("location"), "hits"),
+        series.select(panel("value_series"), F.col("point_no").alias("rank_no"), "datetime", "sentiment"),
+        commonest("tag", TAG_LIST_SIZE).select(F.inline(tag_panels), "rank_no", label("tag"), "hits"),
+        pages.select(panel("result_pages"), F.col("row_no").alias("rank_no"), label("tag"), "datetime", "sentiment"),
     ]
     return union_all(conform(part, schemas.PANELS) for part in parts)
 

@@ -1,13 +1,14 @@
 """Selecting raw posts and flattening them to the fields that the tables store."""
 
 from collections.abc import Iterable
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.functions import text
 from tenorline.functions.line_format import MISSING_LOCATION
-from tenorline.functions.times import floor_time
+from tenorline.functions.times import TimeRange, floor_time
 
 POST_FIELDS = ("tweet_id", "user_id", "datetime", "location", "reply_to", "mentions", "retweet")
 
@@ -32,6 +33,16 @@ def post_time() -> Column:
     return floor_time(F.coalesce("created_at", "received_at"), 1)
 
 
+def posts_in_period(posts: DataFrame, period: TimeRange) -> DataFrame:
+    """The posts whose ``post_time`` is in ``period``. The test on the bare columns reaches Parquet."""
+
+    def near(time: Column) -> Column:
+        return (time >= F.lit(period.start)) & (time < F.lit(period.end + timedelta(seconds=1)))
+
+    created, received = F.col("created_at"), F.col("received_at")
+    return posts.where((near(created) | (created.isNull() & near(received))) & period.holds(post_time()))
+
+
 def flatten(posts: DataFrame, *keep: Column | str, ascii_only: bool = True) -> DataFrame:
     """The stored fields of every post that has an author, followed by ``keep``.
 

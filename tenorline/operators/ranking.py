@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 Order = Sequence[Column | str]
 
+_SAMPLE_STEP = 100
+
 
 def top(rows: DataFrame, order: Order, k: int, rank: str = "rank_no") -> DataFrame:
     """The first ``k`` rows in ``order``, numbered from 1 in a new first column.
@@ -17,6 +19,20 @@ def top(rows: DataFrame, order: Order, k: int, rank: str = "rank_no") -> DataFra
     return first.select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*")
 
 
+def narrowed_to_first(rows: DataFrame, key: Sequence[str], k: int, count: int) -> DataFrame:
+    """Some of the ``count`` rows that include the first ``k`` by their unique ``key``, about twice as many.
+
+    This prepares ``top`` for a large ``k``, where all tasks' offers would be too much for one. A
+    sample shows where to cut, and the cut is made only if a count proves that it loses nothing.
+    """
+    if count <= 4 * k:
+        return rows
+    sample = rows.where(F.pmod(F.xxhash64(*key), F.lit(_SAMPLE_STEP)) == 0).select(*key)
+    cut = sample.orderBy(*key).limit(2 * k // _SAMPLE_STEP + 10).agg(F.max(F.struct(*key)))
+    narrowed = rows.where(F.struct(*key) <= cut.scalar())
+    return narrowed if narrowed.count() >= k else rows
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Order, k: int, rank: str = "rank_no"
 ) -> DataFrame:

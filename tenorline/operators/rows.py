@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenorline import schemas
 from tenorline.functions.text import tag_words
 from tenorline.operators.posts import POST_FIELDS
 
@@ -16,6 +17,13 @@ def sentence_rows(scored_posts: DataFrame) -> DataFrame:
     return rows.withColumn("sentiment", F.col("score").cast("float"))
 
 
+def with_tag_counts(sentences: DataFrame, tags: DataFrame) -> DataFrame:
+    """Each stored sentence, key first, with the number of stored ``tag_rows`` that have its key."""
+    key = list(schemas.SENTENCE_KEY)
+    counts = tags.select("userid", "tweetid", "datetime", "sentence_line").toDF(*key).groupBy(key).count()
+    return sentences.join(counts.withColumnRenamed("count", "tag_rows"), key, "left").fillna(0, ["tag_rows"])
+
+
 def tag_rows(sentences: DataFrame) -> DataFrame:
     """One row per distinct tag of each sentence that is not neutral, with that sentence's score.
 

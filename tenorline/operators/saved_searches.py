@@ -1,27 +1,23 @@
-"""Answering many saved searches together, without pairing rows with searches.
+"""Answering any number of saved searches in two scans, without pairing rows with searches.
 
-Up to 63 searches share one scan. Each is a bit of a 64-bit word, and a row's word says which of
-them it answers. Rows are then counted by word, and only the few distinct words are taken apart.
+The first scan finds the distinct values, which are matched with the distinct clauses. In the second,
+each row learns which clauses it matches and how many hours old it is. Rows and posts are counted by
+those two, and only the few distinct combinations are then handed to their searches.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenorline import schemas
 from tenorline.functions import search
-from tenorline.functions.times import TimeRange
-from tenorline.operators.frames import mean, union_all, with_costly_columns
-from tenorline.operators.lookup import constant_map
+from tenorline.functions.times import HOUR, TimeRange
+from tenorline.operators.frames import mean, union_all
+from tenorline.operators.joins import JoinSide, skew_join
+from tenorline.runtime import checkpoint
 
 DEFAULT_SPAN_HOURS = 24
-_SEARCHES_PER_SCAN = 63
-# Longer than any history, yet short enough to stay within the calendar.
-_LONGEST_SPAN_HOURS = 24 * 365 * 400
+_SUMS = ("hits", "posts", "total", "scored")
 
 
 def answer_searches(tags: DataFrame, searches: DataFrame, now: datetime) -> DataFrame:
@@ -30,79 +26,79 @@ def answer_searches(tags: DataFrame, searches: DataFrame, now: datetime) -> Data
     Each search looks back its own ``span_hours`` from the start of the current hour, and forward
     to that hour's end.
     """
-    nothing = {"hits": F.lit(0), "posts": F.lit(0), "total": F.lit(0.0), "scored": F.lit(0)}
-    unanswered = searches.select("search_id").withColumns(nothing)
     end = TimeRange.relative(now, "1h").end
-    answers = [_partial_answers(tags, page, end) for page in _pages(searches)]
+    clauses = JoinSide(
+        _clauses(searches), hours=F.max("hours"), any_value=F.collect_set(F.when(F.col("pattern") == "*", F.col("field")))
+    )
+    rows = tags.where(F.col("datetime") <= F.lit(end))
+    hours = max(clauses.measures["hours"] or 0, 0)
+    # A span that reaches back beyond the calendar's first year needs no lower bound.
+    if hours < (end.year - 2) * 365 * 24:
+        rows = rows.where(F.col("datetime") >= F.lit(end - timedelta(hours=hours)))
+
+    age = F.ceil((F.unix_micros(F.lit(end)) - F.unix_micros("datetime")) / (HOUR * 1_000_000))
+    matched = _with_matched_clauses(rows, clauses).where(F.col("matched") != "")
+    combinations = _counted(matched.withColumn("answer", F.struct("matched", age.alias("age"))))
+    offered = combinations.select("*", F.inline("answers")).withColumn("clause", F.explode(F.split("matched", ",")))
+    answered = clauses.joined_to(offered, ["clause"]).where(F.col("age") <= F.col("hours"))
+    nothing = {"hits": F.lit(0), "posts": F.lit(0), "total": F.lit(0.0), "scored": F.lit(0)}
     return (
-        union_all([unanswered, *answers])
+        union_all([searches.select("search_id").withColumns(nothing), answered.select("search_id", "answers", *_SUMS).distinct()])
         .groupBy("search_id")
-        .agg(
-            F.sum("hits").alias("hits"),
-            F.sum("posts").alias("posts"),
-            mean("total", "scored").alias("mean_sentiment"),
-        )
+        .agg(F.sum("hits").alias("hits"), F.sum("posts").alias("posts"), mean("total", "scored").alias("mean_sentiment"))
     )
 
 
-def _pages(searches: DataFrame) -> Iterator[list[Row]]:
-    remaining = searches
-    while page := remaining.orderBy("search_id").take(_SEARCHES_PER_SCAN):
-        yield page
-        if len(page) < _SEARCHES_PER_SCAN:
-            return
-        remaining = searches.where(F.col("search_id") > page[-1].search_id)
-
-
-def _partial_answers(tags: DataFrame, searches: Sequence[Row], end: datetime) -> DataFrame:
-    by_start, by_clause = defaultdict(int), defaultdict(int)
-    for bit, saved in enumerate(searches):
-        by_start[_start(saved.span_hours, end)] |= 1 << bit
-        for clause in search.clauses(saved.search_text):
-            by_clause[clause] |= 1 << bit
-
-    time = F.col("datetime")
-    in_span = _union([F.when(time >= F.lit(start), bits) for start, bits in by_start.items()])
-    recent = tags.where(TimeRange(min(by_start), end).holds(time))
-    rows = with_costly_columns(recent, word=_matched(by_clause).bitwiseAND(in_span))
-    # Rows are counted by their own word, and posts by the union of their rows' words.
-    counted = (
-        rows.where(F.col("word") != 0)
-        .withColumn("bits", F.col("word"))
-        .groupingSets([["word"], ["tweetid"]], "word", "tweetid")
-        .agg(
-            F.bit_or("bits").alias("bits"),
-            F.count("*").alias("hits"),
-            F.sum("sentiment").alias("total"),
-            F.count("sentiment").alias("scored"),
-        )
-    )
-    of_rows = F.col("word").isNotNull()
-    by_word = counted.groupBy("bits").agg(
-        F.count_if(~of_rows).alias("posts"),
-        *[F.sum(F.when(of_rows, F.col(name))).alias(name) for name in ("hits", "total", "scored")],
-    )
-    ids = F.array(*[F.lit(saved.search_id).cast("long") for saved in searches])
-    answered = F.filter(ids, lambda _, bit: F.bit_get("bits", bit) == 1)
-    return by_word.withColumn("search_id", F.explode(answered)).drop("bits")
-
+def _clause_key(field: Column, pattern: Column) -> Column:
+    return F.hex(F.xxhash64(field, pattern))
 
-def _start(span_hours: int | None, end: datetime) -> datetime:
-    hours = DEFAULT_SPAN_HOURS if span_hours is None else span_hours
-    # Any span below minus one hour starts after the end, and so holds nothing.
-    return end - timedelta(hours=1 + max(min(hours, _LONGEST_SPAN_HOURS), -2))
 
+def _clauses(searches: DataFrame) -> DataFrame:
+    """Each search's usable clauses, as ``search.clauses`` reads them, with the ``hours`` that it covers."""
+    hours = F.coalesce("span_hours", F.lit(DEFAULT_SPAN_HOURS)).cast("long") + 1
+    written = searches.select("search_id", hours.alias("hours"), F.explode(F.split("search_text", " OR ")).alias("text"))
+    parts = F.split(F.when(F.col("text") == search.MATCH_ALL, "tag:*").otherwise(F.col("text")), ":", 2)
+    split = written.select("search_id", "hours", F.get(parts, 0).alias("field"), F.get(parts, 1).alias("pattern"))
+    usable = split.where(F.col("field").isin(*search.SEARCH_FIELDS) & F.col("pattern").isNotNull())
+    return usable.withColumn("clause", _clause_key(F.col("field"), F.col("pattern")))
 
-def _matched(by_clause: dict[tuple[str, str], int]) -> Column:
-    """The searches whose text a row matches. All exact terms of a field cost one lookup."""
-    words = [F.when(search.wildcard(*c), bits) for c, bits in by_clause.items() if "*" in c[1]]
-    for field in search.SEARCH_FIELDS:
-        terms = {p: bits for (name, p), bits in by_clause.items() if name == field and "*" not in p}
-        if terms:
-            words.append(constant_map(terms, schemas.LONG)(F.col(field)))
-    return _union(words)
 
+def _with_matched_clauses(rows: DataFrame, clauses: JoinSide) -> DataFrame:
+    """Add ``matched``: the keys of the clauses that a row matches, joined by commas."""
+    distinct = clauses.rows.select("field", "pattern", "clause").distinct()
+    fields = F.array(*[F.struct(F.lit(name).alias("field"), F.col(name).alias("value")) for name in search.SEARCH_FIELDS])
+    values = rows.select(F.inline(fields)).dropna().distinct()
 
-def _union(words: Sequence[Column]) -> Column:
-    none = F.lit(0).cast("long")
-    return reduce(lambda all_, word: all_.bitwiseOR(F.coalesce(word.cast("long"), none)), words, none)
+    # A term meets only the value that equals it. A pattern meets every value of its field.
+    is_pattern = F.col("pattern").contains("*")
+    asked = distinct.where(F.col("pattern") != "*").withColumns(
+        {"term": F.when(is_pattern, "").otherwise(F.concat(F.lit("="), "pattern")), "like": search.like_pattern(F.col("pattern"))}
+    )
+    longest = F.array_max(F.transform(F.split("pattern", r"\*"), lambda part: F.struct(F.length(part), part.alias("part"))))
+    offered = values.withColumn("term", F.explode(F.array(F.concat(F.lit("="), "value"), F.lit(""))))
+    met = JoinSide(asked.withColumn("part", longest["part"])).joined_to(offered, ["field", "term"])
+    matches = met.where(F.col("value").contains(F.col("part")) & (~is_pattern | F.like("value", "like")))
+    found = JoinSide(matches.groupBy("field", "value").agg(F.array_join(F.sort_array(F.collect_list("clause")), ",").alias("keys")))
+
+    keys = []
+    for name in search.SEARCH_FIELDS:
+        own = found.rows.where(F.col("field") == name).select(F.col("value").alias(name), F.col("keys").alias(f"{name}_keys"))
+        rows = rows.join(F.broadcast(own), name, "left") if found.is_small else skew_join(rows, own, [name], "left")
+        keys.append(F.col(f"{name}_keys"))
+        if name in clauses.measures["any_value"]:
+            keys.append(F.when(F.col(name).isNotNull(), _clause_key(F.lit(name), F.lit("*"))))
+    return rows.withColumn("matched", F.concat_ws(",", *keys))
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    """The ``_SUMS`` by list of ``answers``: rows under their own, and posts under those of all their rows."""
+    per_post = checkpoint(
+        rows.groupBy("tweetid", "answer.matched", "answer.age").agg(
+            F.count("*").alias("hits"), F.sum("sentiment").alias("total"), F.count("sentiment").alias("scored")
+        )
+    )
+    answer = F.struct("matched", "age")
+    of_rows = per_post.select(F.array(answer).alias("answers"), "hits", "total", "scored")
+    of_posts = per_post.groupBy("tweetid").agg(F.sort_array(F.collect_list(answer)).alias("answers"))
+    both = union_all([of_rows, of_posts.select("answers", F.lit(1).alias("posts"))])
+    return both.groupBy("answers").agg(*[F.sum(name).alias(name) for name in _SUMS])

@@ -4,6 +4,7 @@ The method follows Taboada et al., "Lexicon-Based Methods for Sentiment Analysis
 """
 
 from collections.abc import Callable
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,12 @@ NEGATION = -0.5
 ZERO_TOLERANCE = 1e-9
 
 
+class PostScorer(Protocol):
+    """What the producer and the consumers of raw posts need: ``LexiconScorer``, or a ``ModelScorer``."""
+
+    def score_posts(self, posts: DataFrame, ascii_only: bool = True) -> DataFrame: ...
+
+
 class LexiconScorer:
     """Gives each sentence a polarity from -1 to 1, and 0 if it has no polar word.
 
@@ -43,6 +50,14 @@ class LexiconScorer:
         scored = self._entries.with_column(rows, "score", words, lambda find: _score(words, find))
         return with_costly_columns(scored, score=F.col("score"))
 
+    def with_scores(self, rows: DataFrame, sentences: str, scores: str) -> DataFrame:
+        """Add the array ``scores``, with one for each element of the array ``sentences``."""
+
+        def scored(find: Find) -> Column:
+            return F.transform(sentences, lambda sentence: _score(text.scoring_words(sentence), find))
+
+        return self._entries.with_column(rows, scores, text.scoring_words(F.array_join(sentences, " ")), scored)
+
     def score_posts(self, posts: DataFrame, ascii_only: bool = True) -> DataFrame:
         """Raw posts as scored posts; those without an author or a sentence drop out.
 

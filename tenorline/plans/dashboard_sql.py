@@ -14,28 +14,34 @@ _TOP_LOCATIONS = ranked(_LOCATION_COUNTS, "hits DESC, location", 10)
 _TOP_TAGS = ranked(_TAG_MEANS, "hits DESC, tag", 20)
 _FETCHED = ranked("FROM hits", f"datetime DESC, {_KEY}", 125, rank="row_no")
 _POINTS = ranked("FROM hits", f"datetime, {_KEY}", 100_000, rank="point_no")
-_BUCKETS = """
+
+
+def _buckets(width: str) -> str:
+    return f"""
     SELECT bucket_start, count(datetime) AS hits
-    FROM (SELECT unnest(range(range_start, range_end, INTERVAL 10 MINUTE)) AS bucket_start FROM period)
-    LEFT JOIN hits ON datetime >= bucket_start AND datetime < bucket_start + INTERVAL 10 MINUTE
+    FROM (SELECT unnest(range(range_start, range_end, INTERVAL {width})) AS bucket_start FROM period)
+    LEFT JOIN hits ON datetime >= bucket_start AND datetime < bucket_start + INTERVAL {width}
     GROUP BY bucket_start"""
 
-PANELS_OF_HITS = f"""
-SELECT 'total_hits' AS panel, 1 AS rank_no, NULL::VARCHAR AS label, NULL::TIMESTAMP AS datetime,
-       (SELECT count(*) FROM hits) AS hits, NULL::DOUBLE AS sentiment FROM period
-UNION ALL SELECT 'time_histogram', rank_no, NULL, bucket_start, hits, NULL
-    FROM ({ranked(_BUCKETS, "bucket_start", 150)})
-UNION ALL SELECT 'location_facet', rank_no, location, NULL, hits, NULL FROM ({_TOP_LOCATIONS})
-UNION ALL SELECT 'value_series', point_no, NULL, datetime, NULL, sentiment FROM ({_POINTS})
-UNION ALL SELECT 'mean_sentiment_by_tag', rank_no, tag, NULL, hits, mean_sentiment FROM ({_TOP_TAGS})
-UNION ALL SELECT 'tag_cloud', rank_no, tag, NULL, hits, NULL FROM ({_TOP_TAGS})
-UNION ALL SELECT 'result_pages', row_no, tag, datetime, NULL, sentiment FROM ({_FETCHED})"""
 
-WATCHED_PANELS = f"WITH {_TAGS}, {_PERIOD}, hits AS (FROM tags WHERE {IN_RANGE} AND {WATCHED}) {PANELS_OF_HITS}"
+def panels_of_hits(bucket_width: str = "10 MINUTE") -> str:
+    return f"""
+    SELECT 'total_hits' AS panel, 1 AS rank_no, NULL::VARCHAR AS label, NULL::TIMESTAMP AS datetime,
+           (SELECT count(*) FROM hits) AS hits, NULL::DOUBLE AS sentiment FROM period
+    UNION ALL SELECT 'time_histogram', row_number() OVER (ORDER BY bucket_start)::INT, NULL, bucket_start, hits, NULL
+        FROM ({_buckets(bucket_width)})
+    UNION ALL SELECT 'location_facet', rank_no, location, NULL, hits, NULL FROM ({_TOP_LOCATIONS})
+    UNION ALL SELECT 'value_series', point_no, NULL, datetime, NULL, sentiment FROM ({_POINTS})
+    UNION ALL SELECT 'mean_sentiment_by_tag', rank_no, tag, NULL, hits, mean_sentiment FROM ({_TOP_TAGS})
+    UNION ALL SELECT 'tag_cloud', rank_no, tag, NULL, hits, NULL FROM ({_TOP_TAGS})
+    UNION ALL SELECT 'result_pages', row_no, tag, datetime, NULL, sentiment FROM ({_FETCHED})"""
+
+
+WATCHED_PANELS = f"WITH {_TAGS}, {_PERIOD}, hits AS (FROM tags WHERE {IN_RANGE} AND {WATCHED}) {panels_of_hits()}"
 
 TOTAL_HITS = f"WITH {_HITS} SELECT *, (SELECT count(*) FROM hits) AS hits FROM period"
 
-TIME_HISTOGRAM = f"WITH {_HITS} {_BUCKETS}"
+TIME_HISTOGRAM = f"WITH {_HITS} {_buckets('10 MINUTE')}"
 
 LOCATION_FACET = f"WITH {_HITS} {_TOP_LOCATIONS}"
 

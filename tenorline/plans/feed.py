@@ -10,7 +10,7 @@ from tenorline import schemas
 from tenorline.functions import text
 from tenorline.functions.times import TimeRange
 from tenorline.operators import lines, messages, panels, posts
-from tenorline.operators.frames import zero_within
+from tenorline.operators.frames import union_all, zero_within
 from tenorline.operators.rows import sentence_rows, tag_rows
 from tenorline.operators.scoring import LexiconScorer
 from tenorline.operators.tracking import TermTracker
@@ -19,7 +19,7 @@ from tenorline.runtime import save_table, scratch_folder, spread
 from tenorline.sources.dataset import Dataset
 from tenorline.sources.snapshots import Snapshots
 from tenorline.sources.store import TAG_TABLE, Store
-from tenorline.streaming.consumer import LineConsumer, PostConsumer, stream_lines
+from tenorline.streaming.consumer import FeedConsumer, LineConsumer, PostConsumer, stream_lines
 from tenorline.streaming.producer import SAMPLE_RATE, Producer
 
 
@@ -87,7 +87,7 @@ def top_tag_sentiment_from_posts(
     Only posts in the time range are scored, and one delivered twice counts once.
     """
     data = Dataset(spark, data_dir)
-    recent = data.raw_posts.read().where(TimeRange.relative(now, span).holds(posts.post_time()))
+    recent = posts.posts_in_period(data.raw_posts.read(), TimeRange.relative(now, span))
     scored = LexiconScorer(data.lexicon.read()).score_posts(spread(recent))
     tags = TAG_TABLE.winners(tag_rows(sentence_rows(scored)))
     return panels.mean_sentiment_by_tag(tags).select(
@@ -127,10 +127,28 @@ def stream_posts_to_tables(spark: SparkSession, data_dir: str, out: str | None =
 def backfill_sentences_from_posts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load an archive of raw posts into both tables of a store; returns the sentence table."""
     data, store = Dataset(spark, data_dir), Store(spark, out or scratch_folder(spark, "store"))
-    PostConsumer(store, LexiconScorer(data.lexicon.read())).ingest(data.raw_posts.read())
+    PostConsumer(store, LexiconScorer(data.lexicon.read())).backfill(data.raw_posts.read())
     return store.sentences.read()
 
 
+def apply_delete_notices(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Stream the JSON feed into a store and withdraw the posts that its delete notices name.
+
+    Returns every post that is stored or named, with its notices and its rows in each table.
+    """
+    data, store = Dataset(spark, data_dir), Store(spark, out or scratch_folder(spark, "store"))
+    consumer = FeedConsumer(store, LexiconScorer(data.lexicon.read()))
+    consumer.catch_up(data.feed_messages.stream())
+    counted = union_all(
+        [
+            consumer.notices.read().select("tweet_id", "notices"),
+            store.sentences.read().select("tweet_id", F.lit(1).alias("sentence_rows")),
+            store.tags.read().select(F.col("tweetid").alias("tweet_id"), F.lit(1).alias("tag_rows")),
+        ]
+    )
+    return counted.fillna(0).groupBy("tweet_id").agg(*[F.sum(name).alias(name) for name in counted.columns[1:]])
+
+
 def feed_to_tag_cloud(
     spark: SparkSession, data_dir: str, now: datetime = defaults.NOW, out: str | None = None
 ) -> DataFrame:

@@ -108,11 +108,23 @@ QUALIFY row_number() OVER (PARTITION BY user_id, tweet_id, datetime, sentence_li
 _FEED_TAG_COUNTS = f"""
     SELECT tag, count(DISTINCT (datetime, user_id, tweet_id, sentence_line)) AS hits
     FROM ({tagged(_published(_TRACKED, "sentence_line"))}) WHERE {IN_RANGE} GROUP BY tag"""
-TAG_CLOUD_OF_FEED = f"""WITH {_KINDS},
+_POSTS_OF_FEED = f"""{_KINDS},
 raw_posts AS (
     SELECT received_at, unnest(json_transform(post, '{{
         "id": "BIGINT", "text": "VARCHAR", "created_at": "TIMESTAMPTZ", "in_reply_to_screen_name": "VARCHAR",
         "user": {{"screen_name": "VARCHAR", "location": "VARCHAR"}},
         "entities": {{"user_mentions": [{{"screen_name": "VARCHAR"}}]}}}}'))
-    FROM kinds WHERE kind = 'post')
-{ranked(_FEED_TAG_COUNTS, "hits DESC, tag", 20)}"""
+    FROM kinds WHERE kind = 'post')"""
+TAG_CLOUD_OF_FEED = f"WITH {_POSTS_OF_FEED} {ranked(_FEED_TAG_COUNTS, 'hits DESC, tag', 20)}"
+
+POSTS_AFTER_NOTICES = f"""WITH {_POSTS_OF_FEED},
+others AS MATERIALIZED (SELECT body FROM feed_messages JOIN kinds USING (message_no) WHERE kind = 'other'),
+notices AS (
+    SELECT body ->> '$.delete.status.id' AS tweet_id, count(*) AS notices FROM others
+    WHERE json_type(body, '$.delete.status.id') IN ('BIGINT', 'UBIGINT') GROUP BY ALL),
+sentence_counts AS (SELECT tweet_id, count(*) AS sentence_rows FROM ({SENTENCES_OF_POSTS}) GROUP BY ALL),
+tag_counts AS (SELECT tweetid AS tweet_id, count(*) AS tag_rows FROM ({TAGS_OF_POSTS}) GROUP BY ALL)
+SELECT tweet_id, notices, 0::BIGINT AS sentence_rows, 0::BIGINT AS tag_rows FROM notices
+UNION ALL
+SELECT tweet_id, 0, sentence_rows, coalesce(tag_rows, 0)
+FROM sentence_counts LEFT JOIN tag_counts USING (tweet_id) ANTI JOIN notices USING (tweet_id)"""

@@ -1,6 +1,6 @@
 """Jobs that load the graph, keep it current and walk it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from tenorline.operators import graph, traversals, users
 from tenorline.operators.frames import union_all
 from tenorline.operators.graph import TableGraph
 from tenorline.operators.places import Gazetteer
+from tenorline.operators.traversals import Walk
 from tenorline.plans.defaults import AUTHOR, LAST_GRAPH_LOAD, PUBLIC_FIGURE, TAG, YESTERDAY
 from tenorline.runtime import checkpoint, run_together, scratch_folder
 from tenorline.sources.dataset import Dataset
@@ -19,6 +20,12 @@ from tenorline.sources.graph_store import DEFAULT_GRAPH, GraphStore
 from tenorline.sources.store import Store
 from tenorline.streaming.consumer import LineConsumer
 
+WALKS = {
+    "repost_flow": Walk("country", ("in residesin", "out tweeted", "out retweeted", "out residesin")),
+    "tag_countries": Walk(f"tag:{TAG}", ("in containstag", "in containssentence", "in tweeted", "out residesin")),
+    "reposted_tags": Walk("user", ("in retweeted", "out containssentence", "out containstag")),
+}
+
 
 def load_graph_vertices(
     spark: SparkSession,
@@ -30,7 +37,7 @@ def load_graph_vertices(
     """Store the user, tweet, sentence and tag vertices of the two tables; returns them read back."""
     stored = _graph_store(spark, out, graph_name)
     stored.load_vertices(_table_graph(Dataset(spark, data_dir, namespace)))
-    return stored.vertices().select(schemas.VERTICES.names)
+    return stored.vertices(*graph.VERTEX_LABELS).select(schemas.VERTICES.names)
 
 
 def load_graph_edges(
@@ -43,7 +50,7 @@ def load_graph_edges(
     """Store the five kinds of edge that follow from the two tables; returns them read back."""
     stored = _graph_store(spark, out, graph_name)
     stored.load_edges(_table_graph(Dataset(spark, data_dir, namespace)))
-    return stored.edges().select(schemas.EDGES.names)
+    return stored.edges(*graph.EDGE_LABELS).select(schemas.EDGES.names)
 
 
 def reload_graph(
@@ -55,12 +62,12 @@ def reload_graph(
 ) -> DataFrame:
     """Merge the rows from ``since`` on into the graph, and report per label what that changed.
 
-    If there is no stored graph yet, it is first loaded from the older rows.
+    Unless both halves of the graph were loaded before, it is first loaded from the older rows.
     """
     data, stored = Dataset(spark, data_dir), _graph_store(spark, out, graph_name)
     sentences, tags = data.sentences.read(), data.tags.read()
     newer = F.col("datetime") >= F.lit(in_utc(since))
-    if not stored.exists():
+    if not stored.is_loaded():
         stored.load(TableGraph(sentences.where(~newer), tags.where(~newer)))
     return stored.merge(TableGraph(sentences.where(newer), tags.where(newer)))
 
@@ -95,6 +102,24 @@ def load_retweet_edges(
     return reposts
 
 
+def walk_stored_graph(
+    spark: SparkSession,
+    data_dir: str,
+    walks: Mapping[str, Walk] | None = None,
+    graph_name: str = DEFAULT_GRAPH,
+    out: str | None = None,
+) -> DataFrame:
+    """Store the whole graph, countries and reposts included, and count the paths of each walk in that copy."""
+    walks, out = walks or WALKS, out or scratch_folder(spark, "graphs")
+    stored = GraphStore(spark, out, graph_name)
+    stored.load(_table_graph(Dataset(spark, data_dir)))
+    load_country_edges(spark, data_dir, graph_name, out)
+    load_retweet_edges(spark, data_dir, graph_name, out)
+    stored.compact()
+    answers = run_together(spark, *[lambda walk=walk: traversals.paths_between(stored, walk) for walk in walks.values()])
+    return union_all(paths.select(F.lit(name).alias("walk"), "*") for name, paths in zip(walks, answers))
+
+
 def lines_to_graph_rankings(
     spark: SparkSession, data_dir: str, userid: str = AUTHOR, tag: str = TAG, out: str | None = None
 ) -> DataFrame:
@@ -102,8 +127,7 @@ def lines_to_graph_rankings(
     data, out = Dataset(spark, data_dir), out or scratch_folder(spark, "flow")
     store, stored = Store(spark, f"{out}/store"), GraphStore(spark, f"{out}/graphs")
     store.load(data.sentences.read(), data.tags.read())
-    LineConsumer(store).ingest(data.scored_lines.read())
-    store.compact()
+    LineConsumer(store).backfill(data.scored_lines.read())
     stored.load(TableGraph(store.sentences.read(), store.tags.read()))
 
     walks = {

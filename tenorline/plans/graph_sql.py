@@ -96,6 +96,35 @@ USERS_MENTIONED_BY_AUTHOR = _mention_paths("wrote.src", AUTHOR, "names.dst")
 
 USERS_MENTIONING_PUBLIC_FIGURE = _mention_paths("names.dst", PUBLIC_FIGURE, "wrote.src")
 
+
+def _walked(name: str, start: str, steps: list[str]) -> str:
+    joins, here = [], "v0.id"
+    for number, step in enumerate(steps, start=1):
+        way, label = step.split()
+        near, far = ("src", "dst") if way == "out" else ("dst", "src")
+        joins.append(f"JOIN all_edges e{number} ON e{number}.label = '{label}' AND e{number}.{near} = {here}")
+        joins.append(f"JOIN ids v{number} ON v{number}.id = e{number}.{far}")
+        here = f"v{number}.id"
+    return f"""
+    SELECT '{name}' AS walk, v0.id AS start_id, {here} AS end_id, count(*) AS paths
+    FROM ids v0 {" ".join(joins)} WHERE {start} GROUP BY ALL"""
+
+
+_WALKS = [
+    _walked("repost_flow", "v0.id LIKE 'country:%'", ["in residesin", "out tweeted", "out retweeted", "out residesin"]),
+    _walked("tag_countries", f"v0.id = 'tag:{TAG}'", ["in containstag", "in containssentence", "in tweeted", "out residesin"]),
+    _walked("reposted_tags", "v0.id LIKE 'user:%'", ["in retweeted", "out containssentence", "out containstag"]),
+]
+PATHS_OF_WALKS = f"""WITH {TABLES}, {_GRAPH}, residents AS ({RESIDENTS}), reposts AS ({REPOSTS}),
+ids AS MATERIALIZED (
+    SELECT id FROM vertices UNION SELECT 'country:' || countryname FROM residents
+    UNION SELECT 'user:' || userid FROM reposts),
+all_edges AS MATERIALIZED (
+    SELECT label, src, dst FROM edges
+    UNION ALL SELECT 'residesin', 'user:' || userid, 'country:' || countryname FROM residents
+    UNION ALL SELECT 'retweeted', 'tweet:' || tweetid, 'user:' || userid FROM reposts)
+{" UNION ALL ".join(_WALKS)}"""
+
 NEIGHBOURHOOD = f"""WITH {TABLES}, {_GRAPH},
 ends AS (SELECT *, src AS near, dst AS far FROM edges UNION ALL SELECT *, dst, src FROM edges),
 reach AS (

@@ -1,5 +1,6 @@
 """Jobs that bring scored lines into a store, and take them out again."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +9,18 @@ from pyspark.sql import functions as F
 from tenorline.operators import lines, upkeep
 from tenorline.operators.frames import union_all
 from tenorline.operators.posts import POST_FIELDS
-from tenorline.runtime import save_table, scratch_folder, spread
+from tenorline.operators.rows import with_tag_counts
+from tenorline.runtime import run_together, save_table, scratch_folder, spread
 from tenorline.sources.dataset import Dataset
 from tenorline.sources.exports import export_lines
+from tenorline.sources.snapshots import Snapshots
 from tenorline.sources.store import DEFAULT_NAMESPACE, Store
-from tenorline.streaming.consumer import LineConsumer, consume_lines
+from tenorline.streaming.consumer import LineConsumer, stream_lines
 from tenorline.streaming.drill import ingest_with_one_stop
 from tenorline.streaming.line_views import ArrivalCounts
 
+log = logging.getLogger(__name__)
+
 _TABLE_SUMMARY = """
     SELECT :namespace AS namespace_name, :table AS table_name, count(*) AS row_count,
            count(DISTINCT IDENTIFIER(:post)) AS posts, min(datetime) AS oldest, max(datetime) AS newest
@@ -43,6 +48,16 @@ def ingest_lines_to_tags(
     return _consumed(spark, data_dir, namespace, out).tags.read()
 
 
+def ingest_bare_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Stream just the text of the lines into a store; returns its sentences with their tag counts.
+
+    Without numbers, a later batch wins a key. Bad lines are kept under ``<out>/main/rejects``.
+    """
+    store = Store(spark, out or scratch_folder(spark, "store"))
+    LineConsumer(store).catch_up(Dataset(spark, data_dir).scored_lines.stream().select("value"))
+    return with_tag_counts(store.sentences.read(), store.tags.read())
+
+
 def quarantine_lines(
     spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE, out: str | None = None
 ) -> DataFrame:
@@ -55,6 +70,7 @@ def upsert_sentences(spark: SparkSession, data_dir: str, out: str | None = None)
     data, store = Dataset(spark, data_dir), Store(spark, out or scratch_folder(spark, "store"))
     store.sentences.replace(data.sentences.read())
     LineConsumer(store).write_sentences(_scored_posts(data))
+    store.sentences.compact()
     return store.sentences.read()
 
 
@@ -63,6 +79,7 @@ def upsert_tags(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     data, store = Dataset(spark, data_dir), Store(spark, out or scratch_folder(spark, "store"))
     store.tags.replace(data.tags.read())
     LineConsumer(store).write_tags(_scored_posts(data))
+    store.tags.compact()
     return store.tags.read()
 
 
@@ -92,11 +109,8 @@ def ingest_into_namespaces(
     """
     data, root = Dataset(spark, data_dir), out or scratch_folder(spark, "store")
     stores = [Store(spark, root, namespace) for namespace in namespaces]
-    if not stores[0].tags.exists():
-        stores[0].load(data.sentences.read(), data.tags.read())
-    running = [consume_lines(spark, data.scored_lines.path, root, name, interval=None) for name in namespaces]
-    for query in running:
-        query.awaitTermination()
+    stores[0].load_once(data.sentences.read(), data.tags.read())
+    run_together(spark, *[lambda store=store: LineConsumer(store).catch_up(data.scored_lines.stream()) for store in stores])
 
     return union_all(
         _table_summary(spark, store.namespace, table, view)
@@ -113,18 +127,26 @@ def export_scored_lines(spark: SparkSession, data_dir: str, out: str | None = No
 
 
 def replay_store(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Copy the sentences to a new store by way of text lines; returns the new sentence table."""
-    out = out or scratch_folder(spark, "replay")
-    export = export_lines(lines.stored_as_lines(Dataset(spark, data_dir).sentences.read()), f"{out}/lines")
-    consume_lines(spark, export.path, f"{out}/store", interval=None, source_format="text").awaitTermination()
-    return Store(spark, f"{out}/store").sentences.read()
+    """Replay the sentences into a new store by way of text lines; returns the new sentence table.
+
+    This is no exact copy. A line has no room for nulls or for gaps in ``sentence_line``, keeps six
+    decimals, and is refused if its text holds a separator. ``<out>/changes`` lists every stored row
+    that did not come back as it was, with the reason.
+    """
+    stored, out = Dataset(spark, data_dir).sentences.read(), out or scratch_folder(spark, "replay")
+    export, store = export_lines(lines.stored_as_lines(stored), f"{out}/lines"), Store(spark, f"{out}/store")
+    LineConsumer(store).catch_up(stream_lines(spark, export.path, "text"))
+    changes = upkeep.replay_changes(stored, store.sentences.read())
+    report = Snapshots(spark, f"{out}/changes", changes.schema)
+    report.publish(changes)
+    log.info("Rows that the replay changed: %s", dict(report.read().groupBy("change").count().collect()))
+    return store.sentences.read()
 
 
 def _consumed(spark: SparkSession, data_dir: str, namespace: str, out: str | None) -> Store:
-    root = out or scratch_folder(spark, "store")
-    source = Dataset(spark, data_dir).scored_lines.path
-    consume_lines(spark, source, root, namespace, interval=None).awaitTermination()
-    return Store(spark, root, namespace)
+    store = Store(spark, out or scratch_folder(spark, "store"), namespace)
+    LineConsumer(store).catch_up(Dataset(spark, data_dir).scored_lines.stream())
+    return store
 
 
 def _table_summary(spark: SparkSession, namespace: str, table: str, view: str) -> DataFrame:

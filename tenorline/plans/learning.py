@@ -2,18 +2,22 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenorline import schemas
 from tenorline.learning import classifier, outside_model, topics, word_polarity
 from tenorline.learning.boundaries import SentenceSplitter
 from tenorline.learning.classifier import SentimentClassifier
+from tenorline.learning.model_scorer import ModelScorer
+from tenorline.operators.rows import with_tag_counts
 from tenorline.operators.scoring import LexiconScorer
-from tenorline.runtime import checkpoint, scratch_folder, spread
+from tenorline.runtime import checkpoint, run_together, scratch_folder, spread
 from tenorline.sources.dataset import Dataset
 from tenorline.sources.exports import export_json
 from tenorline.sources.snapshots import Snapshots
+from tenorline.sources.store import Store
+from tenorline.streaming.consumer import PostConsumer
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +37,7 @@ def learn_sentiment_classifier(spark: SparkSession, data_dir: str, out: str | No
     """
     ratings = spread(Dataset(spark, data_dir).rated_sentences.read())
     out = out or scratch_folder(spark, "classifier")
-    held_out = F.col("rating_id") % 5 == 0
+    held_out = _is_held_out()
     SentimentClassifier.train(ratings.where(~held_out)).save(f"{out}/model")
     predicted = SentimentClassifier.load(spark, f"{out}/model").predict(ratings.where(held_out))
     predictions = checkpoint(predicted.select("rating_id", "label", "predicted"))
@@ -74,6 +78,45 @@ def score_with_outside_model(spark: SparkSession, data_dir: str, model: str | No
     ``model``, or else the setting ``spark.tenorline.model``, names its loader as
     ``package.module:function``. Without either, a small English stand-in is used.
     """
-    model = model or spark.conf.get(outside_model.MODEL_SETTING, None)
-    loader = outside_model.named_loader(model) if model else outside_model.demonstration_loader()
+    loader = outside_model.chosen_loader(spark, model)
     return outside_model.score_posts(spread(Dataset(spark, data_dir).raw_posts.read()), loader)
+
+
+def stream_posts_with_models(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Stream raw posts into a store with a trained splitter and classifier; returns its sentences with their tag counts.
+
+    The stream only loads the two, from ``<out>/splitter`` and ``<out>/model``; one that is not there
+    is trained beforehand. ``<out>/agreement`` tells how often its signs agree with the word list's.
+    """
+    data, out = Dataset(spark, data_dir), out or scratch_folder(spark, "models")
+
+    def splitter() -> SentenceSplitter:
+        if not SentenceSplitter.is_saved(spark, f"{out}/splitter"):
+            SentenceSplitter.train(spread(data.raw_posts.read().select("text"))).save(f"{out}/splitter")
+        return SentenceSplitter.load(spark, f"{out}/splitter")
+
+    def model() -> SentimentClassifier:
+        if not SentimentClassifier.is_saved(spark, f"{out}/model"):
+            SentimentClassifier.train(spread(data.rated_sentences.read()).where(~_is_held_out())).save(f"{out}/model")
+        return SentimentClassifier.load(spark, f"{out}/model")
+
+    store = Store(spark, f"{out}/store")
+    PostConsumer(store, ModelScorer(*run_together(spark, model, splitter))).catch_up(data.raw_posts.stream())
+    judged = LexiconScorer(data.lexicon.read()).score(store.sentences.read())
+    report = export_json(classifier.agreement_report(judged), f"{out}/agreement")
+    log.info("Agreement with the word list: %s", report.read().first().asDict())
+    return with_tag_counts(store.sentences.read(), store.tags.read())
+
+
+def stream_tags_with_outside_model(
+    spark: SparkSession, data_dir: str, model: str | None = None, out: str | None = None
+) -> DataFrame:
+    """Stream raw posts into a store, scored by the user's own model as in ``score_with_outside_model``; returns the tags."""
+    store = Store(spark, out or scratch_folder(spark, "store"))
+    scorer = ModelScorer(outside_model.OutsideModel(outside_model.chosen_loader(spark, model)))
+    PostConsumer(store, scorer).catch_up(Dataset(spark, data_dir).raw_posts.stream())
+    return store.tags.read()
+
+
+def _is_held_out() -> Column:
+    return F.col("rating_id") % 5 == 0

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenorline.plans.defaults import SPAN, WATCHED_TAGS
+from tenorline.plans.defaults import LOCATION, SPAN, TAG, WATCHED_TAGS
 from tenorline.runtime import scratch_folder
 from tenorline.sources.dataset import Dataset
 from tenorline.sources.graph_store import GraphStore
-from tenorline.sources.store import Store
+from tenorline.sources.store import DEFAULT_NAMESPACE, Store
 from tenorline.streaming.line_views import LiveGraph, LiveHistogram, LivePanels, LiveRanking, PostingBursts
 from tenorline.streaming.tag_views import FrequentTags, SlidingSentiment
 
@@ -23,6 +23,21 @@ def live_panels(spark: SparkSession, data_dir: str, span: str = SPAN, out: str |
     return view.read()
 
 
+def live_search_panels(
+    spark: SparkSession,
+    data_dir: str,
+    search_text: str = f"tag:*{TAG}* OR location:{LOCATION}",
+    span: str = "7d",
+    namespace: str = DEFAULT_NAMESPACE,
+    out: str | None = None,
+) -> DataFrame:
+    """The seven panels of a search, over the stored tags and the arriving lines, with buckets that fit the span."""
+    data, store = Dataset(spark, data_dir), Store(spark, out or scratch_folder(spark, "store"), namespace)
+    view = LivePanels(store.load_once(None, data.tags.read()), span, search_text)
+    view.catch_up(data.scored_lines.stream())
+    return view.read()
+
+
 def live_histogram(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Tag rows per ten minutes. A repeated line counts once, and one over 25 hours late not at all."""
     view = LiveHistogram(spark, out or scratch_folder(spark, "histogram"))
@@ -58,12 +73,12 @@ def live_tag_sentiment(
 ) -> DataFrame:
     """The watched tags' mood over an hour that slides by ten minutes."""
     view = SlidingSentiment(spark, out or scratch_folder(spark, "mood"), watched)
-    view.catch_up(Dataset(spark, data_dir).tag_files.stream())
+    view.catch_up(Dataset(spark, data_dir).tag_stream())
     return view.read()
 
 
 def approx_frequent_tags(spark: SparkSession, data_dir: str, share: float = 0.002, out: str | None = None) -> DataFrame:
     """The tags that hold at least ``share`` of the stream's rows, from a summary of fixed size."""
     view = FrequentTags(spark, out or scratch_folder(spark, "frequent"), counters=round(4 / share))
-    view.catch_up(Dataset(spark, data_dir).tag_files.stream())
+    view.catch_up(Dataset(spark, data_dir).tag_stream())
     return view.read(share)

@@ -1,7 +1,8 @@
 """The final state of the exact jobs in ``live``, stated in DuckDB SQL over the whole stream."""
 
-from tenorline.plans.dashboard_sql import PANELS_OF_HITS
-from tenorline.plans.shared_sql import LINES, STORED_TAGS, WATCHED, ranked
+from tenorline.plans.dashboard_sql import panels_of_hits
+from tenorline.plans.defaults import LOCATION, TAG
+from tenorline.plans.shared_sql import LINES, MERGED_TAGS, STORED_TAGS, WATCHED, ranked
 
 _TIMELY = "datetime >= received_at - INTERVAL 25 HOUR"
 
@@ -10,7 +11,16 @@ period AS (
     SELECT hour - INTERVAL 24 HOUR AS range_start, hour + INTERVAL 1 HOUR AS range_end
     FROM (SELECT date_trunc('hour', max(received_at)) AS hour FROM lines) WHERE hour IS NOT NULL),
 hits AS (SELECT line_tags.* FROM line_tags JOIN period ON datetime BETWEEN range_start AND range_end)
-{PANELS_OF_HITS}"""
+{panels_of_hits()}"""
+
+SEARCHED_PANELS = f"""WITH {LINES},
+period AS (
+    SELECT day - INTERVAL 7 DAY AS range_start, day + INTERVAL 1 DAY AS range_end
+    FROM (SELECT date_trunc('day', max(received_at))::TIMESTAMP AS day FROM lines) WHERE day IS NOT NULL),
+hits AS MATERIALIZED (
+    SELECT merged.* FROM ({MERGED_TAGS}) merged JOIN period ON datetime BETWEEN range_start AND range_end
+    WHERE contains(tag, '{TAG}') OR location = '{LOCATION}')
+{panels_of_hits("1 HOUR")}"""
 
 BUCKET_COUNTS = f"""WITH {LINES}
 SELECT time_bucket(INTERVAL 10 MINUTE, datetime) AS bucket_start, count(*) AS hits

@@ -53,6 +53,7 @@ def _post(time_type: DataType) -> StructType:
 JSON_POST = _post(TEXT)
 RAW_POSTS = extend(_post(INSTANT), received_at=INSTANT)
 FEED_MESSAGES = struct(message_no=LONG, received_at=INSTANT, body=TEXT)
+UNNUMBERED_MESSAGES = struct(received_at=INSTANT, body=TEXT)
 SCORED_LINES = struct(line_no=LONG, received_at=INSTANT, value=TEXT)
 
 SENTENCES = struct(

@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from tenorline import schemas
 from tenorline.functions.times import TimeRange
+from tenorline.runtime import batch_limit
+from tenorline.sources import files
 from tenorline.sources.keyed import KeyedTable
 from tenorline.sources.store import SENTENCE_TABLE, TAG_TABLE, checked_name
 
@@ -25,12 +27,12 @@ class ParquetTable:
         return rows if period is None else rows.where(period.holds(F.col("datetime")))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream that also picks up the files that land later."""
-        reader = self.spark.readStream.schema(self.schema)
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        """The table as a stream that also picks up the files that land later. A wrong path is an error."""
+        reader = self.spark.readStream.schema(self.schema).options(**batch_limit(self.spark, files_per_batch))
+        if not files.is_file(self.spark, self.path):
+            return reader.parquet(self.path)
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
-        folder, slash, name = self.path.rstrip("/").rpartition("/")
+        folder, slash, name = self.path.rpartition("/")
         return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
@@ -55,11 +57,16 @@ class Dataset:
         self.tracked_terms = table("tracked_terms", schemas.TRACKED_TERMS)
         self.saved_searches = table("saved_searches", schemas.SAVED_SEARCHES)
         self.place_names = table("place_names", schemas.PLACE_NAMES)
-        self.tag_files = table("stored_tags", schemas.TAGS)
 
         self.sentences: ParquetTable | KeyedTable = table("stored_sentences", schemas.SENTENCES)
-        self.tags: ParquetTable | KeyedTable = self.tag_files
+        self.tags: ParquetTable | KeyedTable = table("stored_tags", schemas.TAGS)
         stored_tags = KeyedTable(spark, f"{folder}/tags", TAG_TABLE)
         if stored_tags.exists():
             self.sentences = KeyedTable(spark, f"{folder}/sentences", SENTENCE_TABLE)
             self.tags = stored_tags
+
+    def tag_stream(self) -> DataFrame:
+        """The tag rows as they land in ``stored_tags.parquet``. A store rewrites its rows, and is refused."""
+        if not isinstance(self.tags, ParquetTable):
+            raise ValueError(f"{self.tags.path} is a store's table, which cannot be followed as a stream")
+        return self.tags.stream()

@@ -13,6 +13,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(hadoop_path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file rather than a folder. It is an error if it is neither."""
+    system, hadoop_path = _open(spark, path)
+    if not system.exists(hadoop_path):
+        raise FileNotFoundError(f"There is nothing at {path}")
+    return system.getFileStatus(hadoop_path).isFile()
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under ``folder``."""
+    system, hadoop_path = _open(spark, folder)
+    return system.getContentSummary(hadoop_path).getLength()
+
+
 def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The sorted names in a folder that start with ``prefix``; none if there is no such folder."""
     system, hadoop_path = _open(spark, folder)

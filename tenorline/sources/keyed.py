@@ -24,6 +24,9 @@ from tenorline.sources.snapshots import PartitionedSnapshots, partition_folders,
 # Up to this many pending rows, their keys are broadcast as 8-byte hashes.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# The version of a row that stands for the deletion of its key.
+DELETED = 2**63 - 1
+
 _CALENDAR = {"day": utc_day, "month": utc_month}
 
 
@@ -114,6 +117,13 @@ class KeyedTable:
         writer = self._sorted(stored).write.mode("append").partitionBy(self.spec.partition)
         writer.parquet(self._pending_folder(self._settled.newest()))
 
+    def delete(self, keys: DataFrame) -> None:
+        """Hide the rows with these keys, in a table whose first precedence is ``version``. No shuffle.
+
+        The next compaction removes them for good; until then, no upsert brings them back.
+        """
+        self.upsert(keys.select(*self.spec.key, F.lit(DELETED).alias("version")))
+
     def replace(self, rows: DataFrame, regroup: bool = True) -> None:
         """Make ``rows``, which must be unique by key, the whole table.
 
@@ -129,9 +139,18 @@ class KeyedTable:
         stored = rows.select(self.spec.stored_columns(rows.columns))
         self._settled.replace(self._sorted(stored), only=partitions)
 
-    def compact(self) -> None:
-        """Rewrite the partitions with pending upserts, so that reading them needs no shuffle."""
+    def compact(self, min_growth: float = 0.0) -> None:
+        """Rewrite the partitions with pending upserts, so that reading them needs no shuffle.
+
+        With ``min_growth``, wait until the upserts have that share of those partitions' size. Each
+        row is then rewritten only a few times, however long the table's history grows.
+        """
         pending = self._pending_partitions(self._settled.newest())
+        if pending and min_growth:
+            touched = [folder for value, folder in self._settled.partition_folders().items() if value in pending]
+            new, old = (sum(files.size_of(self.spark, f) for f in folders) for folders in (pending.values(), touched))
+            if new < min_growth * old:
+                return
         if pending:
             rows = self._read(lambda value: value in pending)
             self._settled.replace(self._sorted(self._regrouped(rows)), only=pending)
@@ -151,6 +170,11 @@ class KeyedTable:
         wanted = set(partitions)
         return self._read(lambda value: not wanted or value in wanted).select(self.spec.schema.names)
 
+    def read_written(self, partitions: Iterable[str] = ()) -> DataFrame:
+        """Like ``read_stored`` but without a shuffle, for a search: superseded and deleted rows may be among them."""
+        wanted = set(partitions)
+        return self._read(lambda value: not wanted or value in wanted, resolved=False).select(self.spec.schema.names)
+
     def retired_folders(self) -> list[str]:
         """The folders that the current table no longer reads.
 
@@ -161,7 +185,7 @@ class KeyedTable:
         upserts = [f"{pending}/{name}" for name in files.names_in(self.spark, pending)]
         return self._settled.retired_folders() + [folder for folder in upserts if folder != current]
 
-    def _read(self, wanted: Callable[[str], bool]) -> DataFrame:
+    def _read(self, wanted: Callable[[str], bool], resolved: bool = True) -> DataFrame:
         newest = self._settled.newest()
         settled = {} if newest is None else self._settled.partition_folders(newest)
         pending = {v: folder for v, folder in self._pending_partitions(newest).items() if wanted(v)}
@@ -172,10 +196,15 @@ class KeyedTable:
         upserts = read_folders(
             self.spark, self._pending_folder(newest), list(pending.values()), self.spec.stored_schema
         )
-        if touched := [settled[value] for value in pending if value in settled]:
+        touched = [settled[value] for value in pending if value in settled]
+        if not resolved:
+            return self._settled.read_partitions(untouched + touched).unionByName(upserts)
+        if touched:
             rows = self.spec.merged(self._settled.read_partitions(touched), upserts)
         else:
             rows = self.spec.winners(upserts)
+        if self.spec.precedence[0] == "version":
+            rows = rows.where(~F.col("version").eqNullSafe(DELETED))
         return self._settled.read_partitions(untouched).unionByName(rows) if untouched else rows
 
     def _pending_folder(self, snapshot: int | None) -> str:

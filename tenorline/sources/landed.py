@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tenorline.operators.joins import JoinSide
 from tenorline.operators.messages import classify_messages, posts_in
+from tenorline.runtime import batch_limit
 
 # Room for 68 billion lines in a batch, and for 40 years of ten-second batches.
 _LINES_PER_BATCH = 1 << 36
@@ -16,8 +17,8 @@ def read_text(
 ) -> DataFrame:
     """Each line of the files under ``path`` as ``value``, received when its file was last written."""
     reader = (spark.readStream if streaming else spark.read).option("recursiveFileLookup", "true")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if streaming:
+        reader = reader.options(**batch_limit(spark, files_per_batch))
     return reader.text(path).select(
         F.col("_metadata.file_modification_time").alias("received_at"),
         "value",
@@ -26,12 +27,22 @@ def read_text(
     )
 
 
+def has_order(lines: DataFrame) -> bool:
+    """Whether each line has a place of its own in the stream: a number, or a place in a file."""
+    return {"line_no", "received_at"} <= set(lines.columns) or set(_SPLIT) <= set(lines.columns)
+
+
 def number_lines(lines: DataFrame, batch_id: int = 0) -> DataFrame:
-    """Give the lines of ``read_text`` a ``line_no``: by batch, then file time, then place in the file.
+    """Any lines with ``line_no`` and ``received_at``; a later batch has greater numbers.
 
-    The part files of one Spark write count as one file, so a sorted write keeps its order. Only
-    the line counts of the file splits are brought together; the lines stay where they are.
+    Those of ``read_text`` are numbered by batch, then file time, then place in the file. The part
+    files of one Spark write count as one file, so a sorted write keeps its order. Only the line
+    counts of the file splits are brought together; the lines stay where they are.
+    Bare lines all get their batch's first number, and no arrival time.
     """
+    if not set(_SPLIT) <= set(lines.columns):
+        unknown = {"line_no": F.lit(batch_id * _LINES_PER_BATCH).cast("long"), "received_at": F.lit(None).cast("timestamp")}
+        return lines.withColumns({name: value for name, value in unknown.items() if name not in lines.columns})
     rows = lines.withColumn("_row", F.monotonically_increasing_id())
     splits = rows.groupBy(_SPLIT).agg(F.count("*").alias("lines"), F.min("_row").alias("first_row"))
     one_write = Window.partitionBy(F.regexp_replace("_file", r"/part-\d+-([0-9a-f-]{36})[^/]*\z", "/$1"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenorline import schemas
 from tenorline.runtime import run_together
+from tenorline.sources import files
 from tenorline.sources.keyed import KeyedTable, TableSpec
 
 DEFAULT_NAMESPACE = "main"
@@ -74,6 +75,17 @@ class Store:
         )
         return self
 
+    def load_once(self, sentences: DataFrame | None, tags: DataFrame) -> "Store":
+        """Start the store from existing tables, unless such a load has once run to its end."""
+        mark = f"{self.path}/loaded"
+        if not files.exists(self.spark, mark):
+            if sentences is None:
+                self.tags.replace(tags)
+            else:
+                self.load(sentences, tags)
+            files.make_folder(self.spark, mark)
+        return self
+
     def compact(self) -> None:
         run_together(self.spark, self.sentences.compact, self.tags.compact, self.quarantine.compact)
 

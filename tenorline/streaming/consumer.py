@@ -1,19 +1,38 @@
-"""Jobs that fill a store: from a stream of scored lines, or straight from raw posts."""
+"""Jobs that fill a store: from a stream of scored lines, or straight from raw posts or a JSON feed."""
+
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tenorline import schemas
 from tenorline.functions.text import tag_words
+from tenorline.operators import messages
+from tenorline.operators.joins import JoinSide
 from tenorline.operators.lines import accepted, parse_lines, rejected
 from tenorline.operators.rows import sentence_rows, tag_rows
-from tenorline.operators.scoring import LexiconScorer
-from tenorline.runtime import cached, run_together, spread
+from tenorline.operators.scoring import PostScorer
+from tenorline.runtime import cached, checkpoint, run_together, spread, staged
 from tenorline.sources import landed
 from tenorline.sources.dataset import ParquetTable
-from tenorline.sources.store import DEFAULT_NAMESPACE, Store
-from tenorline.streaming.job import COMPACT_EVERY, DEFAULT_INTERVAL, StreamingJob
+from tenorline.sources.keyed import KeyedTable, TableSpec
+from tenorline.sources.snapshots import Snapshots
+from tenorline.sources.store import QUARANTINE_TABLE, Store
+from tenorline.streaming.job import COMPACT_EVERY, StreamingJob
+
+# Keeps a parsed or scored input for the several writes that read it: ``cached`` or ``staged``.
+Hold = Callable[[DataFrame], AbstractContextManager[DataFrame]]
+
+# Each batch records its own count, so a replayed batch rewrites the same rows.
+NOTICE_TABLE = TableSpec(
+    schemas.struct(tweet_id=schemas.TEXT, received_at=schemas.INSTANT, batch=schemas.LONG, notices=schemas.LONG),
+    key=("tweet_id", "received_at", "batch"),
+    precedence=("notices",),
+    partition="month",
+    time="received_at",
+    file_order=("tweet_id",),
+)
 
 
 class _StoreWriter(StreamingJob):
@@ -31,6 +50,9 @@ class _StoreWriter(StreamingJob):
     def write_tags(self, posts: DataFrame) -> None:
         self.store.tags.upsert(tag_rows(sentence_rows(posts)))
 
+    def settle(self) -> None:
+        self.store.compact()
+
     def _write_posts(self, posts: DataFrame, counts: Row) -> None:
         if counts.posts:
             self.write_sentences(posts)
@@ -39,32 +61,41 @@ class _StoreWriter(StreamingJob):
 
     def _compact_if_due(self, batch_id: int) -> None:
         if (batch_id + 1) % self._compact_every == 0:
-            self.store.compact()
+            self.settle()
 
 
 class LineConsumer(_StoreWriter):
     """Validates scored lines and upserts both tables; of two lines with one key, the later wins.
 
-    A bad line goes to the quarantine with its reason and costs no other line of its batch.
+    A bad line goes to the store's quarantine with its reason and costs no other line of its batch.
+
+    The stream needs only a column ``value``. Lines without a number or a place in a file are
+    ordered by their batch alone, and the bad ones are kept by batch in ``bare_rejects``.
     """
 
     def __init__(
         self, store: Store, name: str = "lines", ascii_only: bool = True, compact_every: int = COMPACT_EVERY
     ):
         super().__init__(store, name, ascii_only, compact_every)
+        self.bare_rejects = Snapshots(self.spark, f"{store.path}/rejects/{name}", QUARANTINE_TABLE.schema)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.ingest(batch if "line_no" in batch.columns else landed.number_lines(batch, batch_id))
+        self.ingest(landed.number_lines(batch, batch_id), bare_batch=None if landed.has_order(batch) else batch_id)
         self._compact_if_due(batch_id)
 
-    def ingest(self, lines: DataFrame) -> Row:
-        """Merge one batch of lines, streamed or not. It is parsed once for all three writes.
+    def backfill(self, lines: DataFrame) -> None:
+        """Merge an archive of numbered lines, of any size, and settle the store."""
+        self.ingest(lines, staged)
+        self.settle()
+
+    def ingest(self, lines: DataFrame, hold: Hold = cached, bare_batch: int | None = None) -> Row:
+        """Merge one batch of lines. It is parsed once for all three writes.
 
         Returns its numbers of ``posts``, ``tagged_posts`` and ``rejected`` lines, and its ``last_arrival``.
         """
         good = F.col("reason").isNull()
         parsed = parse_lines(spread(lines), self.ascii_only)
-        with cached(parsed.withColumn("value", F.when(~good, F.col("value")))) as batch:
+        with hold(parsed.withColumn("value", F.when(~good, F.col("value")))) as batch:
             counts = batch.agg(
                 F.count_if(good).alias("posts"),
                 F.count_if(good & _has_tags()).alias("tagged_posts"),
@@ -72,8 +103,10 @@ class LineConsumer(_StoreWriter):
                 F.unix_micros(F.max("received_at")).alias("last_arrival"),
             ).first()
             writes = [lambda: self._write_posts(accepted(batch), counts)]
-            if counts.rejected:
+            if counts.rejected and bare_batch is None:
                 writes.append(lambda: self.store.quarantine.upsert(rejected(batch)))
+            elif counts.rejected:
+                writes.append(lambda: self.bare_rejects.publish(rejected(batch), bare_batch))
             run_together(self.spark, *writes)
         return counts
 
@@ -87,7 +120,7 @@ class PostConsumer(_StoreWriter):
     def __init__(
         self,
         store: Store,
-        scorer: LexiconScorer,
+        scorer: PostScorer,
         name: str = "posts",
         ascii_only: bool = True,
         compact_every: int = COMPACT_EVERY,
@@ -99,9 +132,14 @@ class PostConsumer(_StoreWriter):
         self.ingest(batch)
         self._compact_if_due(batch_id)
 
-    def ingest(self, posts: DataFrame) -> Row:
-        """Merge one batch of raw posts, or a whole archive. It is scored once for both writes."""
-        with cached(self._scorer.score_posts(spread(posts), self.ascii_only)) as batch:
+    def backfill(self, posts: DataFrame) -> None:
+        """Merge an archive of raw posts, of any size, and settle the store."""
+        self.ingest(posts, staged)
+        self.settle()
+
+    def ingest(self, posts: DataFrame, hold: Hold = cached) -> Row:
+        """Merge one batch of raw posts. It is scored once for both writes."""
+        with hold(self._scorer.score_posts(spread(posts), self.ascii_only)) as batch:
             counts = batch.agg(
                 F.count("*").alias("posts"), F.count_if(_has_tags()).alias("tagged_posts")
             ).first()
@@ -109,6 +147,43 @@ class PostConsumer(_StoreWriter):
         return counts
 
 
+class FeedConsumer(PostConsumer):
+    """Fills both tables from JSON messages, and honours the feed's delete notices.
+
+    A post that a notice names is removed if it is stored, and refused whenever it arrives later.
+    Corrupt messages are kept unchanged in ``corrupt``.
+    """
+
+    def __init__(self, store: Store, scorer: PostScorer, name: str = "feed", compact_every: int = COMPACT_EVERY):
+        super().__init__(store, scorer, name, compact_every=compact_every)
+        self.notices = store.table("notices", NOTICE_TABLE)
+        self.corrupt = Snapshots(self.spark, f"{store.path}/rejects/{name}", schemas.UNNUMBERED_MESSAGES)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        classified = messages.classify_messages(spread(batch.select(schemas.UNNUMBERED_MESSAGES.names)))
+        with cached(messages.without_parsed_text(messages.with_deleted_id(classified))) as parsed:
+            corrupt, notices = parsed.agg(F.count_if(F.col("kind") == "corrupt"), F.count("deleted_id")).first()
+            if corrupt:
+                self.corrupt.publish(messages.corrupt_in(parsed), batch_id)
+            if notices:
+                self._withdraw(parsed.select(F.col("deleted_id").alias("tweet_id"), "received_at").dropna(), batch_id)
+            posts = messages.posts_in(parsed).withColumn("tweet_id", F.col("id").cast("string"))
+            withdrawn = JoinSide(_rows_of_posts(self.notices, "tweet_id", posts).select("tweet_id").distinct())
+            self.ingest(withdrawn.joined_to(posts, ["tweet_id"], "left_anti").drop("tweet_id"))
+        self._compact_if_due(batch_id)
+
+    def settle(self) -> None:
+        run_together(self.spark, self.store.compact, self.notices.compact)
+
+    def _withdraw(self, notices: DataFrame, batch_id: int) -> None:
+        counted = notices.groupBy("tweet_id").agg(F.min("received_at").alias("received_at"), F.count("*").alias("notices"))
+        self.notices.upsert(counted.withColumn("batch", F.lit(batch_id)))
+        for table, post in ((self.store.tags, "tweetid"), (self.store.sentences, "tweet_id")):
+            stored = checkpoint(_rows_of_posts(table, post, notices).select(*table.spec.key))
+            if not stored.isEmpty():
+                table.delete(stored)
+
+
 def stream_lines(
     spark: SparkSession, source: str, source_format: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:
@@ -120,18 +195,14 @@ def stream_lines(
     raise ValueError(f"Lines come as 'parquet' or 'text', not as {source_format!r}")
 
 
-def consume_lines(
-    spark: SparkSession,
-    source: str,
-    root: str,
-    namespace: str = DEFAULT_NAMESPACE,
-    interval: str | None = DEFAULT_INTERVAL,
-    source_format: str = "parquet",
-    files_per_batch: int | None = None,
-) -> StreamingQuery:
-    """Start the consumer of one namespace, from where it last stopped."""
-    lines = stream_lines(spark, source, source_format, files_per_batch)
-    return LineConsumer(Store(spark, root, namespace)).start(lines, interval)
+def _rows_of_posts(table: KeyedTable, column: str, named: DataFrame) -> DataFrame:
+    """The rows ever written whose ``column`` is a ``tweet_id`` of ``named``.
+
+    Ids grow with time, so their range lets the scan skip most old files by their statistics.
+    """
+    ids = JoinSide(named.select("tweet_id").distinct(), least=F.min("tweet_id"), greatest=F.max("tweet_id"))
+    near = table.read_written().where(F.col(column).between(F.lit(ids.measures["least"]), F.lit(ids.measures["greatest"])))
+    return ids.joined_to(near, [column], "left_semi", tweet_id=column)
 
 
 def _has_tags():

@@ -61,8 +61,12 @@ class StreamingJob(ABC):
             return writer.start()
 
     def catch_up(self, source: DataFrame) -> None:
-        """Process everything that has arrived since the last run, and return."""
+        """Process everything that has arrived since the last run, settle the output, and return."""
         self.start(source, interval=None).awaitTermination()
+        self.settle()
+
+    def settle(self) -> None:
+        """Leave the job's output cheap to read, once no batch is running."""
 
 
 class TableView(StreamingJob):
@@ -80,7 +84,10 @@ class TableView(StreamingJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(self.changed_rows(batch, batch_id))
         if (batch_id + 1) % COMPACT_EVERY == 0:
-            self.table.compact()
+            self.settle()
+
+    def settle(self) -> None:
+        self.table.compact()
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -9,7 +9,7 @@ from tenorline import schemas
 from tenorline.operators.lines import posts_as_lines
 from tenorline.operators.messages import classify_messages, corrupt_in, posts_in, without_parsed_text
 from tenorline.operators.posts import filter_languages, sample_posts
-from tenorline.operators.scoring import LexiconScorer
+from tenorline.operators.scoring import PostScorer
 from tenorline.operators.tracking import TermTracker
 from tenorline.runtime import cached, run_together, spread
 from tenorline.sources import files
@@ -22,7 +22,6 @@ SAMPLE_RATE = 0.1
 SET_ASIDE = schemas.struct(
     tweet_id=schemas.TEXT, user_id=schemas.TEXT, datetime=schemas.INSTANT, value=schemas.TEXT
 )
-CORRUPT_MESSAGES = schemas.struct(received_at=schemas.INSTANT, body=schemas.TEXT)
 
 
 class Producer(StreamingJob):
@@ -43,7 +42,7 @@ class Producer(StreamingJob):
         self,
         spark: SparkSession,
         folder: str,
-        scorer: LexiconScorer,
+        scorer: PostScorer,
         mode: str = "terms",
         terms: DataFrame | None = None,
         languages: Sequence[str] | None = None,
@@ -58,7 +57,7 @@ class Producer(StreamingJob):
         # Consumers may start to follow the folder before the first line is published.
         files.make_folder(spark, self.lines.path)
         self.set_aside = Snapshots(spark, f"{folder}/set_aside", SET_ASIDE)
-        self.quarantine = Snapshots(spark, f"{folder}/quarantine", CORRUPT_MESSAGES)
+        self.quarantine = Snapshots(spark, f"{folder}/quarantine", schemas.UNNUMBERED_MESSAGES)
         self._scorer, self._languages, self._rate = scorer, languages, rate
         self._tracker = TermTracker(terms) if mode == "terms" else None
 

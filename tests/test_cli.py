@@ -2,13 +2,14 @@
 
 import inspect
 import json
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 
 from tenorline import cli
 from tenorline.plans import dashboard, tags
 from tenorline.sources.graph_store import GraphStore
+from tenorline.sources.store import Store
 from tests.support import at, rows_of
 
 
@@ -17,6 +18,10 @@ def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
 
 
+def gloomy_model():
+    return lambda sentences: [-1] * len(sentences)
+
+
 def test_from_a_json_feed_to_the_dashboard_and_the_graph(spark, tmp_path, capsys):
     # A made-up feed.
     texts = ["A great match!", "The match was awful.", "Great weather"]
@@ -32,6 +37,7 @@ def test_from_a_json_feed_to_the_dashboard_and_the_graph(spark, tmp_path, capsys
         "consume --source {0}/producer/lines --root {0}/store --once",
         "compact --root {0}/store",
         "load-graph --root {0}/store --graphs {0}/graphs",
+        "follow-feed --source {0}/feed --root {0}/direct --once --model tests.test_cli:gloomy_model",
         "run tag_cloud {0}/store/main now=2024-03-14T10:00 span=6h stop_words=awful --save {0}/cloud",
     ):
         cli.main(command.format(tmp_path).split())
@@ -39,6 +45,9 @@ def test_from_a_json_feed_to_the_dashboard_and_the_graph(spark, tmp_path, capsys
     assert rows_of(spark.read.parquet(str(tmp_path / "cloud"))) == [(1, "match", 2), (2, "great", 1)]
     assert rows_of(spark.read.parquet(str(tmp_path / "producer/quarantine")), "body") == [('{"id": 9, "text": "cut',)]
     assert GraphStore(spark, str(tmp_path / "graphs")).edges("tweeted").count() == 2
+    cli.main(["walk", "--graphs", str(tmp_path / "graphs"), "tag:match", "in containstag", "--save", str(tmp_path / "walk")])
+    assert spark.read.parquet(str(tmp_path / "walk")).count() == 2
+    assert rows_of(Store(spark, str(tmp_path / "direct")).sentences.read(), "sentiment") == [(-1.0,)] * 3
     assert "tags/pending/after-nothing" in capsys.readouterr().out
 
 
@@ -46,6 +55,7 @@ def test_options_take_the_types_that_a_job_declares():
     assert cli.job_options(dashboard.result_page, ["page=2", "descending=false", "now=2024-01-01T00:00Z"]) == {
         "page": 2, "descending": False, "now": at("2024-01-01"),
     }
+    assert datetime.now(UTC) <= cli.job_options(dashboard.tag_cloud, [])["now"] <= datetime.now(UTC)
     days = cli.job_options(tags.daily_tag_rollup, ["days=2024-03-01,2024-03-02"])
     assert days == {"days": (date(2024, 3, 1), date(2024, 3, 2))}
 

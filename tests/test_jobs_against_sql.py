@@ -39,6 +39,7 @@ STATEMENTS = [
     (feed.publish_sampled_posts, feed_sql.SAMPLED_SENTENCES),
     (feed.stream_posts_to_tables, feed_sql.TAGS_OF_POSTS),
     (feed.backfill_sentences_from_posts, feed_sql.SENTENCES_OF_POSTS),
+    (feed.apply_delete_notices, feed_sql.POSTS_AFTER_NOTICES),
     (feed.feed_to_tag_cloud, feed_sql.TAG_CLOUD_OF_FEED),
     (ingest.explode_sentences, ingest_sql.LINE_ITEMS),
     (ingest.ingest_lines_to_sentences, ingest_sql.SENTENCES_OF_LINES),
@@ -76,6 +77,7 @@ STATEMENTS = [
     (graph.reload_graph, graph_sql.GRAPH_CHANGES),
     (graph.load_country_edges, graph_sql.RESIDENTS),
     (graph.load_retweet_edges, graph_sql.REPOSTS),
+    (graph.walk_stored_graph, graph_sql.PATHS_OF_WALKS),
     (graph.lines_to_graph_rankings, graph_sql.RANKINGS_AFTER_MERGE),
     (graph.find_vertices, graph_sql.USER_VERTICES),
     (graph.out_degree, graph_sql.POSTS_PER_USER),
@@ -112,6 +114,7 @@ STATEMENTS = [
     (upkeep.collapse_redelivered_posts, upkeep_sql.REDELIVERED_POSTS),
     (upkeep.rescore_stored_tables, upkeep_sql.VERDICT_MOVES),
     (live.live_panels, live_sql.LATEST_PANELS),
+    (live.live_search_panels, live_sql.SEARCHED_PANELS),
     (live.live_histogram, live_sql.BUCKET_COUNTS),
     (live.live_most_active_users, live_sql.MOST_ACTIVE_ON_STREAM),
     (live.live_graph_edges, live_sql.EDGE_SIGHTINGS),

@@ -11,9 +11,15 @@ from tenorline import schemas
 from tenorline.learning import outside_model, topics
 from tenorline.learning.boundaries import SentenceSplitter
 from tenorline.learning.classifier import SentimentClassifier
+from tenorline.learning.model_scorer import ModelScorer
+from tenorline.operators.cooccurrence import Cooccurrence
+from tenorline.operators.scoring import LexiconScorer
 from tenorline.plans import feed, learning
+from tenorline.sources.dataset import Dataset
 from tenorline.sources.snapshots import Snapshots
-from tests.samples import odd_tables, raw_post
+from tenorline.sources.store import Store
+from tenorline.streaming.consumer import PostConsumer
+from tests.samples import LEXICON, odd_tables, raw_post
 from tests.support import at, rows_of, run_sql, table, write_tables
 
 
@@ -139,6 +145,55 @@ def test_reposts_make_no_topic_and_rare_tags_follow_their_posts(spark):
     assert group == {f"t{n}_{end}": f"t{n}_a" for n in range(10) for end in "abc"} | {"rare": "t0_a"}
 
 
+def test_most_repeated_tags_get_a_topic(spark, data_dir):
+    tags = Dataset(spark, data_dir).tags.read()
+    repeated = tags.groupBy("tag").agg(F.count_distinct("tweetid").alias("posts")).where("posts > 1")
+    assert repeated.join(topics.assign_topics(tags), "tag").count() >= 0.6 * repeated.count()
+
+
+@pytest.mark.parametrize("size", [8, 9])
+def test_baskets_give_their_pairs_whatever_their_size(spark, size):
+    tags = table(spark, [(post, f"tag{n}") for post in "ab" for n in range(size)], "tweetid string, tag string")
+    assert Cooccurrence(tags, ["tweetid"], block_size=4, giant_size=8).pairs().count() == size * (size - 1) // 2
+
+
+def test_raw_posts_stream_to_tags_with_a_supplied_model(spark, tmp_path):
+    def loader():
+        scores = {"LOUD words!": 7.0, "loud words!": -0.25, "Nothing here": 0.0}
+        return lambda sentences: [scores[sentence] for sentence in sentences]
+
+    posts = [raw_post(1, "LOUD words! loud words! LOUD words! Nothing here"), raw_post(2, None)]
+    data_dir, store = write_tables(tmp_path, raw_posts=posts), Store(spark, str(tmp_path / "out"))
+    PostConsumer(store, ModelScorer(outside_model.OutsideModel(loader))).catch_up(Dataset(spark, data_dir).raw_posts.stream())
+    assert rows_of(store.sentences.read(), "sentence_line", "sentence", "sentiment") == [
+        (0, "loud words!", 1.0), (1, "loud words!", -0.25), (3, "nothing here", 0.0),
+    ]
+    assert rows_of(store.tags.read(), "tag", "sentence_line") == [("loud", 0), ("loud", 1), ("words", 0), ("words", 1)]
+
+
+def test_the_stand_in_model_streams_known_scores(spark, tmp_path):
+    data_dir = write_tables(tmp_path, raw_posts=[raw_post(1, "A good day. Not good. Plain words.")])
+    found = rows_of(learning.stream_tags_with_outside_model(spark, data_dir), "tag", "sentence_line", "sentiment")
+    assert found == [("good", 0, 0.5), ("good", 1, -0.25)]
+
+
+def test_the_word_list_is_a_sentence_model_too(spark):
+    posts, lexicon = table(spark, odd_tables()["raw_posts"], schemas.RAW_POSTS), LexiconScorer(table(spark, LEXICON, schemas.LEXICON))
+    assert rows_of(ModelScorer(lexicon).score_posts(posts)) == rows_of(lexicon.score_posts(posts))
+
+
+def test_the_stream_with_trained_models_equals_their_batch_use_and_agrees_with_the_word_list(spark, data_dir, tmp_path):
+    stored = learning.stream_posts_with_models(spark, data_dir, str(tmp_path))
+    split = SentenceSplitter.load(spark, str(tmp_path / "splitter")).split(Dataset(spark, data_dir).raw_posts.read(), "id")
+    predicted = SentimentClassifier.load(spark, str(tmp_path / "model")).predict(split)
+    expected = set(rows_of(predicted.withColumn("id", F.col("id").cast("string")), "id", "sentence", "predicted"))
+    found = set(rows_of(stored, "tweet_id", "sentence", "sentiment"))
+    assert found <= expected and len(found) > 0.9 * len(expected)
+    assert stored.agg(F.sum("tag_rows")).first()[0] == Store(spark, str(tmp_path / "store")).tags.read().count()
+    report = spark.read.json(str(tmp_path / "agreement")).first()
+    assert report.positive_agreeing > report.positive_opposed and report.negative_agreeing > report.negative_opposed
+
+
 def test_an_outside_model_sees_sentences_as_written(spark):
     def loader():
         scores = {"LOUD!": 7.0, "Café 🙂.": -0.25, "unknown": None}

@@ -9,6 +9,8 @@ import pytest
 from tenorline.operators import clusters, influence
 from tenorline.plans import people
 from tenorline.plans.shared_sql import TABLES, USERS
+from tenorline.runtime import shared_folder
+from tenorline.sources import files
 from tests.support import rows_of, run_sql, table, write_tables
 
 
@@ -138,3 +140,23 @@ def test_communities_are_good_and_repeatable(spark, data_dir):
 @pytest.mark.parametrize("job", [people.user_communities, people.user_influence_rank])
 def test_no_users_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_tables(tmp_path)).isEmpty()
+
+
+def test_influence_changes_no_setting_of_the_callers_session(spark, monkeypatch):
+    names, seen = ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions"), set()
+    advance = influence._Walk.advance
+
+    def watched(walk, values, steps):
+        seen.add(tuple(map(spark.conf.get, names)))
+        return advance(walk, values, steps)
+
+    monkeypatch.setattr(influence._Walk, "advance", watched)
+    links, seeds = table(spark, [("a", "b")], "src string, dst string"), table(spark, [("a", 1.0)], "userid string, weight double")
+    assert influence.page_rank_after(links, seeds, 2).count() == 2
+    assert seen == {("true", "8")}
+
+
+def test_loops_leave_none_of_their_passes_behind(spark):
+    links = table(spark, [(n, n + 1) for n in range(20)], "src int, dst int")
+    assert clusters.components(links.selectExpr("src AS node"), links).select("group").distinct().count() == 1
+    assert files.names_in(spark, f"{shared_folder(spark)}/tenorline", "components") == []

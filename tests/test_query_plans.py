@@ -4,8 +4,15 @@ import re
 
 import pytest
 
+from tenorline import schemas
+from tenorline.functions.times import TimeRange
+from tenorline.operators import panels, traversals
+from tenorline.operators.graph import EDGE_LABELS, TableGraph
+from tenorline.operators.saved_searches import answer_searches
 from tenorline.plans import dashboard, feed, graph, people, tags
-from tests.support import plan_of
+from tenorline.plans.defaults import NOW
+from tenorline.sources.dataset import Dataset
+from tests.support import plan_of, table
 
 
 @pytest.mark.parametrize(
@@ -56,3 +63,54 @@ def test_a_users_few_posts_are_broadcast_to_the_tag_table(spark, data_dir):
     plan = plan_of(people.top_tags_for_user(spark, data_dir)).splitlines()
     scan = next(n for n, line in enumerate(plan) if "FileScan parquet [tag" in line)
     assert any("BroadcastHashJoin" in line for line in plan[scan - 2 : scan])
+
+
+def pushed_filters(frame):
+    return [line.partition("PushedFilters")[2] for line in plan_of(frame).splitlines() if "FileScan" in line]
+
+
+def test_one_days_answer_reads_one_day_of_raw_posts(spark, data_dir):
+    (pushed,) = pushed_filters(feed.top_tag_sentiment_from_posts(spark, data_dir))
+    assert "GreaterThanOrEqual(created_at" in pushed and "LessThan(received_at" in pushed
+
+
+def test_the_end_of_the_series_reaches_the_scan(spark, data_dir):
+    pushed = pushed_filters(panels.value_series(Dataset(spark, data_dir).tags.read(), points=100))
+    assert pushed and all("LessThan(datetime" in filters for filters in pushed)
+
+
+def rows_read(spark, data_dir, work):
+    """How many times over ``work`` reads the tag rows that it is given."""
+    tags, read = Dataset(spark, data_dir).tags.read(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    work(tags.mapInArrow(counted, tags.schema)).collect()
+    return read.value / tags.count()
+
+
+def test_the_dashboard_resolves_its_hits_once(spark, data_dir):
+    assert rows_read(spark, data_dir, lambda hits: panels.all_panels(hits, TimeRange.relative(NOW))) == 1
+
+
+def test_a_thousand_searches_need_no_more_scans_than_sixty(spark, data_dir):
+    def scans(count):
+        searches = table(spark, [(n, f"tag:*{n}* OR location:port anvel", n) for n in range(count)], schemas.SAVED_SEARCHES)
+        return rows_read(spark, data_dir, lambda hits: answer_searches(hits, searches, NOW))
+
+    assert scans(1000) == scans(60) == 2
+
+
+def test_the_neighbourhood_derives_each_label_once(spark, data_dir):
+    data, asked = Dataset(spark, data_dir), []
+
+    class Watched(TableGraph):
+        def edges(self, *labels):
+            asked.extend(labels)
+            return super().edges(*labels)
+
+    traversals.neighbourhood_edges(Watched(data.sentences.read(), data.tags.read()))
+    assert sorted(asked) == sorted(EDGE_LABELS)

@@ -11,7 +11,7 @@ from tenorline import schemas
 from tenorline.operators import joins
 from tenorline.operators.cooccurrence import Cooccurrence
 from tenorline.operators.places import Gazetteer
-from tenorline.operators.ranking import top_per_group
+from tenorline.operators.ranking import narrowed_to_first, top_per_group
 from tenorline.runtime import session_settings
 from tests.support import assert_same_rows, plan_of, rows_of, table
 
@@ -100,3 +100,10 @@ def test_large_sentences_are_not_expanded_one_by_one(spark, copies, size):
         (last, "t00000", copies),
         (last, "t00001", copies),
     ]
+
+
+def test_a_flood_in_one_instant_is_narrowed_before_its_first_rows_meet(spark):
+    rows = spark.range(60_000).selectExpr("0 AS instant", "sha(string(id)) AS name")
+    narrowed = narrowed_to_first(rows, ["instant", "name"], 2000, 60_000)
+    assert narrowed.count() < 10_000
+    assert narrowed.orderBy("name").take(2000) == rows.orderBy("name").take(2000)

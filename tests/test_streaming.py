@@ -1,5 +1,6 @@
 """Streams in several batches, with restarts and replays, against the SQL of the whole input."""
 
+import json
 import os
 import random
 from datetime import timedelta
@@ -10,16 +11,17 @@ from pyspark.sql import functions as F
 
 from tenorline import schemas
 from tenorline.operators.scoring import LexiconScorer
-from tenorline.plans import feed_sql, ingest_sql, live_sql
+from tenorline.plans import feed, feed_sql, ingest, ingest_sql, live, live_sql
+from tenorline.runtime import BATCH_BYTES, session_settings
 from tenorline.sources.dataset import ParquetTable
 from tenorline.sources.graph_store import GraphStore
 from tenorline.sources.store import Store
 from tenorline.streaming import line_views, tag_views
-from tenorline.streaming.consumer import LineConsumer, PostConsumer, stream_lines
+from tenorline.streaming.consumer import FeedConsumer, LineConsumer, PostConsumer, stream_lines
 from tenorline.streaming.drill import ingest_with_one_stop
 from tenorline.streaming.producer import Producer
 from tests.samples import BAD_LINES, LEXICON, SIX_LINES, line, numbered, odd_tables, raw_post
-from tests.support import assert_matches_sql, at, land, rows_of, table, write_tables
+from tests.support import assert_matches_sql, at, land, plan_of, rows_of, table, write_tables
 
 # Made-up lines in three deliveries, a day and then three days apart. They repeat across batches,
 # come late, overwrite each other, bridge two bursts, and one is dated far in the future.
@@ -98,6 +100,99 @@ def test_views_of_lines(spark, tmp_path, line_source, view, statement):
     assert assert_matches_sql(job.read(), statement, str(tmp_path))
 
 
+@pytest.mark.parametrize(
+    "view, statement",
+    [(line_views.LiveHistogram, live_sql.BUCKET_COUNTS), (line_views.PostingBursts, live_sql.POSTING_BURSTS)],
+    ids=["histogram", "bursts"],
+)
+@pytest.mark.parametrize("order", [(2, 1, 0), (3, 1, 2, 0)], ids=["newest_first", "after_a_future_arrival"])
+def test_no_timely_line_is_lost_however_batches_fall(spark, tmp_path, line_source, view, statement, order):
+    deliveries = [*DELIVERIES, numbered([FUTURE, BAD_LINES[0][0]], first=300, received="2031-01-01 00:00:00")]
+    job = run_with_replays(lambda: view(spark, str(tmp_path / "out")), line_source, [deliveries[n] for n in order])
+    assert assert_matches_sql(job.read(), statement, str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    "job, statement", [(ingest.ingest_lines_to_tags, ingest_sql.TAGS_OF_LINES), (live.live_histogram, live_sql.BUCKET_COUNTS)]
+)
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, line_source, job, statement):
+    for rows in reversed(DELIVERIES):
+        land(line_source.path, rows, schemas.SCORED_LINES)
+    with session_settings(spark, {BATCH_BYTES: "1"}):
+        assert assert_matches_sql(job(spark, str(tmp_path), out=str(tmp_path / "out")), statement, str(tmp_path))
+    assert sorted(path.name for path in (tmp_path / "out").rglob("commits/[0-9]")) == ["0", "1", "2"]
+
+
+@pytest.mark.parametrize("job", [ingest.ingest_lines_to_tags, ingest.upsert_tags, feed.backfill_sentences_from_posts])
+def test_a_finished_run_leaves_a_store_that_reads_without_a_shuffle(spark, tmp_path, job):
+    result = job(spark, write_tables(tmp_path, **odd_tables()))
+    assert result.count() and "Exchange" not in plan_of(result)
+
+
+@pytest.mark.parametrize("job", [ingest.ingest_lines_to_tags, ingest.ingest_bare_lines, live.live_tag_sentiment])
+def test_a_missing_source_is_an_error(spark, tmp_path, job):
+    with pytest.raises(FileNotFoundError):
+        job(spark, str(tmp_path / "nowhere"))
+
+
+@pytest.mark.parametrize("job", [live.live_tag_sentiment, live.approx_frequent_tags])
+def test_the_tag_views_refuse_a_store(spark, tmp_path, job):
+    with pytest.raises(ValueError, match="store"):
+        job(spark, Store(spark, str(tmp_path)).create().path)
+
+
+def test_bare_lines_are_ordered_by_batch_and_equal_bad_ones_are_all_kept(spark, tmp_path):
+    bad = BAD_LINES[0][0]
+    deliveries = [
+        [line(1, "ann", "zesty words@@^^1", location="old"), bad, bad],
+        [line(1, "ann", "other words@@^^-1", location="new"), bad, line(2, "bob", "plain@@^^0")],
+    ]
+    source = ParquetTable(spark, str(tmp_path / "in"), schemas.struct(value=schemas.TEXT))
+    store = Store(spark, str(tmp_path / "out"))
+    consumer = run_with_replays(lambda: LineConsumer(store), source, [[(value,) for value in rows] for rows in deliveries])
+    assert rows_of(store.sentences.read(), "tweet_id", "location", "sentence") == [("1", "new", "other words"), ("2", "uk", "plain")]
+    assert rows_of(store.tags.read(), "tag", "sentiment") == [("other", -1.0), ("words", -1.0), ("zesty", 1.0)]
+    assert rows_of(consumer.bare_rejects.read_all(), "value", "reason") == [(bad, "field_count")] * 3
+
+
+def test_bare_lines_give_the_keys_and_tags_of_numbered_ones(spark, data_dir):
+    key = ", ".join(schemas.SENTENCE_KEY)
+    statement = f"""
+        SELECT {key}, count(tag) AS tag_rows FROM ({ingest_sql.SENTENCES_OF_LINES})
+        LEFT JOIN (SELECT *, userid AS user_id, tweetid AS tweet_id FROM ({ingest_sql.TAGS_OF_LINES})) USING ({key})
+        GROUP BY ALL"""
+    assert assert_matches_sql(ingest.ingest_bare_lines(spark, data_dir).select(*schemas.SENTENCE_KEY, "tag_rows"), statement, data_dir)
+
+
+def test_a_withdrawn_post_leaves_and_never_comes_back(spark, tmp_path, scorer):
+    # Made-up messages; the last notice has no integer id and names nothing.
+    def post(number, handle="ann", day=14):
+        return json.dumps({"id": number, "text": "good news", "created_at": f"2024-03-{day}T09:00:00Z", "user": {"screen_name": handle}})
+
+    def notice(number):
+        return json.dumps({"delete": {"status": {"id": number}}})
+
+    deliveries = [
+        [post(1), post(1, "bob", 12), post(2), post(3), notice(4), '{"id": 7, "cut'],
+        [notice(1), notice(1), post(4), post(5), notice(5), '{"id": 7, "cut'],
+        [post(1, "eve", 15), notice(3), notice(9), notice("2")],
+    ]
+    source = ParquetTable(spark, str(tmp_path / "feed_messages.parquet"), schemas.FEED_MESSAGES)
+    store = Store(spark, str(tmp_path / "out"))
+    consumer = run_with_replays(lambda: FeedConsumer(store, scorer), source, [numbered(rows) for rows in deliveries])
+    assert rows_of(store.sentences.read_written(), "tweet_id") == [("2",)]
+    assert rows_of(store.tags.read_written(), "tweetid") == [("2",)] * 2
+    assert rows_of(consumer.notices.read().groupBy("tweet_id").sum("notices")) == [("1", 2), ("3", 1), ("4", 1), ("5", 1), ("9", 1)]
+    assert rows_of(consumer.corrupt.read_all(), "body") == [('{"id": 7, "cut',)] * 2
+
+
+def test_another_search_needs_no_second_ingest(spark, tmp_path):
+    data_dir, out = write_tables(tmp_path / "data", **odd_tables()), str(tmp_path / "out")
+    live.live_search_panels(spark, data_dir, "tag:orbrin", "15m", out=out)
+    assert assert_matches_sql(live.live_search_panels(spark, data_dir, out=out), live_sql.SEARCHED_PANELS, data_dir)
+    assert [path.name for path in Path(out).rglob("commits/[0-9]")] == ["0"]
+
+
 def test_the_consumer_survives_replays_and_compaction(spark, tmp_path, line_source):
     store = Store(spark, str(tmp_path / "out"))
     run_with_replays(lambda: LineConsumer(store, compact_every=2), line_source, DELIVERIES)
@@ -126,16 +221,14 @@ def test_writes_without_rows_are_skipped(spark, tmp_path):
     assert {path.relative_to(store.path).parts[0] for path in Path(store.path).rglob("_SUCCESS")} == {"sentences"}
 
 
-def test_histogram_state_is_dropped_as_the_stream_ages(spark, tmp_path, line_source):
+def test_the_histogram_holds_no_stream_state_however_old_it_gets(spark, tmp_path, line_source):
     for day in range(6):
         time = (at("2018-02-01 09:00") + timedelta(days=2 * day)).strftime("%Y-%m-%d %H:%M:%S")
         land(line_source.path, numbered([line(day, "a", "words@@^^1", time)], day, time), schemas.SCORED_LINES)
     view = line_views.LiveHistogram(spark, str(tmp_path / "out"))
     view.catch_up(line_source.stream(files_per_batch=1))
     assert view.read().count() == 6
-    for operator in (0, 1):
-        state = spark.read.format("statestore").option("operatorId", operator).load(view.progress_folder)
-        assert state.count() <= 2
+    assert not Path(view.progress_folder, "state").exists()
 
 
 def test_the_live_graph_adds_vertices_and_keeps_loaded_locations(spark, tmp_path, line_source):
