@@ -83,11 +83,15 @@ class SentimentClassifier:
         )
         return predicted.drop("_features")
 
-    def with_scores(self, rows: DataFrame, sentences: str, scores: str, negators: Sequence[str] = NEGATORS) -> DataFrame:
+    def with_scores(
+        self, rows: DataFrame, sentences: str, scores: str, negators: Sequence[str] = NEGATORS
+    ) -> DataFrame:
         """Add the array ``scores``, with the predicted label of each element of the array ``sentences``."""
 
         def labels(find: Find) -> Column:
-            return F.transform("_words", lambda words: self._best_label(_features(words, negators), find).cast("double"))
+            return F.transform(
+                "_words", lambda words: self._best_label(_features(words, negators), find).cast("double")
+            )
 
         worded = with_costly_columns(rows, _words=F.transform(sentences, lambda sentence: scoring_words(sentence)))
         return self._weights.with_column(worded, scores, F.flatten("_words"), labels).drop("_words")
@@ -126,12 +130,16 @@ def accuracy_report(training: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def agreement_report(scored: DataFrame, least: float = 0.5) -> DataFrame:
-    """One row: of the rows with a strong word-list ``score``, how many have a ``sentiment`` of that sign, or the opposite."""
+    """One row: how often ``sentiment`` has the sign of a strong word-list ``score``, and how often the opposite."""
     groups = {"positive": F.col("score") >= least, "negative": F.col("score") <= -least}
     product = F.signum("sentiment") * F.signum("score")
     outcomes = {"rows": F.lit(True), "agreeing": product > 0, "opposed": product < 0}
     return scored.agg(
-        *[F.count_if(member & holds).alias(f"{group}_{name}") for group, member in groups.items() for name, holds in outcomes.items()]
+        *[
+            F.count_if(member & holds).alias(f"{group}_{name}")
+            for group, member in groups.items()
+            for name, holds in outcomes.items()
+        ]
     )
 
 

@@ -39,7 +39,9 @@ class ModelScorer:
         items = F.zip_with(
             "written",
             "scores",
-            lambda sentence, score: F.struct(text.normalize(sentence, ascii_only).alias("sentence"), score.alias("score")),
+            lambda sentence, score: F.struct(
+                text.normalize(sentence, ascii_only).alias("sentence"), score.alias("score")
+            ),
         )
         scored = with_costly_columns(self._model.with_scores(spoken, "written", "scores"), items=items)
         sentences = F.transform(

@@ -119,8 +119,9 @@ def _leaning(together: Cooccurrence, placed: JoinSide) -> DataFrame:
     of_tag = Window.partitionBy("tag")
     expected = F.sum("count").over(of_tag) * F.col("share")
     leanings = seen.withColumns({"excess": F.col("count") - expected, "lift": F.col("count") / expected})
-    strongest = leanings.where(F.col("lift") >= MIN_LEANING).withColumn("rank", F.rank().over(of_tag.orderBy(F.desc("excess"))))
-    chosen = strongest.where(F.col("rank") == 1).groupBy("tag").agg(F.min("group").alias("group"), F.count("*").alias("ties"))
+    rank = F.rank().over(of_tag.orderBy(F.desc("excess")))
+    strongest = leanings.where(F.col("lift") >= MIN_LEANING).withColumn("rank", rank).where(F.col("rank") == 1)
+    chosen = strongest.groupBy("tag").agg(F.min("group").alias("group"), F.count("*").alias("ties"))
     return chosen.where(F.col("ties") == 1).drop("ties")
 
 

@@ -32,7 +32,9 @@ def distances(links: DataFrame, start: DataFrame) -> DataFrame:
         recent, passed = [level.rows], 0
         while level.count:
             reached = level.joined_to(open_links, ["src"], userid="src").groupBy(F.col("dst").alias("userid"))
-            found = reached.agg((F.min("hops") + 1).alias("hops"), F.min("src").alias("via"), F.count("*").alias("ways"))
+            found = reached.agg(
+                (F.min("hops") + 1).alias("hops"), F.min("src").alias("via"), F.count("*").alias("ways")
+            )
             new = JoinSide(found.join(union_all(recent).select("userid"), "userid", "left_anti"), ways=F.sum("ways"))
             level, passed = new, passed + (new.measures["ways"] or 0)
             levels.append(level.rows.drop("ways"))

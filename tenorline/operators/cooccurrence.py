@@ -67,7 +67,8 @@ class Cooccurrence:
 
     def pairs(self) -> DataFrame:
         """Every pair once, with ``shared`` and ``lift``. Baskets of all sizes are expanded alike."""
-        once = _listed_pairs(*self._listing).where((F.col("tag") < F.col("related_tag")) & (F.col("shared") >= MIN_SHARED))
+        listed = _listed_pairs(*self._listing)
+        once = listed.where((F.col("tag") < F.col("related_tag")) & (F.col("shared") >= MIN_SHARED))
         return self._with_lift(once).select("tag", "related_tag", "shared", "lift")
 
     def related(self, k: int = 5) -> DataFrame:

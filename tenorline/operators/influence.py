@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.operators.joins import SALT, JoinSide, hot_keys, replicate, scatter
-from tenorline.runtime import SHUFFLE_PARTITIONS, cached, checkpoint, in_session, measured, own_session, shuffle_partitions
+from tenorline.runtime import (
+    SHUFFLE_PARTITIONS,
+    cached,
+    checkpoint,
+    in_session,
+    measured,
+    own_session,
+    shuffle_partitions,
+)
 
 DAMPING = 0.85
 STEPS_PER_JOB = 6

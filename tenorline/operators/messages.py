@@ -37,7 +37,9 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 def with_deleted_id(classified: DataFrame) -> DataFrame:
     """Add ``deleted_id``: for a delete notice the id of the post that it withdraws, as text."""
     notice = F.from_json("body", "delete struct<status struct<id long>>", _STRICT_JSON)
-    return classified.withColumn("deleted_id", F.when(F.col("kind") == "other", notice["delete"]["status"]["id"].cast("string")))
+    return classified.withColumn(
+        "deleted_id", F.when(F.col("kind") == "other", notice["delete"]["status"]["id"].cast("string"))
+    )
 
 
 def without_parsed_text(classified: DataFrame) -> DataFrame:

@@ -28,7 +28,9 @@ def answer_searches(tags: DataFrame, searches: DataFrame, now: datetime) -> Data
     """
     end = TimeRange.relative(now, "1h").end
     clauses = JoinSide(
-        _clauses(searches), hours=F.max("hours"), any_value=F.collect_set(F.when(F.col("pattern") == "*", F.col("field")))
+        _clauses(searches),
+        hours=F.max("hours"),
+        any_value=F.collect_set(F.when(F.col("pattern") == "*", F.col("field"))),
     )
     rows = tags.where(F.col("datetime") <= F.lit(end))
     hours = max(clauses.measures["hours"] or 0, 0)
@@ -42,11 +44,10 @@ def answer_searches(tags: DataFrame, searches: DataFrame, now: datetime) -> Data
     offered = combinations.select("*", F.inline("answers")).withColumn("clause", F.explode(F.split("matched", ",")))
     answered = clauses.joined_to(offered, ["clause"]).where(F.col("age") <= F.col("hours"))
     nothing = {"hits": F.lit(0), "posts": F.lit(0), "total": F.lit(0.0), "scored": F.lit(0)}
-    return (
-        union_all([searches.select("search_id").withColumns(nothing), answered.select("search_id", "answers", *_SUMS).distinct()])
-        .groupBy("search_id")
-        .agg(F.sum("hits").alias("hits"), F.sum("posts").alias("posts"), mean("total", "scored").alias("mean_sentiment"))
-    )
+    unanswered = searches.select("search_id").withColumns(nothing)
+    by_search = union_all([unanswered, answered.select("search_id", "answers", *_SUMS).distinct()]).groupBy("search_id")
+    counts = [F.sum(name).alias(name) for name in ("hits", "posts")]
+    return by_search.agg(*counts, mean("total", "scored").alias("mean_sentiment"))
 
 
 def _clause_key(field: Column, pattern: Column) -> Column:
@@ -56,7 +57,9 @@ def _clause_key(field: Column, pattern: Column) -> Column:
 def _clauses(searches: DataFrame) -> DataFrame:
     """Each search's usable clauses, as ``search.clauses`` reads them, with the ``hours`` that it covers."""
     hours = F.coalesce("span_hours", F.lit(DEFAULT_SPAN_HOURS)).cast("long") + 1
-    written = searches.select("search_id", hours.alias("hours"), F.explode(F.split("search_text", " OR ")).alias("text"))
+    written = searches.select(
+        "search_id", hours.alias("hours"), F.explode(F.split("search_text", " OR ")).alias("text")
+    )
     parts = F.split(F.when(F.col("text") == search.MATCH_ALL, "tag:*").otherwise(F.col("text")), ":", 2)
     split = written.select("search_id", "hours", F.get(parts, 0).alias("field"), F.get(parts, 1).alias("pattern"))
     usable = split.where(F.col("field").isin(*search.SEARCH_FIELDS) & F.col("pattern").isNotNull())
@@ -66,23 +69,31 @@ def _clauses(searches: DataFrame) -> DataFrame:
 def _with_matched_clauses(rows: DataFrame, clauses: JoinSide) -> DataFrame:
     """Add ``matched``: the keys of the clauses that a row matches, joined by commas."""
     distinct = clauses.rows.select("field", "pattern", "clause").distinct()
-    fields = F.array(*[F.struct(F.lit(name).alias("field"), F.col(name).alias("value")) for name in search.SEARCH_FIELDS])
+    fields = F.array(
+        *[F.struct(F.lit(name).alias("field"), F.col(name).alias("value")) for name in search.SEARCH_FIELDS]
+    )
     values = rows.select(F.inline(fields)).dropna().distinct()
 
     # A term meets only the value that equals it. A pattern meets every value of its field.
     is_pattern = F.col("pattern").contains("*")
     asked = distinct.where(F.col("pattern") != "*").withColumns(
-        {"term": F.when(is_pattern, "").otherwise(F.concat(F.lit("="), "pattern")), "like": search.like_pattern(F.col("pattern"))}
+        {
+            "term": F.when(is_pattern, "").otherwise(F.concat(F.lit("="), "pattern")),
+            "like": search.like_pattern(F.col("pattern")),
+        }
+    )
+    longest = F.array_max(
+        F.transform(F.split("pattern", r"\*"), lambda part: F.struct(F.length(part), part.alias("part")))
     )
-    longest = F.array_max(F.transform(F.split("pattern", r"\*"), lambda part: F.struct(F.length(part), part.alias("part"))))
     offered = values.withColumn("term", F.explode(F.array(F.concat(F.lit("="), "value"), F.lit(""))))
     met = JoinSide(asked.withColumn("part", longest["part"])).joined_to(offered, ["field", "term"])
     matches = met.where(F.col("value").contains(F.col("part")) & (~is_pattern | F.like("value", "like")))
-    found = JoinSide(matches.groupBy("field", "value").agg(F.array_join(F.sort_array(F.collect_list("clause")), ",").alias("keys")))
+    listed = F.array_join(F.sort_array(F.collect_list("clause")), ",")
+    found = JoinSide(matches.groupBy("field", "value").agg(listed.alias("keys")))
 
     keys = []
     for name in search.SEARCH_FIELDS:
-        own = found.rows.where(F.col("field") == name).select(F.col("value").alias(name), F.col("keys").alias(f"{name}_keys"))
+        own = found.rows.where(F.col("field") == name).select("value", "keys").toDF(name, f"{name}_keys")
         rows = rows.join(F.broadcast(own), name, "left") if found.is_small else skew_join(rows, own, [name], "left")
         keys.append(F.col(f"{name}_keys"))
         if name in clauses.measures["any_value"]:

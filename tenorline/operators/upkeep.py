@@ -107,8 +107,11 @@ def replay_changes(stored: DataFrame, replayed: DataFrame) -> DataFrame:
     key = list(schemas.SENTENCE_KEY)
     values = [name for name in stored.columns if name not in key]
     copies = replayed.select(key[:-1]).distinct().withColumn("came_back", F.lit(True))
-    paired = stored.join(replayed.select(*key, F.struct(*values).alias("new")), key, "left").join(copies, key[:-1], "left")
-    differing = F.array_compact(F.array(*[F.when(~F.col(name).eqNullSafe(F.col("new")[name]), name) for name in values]))
+    new = replayed.select(*key, F.struct(*values).alias("new"))
+    paired = stored.join(new, key, "left").join(copies, key[:-1], "left")
+    differing = F.array_compact(
+        F.array(*[F.when(~F.col(name).eqNullSafe(F.col("new")[name]), name) for name in values])
+    )
     found = F.col("new").isNotNull()
     change = F.when(F.col("came_back").isNull(), "lost").when(~found, "moved").when(F.size(differing) > 0, "altered")
     report = paired.select(*key, change.alias("change"), F.when(found, differing).alias("columns"))

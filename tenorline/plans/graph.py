@@ -116,7 +116,9 @@ def walk_stored_graph(
     load_country_edges(spark, data_dir, graph_name, out)
     load_retweet_edges(spark, data_dir, graph_name, out)
     stored.compact()
-    answers = run_together(spark, *[lambda walk=walk: traversals.paths_between(stored, walk) for walk in walks.values()])
+    answers = run_together(
+        spark, *[lambda walk=walk: traversals.paths_between(stored, walk) for walk in walks.values()]
+    )
     return union_all(paths.select(F.lit(name).alias("walk"), "*") for name, paths in zip(walks, answers))
 
 

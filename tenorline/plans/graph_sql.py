@@ -112,7 +112,11 @@ def _walked(name: str, start: str, steps: list[str]) -> str:
 
 _WALKS = [
     _walked("repost_flow", "v0.id LIKE 'country:%'", ["in residesin", "out tweeted", "out retweeted", "out residesin"]),
-    _walked("tag_countries", f"v0.id = 'tag:{TAG}'", ["in containstag", "in containssentence", "in tweeted", "out residesin"]),
+    _walked(
+        "tag_countries",
+        f"v0.id = 'tag:{TAG}'",
+        ["in containstag", "in containssentence", "in tweeted", "out residesin"],
+    ),
     _walked("reposted_tags", "v0.id LIKE 'user:%'", ["in retweeted", "out containssentence", "out containstag"]),
 ]
 PATHS_OF_WALKS = f"""WITH {TABLES}, {_GRAPH}, residents AS ({RESIDENTS}), reposts AS ({REPOSTS}),

@@ -110,7 +110,9 @@ def ingest_into_namespaces(
     data, root = Dataset(spark, data_dir), out or scratch_folder(spark, "store")
     stores = [Store(spark, root, namespace) for namespace in namespaces]
     stores[0].load_once(data.sentences.read(), data.tags.read())
-    run_together(spark, *[lambda store=store: LineConsumer(store).catch_up(data.scored_lines.stream()) for store in stores])
+    run_together(
+        spark, *[lambda store=store: LineConsumer(store).catch_up(data.scored_lines.stream()) for store in stores]
+    )
 
     return union_all(
         _table_summary(spark, store.namespace, table, view)

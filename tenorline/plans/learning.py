@@ -83,7 +83,7 @@ def score_with_outside_model(spark: SparkSession, data_dir: str, model: str | No
 
 
 def stream_posts_with_models(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Stream raw posts into a store with a trained splitter and classifier; returns its sentences with their tag counts.
+    """Stream raw posts into a store with a trained splitter and classifier; returns its sentences and tag counts.
 
     The stream only loads the two, from ``<out>/splitter`` and ``<out>/model``; one that is not there
     is trained beforehand. ``<out>/agreement`` tells how often its signs agree with the word list's.
@@ -111,7 +111,7 @@ def stream_posts_with_models(spark: SparkSession, data_dir: str, out: str | None
 def stream_tags_with_outside_model(
     spark: SparkSession, data_dir: str, model: str | None = None, out: str | None = None
 ) -> DataFrame:
-    """Stream raw posts into a store, scored by the user's own model as in ``score_with_outside_model``; returns the tags."""
+    """Stream raw posts into a store, scored by the model of ``score_with_outside_model``; returns the tags."""
     store = Store(spark, out or scratch_folder(spark, "store"))
     scorer = ModelScorer(outside_model.OutsideModel(outside_model.chosen_loader(spark, model)))
     PostConsumer(store, scorer).catch_up(Dataset(spark, data_dir).raw_posts.stream())

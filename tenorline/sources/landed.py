@@ -41,7 +41,9 @@ def number_lines(lines: DataFrame, batch_id: int = 0) -> DataFrame:
     Bare lines all get their batch's first number, and no arrival time.
     """
     if not set(_SPLIT) <= set(lines.columns):
-        unknown = {"line_no": F.lit(batch_id * _LINES_PER_BATCH).cast("long"), "received_at": F.lit(None).cast("timestamp")}
+        unknown = {
+            "line_no": F.lit(batch_id * _LINES_PER_BATCH).cast("long"), "received_at": F.lit(None).cast("timestamp")
+        }
         return lines.withColumns({name: value for name, value in unknown.items() if name not in lines.columns})
     rows = lines.withColumn("_row", F.monotonically_increasing_id())
     splits = rows.groupBy(_SPLIT).agg(F.count("*").alias("lines"), F.min("_row").alias("first_row"))

@@ -176,7 +176,9 @@ class FeedConsumer(PostConsumer):
         run_together(self.spark, self.store.compact, self.notices.compact)
 
     def _withdraw(self, notices: DataFrame, batch_id: int) -> None:
-        counted = notices.groupBy("tweet_id").agg(F.min("received_at").alias("received_at"), F.count("*").alias("notices"))
+        counted = notices.groupBy("tweet_id").agg(
+            F.min("received_at").alias("received_at"), F.count("*").alias("notices")
+        )
         self.notices.upsert(counted.withColumn("batch", F.lit(batch_id)))
         for table, post in ((self.store.tags, "tweetid"), (self.store.sentences, "tweet_id")):
             stored = checkpoint(_rows_of_posts(table, post, notices).select(*table.spec.key))
@@ -201,7 +203,8 @@ def _rows_of_posts(table: KeyedTable, column: str, named: DataFrame) -> DataFram
     Ids grow with time, so their range lets the scan skip most old files by their statistics.
     """
     ids = JoinSide(named.select("tweet_id").distinct(), least=F.min("tweet_id"), greatest=F.max("tweet_id"))
-    near = table.read_written().where(F.col(column).between(F.lit(ids.measures["least"]), F.lit(ids.measures["greatest"])))
+    least, greatest = (F.lit(ids.measures[end]) for end in ("least", "greatest"))
+    near = table.read_written().where(F.col(column).between(least, greatest))
     return ids.joined_to(near, [column], "left_semi", tweet_id=column)
 
 

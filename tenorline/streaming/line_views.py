@@ -170,7 +170,11 @@ class LiveHistogram(_DistinctCounts):
     """Distinct tag rows per bucket of time."""
 
     KEY = schemas.struct(
-        datetime=schemas.INSTANT, user_id=schemas.TEXT, tweet_id=schemas.TEXT, sentence_line=schemas.INT, tag=schemas.TEXT
+        datetime=schemas.INSTANT,
+        user_id=schemas.TEXT,
+        tweet_id=schemas.TEXT,
+        sentence_line=schemas.INT,
+        tag=schemas.TEXT,
     )
     SPEC = TableSpec(
         schemas.struct(bucket_start=schemas.INSTANT, batch=schemas.LONG, hits=schemas.LONG),

@@ -45,7 +45,9 @@ def test_from_a_json_feed_to_the_dashboard_and_the_graph(spark, tmp_path, capsys
     assert rows_of(spark.read.parquet(str(tmp_path / "cloud"))) == [(1, "match", 2), (2, "great", 1)]
     assert rows_of(spark.read.parquet(str(tmp_path / "producer/quarantine")), "body") == [('{"id": 9, "text": "cut',)]
     assert GraphStore(spark, str(tmp_path / "graphs")).edges("tweeted").count() == 2
-    cli.main(["walk", "--graphs", str(tmp_path / "graphs"), "tag:match", "in containstag", "--save", str(tmp_path / "walk")])
+    cli.main(
+        ["walk", "--graphs", str(tmp_path / "graphs"), "tag:match", "in containstag", "--save", str(tmp_path / "walk")]
+    )
     assert spark.read.parquet(str(tmp_path / "walk")).count() == 2
     assert rows_of(Store(spark, str(tmp_path / "direct")).sentences.read(), "sentiment") == [(-1.0,)] * 3
     assert "tags/pending/after-nothing" in capsys.readouterr().out

@@ -164,7 +164,9 @@ def test_raw_posts_stream_to_tags_with_a_supplied_model(spark, tmp_path):
 
     posts = [raw_post(1, "LOUD words! loud words! LOUD words! Nothing here"), raw_post(2, None)]
     data_dir, store = write_tables(tmp_path, raw_posts=posts), Store(spark, str(tmp_path / "out"))
-    PostConsumer(store, ModelScorer(outside_model.OutsideModel(loader))).catch_up(Dataset(spark, data_dir).raw_posts.stream())
+    PostConsumer(
+        store, ModelScorer(outside_model.OutsideModel(loader))
+    ).catch_up(Dataset(spark, data_dir).raw_posts.stream())
     assert rows_of(store.sentences.read(), "sentence_line", "sentence", "sentiment") == [
         (0, "loud words!", 1.0), (1, "loud words!", -0.25), (3, "nothing here", 0.0),
     ]
@@ -178,13 +180,17 @@ def test_the_stand_in_model_streams_known_scores(spark, tmp_path):
 
 
 def test_the_word_list_is_a_sentence_model_too(spark):
-    posts, lexicon = table(spark, odd_tables()["raw_posts"], schemas.RAW_POSTS), LexiconScorer(table(spark, LEXICON, schemas.LEXICON))
+    posts, lexicon = table(
+        spark, odd_tables()["raw_posts"], schemas.RAW_POSTS
+    ), LexiconScorer(table(spark, LEXICON, schemas.LEXICON))
     assert rows_of(ModelScorer(lexicon).score_posts(posts)) == rows_of(lexicon.score_posts(posts))
 
 
 def test_the_stream_with_trained_models_equals_their_batch_use_and_agrees_with_the_word_list(spark, data_dir, tmp_path):
     stored = learning.stream_posts_with_models(spark, data_dir, str(tmp_path))
-    split = SentenceSplitter.load(spark, str(tmp_path / "splitter")).split(Dataset(spark, data_dir).raw_posts.read(), "id")
+    split = SentenceSplitter.load(spark, str(tmp_path / "splitter")).split(
+        Dataset(spark, data_dir).raw_posts.read(), "id"
+    )
     predicted = SentimentClassifier.load(spark, str(tmp_path / "model")).predict(split)
     expected = set(rows_of(predicted.withColumn("id", F.col("id").cast("string")), "id", "sentence", "predicted"))
     found = set(rows_of(stored, "tweet_id", "sentence", "sentiment"))

@@ -151,7 +151,9 @@ def test_influence_changes_no_setting_of_the_callers_session(spark, monkeypatch)
         return advance(walk, values, steps)
 
     monkeypatch.setattr(influence._Walk, "advance", watched)
-    links, seeds = table(spark, [("a", "b")], "src string, dst string"), table(spark, [("a", 1.0)], "userid string, weight double")
+    links, seeds = table(spark, [("a", "b")], "src string, dst string"), table(
+        spark, [("a", 1.0)], "userid string, weight double"
+    )
     assert influence.page_rank_after(links, seeds, 2).count() == 2
     assert seen == {("true", "8")}
 

@@ -98,7 +98,9 @@ def test_the_dashboard_resolves_its_hits_once(spark, data_dir):
 
 def test_a_thousand_searches_need_no_more_scans_than_sixty(spark, data_dir):
     def scans(count):
-        searches = table(spark, [(n, f"tag:*{n}* OR location:port anvel", n) for n in range(count)], schemas.SAVED_SEARCHES)
+        searches = table(
+            spark, [(n, f"tag:*{n}* OR location:port anvel", n) for n in range(count)], schemas.SAVED_SEARCHES
+        )
         return rows_read(spark, data_dir, lambda hits: answer_searches(hits, searches, NOW))
 
     assert scans(1000) == scans(60) == 2

@@ -113,7 +113,8 @@ def test_no_timely_line_is_lost_however_batches_fall(spark, tmp_path, line_sourc
 
 
 @pytest.mark.parametrize(
-    "job, statement", [(ingest.ingest_lines_to_tags, ingest_sql.TAGS_OF_LINES), (live.live_histogram, live_sql.BUCKET_COUNTS)]
+    "job, statement",
+    [(ingest.ingest_lines_to_tags, ingest_sql.TAGS_OF_LINES), (live.live_histogram, live_sql.BUCKET_COUNTS)],
 )
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, line_source, job, statement):
     for rows in reversed(DELIVERIES):
@@ -149,8 +150,12 @@ def test_bare_lines_are_ordered_by_batch_and_equal_bad_ones_are_all_kept(spark,
     ]
     source = ParquetTable(spark, str(tmp_path / "in"), schemas.struct(value=schemas.TEXT))
     store = Store(spark, str(tmp_path / "out"))
-    consumer = run_with_replays(lambda: LineConsumer(store), source, [[(value,) for value in rows] for rows in deliveries])
-    assert rows_of(store.sentences.read(), "tweet_id", "location", "sentence") == [("1", "new", "other words"), ("2", "uk", "plain")]
+    consumer = run_with_replays(
+        lambda: LineConsumer(store), source, [[(value,) for value in rows] for rows in deliveries]
+    )
+    assert rows_of(
+        store.sentences.read(), "tweet_id", "location", "sentence"
+    ) == [("1", "new", "other words"), ("2", "uk", "plain")]
     assert rows_of(store.tags.read(), "tag", "sentiment") == [("other", -1.0), ("words", -1.0), ("zesty", 1.0)]
     assert rows_of(consumer.bare_rejects.read_all(), "value", "reason") == [(bad, "field_count")] * 3
 
@@ -161,13 +166,22 @@ def test_bare_lines_give_the_keys_and_tags_of_numbered_ones(spark, data_dir):
         SELECT {key}, count(tag) AS tag_rows FROM ({ingest_sql.SENTENCES_OF_LINES})
         LEFT JOIN (SELECT *, userid AS user_id, tweetid AS tweet_id FROM ({ingest_sql.TAGS_OF_LINES})) USING ({key})
         GROUP BY ALL"""
-    assert assert_matches_sql(ingest.ingest_bare_lines(spark, data_dir).select(*schemas.SENTENCE_KEY, "tag_rows"), statement, data_dir)
+    assert assert_matches_sql(
+        ingest.ingest_bare_lines(spark, data_dir).select(*schemas.SENTENCE_KEY, "tag_rows"), statement, data_dir
+    )
 
 
 def test_a_withdrawn_post_leaves_and_never_comes_back(spark, tmp_path, scorer):
     # Made-up messages; the last notice has no integer id and names nothing.
     def post(number, handle="ann", day=14):
-        return json.dumps({"id": number, "text": "good news", "created_at": f"2024-03-{day}T09:00:00Z", "user": {"screen_name": handle}})
+        return json.dumps(
+            {
+                "id": number,
+                "text": "good news",
+                "created_at": f"2024-03-{day}T09:00:00Z",
+                "user": {"screen_name": handle},
+            }
+        )
 
     def notice(number):
         return json.dumps({"delete": {"status": {"id": number}}})
@@ -182,7 +196,9 @@ def test_a_withdrawn_post_leaves_and_never_comes_back(spark, tmp_path, scorer):
     consumer = run_with_replays(lambda: FeedConsumer(store, scorer), source, [numbered(rows) for rows in deliveries])
     assert rows_of(store.sentences.read_written(), "tweet_id") == [("2",)]
     assert rows_of(store.tags.read_written(), "tweetid") == [("2",)] * 2
-    assert rows_of(consumer.notices.read().groupBy("tweet_id").sum("notices")) == [("1", 2), ("3", 1), ("4", 1), ("5", 1), ("9", 1)]
+    assert rows_of(
+        consumer.notices.read().groupBy("tweet_id").sum("notices")
+    ) == [("1", 2), ("3", 1), ("4", 1), ("5", 1), ("9", 1)]
     assert rows_of(consumer.corrupt.read_all(), "body") == [('{"id": 7, "cut',)] * 2
 
 

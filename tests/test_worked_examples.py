@@ -30,7 +30,9 @@ def answer(spark, tmp_path):
 def test_shift_alerts_compare_an_hour_with_the_24_before_it(answer):
     rows = [tag("tea", n, hours(-24), "a", 0.25) for n in range(2)] + [tag("tea", 2, hours(-1), "a", -0.5)]
     rows += [tag("tea", 3, hours(-25), "a", 1.0), tag("tea", 4, NOON, "a", None)]
-    rows += [tag("tea", n, NOON, "a", 0.5) for n in range(10, 13)] + [tag("tea", n, hours(1), "a", 0.0) for n in range(20, 23)]
+    rows += [tag("tea", n, NOON, "a", 0.5) for n in range(10, 13)] + [
+        tag("tea", n, hours(1), "a", 0.0) for n in range(20, 23)
+    ]
     # At noon the base is (0.25 + 0.25 - 0.5) / 3; an hour later it is (-0.5 + 3 * 0.5) / 4.
     expected = [("tea", NOON, 3, 0.5, 3, 0.0, "up"), ("tea", hours(1), 3, 0.0, 4, 0.25, "none")]
     assert_same_rows(answer(tags.sentiment_shift_alerts, stored_tags=rows), expected)
@@ -51,7 +53,11 @@ def test_every_user_has_one_voice_on_a_tag(answer):
 
 
 def test_saved_searches_count_a_row_once_and_have_no_longest_span(answer):
-    rows = [tag("tea", 1, hours(1), "ann", 1.0), tag("teapot", 1, hours(-2), "ann", None), tag("t_a", 2, hours(-24), "bob", 0.5, None)]
+    rows = [
+        tag("tea", 1, hours(1), "ann", 1.0),
+        tag("teapot", 1, hours(-2), "ann", None),
+        tag("t_a", 2, hours(-24), "bob", 0.5, None),
+    ]
     rows += [tag("tea", 3, at("1600-01-01"), "bob", -1.0), tag("tea", 4, hours(2), "bob", 1.0)]
     searches = [
         (1, "tag:tea OR tag:te* OR userid:ann", None),
@@ -66,25 +72,42 @@ def test_saved_searches_count_a_row_once_and_have_no_longest_span(answer):
 
 
 def test_a_posts_verdict_comes_from_its_latest_copy(answer):
-    rows = [sentence("a", 1, 0, 1.0, hours(-1)), sentence("a", 1, 0, -0.5), sentence("a", 1, 1, 0.0), sentence("a", 1, 2, None)]
+    rows = [
+        sentence("a", 1, 0, 1.0, hours(-1)),
+        sentence("a", 1, 0, -0.5),
+        sentence("a", 1, 1, 0.0),
+        sentence("a", 1, 2, None),
+    ]
     rows += [sentence("a", 2, 0, 0.0), sentence("b", 2, 0, 0.75), sentence("b", 2, 1, -0.25), sentence("c", 3, 0, None)]
     assert answer(people.post_sentiment, stored_sentences=rows) == [
-        ("1", "a", NOON, 3, -0.25, "negative"), ("2", "b", NOON, 2, 0.25, "mixed"), ("3", "c", NOON, 1, None, "unscored"),
+        ("1", "a", NOON, 3, -0.25, "negative"),
+        ("2", "b", NOON, 2, 0.25, "mixed"),
+        ("3", "c", NOON, 1, None, "unscored"),
     ]
 
 
 def test_interactions_count_posts_and_each_sentence_once(answer):
     rows = [sentence("a", 1, line, score, reply="b", mentions="b b a null") for line, score in enumerate([1.0, 0.0])]
-    rows += [sentence("a", 2, 0, -0.25, mentions="b  c"), sentence("b", 3, 0, None, reply="a"), sentence("null", 4, 0, 1.0, reply="a")]
+    rows += [
+        sentence("a", 2, 0, -0.25, mentions="b  c"),
+        sentence("b", 3, 0, None, reply="a"),
+        sentence("null", 4, 0, 1.0, reply="a"),
+    ]
     assert answer(people.user_interactions, stored_sentences=rows) == [
         ("a", "b", 2, 1, 0.25, True), ("a", "c", 1, 0, -0.25, False), ("b", "a", 0, 1, None, True),
     ]
 
 
 def test_a_timeline_orders_ids_as_text_and_may_end_inside_a_post(answer):
-    rows = [sentence("a", 100, line, 0.0) for line in range(30)] + [sentence("a", 99, 0, 0.0, time) for time in (hours(-1), NOON)]
-    found = sorted(answer(people.user_timelines, "row_no", "tweet_id", "datetime", "sentence_line", stored_sentences=rows))
-    assert found == [(1, "99", NOON, 0), (2, "99", hours(-1), 0), *[(3 + line, "100", NOON, line) for line in range(23)]]
+    rows = [sentence("a", 100, line, 0.0) for line in range(30)] + [
+        sentence("a", 99, 0, 0.0, time) for time in (hours(-1), NOON)
+    ]
+    found = sorted(
+        answer(people.user_timelines, "row_no", "tweet_id", "datetime", "sentence_line", stored_sentences=rows)
+    )
+    assert found == [
+        (1, "99", NOON, 0), (2, "99", hours(-1), 0), *[(3 + line, "100", NOON, line) for line in range(23)]
+    ]
 
 
 def test_integrity_problems_of_a_half_written_store(answer):
@@ -104,7 +127,9 @@ def test_integrity_problems_of_a_half_written_store(answer):
 
 def test_negative_sentences_need_tags_and_a_latest_copy_on_the_day(answer):
     day = hours(-24)
-    sentences = [sentence("a", 1, 0, 0.0, day, text="so sad"), sentence("a", 1, 1, -1.0, day), sentence("a", 1, 2, -0.25, day)]
+    sentences = [
+        sentence("a", 1, 0, 0.0, day, text="so sad"), sentence("a", 1, 1, -1.0, day), sentence("a", 1, 2, -0.25, day)
+    ]
     sentences += [sentence("a", 2, 0, -1.0, day), sentence("a", 2, 0, -1.0, NOON)]
     rows = [tag("sad1", 1, day, "a", -0.5), tag("sad2", 1, day, "a", -0.5), tag("mild", 1, day, "a", -0.25, line=2)]
     rows += [tag("lost", 1, day, "a", -1.0, line=7), tag("moved", 2, day, "a", -1.0)]
@@ -113,8 +138,15 @@ def test_negative_sentences_need_tags_and_a_latest_copy_on_the_day(answer):
 
 
 def test_a_replay_reports_every_row_that_did_not_come_back_as_it_was(spark, tmp_path):
-    rows = [sentence("a", 1, 0, 0.5), sentence("a", 1, 2, 0.25), sentence("a", 2, 0, None), sentence("a", 3, 0, 1.0, text="a~|,~b")]
+    rows = [
+        sentence("a", 1, 0, 0.5),
+        sentence("a", 1, 2, 0.25),
+        sentence("a", 2, 0, None),
+        sentence("a", 3, 0, 1.0, text="a~|,~b"),
+    ]
     ingest.replay_store(spark, write_tables(tmp_path, stored_sentences=rows), out=str(tmp_path / "out"))
-    assert rows_of(spark.read.parquet(str(tmp_path / "out/changes")), "tweet_id", "sentence_line", "change", "columns") == [
+    assert rows_of(
+        spark.read.parquet(str(tmp_path / "out/changes")), "tweet_id", "sentence_line", "change", "columns"
+    ) == [
         ("1", 2, "moved", None), ("2", 0, "altered", ["sentiment"]), ("3", 0, "lost", None),
     ]
