@@ -5,8 +5,9 @@ detection" (2008). With all words in one order, rarest first, two similar lines
 near the start of both. Lines are joined on those words, and a pair is verified only if its lengths,
 the places of the shared word and a bitmap of each line allow the required overlap.
 
-One earlier match settles a line, so groups of copies are never paired out: equal sets are found by
-an aggregate, and lines that crowd on one word first meet only its earliest holders.
+One earlier match settles a line, so groups of copies are never paired out. Equal sets are found by
+an aggregate, and lines that gather on a word first meet only the most central of them. The join then
+looks for partners of just the lines that are still unsettled.
 """
 
 import math
@@ -24,15 +25,16 @@ MAX_BUCKETS = 1 << 20
 _BUCKETS_PER_DOCUMENT = 16
 _BUCKETS_PER_ROW = 1024
 _LEVELS_PER_DOUBLING = 3
+# Lines are compared with a leader for their first few prefix words that occur more often than this.
+COMMON = 128
+_LEADER_WORDS = 2
 # A word that occurs more often than this is crowded. Any other pairs a line with at most as many.
-CROWD = 256
-_LEADER_WORDS = 3
-_LEADERS_PER_WORD = 4
+CROWDED = 2048
 
 _LINE = ["doc_id", "line_no"]
 _EARLIER = ["earlier_doc_id", "earlier_line_no"]
 _SET = ["fingerprint", "size", "all_bits", "high_bits"]
-_POSTING = [*_LINE, "size", "rest", "all_bits", "high_bits"]
+_SKETCH = [*_LINE, "size", "all_bits", "high_bits"]
 
 
 def dedup_lines(docs: DataFrame, min_percent: int = 80, removed_column: str | None = None) -> DataFrame:
@@ -50,9 +52,8 @@ def dedup_lines(docs: DataFrame, min_percent: int = 80, removed_column: str | No
     """
     docs = one_row_per_id(docs)
     removed = later_matches(docs.select("doc_id", text_of().alias("text")), min_percent)
-    numbers = removed.groupBy("doc_id").agg(F.array_join(F.collect_list("line_no"), ",").alias("numbers"))
-    rows = JoinSide(numbers).joined_to(docs.select("doc_id", F.struct("*").alias("row")), ["doc_id"], "left")
-    rows = rows.select("row", F.split("numbers", ",").cast("array<int>").alias("gone"), F.split("row.text", "\n").alias("lines"))
+    rows = _by_document(removed).joined_to(docs.select("doc_id", F.struct("*").alias("row")), ["doc_id"], "left")
+    rows = rows.select("row", _listed_numbers().alias("gone"), F.split("row.text", "\n").alias("lines"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
     text = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
     row = F.col("row").withField("text", F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(text))
@@ -71,17 +72,19 @@ def later_matches(texts: DataFrame, min_percent: int = 80) -> DataFrame:
     with Scratch(texts.sparkSession, "line-dedup") as scratch:
         lines = _with_copies_marked(scratch.table(_line_sets(texts, min_percent, scratch)), scratch)
         originals = lines.where(~F.col("is_copy"))
-        in_reach = _by_position(min_percent)
+        settled = _verified(_candidates(_with_leaders(originals, scratch), min_percent), texts, min_percent, scratch)
+        flagged = JoinSide(settled.withColumn("settled", F.lit(True))).joined_to(originals, _LINE, "left")
+        remaining = _verified(_candidates(_prefix_join(flagged, min_percent), min_percent), texts, min_percent, scratch)
+        return save_table(lines.where("is_copy").select(*_LINE).union(settled).union(remaining))
 
-        rare = _postings(originals, crowded=False)
-        among_rare = _candidates(rare.join(_as_earlier(rare), "token").where(in_reach), min_percent)
-        with_leaders = _candidates(_with_leaders(originals), min_percent)
-        settled = _verified(among_rare.union(with_leaders), texts, min_percent, scratch)
 
-        unsettled = _postings(JoinSide(settled).joined_to(originals, _LINE, "left_anti"), crowded=True)
-        among_crowded = skew_join(_as_earlier(_postings(originals, crowded=True)), unsettled, ["token"])
-        remaining = _verified(_candidates(among_crowded.where(in_reach), min_percent), texts, min_percent, scratch)
-        return save_table(lines.where("is_copy").select(*_LINE).union(settled).union(remaining))
+def _by_document(lines: DataFrame) -> JoinSide:
+    """Each document's line ``numbers``, as text, so that their size is measured before any broadcast."""
+    return JoinSide(lines.groupBy("doc_id").agg(F.array_join(F.collect_set("line_no"), ",").alias("numbers")))
+
+
+def _listed_numbers() -> Column:
+    return F.split("numbers", ",").cast("array<int>")
 
 
 def _spaced(text: Column | str) -> Column:
@@ -154,36 +157,57 @@ def _with_copies_marked(lines: DataFrame, scratch: Scratch) -> DataFrame:
     sets = lines.groupBy(*_SET).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
     compared = JoinSide(sets.where(F.col("copies") > 1)).joined_to(lines, _SET, "left", size="copies")
     is_copy = F.when(F.col("first").isNull(), False).otherwise(F.col("first") != place)
-    marked = scratch.table(compared.select(*_LINE, "size", "all_bits", "high_bits", "prefix", is_copy.alias("is_copy")))
+    marked = scratch.table(compared.withColumn("is_copy", is_copy).fillna(1, ["copies"]).drop("fingerprint", "first"))
     scratch.release(lines)
     return marked
 
 
-def _postings(lines: DataFrame, crowded: bool) -> DataFrame:
-    """A row for each crowded, or each other, ``token`` of a prefix; ``rest`` counts the tokens from it on."""
-    postings = lines.select(*_LINE, "size", "all_bits", "high_bits", F.posexplode("prefix").alias("place", "token"))
-    is_crowded = F.shiftright("token", 56) > math.floor(_LEVELS_PER_DOUBLING * math.log2(CROWD))
-    chosen = postings.where(is_crowded if crowded else ~is_crowded)
-    return chosen.withColumn("rest", F.col("size") - F.col("place")).select("token", *_POSTING)
+def _more_frequent(token: Column, count: int) -> Column:
+    return token >= (math.floor(_LEVELS_PER_DOUBLING * math.log2(count)) + 1) << 56
 
 
-def _as_earlier(postings: DataFrame) -> DataFrame:
-    return postings.withColumnsRenamed({name: f"earlier_{name}" for name in _POSTING})
+def _with_leaders(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each line beside the leaders of its first common words, among the lines of about its size.
+
+    An edit brings rare words and makes a line unique. So the leader is the line whose rarest word is
+    the most frequent, and then the one with the most exact copies.
+    """
+    rare_words = F.size(F.filter("prefix", lambda token: ~_more_frequent(token, COMMON)))
+    described = lines.withColumns({"rare_words": rare_words, "rarity": -F.shiftright(F.col("prefix")[0], 56)})
+    postings = (
+        described.select(*_SKETCH, "rare_words", "rarity", "copies", F.posexplode("prefix").alias("place", "token"))
+        .where((F.col("place") - F.col("rare_words")).between(0, _LEADER_WORDS - 1))
+        .withColumn("size_class", F.floor(F.log2("size")))
+    )
+    key, rank = ["token", "size_class"], F.struct("rarity", -F.col("copies"), *_SKETCH)
+    leaders = postings.groupBy(key).agg(F.min(rank).alias("leader"), F.count("*").alias("lines")).where("lines > 1")
+    # Against a stored table, unlike an aggregate, Spark can split a word that has too many lines.
+    stored = scratch.table(leaders.select(*key, *[F.col("leader")[name].alias(f"earlier_{name}") for name in _SKETCH]))
+    return postings.select(*key, *_SKETCH).join(stored, key)
 
 
-def _with_leaders(lines: DataFrame) -> DataFrame:
-    """Each line beside one of the earliest holders of its prefix's last few words, if those are crowded."""
-    last_words = F.slice(F.reverse("prefix"), 1, _LEADER_WORDS)
-    postings = _postings(lines.withColumn("prefix", last_words), crowded=True)
-    postings = postings.withColumn("share", F.pmod(F.xxhash64("token", *_LINE), F.lit(_LEADERS_PER_WORD)))
-    leaders = postings.groupBy("token", "share").agg(F.min(F.struct(*_POSTING)).alias("leader"))
-    return skew_join(postings, _as_earlier(leaders.select("token", "share", "leader.*")), ["token", "share"])
+def _prefix_join(lines: DataFrame, percent: int) -> DataFrame:
+    """Each line that is not ``settled`` beside those that share a prefix word early enough in both.
+
+    ``rest`` counts a line's words from the shared one on, which bounds the overlap if that word is
+    the first they share. It is negative for a settled line, which so can only be the earlier one.
+    That lets the many uncrowded words use one shuffle for both sides. For a crowded word the settled
+    lines leave the later side, and Spark splits the other if it is too large.
+    """
+    placed = lines.select(*_SKETCH, "settled", F.posexplode("prefix").alias("place", "token"))
+    rest = F.col("size") - F.col("place")
+    postings = placed.select("token", *_SKETCH, F.when(F.col("settled"), -rest).otherwise(rest).alias("rest"))
+    is_crowded = _more_frequent(F.col("token"), CROWDED)
+    uncrowded, crowded = postings.where(~is_crowded), postings.where(is_crowded)
 
+    def joined(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        renamed = [F.col(f"earlier.{name}").alias(f"earlier_{name}") for name in (*_SKETCH, "rest")]
+        pairs = later.alias("later").join(earlier.alias("earlier"), F.col("later.token") == F.col("earlier.token"))
+        return pairs.select("later.*", *renamed)
 
-def _by_position(percent: int) -> Column:
-    """Whether two lines can still overlap enough, if the word that joined them is their first common one."""
-    total = F.col("size").cast("long") + F.col("earlier_size")
-    return (100 + percent) * F.least("rest", "earlier_rest").cast("long") >= percent * total
+    pairs = joined(uncrowded, uncrowded).union(joined(crowded.where(F.col("rest") > 0), crowded))
+    overlap = F.least("rest", F.abs("earlier_rest")).cast("long")
+    return pairs.where((100 + percent) * overlap >= percent * (F.col("size").cast("long") + F.col("earlier_size")))
 
 
 def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
@@ -204,16 +228,15 @@ def _verified(candidates: DataFrame, texts: DataFrame, percent: int, scratch: Sc
     """The lines that match one of their candidates, by their words. The closest is tried first."""
     candidates = scratch.table(candidates.distinct())
     involved = candidates.select(*_LINE).union(candidates.select(*_EARLIER))
-    numbers = involved.groupBy("doc_id").agg(F.array_join(F.collect_set("line_no"), ",").alias("numbers"))
-    found = JoinSide(numbers).joined_to(texts, ["doc_id"]).select("doc_id", "numbers", F.split("text", "\n").alias("lines"))
-    found = found.select("doc_id", "lines", F.explode(F.split("numbers", ",").cast("array<int>")).alias("line_no"))
+    found = _by_document(involved).joined_to(texts, ["doc_id"]).withColumn("lines", F.split("text", "\n"))
+    found = found.select("doc_id", "lines", F.explode(_listed_numbers()).alias("line_no"))
     lines = scratch.table(found.select(*_LINE, _spaced(F.col("lines")[F.col("line_no")]).alias("line")))
 
     def matching(pairs: DataFrame) -> DataFrame:
         pairs = skew_join(pairs, lines.toDF(*_EARLIER, "earlier_line"), _EARLIER).join(lines, _LINE)
         own, other = (_words(F.col(name)) for name in ("line", "earlier_line"))
-        matches = 100 * F.size(F.array_intersect(own, other)).cast("long") >= percent * F.size(F.array_union(own, other)).cast("long")
-        return scratch.table(pairs.where(matches).select(*_LINE).distinct())
+        shared, total = (F.size(combine(own, other)).cast("long") for combine in (F.array_intersect, F.array_union))
+        return scratch.table(pairs.where(100 * shared >= percent * total).select(*_LINE).distinct())
 
     closest = candidates.groupBy(*_LINE).agg(F.min(F.struct("distance", *_EARLIER)).alias("closest"))
     settled = matching(closest.select(*_LINE, "closest.*"))
