@@ -46,9 +46,8 @@ TOKEN_KINDS = {
 # What a sampled page may add to the training set, which bounds what reaches the driver.
 NODES_PER_SAMPLE = 400
 
-_KINDS = [*((0, set(names.split())) for names in TAG_KINDS.values()), *((1, set(names.split())) for names in TOKEN_KINDS.values())]
-_ARTICLE, _TITLE = list(TAG_KINDS).index("article"), list(TAG_KINDS).index("title")
-_BOILERPLATE = [list(TAG_KINDS).index("chrome"), *(len(TAG_KINDS) + list(TOKEN_KINDS).index(kind) for kind in ("chrome", "comments"))]
+_TAGS = {kind: frozenset(names.split()) for kind, names in TAG_KINDS.items()}
+_TOKENS = {f"named_{kind}": frozenset(names.split()) for kind, names in TOKEN_KINDS.items()}
 _LAYOUTS_PER_PAGE = 3
 _MIN_LAYOUTS = 600
 
@@ -123,7 +122,8 @@ class _Nodes:
         self.chars = np.array([len(text) for text in self.texts])
         self.link_chars = np.concatenate([tree.link_chars for tree in trees])
         self.marked = np.concatenate([tree.marked for tree in trees])
-        self.kinds = np.array([_kinds(*named) for tree in trees for named in zip(tree.tags, tree.tokens)], np.int64)
+        kinds = np.array([_kinds(*named) for tree in trees for named in zip(tree.tags, tree.tokens)])
+        self.kinds = dict(zip([*_TAGS, *_TOKENS], kinds.T))
         # Nodes are in page order, so a subtree is a range: from its root up to ``ends``.
         ends, parents = list(range(1, len(self.roots) + 1)), self.parents.tolist()
         for node in range(len(ends) - 1, -1, -1):
@@ -139,48 +139,68 @@ class _Nodes:
         """For each node, the sum over it and its ancestors."""
         return np.cumsum(values - np.bincount(self.ends, values, len(values) + 1)[:-1])
 
-    def in_boilerplate(self, page_share: np.ndarray) -> np.ndarray:
+    def in_boilerplate(self) -> np.ndarray:
         """Whether a node lies in an element named as boilerplate, not counting wrappers of the article."""
-        holds_article = self.below(self.kinds[:, _ARTICLE] | self.kinds[:, _TITLE]) > 0
-        named = self.kinds[:, _BOILERPLATE].any(axis=1) & ~(holds_article & (page_share > 0.5) & ~self.kinds[:, _BOILERPLATE[-1]].astype(bool))
-        return self.above(named) > 0
+        kinds, chars = self.kinds, self.below(self.chars)
+        is_large = 2 * chars > chars[self.roots]
+        has_title, has_article = (is_large & (self.below(kinds[kind]) > 0) for kind in ("title", "article"))
+        # A comment may itself be an ``article`` element, but it does not have the page's title.
+        named = (kinds["chrome"] | kinds["named_chrome"]) & ~has_article | kinds["named_comments"]
+        return self.above(named & ~has_title) > 0
 
     def features(self) -> np.ndarray:
-        def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-            return part / np.maximum(whole, 1)
-
+        """A row per node. Sizes are capped or set against the mean sibling, so a long article is like a short one."""
         nodes, parents, roots = np.arange(len(self.roots)), self.parents, self.roots
         chars, links, blocks = self.below(self.chars), self.below(self.link_chars), self.below(self.chars > 0)
         stops = self.below(np.array([text.count(".") + text.count(",") for text in self.texts]))
-        in_boilerplate = self.in_boilerplate(share(chars, chars[roots]))
+        in_boilerplate = self.in_boilerplate()
         plain = self.below((self.chars - self.link_chars) * ~in_boilerplate)
-        titles = self.below(self.kinds[:, _TITLE] * ~in_boilerplate)
-        articles = self.below(self.kinds[:, _ARTICLE] * ~in_boilerplate)
-        siblings = np.bincount(parents[~self.is_root], minlength=len(nodes))[parents]
-        by_parent = np.argsort(parents, kind="stable")
-        rank, previous, following = (np.zeros(len(nodes)) for _ in range(3))
-        rank[by_parent] = nodes - np.searchsorted(parents[by_parent], parents[by_parent])
-        adjacent = parents[by_parent[1:]] == parents[by_parent[:-1]]
-        previous[by_parent[1:]], following[by_parent[:-1]] = plain[by_parent[:-1]] * adjacent, plain[by_parent[1:]] * adjacent
-        before = offsets(self.chars)[:-1]
-
-        # Sizes are capped or set against the mean sibling, so that a long article looks like a short one.
-        density = [np.log1p(chars).clip(max=7), blocks.clip(max=8), np.log1p(share(chars, self.ends - nodes)), share(stops, chars)]
-        linking = [share(links, chars), share(links, chars)[parents], share(plain, chars), in_boilerplate]
-        page_share = share(plain, plain[roots])
-        weight = [page_share.clip(min=0.05), page_share[parents], page_share[parents[parents]]]
-        place = [self.above(~self.is_root).clip(max=8), share(before - before[roots], chars[roots])]
-        among_siblings = [siblings.clip(max=12), share(rank, siblings), share(chars * siblings, chars[parents]).clip(max=8)]
-        among_siblings += [np.log1p(previous).clip(max=7), np.log1p(following).clip(max=7)]
-        landmarks = [count[level] > 0 for count in (titles, articles) for level in (nodes, parents, parents[parents], roots)]
-        inherited = [self.above(kind) > 0 for kind in self.kinds.T[1:]]
-        columns = [*density, *linking, *weight, *place, *among_siblings, *landmarks, *self.kinds.T, *inherited]
+        page_share, before = _share(plain, plain[roots]), offsets(self.chars)[:-1]
+        landmarks = [self.below(self.kinds[kind] & ~in_boilerplate) > 0 for kind in ("title", "article")]
+        columns = [
+            # How dense the subtree is with text, and how much of that is links or named boilerplate.
+            np.log1p(chars).clip(max=7),
+            blocks.clip(max=8),
+            np.log1p(_share(chars, self.ends - nodes)),
+            _share(stops, chars),
+            _share(links, chars),
+            _share(links, chars)[parents],
+            _share(plain, chars),
+            in_boilerplate,
+            # Its weight and place in the page.
+            page_share.clip(min=0.05),
+            page_share[parents],
+            page_share[parents[parents]],
+            self.above(~self.is_root).clip(max=8),
+            _share(before - before[roots], chars[roots]),
+            *[holds[level] for holds in landmarks for level in (nodes, parents, parents[parents], roots)],
+            *self._among_siblings(chars, plain),
+            # Its own tag and attribute tokens, and those of its ancestors.
+            *self.kinds.values(),
+            *[self.above(is_kind) > 0 for kind, is_kind in self.kinds.items() if kind != "text"],
+        ]
         return np.column_stack(columns).astype(np.float32)
 
+    def _among_siblings(self, chars: np.ndarray, plain: np.ndarray) -> list[np.ndarray]:
+        """A node's number of siblings, its rank and size among them, and the plain text of its two neighbours."""
+        parents, order = self.parents, np.argsort(self.parents, kind="stable")
+        siblings = np.bincount(parents[~self.is_root], minlength=len(parents))[parents]
+        rank, previous, following = (np.zeros(len(parents)) for _ in range(3))
+        rank[order] = np.arange(len(parents)) - np.searchsorted(parents[order], parents[order])
+        adjacent = parents[order[1:]] == parents[order[:-1]]
+        previous[order[1:]] = plain[order[:-1]] * adjacent
+        following[order[:-1]] = plain[order[1:]] * adjacent
+        size = _share(chars * siblings, chars[parents]).clip(max=8)
+        return [siblings.clip(max=12), _share(rank, siblings), size, *np.log1p([previous, following]).clip(max=7)]
+
+
+def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    return part / np.maximum(whole, 1)
+
 
 @lru_cache(maxsize=4096)
 def _kinds(tag: str, tokens: tuple[str, ...]) -> tuple[bool, ...]:
-    return tuple(not names.isdisjoint(tokens if by_token else [tag]) for by_token, names in _KINDS)
+    return *(tag in names for names in _TAGS.values()), *(not names.isdisjoint(tokens) for names in _TOKENS.values())
 
 
 def _labelled(trees: Sequence[Tree]) -> np.ndarray:
@@ -192,9 +212,8 @@ def _labelled(trees: Sequence[Tree]) -> np.ndarray:
 def _examples(html: str) -> np.ndarray:
     tree = parse(html)
     nodes = _Nodes([tree])
-    if not any(tree.marked) and nodes.kinds[:, _ARTICLE].sum() == 1:
-        chars = nodes.below(nodes.chars)
-        tree.marked = list((nodes.above(nodes.kinds[:, _ARTICLE]) > 0) & ~nodes.in_boilerplate(chars / max(chars[0], 1)))
+    if not any(tree.marked) and nodes.kinds["article"].sum() == 1:
+        tree.marked = list((nodes.above(nodes.kinds["article"]) > 0) & ~nodes.in_boilerplate())
     marked = [text for text, is_main in zip(tree.texts, tree.marked) if text and is_main]
     blocks = marked or [text for text, links in zip(tree.texts, tree.link_chars) if len(text) > 2 * links]
     layouts = [parse(laid_out(blocks, len(html) * _LAYOUTS_PER_PAGE + number)) for number in range(_LAYOUTS_PER_PAGE)]

@@ -21,13 +21,13 @@ _OPENERS = {
     "comments": ('section id="comments"', 'div class="comments"', 'ol class="comment-list"', 'div id="replies"'),
     "comment": ('div class="comment"', "article", "li", "div", 'div class="comment-body"'),
     "article": ("article", "article", "main", 'div id="content"', 'div class="post-body"', "div", "div", "section"),
-    "wrapper": ("div", 'div class="container"', 'div class="row"', "main", 'div class="page has-sidebar"'),
+    "wrapper": ("div", 'div class="row"', "main", 'div class="has-sidebar"', 'div class="comments-open"', "form"),
 }
 _FILLER = "This sentence stands in for the text of a page that has none."
 
 
 def laid_out(blocks: Sequence[str], seed: int) -> str:
-    """A made-up page that has some of ``blocks`` as its article, marked with ``MAIN_MARK``."""
+    """A made-up page with some of ``blocks`` as its article, marked with ``MAIN_MARK``; a few have no article."""
     random = Random(seed)
     blocks = [escape(block) for block in blocks] or [" ".join([_FILLER] * length) for length in (1, 2, 4, 9)]
     words = " ".join(blocks).split()
@@ -50,20 +50,26 @@ def laid_out(blocks: Sequence[str], seed: int) -> str:
 
     def links(longest: int) -> str:
         anchors = [element('a href="/"', phrase(1, longest)) for _ in range(random.randint(2, 7))]
-        return element("ul", *[element("li", anchor) for anchor in anchors]) if random.random() < 0.7 else " ".join(anchors)
+        listed = element("ul", *[element("li", anchor) for anchor in anchors])
+        return listed if random.random() < 0.7 else " ".join(anchors)
 
     def notice() -> str:
         opener = random.choice(_OPENERS["notice"])
-        return element(opener, phrase(3, 40) if opener[0] == "p" or random.random() < 0.6 else element("p", paragraph()))
+        is_plain = opener.startswith("p") or random.random() < 0.6
+        return element(opener, phrase(3, 40) if is_plain else element("p", paragraph()))
 
     def form() -> str:
         return part("form", element("p", phrase(2, 20)), element("label", phrase(1, 3)), "<input>")
 
     def sidebar() -> str:
-        return part("sidebar", sometimes(0.6, element("h3", phrase(1, 4))), random.choice([links(8), element("p", paragraph())]))
+        heading = sometimes(0.6, element("h3", phrase(1, 4)))
+        return part("sidebar", heading, random.choice([links(8), element("p", paragraph())]))
+
+    def comment() -> str:
+        return part("comment", sometimes(0.5, element("h4", phrase(1, 2))), element("p", paragraph()))
 
     def comments() -> str:
-        said = [part("comment", sometimes(0.5, element("h4", phrase(1, 2))), element("p", paragraph())) for _ in range(random.randint(1, 6))]
+        said = [comment() for _ in range(random.randint(1, 6))]
         return part("comments", sometimes(0.6, element("h2", phrase(1, 3))), *said)
 
     def main_block() -> str:
@@ -79,21 +85,21 @@ def laid_out(blocks: Sequence[str], seed: int) -> str:
         body.insert(random.randint(0, len(body)), sometimes(0.12, intruder()))
     title = sometimes(0.85, element(f"h1 {MAIN_MARK}", phrase(1, 14)))
     title = element("header", title) if random.random() < 0.2 else title
-    is_bare = random.random() < 0.25
+    is_bare, has_article = random.random() < 0.25, random.random() < 0.95
     while random.random() < 0.25:
         body = [element(random.choice(["div", "section"]), *body)]
     article = part("article", title, *body, sometimes(0.15, part("footer", phrase(2, 15))), sometimes(0.15, comments()))
-    middle = [sometimes(0.2, sidebar()), article, sometimes(0.35, comments()), sometimes(0.4, sidebar())]
+    middle = [sometimes(0.2, sidebar()), article * has_article, sometimes(0.35, comments()), sometimes(0.4, sidebar())]
     site_name = element(random.choice(["h1", "div", "p"]), phrase(1, 6))
     page = [
         sometimes(0.3, notice()),
         sometimes(0.5, part("header", site_name, sometimes(0.5, links(2)))),
         sometimes(0.8, part("menu", links(2))),
         sometimes(0.4, notice()),
-        sometimes(0.15, element("div", phrase(2, 8))),
+        sometimes(0.15 * has_article, element("div", phrase(2, 8))),
         part("wrapper", *middle) if random.random() < 0.5 else "".join(middle),
         sometimes(0.25, form()),
-        sometimes(0.15, element("div", phrase(2, 12))),
+        sometimes(0.15 * has_article, element("div", phrase(2, 12))),
         sometimes(0.85, part("footer", phrase(2, 30), sometimes(0.4, links(2)))),
     ]
     return "".join(page) if is_bare else element("html", element("body", *page))
