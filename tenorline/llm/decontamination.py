@@ -57,7 +57,7 @@ def find_leaks(
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seed_words: int = 3, min_score: float = 0.4) -> DataFrame:
-    """For each document whether it is ``contaminated``, its best ``score`` and its ``leaks``, as ``find_leaks`` says."""
+    """For each document whether ``find_leaks`` finds it ``contaminated``, its best ``score`` and its ``leaks``."""
     texts = keyed_texts(docs)
     leaks = _leaks(texts, benchmark, seed_words, min_score, BLOCK_BYTES).groupBy("doc_id")
     listed = F.sort_array(F.collect_list(F.struct("item_id", "score", "start", "end")))
@@ -121,11 +121,12 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, seed_words: int, min_score: f
     found = []
     for number in range(n_blocks):
         rows = sorted(wordings.where(F.pmod("item_no", F.lit(n_blocks)) == number).collect())
-        block = _seeded(np.array([row.item_no for row in rows], np.int64), [row.text for row in rows], texts, seed_words)
+        numbers = np.array([row.item_no for row in rows], np.int64)
+        block = _seeded(numbers, [row.text for row in rows], texts, seed_words)
         found.append(_search(texts, block, seed_words, min_score))
     named = reduce(DataFrame.union, found).join(items.select("item_no", "item_id").distinct(), "item_no")
     best = F.max(F.struct("score", (-F.col("start")).alias("early"), "start", "end")).alias("best")
-    return named.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.score", "best.start", "best.end")
+    return named.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*").drop("early")
 
 
 def _word_shares(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
@@ -174,7 +175,8 @@ def _search(texts: DataFrame, block: _Block, seed_words: int, min_score: float)
 
         @lru_cache(maxsize=4096)
         def aligned(number: int, passage_bytes: bytes) -> tuple[float, int, int] | None:
-            item, passage = block.words[block.first[number] : block.first[number + 1]], np.frombuffer(passage_bytes, np.uint64)
+            item = block.words[block.first[number] : block.first[number + 1]]
+            passage = np.frombuffer(passage_bytes, np.uint64)
             needed = min(max(min_score * len(item), MIN_MATCHED_WORDS), ENOUGH_MATCHED_WORDS, len(item))
             points, item_end, end = smith_waterman(item, passage)
             if points < MATCH * needed:

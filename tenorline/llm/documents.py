@@ -32,10 +32,8 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     if docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
         return docs
     row = F.struct("*")
-    rank = F.struct(F.col("text"), F.to_json(row))
-    return docs.select("doc_id", row.alias("row"), rank.alias("rank")).groupBy("doc_id").agg(
-        F.max_by("row", "rank").alias("row")
-    ).select("row.*")
+    ranked = docs.select("doc_id", row.alias("row"), F.struct("text", F.to_json(row)).alias("rank"))
+    return ranked.groupBy("doc_id").agg(F.max_by("row", "rank").alias("row")).select("row.*")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

@@ -44,7 +44,15 @@ class Tree:
     link_chars: list[int] = field(default_factory=lambda: [0])
     marked: list[bool] = field(default_factory=lambda: [False])
 
-    def add(self, parent: int, tag: str, tokens: tuple[str, ...] = (), text: str = "", link_chars: int = 0, marked: bool = False) -> int:
+    def add(
+        self,
+        parent: int,
+        tag: str,
+        tokens: tuple[str, ...] = (),
+        text: str = "",
+        link_chars: int = 0,
+        marked: bool = False,
+    ) -> int:
         self.parents.append(parent)
         self.tags.append(tag)
         self.tokens.append(tokens)

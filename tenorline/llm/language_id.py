@@ -114,9 +114,8 @@ def identify_languages(
         path = viterbi(scores, words.first, switch_penalty)
         cells, shape = words.owners * len(model.languages) + path, (len(texts), len(model.languages))
         certainty = np.exp(scores[np.arange(len(path)), path])
-        letters, certain_letters = (
-            np.bincount(cells, weights, np.prod(shape)).reshape(shape) for weights in (words.lengths, words.lengths * certainty)
-        )
+        letters = np.bincount(cells, words.lengths, np.prod(shape)).reshape(shape)
+        certain_letters = np.bincount(cells, words.lengths * certainty, np.prod(shape)).reshape(shape)
         has_letter = np.logical_or.reduceat(characters(r"\p{L}").take(words.codes), words.text_starts[:-1])
         for text in np.flatnonzero(has_letter):
             best = letters[text].argmax()
@@ -125,7 +124,7 @@ def identify_languages(
         firsts = np.flatnonzero(np.diff(cells, prepend=-1))
         for first, end in zip(firsts, [*firsts[1:], len(path)]):
             if has_letter[text := words.owners[first]]:
-                start, end = (int(place - words.text_starts[text]) for place in (words.starts[first], words.ends[end - 1]))
+                start, end = (np.array([words.starts[first], words.ends[end - 1]]) - words.text_starts[text]).tolist()
                 result["spans"][text].append({"lang": model.languages[path[first]], "start": start, "end": end})
         return result
 
@@ -207,5 +206,6 @@ def _word_scores(words: Words, model: LanguageModel) -> np.ndarray:
     possible = model.candidates[words.kinds[examples]]
     evidence = np.where(possible, np.add.reduceat(per_letter, bounds[:-1]), -np.inf)
     odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
-    chances = (1 - _WORD_FLOOR) * odds / odds.sum(axis=1, keepdims=True) + _WORD_FLOOR / possible.sum(axis=1, keepdims=True)
+    floor = _WORD_FLOOR / possible.sum(axis=1, keepdims=True)
+    chances = (1 - _WORD_FLOOR) * odds / odds.sum(axis=1, keepdims=True) + floor
     return np.where(possible, np.log(chances), _IMPOSSIBLE).astype(np.float32).take(numbers, axis=0)

@@ -115,7 +115,8 @@ def _template_sets(spark: SparkSession, templates: Sequence[tuple[str, str]]) ->
     licenses, notices = (F.lit(list(column)) for column in zip(*templates))
     numbered = spark.range(1, numPartitions=1).select(F.posexplode(notices).alias("template", "text"))
     stride = F.pow(2, F.ceil(F.log2(_STRETCH * F.count("*")))).cast("int")
-    sets = _shingles(numbered, "template").groupBy("template").agg(F.collect_set("shingle").alias("shingles"), stride.alias("stride"))
+    by_template = _shingles(numbered, "template").groupBy("template")
+    sets = by_template.agg(F.collect_set("shingle").alias("shingles"), stride.alias("stride"))
     return sets.withColumn("license", licenses[F.col("template")])
 
 

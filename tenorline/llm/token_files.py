@@ -119,7 +119,8 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: Sequence[int] |
             bounds, rows = block["byte_offsets"], []
             for place, doc_id in enumerate(block["doc_ids"]):
                 if wanted is None or doc_id in wanted:
-                    ids = np.frombuffer(decompressor.decompress(block["frames"][bounds[place] : bounds[place + 1]]), id_type)
+                    frame = block["frames"][bounds[place] : bounds[place + 1]]
+                    ids = np.frombuffer(decompressor.decompress(frame), id_type)
                     start = shard_starts[block["shard"]] + block["token_offsets"][place]
                     rows.append((doc_id, start, len(ids), ids.astype(tokenizing.ID).tobytes()))
             yield pa.record_batch(dict(zip(("doc_id", "start", "n_tokens", "ids"), zip(*rows))))
@@ -131,7 +132,9 @@ def _blocks(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_BLOCKS).parquet(f"{folder}/blocks")
 
 
-def _train_dictionary(texts: DataFrame, definition: Broadcast, end_id: int, id_type: np.dtype, sample_size: int) -> bytes:
+def _train_dictionary(
+    texts: DataFrame, definition: Broadcast, end_id: int, id_type: np.dtype, sample_size: int
+) -> bytes:
     def work(slices: Iterator[pa.RecordBatch]) -> Iterator[Mapping[str, Any]]:
         for batch in slices:
             encoded = tokenizing.encoder(definition.value).encode(batch["text"], end_id)

@@ -62,7 +62,9 @@ def train_toxicity_chain(
     *_, verdict = categories.values()
     given = [name for name in labels.columns if name not in ("doc_id", "text")]
     rated = labels.withColumn("text", F.lit("")).where(verdict.isNotNull())
-    answers = [F.max(F.coalesce(holds.cast("int"), F.lit(0))).alias(name) for name, holds in zip(names, categories.values())]
+    answers = [
+        F.max(F.coalesce(holds.cast("int"), F.lit(0))).alias(name) for name, holds in zip(names, categories.values())
+    ]
     sample = labelled_sample(docs, rated, given, sample_size).groupBy("text").agg(*answers)
     with Scratch(docs.sparkSession, "toxicity") as scratch:
         sample = spread(scratch.table(sample))
@@ -71,7 +73,8 @@ def train_toxicity_chain(
         def describe(texts: list[str]) -> Mapping[str, Any]:
             return {"features": [row.tobytes() for row in _term_features(Words.normalised(texts), terms)]}
 
-        table = annotate(sample, describe, "features binary", [F.xxhash64("text").alias("key"), *names]).toArrow().sort_by("key")
+        described = annotate(sample, describe, "features binary", [F.xxhash64("text").alias("key"), *names])
+        table = described.toArrow().sort_by("key")
     inputs = np.frombuffer(b"".join(table["features"].to_pylist()), np.float32).reshape(len(table), len(terms))
     folds, weights = np.arange(len(table)) % FOLDS, []
     for name in names:
@@ -151,7 +154,9 @@ def _fit_logistic(inputs: np.ndarray, labels: np.ndarray, n_terms: int) -> np.nd
     """
     rows, columns = np.nonzero(inputs)
     values = inputs[rows, columns].astype(np.float64)
-    rows, columns = np.concatenate([np.arange(len(inputs)), rows]), np.concatenate([np.zeros(len(inputs), int), columns + 1])
+    # The bias is one more input, which is 1 in every row.
+    rows = np.concatenate([np.arange(len(inputs)), rows])
+    columns = np.concatenate([np.zeros(len(inputs), int), columns + 1])
     values = np.concatenate([np.ones(len(inputs)), values])
     width = inputs.shape[1] + 1
     # A diagonal bound on the curvature gives every weight its own safe step.
@@ -163,7 +168,8 @@ def _fit_logistic(inputs: np.ndarray, labels: np.ndarray, n_terms: int) -> np.nd
     ahead = weights
     for step in range(_STEPS if len(inputs) else 0):
         errors = sigmoid(np.bincount(rows, values * ahead[columns])) - labels
-        moved = ahead - steps * (np.bincount(columns, values * errors[rows], width) + is_weight * (_RIDGE * ahead + lasso))
+        slopes = np.bincount(columns, values * errors[rows], width) + is_weight * (_RIDGE * ahead + lasso)
+        moved = ahead - steps * slopes
         moved = np.where(is_weight, np.maximum(moved, 0), moved)
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
     return weights.astype(np.float32)
