@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tenorline.llm import tokenizing
 from tenorline.llm.documents import keyed_texts, map_slices
-from tenorline.runtime import Scratch, measured, save_table, spread
+from tenorline.operators.joins import JoinSide
+from tenorline.runtime import Scratch, measured, save_table, share_package, spread
 
 SEQUENCE_LENGTH = 4096
 PIECES_PER_SHARD = 50_000
@@ -59,13 +60,14 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, pieces_per_shard: i
     undone, and those pieces are packed together. Ties go by key, so every run packs alike. No
     pieces give no rows.
     """
+    share_package(pieces.sparkSession)
+    pieces, size = measured(save_table, pieces.drop("sequence_id", "offset"), count=F.count("*"))
     with Scratch(pieces.sparkSession, "packing") as scratch:
-        pieces, size = measured(scratch.table, pieces.drop("sequence_id", "offset"), count=F.count("*"))
         first, shards = _packed_in_shards(pieces, size["count"], capacity, pieces_per_shard, 0)
         first, size = measured(scratch.table, first, count=F.count_if("emptiest"))
         second, _ = _packed_in_shards(first.where("emptiest"), size["count"], capacity, pieces_per_shard, shards)
-        places = first.where("not emptiest").union(second).drop("length", "emptiest")
-        return save_table(pieces.join(places, _PIECE))
+        places = JoinSide(first.where("not emptiest").union(second).drop("length", "emptiest"))
+    return pieces.join(F.broadcast(places.rows) if places.is_small else places.rows, _PIECE)
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -137,11 +139,12 @@ def _packed_in_shards(
                 numbers[index], starts[index] = number, fill
                 fill += lengths[index]
             fills.append(fill)
-        places = {"sequence_id": numbers + (shard["shard"][0].as_py() << 32), "offset": starts}
-        return pa.table({name: shard[name] for name in (*_PIECE, "length")} | places | {"emptiest": numbers == np.argmin(fills)})
+        ids = numbers + (shard["shard"][0].as_py() << 32)
+        places = {"sequence_id": ids, "offset": starts, "emptiest": numbers == np.argmin(fills)}
+        return pa.table({name: shard[name] for name in (*_PIECE, "length")} | places)
 
-    shard = first_shard + F.pmod(F.xxhash64(*_PIECE), F.lit(shards))
-    keyed = pieces.select(F.col("doc_id").cast("long"), F.col("piece").cast("int"), F.col("length").cast("long"), shard.alias("shard"))
+    keyed = pieces.select(F.col("doc_id").cast("long"), F.col("piece").cast("int"), F.col("length").cast("long"))
+    keyed = keyed.withColumn("shard", first_shard + F.pmod(F.xxhash64(*_PIECE), F.lit(shards)))
     schema = "doc_id long, piece int, length long, sequence_id long, offset long, emptiest boolean"
     # Few bytes stand for much work here, so the shards must not be merged into one task by their size.
     return keyed.repartition(shards, "shard").groupBy("shard").applyInArrow(place, schema), shards
