@@ -28,6 +28,7 @@ ENOUGH_MATCHED_WORDS = 13
 # The benchmark is sent to the executors in blocks of about this much text, with two scans for each.
 BLOCK_BYTES = 8 << 20
 
+# An n-gram is rare up to this chance per word of text, or if it is not expected twice in the whole corpus.
 _MAX_CHANCE = 1e-7
 # An n-gram that more items share belongs to their template, and is no sign of any one of them.
 _MAX_ITEMS_PER_SEED = 8
@@ -129,8 +130,8 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, seed_words: int, min_score: f
     return named.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*").drop("early")
 
 
-def _word_shares(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """The share of each word of a sorted vocabulary among all words of the corpus."""
+def _word_counts(texts: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, float]:
+    """How often the corpus has each word of a sorted vocabulary, and how many words it has in all."""
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(slices: Iterator[pa.RecordBatch]) -> Iterator[Mapping[str, Any]]:
@@ -144,13 +145,14 @@ def _word_shares(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     summed = map_slices(texts.select("text"), count, "word long, count long").groupBy("word").sum("count").toArrow()
     counts = np.zeros(len(vocabulary) + 1)
     counts[summed.column(0).to_numpy()] = summed.column(1).to_numpy()
-    return (counts[:-1] + 0.5) / (counts[-1] + 1)
+    return counts[:-1], counts[-1]
 
 
 def _seeded(numbers: np.ndarray, items: list[str], texts: DataFrame, seed_words: int) -> _Block:
     words = Words.normalised(items)
     vocabulary = distinct(words.hashes)
-    shares = _word_shares(texts, vocabulary)[np.searchsorted(vocabulary, words.hashes)]
+    counts, total = _word_counts(texts, vocabulary)
+    shares = (counts[np.searchsorted(vocabulary, words.hashes)] + 0.5) / (total + 1)
     places, hashes = words.ngrams(seed_words)
     owners = words.owners[places]
     chances = np.prod([shares[places + step] for step in range(seed_words)], axis=0)
@@ -160,7 +162,7 @@ def _seeded(numbers: np.ndarray, items: list[str], texts: DataFrame, seed_words:
     ranks[np.lexsort((chances, in_template, owners))] = np.arange(len(places)) - np.searchsorted(owners, owners)
     own_ngrams = np.bincount(owners[~in_template], minlength=len(items))[owners]
     among_rarest = ranks < _MIN_SEED_SHARE * np.where(own_ngrams, own_ngrams, words.counts[owners])
-    chosen = np.flatnonzero((chances <= _MAX_CHANCE) & ~in_template | among_rarest)
+    chosen = np.flatnonzero((chances <= max(_MAX_CHANCE, 1 / (total + 1))) & ~in_template | among_rarest)
     chosen = chosen[np.argsort(hashes[chosen], kind="stable")]
     seed_places = places[chosen] - words.first[owners[chosen]]
     return _Block(numbers, words.hashes, words.first, hashes[chosen], owners[chosen], seed_places)
