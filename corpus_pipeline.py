@@ -33,7 +33,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(F.col("removed") > 0, length).otherwise(F.col("row.n_chars")))
-    return rows.where((F.col("removed") == 0) | F.col("text").rlike(_HAS_WORD)).select(F.inline(F.array(row)))
+    return rows.where((F.col("removed") == 0) | F.col("text").rlike(_HAS_WORD)).select(row.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ def dedup_lines(docs: DataFrame, min_percent: int = 80, removed_column: str | No
     row = F.col("row").withField("text", F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(text))
     if removed_column:
         row = row.withField(removed_column, F.coalesce(F.array_size("gone"), F.lit(0)).cast("long"))
-    return rows.select(F.inline(F.array(row)))
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def later_matches(texts: DataFrame, min_percent: int = 80) -> DataFrame:
