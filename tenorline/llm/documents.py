@@ -93,6 +93,8 @@ def map_slices(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(text_slices(batches, slice_bytes)):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        # The worker outlives the task, and should not sit on memory that the executor's next stage needs.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -15,11 +15,11 @@ from tokenizers import Tokenizer
 from tenorline.llm.words import offsets
 
 DEFAULT_FILE = "word_bpe_49k.json"
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 3 << 20
 ID = np.dtype("<u4")
 
-_CACHED_WORDS = 1_000_000
-_LONGEST_CACHED_WORD = 64
+# Room for about a million words and their ids.
+_CACHE_BYTES = 40 << 20
 _WORDS_PER_CALL = 200
 _PROBE = " The cat's\tsat,  on\n\n12 mats \r\n(é)\v- New\fYork . "
 
@@ -53,7 +53,7 @@ class Encoder:
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
         whole, *words = self._whole([_PROBE, *_PROBE.split()])
         self._by_word = whole == b"".join(words)
-        self._known: dict[bytes, bytes] = {b"": b""}
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
         """The ids of each text, followed by ``end_id``."""
@@ -68,28 +68,33 @@ class Encoder:
     def _word_by_word(self, texts: pa.Array) -> list[bytes]:
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        vocabulary = coded.dictionary.cast(pa.large_binary()).to_pylist()
-        ids = list(map(self._known.get, vocabulary))
-        missing = [place for place, known in enumerate(ids) if known is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            for place, learned in zip(places, self._learn([vocabulary[place] for place in places])):
-                ids[place] = learned
-        in_order = pa.array(ids, pa.large_binary()).take(coded.indices)
+        rows = self._remembered(coded.dictionary.cast(pa.large_string()))
+        in_order = self._ids.take(rows[coded.indices.to_numpy()])
         per_text = pa.LargeListArray.from_arrays(words.offsets, in_order)
         return pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
-    def _learn(self, words: list[bytes]) -> list[bytes]:
+    def _remembered(self, vocabulary: pa.Array) -> np.ndarray:
+        """The row of each of some distinct words in the cache, to which the new ones are added."""
+        while self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            # Common words were met early, so the newest entries are the ones to forget.
+            kept = len(self._words) * 7 // 8
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
+        places = pc.index_in(self._words, value_set=vocabulary)
+        rows = np.full(len(vocabulary), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        missing = np.flatnonzero(rows < 0)
+        rows[missing] = len(self._words) + np.arange(len(missing))
+        new = vocabulary.take(missing)
+        learned = [
+            self._learn(new[first:][:_WORDS_PER_CALL].to_pylist()) for first in range(0, len(new), _WORDS_PER_CALL)
+        ]
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *learned])
+        return rows
+
+    def _learn(self, words: list[str]) -> pa.Array:
         """Encode new words in one call, and tell their ids apart by the tokens' places in the text."""
-        spelled = [word.decode() for word in words]
-        encoding = self._tokenizer.encode(" ".join(spelled), add_special_tokens=False)
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
         token_starts = np.fromiter(chain.from_iterable(encoding.offsets), np.int64)[::2]
-        bounds = (ID.itemsize * np.searchsorted(token_starts, offsets([len(word) + 1 for word in spelled]))).tolist()
-        ids = np.array(encoding.ids, ID).tobytes()
-        learned = [ids[first:end] for first, end in zip(bounds, bounds[1:])]
-        if len(self._known) > _CACHED_WORDS:
-            # Common words were met early, so the newest entries are the ones to forget.
-            for _ in range(_CACHED_WORDS // 4):
-                self._known.popitem()
-        self._known.update(entry for entry in zip(words, learned) if len(entry[0]) <= _LONGEST_CACHED_WORD)
-        return learned
+        bounds = ID.itemsize * np.searchsorted(token_starts, offsets([len(word) + 1 for word in words]))
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(np.array(encoding.ids, ID).tobytes())]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)

@@ -138,7 +138,7 @@ def _telling_terms(sample: DataFrame) -> np.ndarray:
             positives = np.bincount(numbers, batch["positive"].to_numpy()[owners[once]], len(terms))
             yield {"term": terms.view(np.int64), "total": np.bincount(numbers), "hits": positives.astype(np.int64)}
 
-    counts = map_slices(sample, count, "term long, total long, hits long", 3 << 20).groupBy("term")
+    counts = map_slices(sample, count, "term long, total long, hits long").groupBy("term")
     counts = counts.agg(F.sum("hits").alias("hits"), (F.sum("total") - F.sum("hits")).alias("misses"))
     hits, misses = F.col("hits") + 0.5, F.col("misses") + 1.5
     evidence = F.log(hits / misses) - 2 * F.sqrt(1 / hits + 1 / misses)

@@ -33,7 +33,7 @@ def unpacked(ids):
 
 @pytest.mark.parametrize("name", [tokenizing.DEFAULT_FILE, "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_ids_of_the_whole_text(name, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_CACHED_WORDS", 40)
+    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 2000)
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
     plain, encoder = Tokenizer.from_str(definition), tokenizing.Encoder(definition)
 
