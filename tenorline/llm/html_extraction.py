@@ -43,7 +43,7 @@ TOKEN_KINDS = {
     "header": "header topbar",
     "comments": "comment comments discussion disqus replies reply respond responses",
 }
-# What a sampled page may add to the training set, which bounds what reaches the driver.
+# What a sampled page may add to the training set, which bounds what is collected.
 NODES_PER_SAMPLE = 400
 
 _TAGS = {kind: frozenset(names.split()) for kind, names in TAG_KINDS.items()}

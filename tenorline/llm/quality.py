@@ -37,7 +37,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 def train_quality_model(docs: DataFrame, labels: DataFrame, sample_size: int = 20_000) -> Forest:
     """Fit the trees to the 0/1 column ``quality`` of ``labels``, on at most ``sample_size`` documents.
 
-    Only their statistics reach the driver. Without labels, the model keeps every document.
+    Only their statistics are collected. Without labels, the model keeps every document.
     """
     sample = labelled_sample(docs, labels, ["quality"], sample_size)
     described = annotate(

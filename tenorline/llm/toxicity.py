@@ -56,7 +56,7 @@ def train_toxicity_chain(
     ``labels`` has ``doc_id`` and 0/1 columns. Each category is a condition on those columns and on
     ``text``, and a row for which the last one is null is unlabelled. At most ``sample_size`` labelled
     documents are used, and equal texts only once. Spark chooses the ``MAX_TERMS`` most telling terms,
-    and only their features reach the driver. Without a positive label, the chain flags nothing.
+    and only their features are collected. Without a positive label, the chain flags nothing.
     """
     names = [f"label_{number}" for number in range(len(categories))]
     *_, verdict = categories.values()
