@@ -11,7 +11,6 @@ from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tenorline.llm.documents import annotate, sample_by_id, with_texts
 from tenorline.llm.html_tree import TEXT, Tree, parse
