@@ -22,6 +22,7 @@ from typing import Any
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +37,7 @@ GROUP_SHINGLES = 250_000
 # A near copy misses its original's bucket only if it differs from it in all of these MinHash values.
 _PIVOT_KEYS = 4
 # The shingles are counted in hash ranges of about this many; each range is sorted by one task.
-_SHINGLES_PER_RANGE = 3_000_000
-_COUNTING_SLICE_BYTES = 3 << 20
+_SHINGLES_PER_RANGE = 2_000_000
 _COLUMNS_PER_PRODUCT = 8192
 
 _PAYLOAD = ("members", "sizes", "tokens", "cells")
@@ -155,7 +155,8 @@ def _private_counts(texts: DataFrame, shingle_words: int, total_shingles: int) -
     """For each document, a lower bound on the number of its shingles that no other document has.
 
     Shingles travel to their hash range in packed blocks, as 32 bits; a collision only makes one look
-    shared. One that repeats within a slice is sent once, so a common passage floods no range.
+    shared. One that repeats within a slice is sent once, so a common passage floods no range. The
+    counts travel back in the same blocks, and are added up by the slice that they came from.
     """
     n_ranges = total_shingles // _SHINGLES_PER_RANGE + 1
 
@@ -178,22 +179,33 @@ def _private_counts(texts: DataFrame, shingle_words: int, total_shingles: int) -
                 arrays = (tokens[:alone], tokens[alone:], ids[holders[firsts]], counts)
                 for column, value in zip(blocks.values(), (int(parts[block[0]]), *(a.tobytes() for a in arrays))):
                     column.append(value)
-            yield blocks
+            yield {"slice": [ids[0]] * len(blocks["part"]), **blocks}
 
     def count(blocks: pa.Table) -> pa.Table:
-        owned, shared, owners, counts = (
-            np.frombuffer(b"".join(blocks[name].to_pylist()), kind)
-            for name, kind in (("owned", np.uint32), ("shared", np.uint32), ("owners", np.int64), ("counts", np.int32))
-        )
-        alone = ~pd.Index(np.concatenate([owned, shared])).duplicated(keep=False)[: len(owned)]
-        return pa.table({"doc_id": owners, "private": run_sums(alone, offsets(counts))})
-
-    schema = "part long, owned binary, shared binary, owners binary, counts binary"
-    blocks = map_slices(texts, scatter, schema, _COUNTING_SLICE_BYTES)
-    counted = blocks.groupBy("part").applyInArrow(count, "doc_id long, private long")
+        owned, counts = _unpacked(blocks["owned"], np.uint32), _unpacked(blocks["counts"], np.int32)
+        everything = np.concatenate([owned, _unpacked(blocks["shared"], np.uint32)])
+        private = run_sums(~pd.Index(everything).duplicated(keep=False)[: len(owned)], offsets(counts)).astype(np.int32)
+        bounds = offsets(pc.binary_length(blocks["counts"]).to_numpy() // counts.itemsize)
+        answers = pa.array([own.tobytes() for own in np.split(private, bounds[1:-1])], pa.binary())
+        return blocks.select(["slice", "owners"]).append_column("private", answers)
+
+    def add_up(blocks: pa.Table) -> pa.Table:
+        numbers, ids = pd.factorize(_unpacked(blocks["owners"], np.int64))
+        private = np.bincount(numbers, _unpacked(blocks["private"], np.int32), len(ids))
+        return pa.table({"doc_id": ids, "private": private.astype(np.int64)})
+
+    schema = "slice long, part long, owned binary, shared binary, owners binary, counts binary"
+    blocks = map_slices(texts, scatter, schema)
+    answers = blocks.groupBy("part").applyInArrow(count, "slice long, owners binary, private binary")
+    counted = answers.groupBy("slice").applyInArrow(add_up, "doc_id long, private long")
+    # A task that runs again may cut its slices elsewhere, so a document can be in two of them.
     return counted.groupBy("doc_id").agg(F.sum("private").alias("private"))
 
 
+def _unpacked(blocks: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(blocks.to_pylist()), kind)
+
+
 def _partition(linkable: DataFrame, scratch: Scratch) -> DataFrame:
     """Each document's ``pivot`` and a ``chunk`` of bounded size; every chunk also lists its pivot.
 
