@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.llm.documents import one_row_per_id, text_of
+from tenorline.operators.frames import with_costly_columns
 from tenorline.operators.joins import JoinSide, skew_join
 from tenorline.runtime import Scratch, save_table
 
@@ -28,6 +29,8 @@ _LEVELS_PER_DOUBLING = 3
 # Lines are compared with a leader for their first few prefix words that occur more often than this.
 COMMON = 128
 _LEADER_WORDS = 2
+# Fewer lines than this need no leader; the join pairs them cheaply.
+_MIN_GATHERING = 8
 # A word that occurs more often than this is crowded. Any other pairs a line with at most as many.
 CROWDED = 2048
 
@@ -72,7 +75,7 @@ def later_matches(texts: DataFrame, min_percent: int = 80) -> DataFrame:
     with Scratch(texts.sparkSession, "line-dedup") as scratch:
         lines = _with_copies_marked(scratch.table(_line_sets(texts, min_percent, scratch)), scratch)
         originals = lines.where(~F.col("is_copy"))
-        settled = _verified(_candidates(_with_leaders(originals, scratch), min_percent), texts, min_percent, scratch)
+        settled = _verified(_candidates(_with_leaders(originals), min_percent), texts, min_percent, scratch)
         flagged = JoinSide(settled.withColumn("settled", F.lit(True))).joined_to(originals, _LINE, "left")
         remaining = _verified(_candidates(_prefix_join(flagged, min_percent), min_percent), texts, min_percent, scratch)
         return save_table(lines.where("is_copy").select(*_LINE).union(settled).union(remaining))
@@ -133,12 +136,14 @@ def _line_sets(texts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
 
         return F.aggregate("tokens", F.lit(0).cast("long"), toggle)
 
-    # Whatever feeds a lambda is interpreted, so the set is made from its result, in generated code.
-    hashes = F.transform(_words(F.col("line")), lambda word: F.xxhash64(word))
-    tokens = F.sort_array(F.array_distinct(F.transform(hashes, token)))
     lines = texts.select("doc_id", F.posexplode(F.split(_spaced("text"), "\n")).alias("line_no", "line"))
+    # Whatever feeds a lambda is interpreted, so the set is made in a step of its own, in generated code.
+    hashes = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
+    hashed = with_costly_columns(lines.where(F.trim("line") != ""), hashes=hashes)
     # A lambda may not hold a subquery, but the optimiser moves it there from a column that is used once.
-    sets = lines.where(F.trim("line") != "").withColumn("levels", levels).select(*_LINE, tokens.alias("tokens"))
+    sets = hashed.withColumn("levels", levels).select(
+        *_LINE, F.sort_array(F.transform("hashes", token)).alias("tokens")
+    )
     size = F.size("tokens")
     return sets.select(
         *_LINE,
@@ -166,7 +171,7 @@ def _more_frequent(token: Column, count: int) -> Column:
     return token >= (math.floor(_LEVELS_PER_DOUBLING * math.log2(count)) + 1) << 56
 
 
-def _with_leaders(lines: DataFrame, scratch: Scratch) -> DataFrame:
+def _with_leaders(lines: DataFrame) -> DataFrame:
     """Each line beside the leaders of its first common words, among the lines of about its size.
 
     An edit brings rare words and makes a line unique. So the leader is the line whose rarest word is
@@ -180,10 +185,10 @@ def _with_leaders(lines: DataFrame, scratch: Scratch) -> DataFrame:
         .withColumn("size_class", F.floor(F.log2("size")))
     )
     key, rank = ["token", "size_class"], F.struct("rarity", -F.col("copies"), *_SKETCH)
-    leaders = postings.groupBy(key).agg(F.min(rank).alias("leader"), F.count("*").alias("lines")).where("lines > 1")
-    # Against a stored table, unlike an aggregate, Spark can split a word that has too many lines.
-    stored = scratch.table(leaders.select(*key, *[F.col("leader")[name].alias(f"earlier_{name}") for name in _SKETCH]))
-    return postings.select(*key, *_SKETCH).join(stored, key)
+    gathered = postings.groupBy(key).agg(F.min(rank).alias("leader"), F.count("*").alias("lines"))
+    earlier = [F.col("leader")[name].alias(f"earlier_{name}") for name in _SKETCH]
+    leaders = JoinSide(gathered.where(F.col("lines") >= _MIN_GATHERING).select(*key, "lines", *earlier))
+    return leaders.joined_to(postings.select(*key, *_SKETCH), key, size="lines")
 
 
 def _prefix_join(lines: DataFrame, percent: int) -> DataFrame:
