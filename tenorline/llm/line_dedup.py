@@ -11,7 +11,8 @@ looks for partners of just the lines that are still unsettled.
 """
 
 import math
-from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,11 @@ _LEADER_WORDS = 2
 _MIN_GATHERING = 8
 # A word that occurs more often than this is crowded. Any other pairs a line with at most as many.
 CROWDED = 2048
+# The bitmaps of so many words of a line are made in generated code, a block at a time; a lambda does the rest.
+_UNROLLED_WORDS = 160
+_WORDS_PER_BLOCK = 16
 
+_OTHER_SPACES = "\t\v\f\r"
 _LINE = ["doc_id", "line_no"]
 _EARLIER = ["earlier_doc_id", "earlier_line_no"]
 _SET = ["fingerprint", "size", "all_bits", "high_bits"]
@@ -90,12 +95,14 @@ def _listed_numbers() -> Column:
     return F.split("numbers", ",").cast("array<int>")
 
 
-def _spaced(text: Column | str) -> Column:
+def _spaced(text: Column) -> Column:
     """In lower case, with all white space but line ends as spaces; far cheaper to split than by pattern."""
-    text = F.lower(text)
-    for character in "\t\v\f\r":
-        text = F.replace(text, F.lit(character), F.lit(" "))
-    return text
+    replaced = text
+    for character in _OTHER_SPACES:
+        replaced = F.replace(replaced, F.lit(character), F.lit(" "))
+    # Looking for a character takes a fraction of the time that replacing it does, even where it is absent.
+    has_any = reduce(or_, (text.contains(character) for character in _OTHER_SPACES))
+    return F.lower(F.when(has_any, replaced).otherwise(text))
 
 
 def _words(line: Column) -> Column:
@@ -103,9 +110,13 @@ def _words(line: Column) -> Column:
     return F.split(F.trim(F.when(line.contains("  "), F.regexp_replace(line, " +", " ")).otherwise(line)), " ")
 
 
+def _spaced_lines(texts: DataFrame) -> DataFrame:
+    return texts.select("doc_id", F.posexplode(F.split(_spaced(F.col("text")), "\n")).alias("line_no", "line"))
+
+
 def _rarity_table(texts: DataFrame, buckets: int) -> DataFrame:
     """One row with an array of levels: the logarithm of each bucket's count of words in the whole corpus."""
-    words = texts.select(F.explode(F.split(F.replace(_spaced("text"), F.lit("\n"), F.lit(" ")), " ")).alias("word"))
+    words = _spaced_lines(texts).select(F.explode(F.split("line", " ")).alias("word"))
     seen = words.select(F.xxhash64("word").bitwiseAND(buckets - 1).alias("bucket"), F.lit(1).alias("count"))
     all_buckets = texts.sparkSession.range(buckets).select(F.col("id"), F.lit(0))
     counts = seen.union(all_buckets).groupBy("bucket").agg(F.sum("count").alias("count"))
@@ -127,19 +138,13 @@ def _line_sets(texts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     levels = scratch.table(_rarity_table(texts, buckets)).scalar()
 
     def token(word_hash: Column) -> Column:
-        level = F.col("levels")[word_hash.bitwiseAND(buckets - 1).cast("int")]
-        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
-
-    def bitmap(counted: Callable[[Column], Column]) -> Column:
-        def toggle(bits: Column, own: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", counted(own), own.bitwiseAND(63).cast("int")))
+        level = F.col("levels")[word_hash.bitwiseAND(F.lit(buckets - 1).cast("long")).cast("int")]
+        # An array that cannot hold nulls is sorted as plain numbers, several times as fast.
+        return F.coalesce(F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8)), F.lit(0))
 
-        return F.aggregate("tokens", F.lit(0).cast("long"), toggle)
-
-    lines = texts.select("doc_id", F.posexplode(F.split(_spaced("text"), "\n")).alias("line_no", "line"))
     # Whatever feeds a lambda is interpreted, so the set is made in a step of its own, in generated code.
     hashes = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
-    hashed = with_costly_columns(lines.where(F.trim("line") != ""), hashes=hashes)
+    hashed = with_costly_columns(_spaced_lines(texts).where(F.trim("line") != ""), hashes=hashes)
     # A lambda may not hold a subquery, but the optimiser moves it there from a column that is used once.
     sets = hashed.withColumn("levels", levels).select(
         *_LINE, F.sort_array(F.transform("hashes", token)).alias("tokens")
@@ -149,12 +154,29 @@ def _line_sets(texts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
         *_LINE,
         F.xxhash64("tokens").alias("fingerprint"),
         size.alias("size"),
-        bitmap(lambda own: F.lit(1).cast("long")).alias("all_bits"),
-        bitmap(lambda own: F.shiftright(own, 6).bitwiseAND(1)).alias("high_bits"),
+        _xor_of_tokens("shiftleft(1L, int({token} & 63))").alias("all_bits"),
+        _xor_of_tokens("shiftleft(shiftright({token}, 6) & 1, int({token} & 63))").alias("high_bits"),
         F.slice("tokens", 1, F.floor(size.cast("long") * (100 - percent) / 100).cast("int") + 1).alias("prefix"),
     )
 
 
+def _xor_of_tokens(term: str) -> Column:
+    """The exclusive or of an SQL ``term`` in ``{token}`` over all ``tokens`` of a line.
+
+    Spark interprets a lambda for every element, so the terms of the first tokens are written out.
+    """
+
+    def block(first: int) -> str:
+        places = range(first, first + _WORDS_PER_BLOCK)
+        terms = (f"coalesce({term.format(token=f'get(tokens, {place})')}, 0L)" for place in places)
+        return f"if(size(tokens) > {first}, {' ^ '.join(terms)}, 0L)"
+
+    tail = f"slice(tokens, {_UNROLLED_WORDS + 1}, size(tokens))"
+    rest = f"aggregate({tail}, 0L, (bits, token) -> bits ^ {term.format(token='token')})"
+    blocks = map(block, range(0, _UNROLLED_WORDS, _WORDS_PER_BLOCK))
+    return F.expr(" ^ ".join([*blocks, f"if(size(tokens) > {_UNROLLED_WORDS}, {rest}, 0L)"]))
+
+
 def _with_copies_marked(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """A new table in place of ``lines``, which says whether an earlier line has the very same set."""
     # One number, unlike a struct, lets Spark aggregate without sorting.

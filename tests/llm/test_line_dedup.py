@@ -1,6 +1,8 @@
 """The prefix join against a comparison of every line with all earlier ones."""
 
 import random
+from functools import reduce
+from operator import xor
 
 import pytest
 
@@ -50,6 +52,13 @@ def test_the_same_lines_go_as_by_brute_force(spark, monkeypatch, request, common
     assert found[500] == ("v w x y\nw x y", 2)
 
 
+def test_a_bitmap_counts_every_token_of_short_and_long_lines(spark):
+    lines = [[random.Random(size + n).getrandbits(62) for n in range(size)] for size in (1, 16, 17, 160, 161, 900)]
+    tokens = spark.createDataFrame([(line,) for line in lines], "tokens array<long>")
+    found = tokens.select(line_dedup._xor_of_tokens("{token}")).collect()
+    assert [row[0] for row in found] == [reduce(xor, line) for line in lines]
+
+
 def test_an_empty_table_stays_empty(no_documents):
     assert line_dedup.dedup_lines(no_documents).collect() == []
 
