@@ -34,6 +34,8 @@ _LEADER_WORDS = 2
 _MIN_GATHERING = 8
 # A word that occurs more often than this is crowded. Any other pairs a line with at most as many.
 CROWDED = 2048
+# Edits can fill a near copy's first common places, so its first crowded words have leaders as well.
+_CROWDED_LEADER_WORDS = 3
 # The bitmaps of so many words of a line are made in generated code, a block at a time; a lambda does the rest.
 _UNROLLED_WORDS = 160
 _WORDS_PER_BLOCK = 16
@@ -189,23 +191,30 @@ def _with_copies_marked(lines: DataFrame, scratch: Scratch) -> DataFrame:
     return marked
 
 
-def _more_frequent(token: Column, count: int) -> Column:
-    return token >= (math.floor(_LEVELS_PER_DOUBLING * math.log2(count)) + 1) << 56
+def _least_token(count: int) -> Column:
+    """The tokens of words that occur more often than ``count`` begin here."""
+    return F.lit((math.floor(_LEVELS_PER_DOUBLING * math.log2(count)) + 1) << 56).cast("long")
+
+
+def _first_more_frequent(count: int, words: int) -> Column:
+    """The first ``words`` tokens of ``prefix`` that occur more often than ``count``, found without a lambda."""
+    bound = _least_token(count)
+    return F.slice("prefix", F.array_position(F.sort_array(F.array_append("prefix", bound)), bound).cast("int"), words)
 
 
 def _with_leaders(lines: DataFrame) -> DataFrame:
-    """Each line beside the leaders of its first common words, among the lines of about its size.
+    """Each line beside the leaders of its first common and crowded words, among the lines of about its size.
 
     An edit brings rare words and makes a line unique. So the leader is the line whose rarest word is
     the most frequent, and then the one with the most exact copies.
     """
-    rare_words = F.size(F.filter("prefix", lambda token: ~_more_frequent(token, COMMON)))
-    described = lines.withColumns({"rare_words": rare_words, "rarity": -F.shiftright(F.col("prefix")[0], 56)})
-    postings = (
-        described.select(*_SKETCH, "rare_words", "rarity", "copies", F.posexplode("prefix").alias("place", "token"))
-        .where((F.col("place") - F.col("rare_words")).between(0, _LEADER_WORDS - 1))
-        .withColumn("size_class", F.floor(F.log2("size")))
+    leading = F.array_union(
+        _first_more_frequent(COMMON, _LEADER_WORDS), _first_more_frequent(CROWDED, _CROWDED_LEADER_WORDS)
+    )
+    described = lines.withColumns(
+        {"rarity": -F.shiftright(F.col("prefix")[0], 56), "size_class": F.floor(F.log2("size"))}
     )
+    postings = described.select(*_SKETCH, "rarity", "copies", "size_class", F.explode(leading).alias("token"))
     key, rank = ["token", "size_class"], F.struct("rarity", -F.col("copies"), *_SKETCH)
     gathered = postings.groupBy(key).agg(F.min(rank).alias("leader"), F.count("*").alias("lines"))
     earlier = [F.col("leader")[name].alias(f"earlier_{name}") for name in _SKETCH]
@@ -224,7 +233,7 @@ def _prefix_join(lines: DataFrame, percent: int) -> DataFrame:
     placed = lines.select(*_SKETCH, "settled", F.posexplode("prefix").alias("place", "token"))
     rest = F.col("size") - F.col("place")
     postings = placed.select("token", *_SKETCH, F.when(F.col("settled"), -rest).otherwise(rest).alias("rest"))
-    is_crowded = _more_frequent(F.col("token"), CROWDED)
+    is_crowded = F.col("token") >= _least_token(CROWDED)
     uncrowded, crowded = postings.where(~is_crowded), postings.where(is_crowded)
 
     def joined(later: DataFrame, earlier: DataFrame) -> DataFrame:
