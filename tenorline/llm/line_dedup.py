@@ -144,9 +144,11 @@ def _line_sets(texts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
         # An array that cannot hold nulls is sorted as plain numbers, several times as fast.
         return F.coalesce(F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8)), F.lit(0))
 
-    # Whatever feeds a lambda is interpreted, so the set is made in a step of its own, in generated code.
+    # Whatever feeds a lambda is interpreted, and so is a generator that holds one. The set is therefore
+    # made in a projection of its own, which the generator only keeps apart from the next one.
     hashes = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
-    hashed = with_costly_columns(_spaced_lines(texts).where(F.trim("line") != ""), hashes=hashes)
+    hashed = _spaced_lines(texts).where(F.trim("line") != "").select(*_LINE, hashes.alias("distinct_hashes"))
+    hashed = with_costly_columns(hashed, hashes=F.col("distinct_hashes"))
     # A lambda may not hold a subquery, but the optimiser moves it there from a column that is used once.
     sets = hashed.withColumn("levels", levels).select(
         *_LINE, F.sort_array(F.transform("hashes", token)).alias("tokens")
