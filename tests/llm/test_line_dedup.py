@@ -59,6 +59,14 @@ def test_a_bitmap_counts_every_token_of_short_and_long_lines(spark):
     assert [row[0] for row in found] == [reduce(xor, line) for line in lines]
 
 
+def test_near_copies_meet_a_leader_although_their_edits_are_common_words(spark):
+    common, crowded = 25 << 56, 40 << 56
+    rows = [(n, 0, 12, 0, 0, 1, [common + 2 * n, common + 2 * n + 1, crowded]) for n in range(10)]
+    schema = "doc_id long, line_no int, size int, all_bits long, high_bits long, copies long, prefix array<long>"
+    pairs = line_dedup._with_leaders(spark.createDataFrame(rows, schema))
+    assert rows_of(pairs, "doc_id", "earlier_doc_id") == [(n, 0) for n in range(10)]
+
+
 def test_an_empty_table_stays_empty(no_documents):
     assert line_dedup.dedup_lines(no_documents).collect() == []
 
