@@ -45,6 +45,7 @@ _LINE = ["doc_id", "line_no"]
 _EARLIER = ["earlier_doc_id", "earlier_line_no"]
 _SET = ["fingerprint", "size", "all_bits", "high_bits"]
 _SKETCH = [*_LINE, "size", "all_bits", "high_bits"]
+_POSTING = [*_SKETCH, "rest"]
 
 
 def dedup_lines(docs: DataFrame, min_percent: int = 80, removed_column: str | None = None) -> DataFrame:
@@ -229,37 +230,69 @@ def _prefix_join(lines: DataFrame, percent: int) -> DataFrame:
 
     ``rest`` counts a line's words from the shared one on, which bounds the overlap if that word is
     the first they share. It is negative for a settled line, which so can only be the earlier one.
-    That lets the many uncrowded words use one shuffle for both sides. For a crowded word the settled
-    lines leave the later side, and Spark splits the other if it is too large.
+    For a crowded word the settled lines leave the later side, and Spark splits the other if it is
+    too large.
     """
     placed = lines.select(*_SKETCH, "settled", F.posexplode("prefix").alias("place", "token"))
     rest = F.col("size") - F.col("place")
     postings = placed.select("token", *_SKETCH, F.when(F.col("settled"), -rest).otherwise(rest).alias("rest"))
     is_crowded = F.col("token") >= _least_token(CROWDED)
-    uncrowded, crowded = postings.where(~is_crowded), postings.where(is_crowded)
+    crowded = postings.where(is_crowded)
+    crowded_pairs = _sharing_a_word(crowded.where(F.col("rest") > 0), crowded, percent)
+    return _uncrowded_pairs(postings.where(~is_crowded), percent).unionByName(crowded_pairs)
 
-    def joined(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        renamed = [F.col(f"earlier.{name}").alias(f"earlier_{name}") for name in (*_SKETCH, "rest")]
-        pairs = later.alias("later").join(earlier.alias("earlier"), F.col("later.token") == F.col("earlier.token"))
-        return pairs.select("later.*", *renamed)
 
-    pairs = joined(uncrowded, uncrowded).union(joined(crowded.where(F.col("rest") > 0), crowded))
-    overlap = F.least("rest", F.abs("earlier_rest")).cast("long")
-    return pairs.where((100 + percent) * overlap >= percent * (F.col("size").cast("long") + F.col("earlier_size")))
+def _uncrowded_pairs(postings: DataFrame, percent: int) -> DataFrame:
+    """The pairs of ``_prefix_join`` for words that few lines share, from one shuffle for both sides.
 
+    The shorter line of a pair has the shared word early enough to match a line of its own size. That
+    holds for about the rarer half of a prefix, so lines are paired by size and only then put in order.
+    """
+    postings = postings.repartition("token")
+    is_early = (100 + percent) * F.abs("rest").cast("long") >= 2 * percent * F.col("size").cast("long")
+    # As a plain filter this would move below the shuffle, and the two sides could not share it.
+    shorter = with_costly_columns(postings, is_early=is_early).where("is_early")
+    in_order = _precedes(_EARLIER, _LINE)
+    later_is_open = (in_order & (F.col("rest") > 0)) | (_precedes(_LINE, _EARLIER) & (F.col("earlier_rest") > 0))
+    by_size = (F.col("earlier_size") < F.col("size")) | ((F.col("earlier_size") == F.col("size")) & in_order)
+    pairs = _sharing_a_word(postings, shorter, percent).where(by_size & _may_match(percent) & later_is_open)
+    opposite = {name: f"earlier_{name}" for name in _POSTING} | {f"earlier_{name}": name for name in _POSTING}
+    ordered = {name: F.when(in_order, F.col(name)).otherwise(F.col(other)) for name, other in opposite.items()}
+    return with_costly_columns(pairs, **ordered)
+
+
+def _sharing_a_word(postings: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """Postings beside the ``others`` of their word, as ``earlier_`` columns, if enough words follow it in both."""
+    own = [F.col(f"own.{name}") for name in _POSTING]
+    renamed = [F.col(f"other.{name}").alias(f"earlier_{name}") for name in _POSTING]
+    pairs = postings.alias("own").join(others.alias("other"), F.col("own.token") == F.col("other.token"))
+    overlap = F.least(F.abs("rest"), F.abs("earlier_rest")).cast("long")
+    sizes = F.col("size").cast("long") + F.col("earlier_size")
+    return pairs.select(*own, *renamed).where((100 + percent) * overlap >= percent * sizes)
+
+
+def _precedes(line: list[str], other: list[str]) -> Column:
+    (doc_id, line_no), (other_doc_id, other_line_no) = map(F.col, line), map(F.col, other)
+    return (doc_id < other_doc_id) | ((doc_id == other_doc_id) & (line_no < other_line_no))
+
+
+def _bitmap_distance() -> Column:
+    """Each bit that differs stands for a word that only one of two lines has."""
+    all_bits, high_bits = (F.col(bits).bitwiseXOR(F.col(f"earlier_{bits}")) for bits in ("all_bits", "high_bits"))
+    return F.bit_count(high_bits) + F.bit_count(all_bits.bitwiseXOR(high_bits))
 
-def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
-    """The joined postings whose order, lengths and bitmaps allow a match, with their bitmaps' ``distance``."""
+
+def _may_match(percent: int) -> Column:
+    """Whether the lengths and bitmaps of two lines allow a match."""
     size, other_size = F.col("size").cast("long"), F.col("earlier_size").cast("long")
-    all_bits, high_bits = (F.col(bits).bitwiseXOR(F.col(f"earlier_{bits}")) for bits in ("all_bits", "high_bits"))
-    distance = F.bit_count(high_bits) + F.bit_count(all_bits.bitwiseXOR(high_bits))
     by_length = 100 * F.least(size, other_size) >= percent * F.greatest(size, other_size)
-    # Each bit that differs stands for a word that only one of the lines has.
-    by_bitmap = (100 + percent) * distance <= (100 - percent) * (size + other_size)
-    is_earlier = (F.col("earlier_doc_id") < F.col("doc_id")) | (
-        (F.col("earlier_doc_id") == F.col("doc_id")) & (F.col("earlier_line_no") < F.col("line_no"))
-    )
-    return pairs.where(by_length & by_bitmap & is_earlier).select(*_LINE, *_EARLIER, distance.alias("distance"))
+    return by_length & ((100 + percent) * _bitmap_distance() <= (100 - percent) * (size + other_size))
+
+
+def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
+    """The joined postings whose order, lengths and bitmaps allow a match, with their bitmaps' ``distance``."""
+    possible = pairs.where(_may_match(percent) & _precedes(_EARLIER, _LINE))
+    return possible.select(*_LINE, *_EARLIER, _bitmap_distance().alias("distance"))
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:

@@ -67,6 +67,22 @@ def test_near_copies_meet_a_leader_although_their_edits_are_common_words(spark):
     assert rows_of(pairs, "doc_id", "earlier_doc_id") == [(n, 0) for n in range(10)]
 
 
+def test_the_later_line_is_found_whether_it_is_the_shorter_or_the_longer(spark):
+    # Ten words hold eight, and the first shared one is the last of the longer line's prefix.
+    rows = [
+        (1, 10, [10, 11, 12], None),
+        (2, 8, [12, 13], None),
+        (3, 8, [22, 23], True),
+        (4, 10, [20, 21, 22], None),
+        (5, 8, [32, 33], None),
+        (6, 10, [30, 31, 32], True),
+    ]
+    lines = spark.createDataFrame(rows, "doc_id long, size int, prefix array<long>, settled boolean")
+    lines = lines.selectExpr("*", "0 AS line_no", "0L AS all_bits", "0L AS high_bits")
+    pairs = line_dedup._candidates(line_dedup._prefix_join(lines, 80), 80)
+    assert rows_of(pairs, "doc_id", "earlier_doc_id") == [(2, 1), (4, 3)]
+
+
 def test_an_empty_table_stays_empty(no_documents):
     assert line_dedup.dedup_lines(no_documents).collect() == []
 
