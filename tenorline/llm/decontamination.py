@@ -4,11 +4,16 @@ Rare n-grams of the items are the seeds. Where one occurs in a document, the pas
 aligned with the item by Smith-Waterman over words, which tolerates replaced, added and missing ones.
 An n-gram is rare if the counts of its words in the whole corpus say that it hardly occurs by chance.
 Its own count would not do: the items that leaked most would lose their seeds.
+
+A seed leads to every item that holds it, however many do. Two shortcuts that change no result keep
+this cheap: a passage with too few of the item's words to reach the points needed is not aligned, and
+items that have the same words in common with a passage share one alignment.
 """
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache, reduce
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -17,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.llm.documents import keyed_texts, map_slices, text_of
-from tenorline.llm.words import Words, distinct, lookup, ranges
+from tenorline.llm.words import Words, distinct, lookup, mix, offsets, ranges
 from tenorline.runtime import spread
 
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -30,11 +35,11 @@ BLOCK_BYTES = 8 << 20
 
 # An n-gram is rare up to this chance per word of text, or if it is not expected twice in the whole corpus.
 _MAX_CHANCE = 1e-7
-# An n-gram that more items share belongs to their template, and is no sign of any one of them.
-_MAX_ITEMS_PER_SEED = 8
 # Every item keeps at least this share of its n-grams, the rarest, so that none goes unsearched.
 _MIN_SEED_SHARE = 0.25
 _FILTER_BITS = 24
+# Items take turns with about this many words of passages, so that widely shared seeds fit in memory.
+_TURN_WORDS = 1 << 19
 
 _LEAKS = "doc_id long, item_no long, score double, start long, end long"
 
@@ -47,7 +52,8 @@ def find_leaks(
     Words are runs of letters and digits in lower case. ``score`` is the best alignment's share of
     the points of an exact copy, and ``start`` and ``end`` are its code points in the text; of equal
     alignments, the first. A copy has ``min_score`` or more, within the limits of
-    ``MIN_MATCHED_WORDS`` and ``ENOUGH_MATCHED_WORDS``. The corpus is not shuffled.
+    ``MIN_MATCHED_WORDS`` and ``ENOUGH_MATCHED_WORDS``. The corpus is not shuffled. Words that
+    several items share count for each of them, be they a reading passage or a long instruction.
 
     Null and empty texts, and items shorter than a seed, match nothing. Texts of any length are
     searched in whole. Repeated items count once, and an item without an id is reported with a null.
@@ -86,14 +92,13 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
 
 @dataclass(frozen=True)
 class _Block:
-    """Some items' ``words``, which begin at ``first``, and their sorted ``seeds`` with the item and place of each."""
+    """Some items' ``words``, which begin at ``first``, and their sorted ``seeds``, once for each item."""
 
     numbers: np.ndarray
     words: np.ndarray
     first: np.ndarray
     seeds: np.ndarray
     seed_items: np.ndarray
-    seed_places: np.ndarray
 
 
 class _Finder:
@@ -156,16 +161,12 @@ def _seeded(numbers: np.ndarray, items: list[str], texts: DataFrame, seed_words:
     places, hashes = words.ngrams(seed_words)
     owners = words.owners[places]
     chances = np.prod([shares[places + step] for step in range(seed_words)], axis=0)
-    held = np.sort(np.unique(np.stack([hashes, owners.astype(np.uint64)]), axis=1)[0])
-    in_template = np.searchsorted(held, hashes, "right") - np.searchsorted(held, hashes) > _MAX_ITEMS_PER_SEED
     ranks = np.empty(len(places), np.int64)
-    ranks[np.lexsort((chances, in_template, owners))] = np.arange(len(places)) - np.searchsorted(owners, owners)
-    own_ngrams = np.bincount(owners[~in_template], minlength=len(items))[owners]
-    among_rarest = ranks < _MIN_SEED_SHARE * np.where(own_ngrams, own_ngrams, words.counts[owners])
-    chosen = np.flatnonzero((chances <= max(_MAX_CHANCE, 1 / (total + 1))) & ~in_template | among_rarest)
-    chosen = chosen[np.argsort(hashes[chosen], kind="stable")]
-    seed_places = places[chosen] - words.first[owners[chosen]]
-    return _Block(numbers, words.hashes, words.first, hashes[chosen], owners[chosen], seed_places)
+    ranks[np.lexsort((chances, owners))] = np.arange(len(places)) - np.searchsorted(owners, owners)
+    among_rarest = ranks < _MIN_SEED_SHARE * np.bincount(owners)[owners]
+    chosen = (chances <= max(_MAX_CHANCE, 1 / (total + 1))) | among_rarest
+    seeds, seed_items = np.unique(np.stack([hashes[chosen], owners[chosen].astype(np.uint64)]), axis=1)
+    return _Block(numbers, words.hashes, words.first, seeds, seed_items.astype(np.int64))
 
 
 def _search(texts: DataFrame, block: _Block, seed_words: int, min_score: float) -> DataFrame:
@@ -173,44 +174,84 @@ def _search(texts: DataFrame, block: _Block, seed_words: int, min_score: float)
 
     def work(slices: Iterator[pa.RecordBatch]) -> Iterator[Mapping[str, Any]]:
         block = _Block(**shared.value)
+        lengths = np.diff(block.first)
+        enough = np.minimum(lengths, ENOUGH_MATCHED_WORDS)
+        needed = MATCH * np.minimum(np.maximum(min_score * lengths, MIN_MATCHED_WORDS), enough)
         finder = _Finder(block.seeds)
-
-        @lru_cache(maxsize=4096)
-        def aligned(number: int, passage_bytes: bytes) -> tuple[float, int, int] | None:
-            item = block.words[block.first[number] : block.first[number + 1]]
-            passage = np.frombuffer(passage_bytes, np.uint64)
-            needed = min(max(min_score * len(item), MIN_MATCHED_WORDS), ENOUGH_MATCHED_WORDS, len(item))
-            points, item_end, end = smith_waterman(item, passage)
-            if points < MATCH * needed:
-                return None
-            length = smith_waterman(item[:item_end][::-1], passage[:end][::-1])[2]
-            return points / (MATCH * len(item)), end - length, end
+        item_words = _Finder(distinct(_of_item(block.words, np.repeat(np.arange(len(lengths)), lengths))))
+        aligned = lru_cache(maxsize=4096)(_aligned)
 
         for batch in slices:
-            words, doc_ids, leaks = Words.normalised(batch["text"].to_pylist()), batch["doc_id"].to_pylist(), []
-            for text, item, first, end in _passages(words, block, finder, seed_words):
-                if copy := aligned(item, words.hashes[first:end].tobytes()):
-                    places = np.array([words.starts[first + copy[1]], words.ends[first + copy[2] - 1]])
-                    leaks.append((doc_ids[text], block.numbers[item], copy[0], *(places - words.text_starts[text])))
-            if leaks:
-                yield dict(zip(("doc_id", "item_no", "score", "start", "end"), zip(*leaks)))
+            words, doc_ids = Words.normalised(batch["text"].to_pylist()), batch["doc_id"].to_pylist()
+            for passages in _passages(words, block, finder, seed_words):
+                promising, leaks = _most_points(words, passages, item_words) >= needed[passages[:, 1]], []
+                for text, item, first, end in passages[promising].tolist():
+                    wording, passage = block.words[block.first[item] : block.first[item + 1]], words.hashes[first:end]
+                    skipped, common = _in_common(passage, wording, blank=0)
+                    points, start, stop = aligned(_in_common(wording, passage, blank=1)[1], common)
+                    if points >= needed[item]:
+                        first += skipped
+                        places = np.array([words.starts[first + start], words.ends[first + stop - 1]])
+                        score = points / (MATCH * len(wording))
+                        leaks.append((doc_ids[text], block.numbers[item], score, *(places - words.text_starts[text])))
+                if leaks:
+                    yield dict(zip(("doc_id", "item_no", "score", "start", "end"), zip(*leaks)))
 
     return map_slices(texts, work, _LEAKS)
 
 
-def _passages(words: Words, block: _Block, finder: _Finder, seed_words: int) -> Iterator[list[int]]:
-    """The text, the item and the range of words of every passage in which seeds suggest a copy."""
+def _passages(words: Words, block: _Block, finder: _Finder, seed_words: int) -> Iterator[np.ndarray]:
+    """Rows of the text, the item and the range of words of every passage around seeds, some items at a time."""
     places, hashes = words.ngrams(seed_words)
     found, first_seeds = finder.find(hashes)
-    repeats = np.searchsorted(block.seeds, hashes[found], "right") - first_seeds
-    seeds, places = ranges(first_seeds, repeats), np.repeat(places[found], repeats)
-    texts, items = words.owners[places], block.seed_items[seeds]
-    lengths = np.diff(block.first)[items]
-    # Where the item would begin without edits; half its length on each side leaves room for added words.
-    begins = places - block.seed_places[seeds]
-    firsts = np.maximum(begins - lengths // 2 - 1, words.first[texts])
-    ends = np.minimum(begins + lengths + lengths // 2 + 1, words.first[texts + 1])
-    texts, items, firsts, ends = (column[np.lexsort((begins, items, texts))] for column in (texts, items, firsts, ends))
-    opens = np.ones(len(texts), bool)
-    opens[1:] = (texts[1:] != texts[:-1]) | (items[1:] != items[:-1]) | (firsts[1:] >= ends[:-1])
-    return iter(np.column_stack([texts[opens], items[opens], firsts[opens], ends[np.roll(opens, -1)]]).tolist())
+    places = places[found[np.argsort(first_seeds)]]
+    met, counts = np.unique(first_seeds, return_counts=True)
+    holders = np.searchsorted(block.seeds, block.seeds[met], "right") - met
+    # A row for each seed that was met and each item that holds it, with the seed's run of ``places``.
+    held = block.seed_items[ranges(met, holders)]
+    runs = np.repeat(np.column_stack([offsets(counts)[:-1], counts]), holders, axis=0)[np.argsort(held)]
+    held.sort()
+    # The seed may lie anywhere in the item; half its length more on each side leaves room for added words.
+    reaches = np.diff(block.first) * 3 // 2 + 1
+    turns = offsets(2 * reaches[held] * runs[:, 1])[np.searchsorted(held, held)] // _TURN_WORDS
+    for low, high in pairwise([*np.flatnonzero(np.diff(turns, prepend=-1)), len(held)]):
+        hits, items = places[ranges(*runs[low:high].T)], np.repeat(held[low:high], runs[low:high, 1])
+        order = np.lexsort((hits, items))
+        hits, items = hits[order], items[order]
+        texts = words.owners[hits]
+        firsts = np.maximum(hits - reaches[items], words.first[texts])
+        ends = np.minimum(hits + reaches[items], words.first[texts + 1])
+        opens = np.ones(len(texts), bool)
+        opens[1:] = (items[1:] != items[:-1]) | (firsts[1:] >= ends[:-1])
+        yield np.column_stack([texts[opens], items[opens], firsts[opens], ends[np.roll(opens, -1)]])
+
+
+def _of_item(hashes: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """A hash of each word together with its item."""
+    return mix(hashes + items.astype(np.uint64))
+
+
+def _most_points(words: Words, passages: np.ndarray, item_words: _Finder) -> np.ndarray:
+    """Points that no alignment in a passage exceeds: those of its best run if all the item's words matched."""
+    _, items, firsts, ends = passages.T
+    lengths = ends - firsts
+    gains = np.full(lengths.sum(), max(MISMATCH, GAP))
+    gains[item_words.find(_of_item(words.hashes[ranges(firsts, lengths)], np.repeat(items, lengths)))[0]] = MATCH
+    # Each passage begins below all sums before it, so that the running minimum starts afresh.
+    sums = np.cumsum(gains) - np.repeat((MATCH - min(MISMATCH, GAP)) * offsets(lengths)[:-1], lengths)
+    return np.maximum.reduceat(sums - np.minimum.accumulate(sums - gains), offsets(lengths)[:-1])
+
+
+def _in_common(words: np.ndarray, other: np.ndarray, blank: int) -> tuple[int, bytes]:
+    """The place of the first of ``words`` that ``other`` has, and all up to the last such, the rest as ``blank``."""
+    found = lookup(np.sort(other), words)[0]
+    kept = np.full(found[-1] + 1 - found[0], blank, np.uint64)
+    kept[found - found[0]] = words[found]
+    return found[0], kept.tobytes()
+
+
+def _aligned(item_bytes: bytes, passage_bytes: bytes) -> tuple[int, int, int]:
+    """The points of the best alignment and its range of words in the passage."""
+    item, passage = np.frombuffer(item_bytes, np.uint64), np.frombuffer(passage_bytes, np.uint64)
+    points, item_end, end = smith_waterman(item, passage)
+    return points, end - smith_waterman(item[:item_end][::-1], passage[:end][::-1])[2], end

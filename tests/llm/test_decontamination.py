@@ -1,6 +1,7 @@
 """Seeded alignment against the textbook recurrence, and against planted copies."""
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -58,6 +59,31 @@ def test_an_item_in_most_documents_is_still_found_and_a_shared_instruction_is_no
     assert sorted(rows_of(leaks, "doc_id", "item_id")) == [(n, 3) for n in range(200)]
 
 
+@pytest.mark.parametrize(("n_items", "block_bytes"), [(9, 1500), (9, 1 << 20), (600, 1 << 20)])
+def test_a_passage_is_a_leak_of_every_item_that_holds_it(spark, n_items, block_bytes):
+    passage, before = prose(50, 60), prose(51, 40)
+    items = [(n, f"{passage} {prose(2000 + n, 10)}") for n in range(n_items)]
+    rows = [(n, f"{before} {passage} unrelated{n}") for n in range(3)] + [(3, items[4][1]), (4, prose(52, 300))]
+    benchmark = table(spark, items, BENCHMARK)
+    leaks = decontamination.find_leaks(documents(spark, rows, 1), benchmark, block_bytes=block_bytes).collect()
+    start, whole = len(before) + 1, {row.item_id: row.score for row in leaks if row.doc_id == 3}
+    assert sorted(tuple(row) for row in leaks if row.doc_id != 3) == [
+        (n, item, 60 / 70, start, start + len(passage)) for n in range(3) for item in range(n_items)
+    ]
+    assert whole == {n: textbook(text.split(), items[4][1].split()) / (MATCH * 70) for n, text in items}
+
+
+def test_short_and_edited_copies_of_a_shared_passage_are_leaks(spark):
+    short, long = prose(60, 10), prose(61, 60)
+    items = [(n, f"{prose(3000 + n, 3 + n % 5)} {short if n < 12 else long}") for n in range(24)]
+    rows = [(0, f"{prose(62, 40)} {short} {prose(63, 40)}"), (1, f"{prose(64, 40)} {edited(long, 1, 12)}")]
+    leaks = decontamination.find_leaks(documents(spark, rows), table(spark, items, BENCHMARK))
+    assert sorted(rows_of(leaks, "doc_id", "item_id", "score")) == [
+        (n // 12, n, textbook(item.split(), rows[n // 12][1].replace(".", " ").split()) / (MATCH * len(item.split())))
+        for n, item in items
+    ]
+
+
 def test_spans_ties_and_odd_rows(spark):
     shouted = ITEMS[0].upper().replace(" ", ", ")
     rows = [(1, f"🙂 {shouted}! {prose(1, 200)} {ITEMS[0]}"), (2, f"{prose(2, 30_000)} {ITEMS[1]}"), *odd_rows()]
