@@ -7,7 +7,7 @@
 ``licenses``          license notices, by MinHash bands over text windows
 ``line_dedup``        removal of repeated and nearly repeated lines, by an exact similarity join
 ``jaccard_join``      groups of near-duplicate documents, by a token-group matrix
-``decontamination``   copies of benchmark items, by rare seeds and local alignment
+``decontamination``   copies of benchmark items, by n-gram seeds and local alignment
 ``packing``           fixed-length training sequences, by best-two-fit
 ``token_files``       token ids on disk, compressed with a shared dictionary
 

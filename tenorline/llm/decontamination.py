@@ -1,9 +1,8 @@
 """Copies of benchmark items in training text, edited or paraphrased ones too, by seed and extend.
 
-Rare n-grams of the items are the seeds. Where one occurs in a document, the passage around it is
+Every n-gram of the items is a seed. Where one occurs in a document, the passage around it is
 aligned with the item by Smith-Waterman over words, which tolerates replaced, added and missing ones.
-An n-gram is rare if the counts of its words in the whole corpus say that it hardly occurs by chance.
-Its own count would not do: the items that leaked most would lose their seeds.
+What is found in a document thus depends neither on the rest of the corpus nor on its size.
 
 A seed leads to every item that holds it, however many do. Two shortcuts that change no result keep
 this cheap: a passage with too few of the item's words to reach the points needed is not aligned, and
@@ -30,13 +29,9 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 MIN_MATCHED_WORDS = 8
 # This many are enough, however long the item is, so that a copy of a part of it is found too.
 ENOUGH_MATCHED_WORDS = 13
-# The benchmark is sent to the executors in blocks of about this much text, with two scans for each.
+# The benchmark is sent to the executors in blocks of about this much text, with one scan for each.
 BLOCK_BYTES = 8 << 20
 
-# An n-gram is rare up to this chance per word of text, or if it is not expected twice in the whole corpus.
-_MAX_CHANCE = 1e-7
-# Every item keeps at least this share of its n-grams, the rarest, so that none goes unsearched.
-_MIN_SEED_SHARE = 0.25
 _FILTER_BITS = 24
 # Items take turns with about this many words of passages, so that widely shared seeds fit in memory.
 _TURN_WORDS = 1 << 19
@@ -52,8 +47,9 @@ def find_leaks(
     Words are runs of letters and digits in lower case. ``score`` is the best alignment's share of
     the points of an exact copy, and ``start`` and ``end`` are its code points in the text; of equal
     alignments, the first. A copy has ``min_score`` or more, within the limits of
-    ``MIN_MATCHED_WORDS`` and ``ENOUGH_MATCHED_WORDS``. The corpus is not shuffled. Words that
-    several items share count for each of them, be they a reading passage or a long instruction.
+    ``MIN_MATCHED_WORDS`` and ``ENOUGH_MATCHED_WORDS``, and is found if it keeps ``seed_words`` of the
+    item's words in a row. Words that several items share count for each of them, be they a reading
+    passage or a long instruction. The corpus is not shuffled.
 
     Null and empty texts, and items shorter than a seed, match nothing. Texts of any length are
     searched in whole. Repeated items count once, and an item without an id is reported with a null.
@@ -128,44 +124,17 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, seed_words: int, min_score: f
     for number in range(n_blocks):
         rows = sorted(wordings.where(F.pmod("item_no", F.lit(n_blocks)) == number).collect())
         numbers = np.array([row.item_no for row in rows], np.int64)
-        block = _seeded(numbers, [row.text for row in rows], texts, seed_words)
+        block = _seeded(numbers, [row.text for row in rows], seed_words)
         found.append(_search(texts, block, seed_words, min_score))
     named = reduce(DataFrame.union, found).join(items.select("item_no", "item_id").distinct(), "item_no")
     best = F.max(F.struct("score", (-F.col("start")).alias("early"), "start", "end")).alias("best")
     return named.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*").drop("early")
 
 
-def _word_counts(texts: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, float]:
-    """How often the corpus has each word of a sorted vocabulary, and how many words it has in all."""
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def count(slices: Iterator[pa.RecordBatch]) -> Iterator[Mapping[str, Any]]:
-        finder, counts = _Finder(shared.value), np.zeros(len(shared.value) + 1, np.int64)
-        for batch in slices:
-            hashes = Words.normalised(batch["text"].to_pylist()).hashes
-            counts += np.bincount(finder.find(hashes)[1], minlength=len(counts))
-            counts[-1] += len(hashes)
-        yield {"word": np.flatnonzero(counts), "count": counts[counts > 0]}
-
-    summed = map_slices(texts.select("text"), count, "word long, count long").groupBy("word").sum("count").toArrow()
-    counts = np.zeros(len(vocabulary) + 1)
-    counts[summed.column(0).to_numpy()] = summed.column(1).to_numpy()
-    return counts[:-1], counts[-1]
-
-
-def _seeded(numbers: np.ndarray, items: list[str], texts: DataFrame, seed_words: int) -> _Block:
+def _seeded(numbers: np.ndarray, items: list[str], seed_words: int) -> _Block:
     words = Words.normalised(items)
-    vocabulary = distinct(words.hashes)
-    counts, total = _word_counts(texts, vocabulary)
-    shares = (counts[np.searchsorted(vocabulary, words.hashes)] + 0.5) / (total + 1)
     places, hashes = words.ngrams(seed_words)
-    owners = words.owners[places]
-    chances = np.prod([shares[places + step] for step in range(seed_words)], axis=0)
-    ranks = np.empty(len(places), np.int64)
-    ranks[np.lexsort((chances, owners))] = np.arange(len(places)) - np.searchsorted(owners, owners)
-    among_rarest = ranks < _MIN_SEED_SHARE * np.bincount(owners)[owners]
-    chosen = (chances <= max(_MAX_CHANCE, 1 / (total + 1))) | among_rarest
-    seeds, seed_items = np.unique(np.stack([hashes[chosen], owners[chosen].astype(np.uint64)]), axis=1)
+    seeds, seed_items = np.unique(np.stack([hashes, words.owners[places].astype(np.uint64)]), axis=1)
     return _Block(numbers, words.hashes, words.first, seeds, seed_items.astype(np.int64))
 
 

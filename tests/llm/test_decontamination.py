@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tenorline.llm import decontamination
 from tenorline.llm.decontamination import GAP, MATCH, MISMATCH
-from tests.llm.samples import by_id, documents, edited, odd_rows, prose
+from tests.llm.samples import VOCABULARY, by_id, documents, edited, odd_rows, prose
 from tests.support import rows_of, table
 
 BENCHMARK = "item_id long, text string"
@@ -84,6 +84,18 @@ def test_short_and_edited_copies_of_a_shared_passage_are_leaks(spark):
     ]
 
 
+@pytest.mark.parametrize("n_others", [0, 40])
+def test_copies_of_common_words_are_found_whatever_else_the_corpus_holds(spark, n_others):
+    common = VOCABULARY[:20]
+    item = f"{' '.join(common)} {prose(70, 40, VOCABULARY[20:])}"
+    # Made up for the test: a copy with a word put in after every third, so that only single seeds are left.
+    broken = " other ".join(" ".join(common[n : n + 3]) for n in range(0, 18, 3))
+    rows = [(0, f"{prose(71, 500)} {' '.join(common[:13])}"), (1, broken)]
+    rows += [(2 + n, prose(n, 1000, common)) for n in range(n_others)]
+    leaks = decontamination.find_leaks(documents(spark, rows), table(spark, [(1, item)], BENCHMARK))
+    assert sorted(rows_of(leaks, "doc_id", "score")) == [(0, 26 / 120), (1, 31 / 120)]
+
+
 def test_spans_ties_and_odd_rows(spark):
     shouted = ITEMS[0].upper().replace(" ", ", ")
     rows = [(1, f"🙂 {shouted}! {prose(1, 200)} {ITEMS[0]}"), (2, f"{prose(2, 30_000)} {ITEMS[1]}"), *odd_rows()]
