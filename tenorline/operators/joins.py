@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,16 +73,21 @@ class JoinSide:
 
     A small one is broadcast and leaves the other side where it is; left to adaptive execution,
     that side would be shuffled before this one's size is known. A large one gets a salted join.
-    Further ``aggregates`` are taken in the same pass and kept in ``measures``.
+    Further ``aggregates`` are taken in the same pass and kept in ``measures``. The rows are
+    checkpointed, unless ``keep`` stores them elsewhere, such as in a ``Scratch``.
     """
 
-    def __init__(self, rows: DataFrame, max_broadcast_bytes: int | None = None, **aggregates: Column):
+    def __init__(
+        self,
+        rows: DataFrame,
+        max_broadcast_bytes: int | None = None,
+        keep: Callable[[DataFrame], DataFrame] = checkpoint,
+        **aggregates: Column,
+    ):
         texts = [field.name for field in rows.schema.fields if isinstance(field.dataType, StringType)]
         lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name in texts]
         row_bytes = sum(lengths, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)))
-        self.rows, self.measures = measured(
-            checkpoint, rows, count=F.count("*"), bytes=F.sum(row_bytes), **aggregates
-        )
+        self.rows, self.measures = measured(keep, rows, count=F.count("*"), bytes=F.sum(row_bytes), **aggregates)
         self.count = self.measures["count"]
         limit = MAX_BROADCAST_BYTES if max_broadcast_bytes is None else max_broadcast_bytes
         self.is_small = (self.measures["bytes"] or 0) <= limit

@@ -23,7 +23,7 @@ SERIES_POINTS = 100_000
 EXPORT_SIZE = 10_000
 
 # With the time, these make up a tag row's key, so that every order below is total.
-_TIE_BREAKERS = ("tag", "userid", "tweetid", "sentence_line")
+TIE_BREAKERS = ("tag", "userid", "tweetid", "sentence_line")
 
 
 def total_hits(hits: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def time_histograms(hits: DataFrame, layouts: Mapping[str, tuple[TimeRange, Span
         instants.select(F.posexplode(F.array(*numbers)).alias("layout", "bucket"), "hits")
         .where(F.col("bucket").isNotNull())
     )
-    sizes = F.lit([_bucket_count(period, gap) for period, gap in chosen])
+    sizes = F.lit([bucket_count(period, gap) for period, gap in chosen])
     empty = (
         hits.sparkSession.range(1, numPartitions=1)
         .select(F.posexplode(sizes).alias("layout", "size"))
@@ -153,7 +153,7 @@ def extreme_tags(hits: DataFrame, k: int = TAG_LIST_SIZE) -> DataFrame:
 
 def result_order(sort: str = "datetime", descending: bool = True) -> list[Column | str]:
     """The result table's order: one chosen column, then the rest of the key."""
-    rest = [name for name in ("datetime", *_TIE_BREAKERS) if name != sort]
+    rest = [name for name in ("datetime", *TIE_BREAKERS) if name != sort]
     return [F.desc(sort) if descending else F.asc(sort), *rest]
 
 
@@ -203,16 +203,20 @@ def value_series(hits: DataFrame, points: int = SERIES_POINTS) -> DataFrame:
     return _series(hits.where(F.col("datetime") < F.lit(end)), points, last.so_far)
 
 
-def all_panels(hits: DataFrame, period: TimeRange, gap: str | None = HISTOGRAM_GAP) -> DataFrame:
+def all_panels(
+    hits: DataFrame, period: TimeRange, gap: str | None = HISTOGRAM_GAP, are_stored: bool = False
+) -> DataFrame:
     """The seven panels of the hits in ``period`` as one table, in which ``panel`` names each row's.
 
-    The hits are resolved once. One pass over them gives the five panels that count, and shows which
-    buckets hold the oldest and the newest rows; only those are read for the other two.
+    One pass over the hits gives the five panels that count, and shows which buckets hold the oldest
+    and the newest rows; only those are read for the other two. Hits that ``are_stored`` are read in
+    place, and any others are first computed once.
     """
     width = period.auto_gap() if gap is None else Span.of(gap)
-    buckets = _bucket_count(period, width)
+    buckets = bucket_count(period, width)
     with Scratch(hits.sparkSession, "panels") as scratch:
-        hits = scratch.table(hits.where(period.holds(F.col("datetime"))))
+        hits = hits.where(period.holds(F.col("datetime")))
+        hits = hits if are_stored else scratch.table(hits)
         # A hit on the period's last instant is in no bucket, and is counted as one more after them all.
         bucket = F.coalesce(_bucket_number(F.col("datetime"), period, width), F.lit(buckets))
         counts = scratch.table(
@@ -230,18 +234,17 @@ def all_panels(hits: DataFrame, period: TimeRange, gap: str | None = HISTOGRAM_G
         early = hits.where(F.col("datetime") < F.lit(width.after(period.start, oldest)))
         late = hits.where(F.col("datetime") >= F.lit(min(width.after(period.start, len(sizes) - newest), period.end)))
         series = _series(early, SERIES_POINTS, sum(sizes[:oldest]))
-        return checkpoint(_as_panels(counts, sizes, series, result_pages(late), period, width))
-
-
-def _series(early: DataFrame, points: int, count: int) -> DataFrame:
-    order = ["datetime", *_TIE_BREAKERS]
-    series = top(narrowed_to_first(early, order, points, count), order, points, rank="point_no")
-    return series.select("point_no", "datetime", "sentiment")
+        return checkpoint(as_panels(counts, sizes, series, result_pages(late), period, width))
 
 
-def _as_panels(
+def as_panels(
     counts: DataFrame, sizes: list[int], series: DataFrame, pages: DataFrame, period: TimeRange, gap: Span
 ) -> DataFrame:
+    """The table of the seven panels, from its parts.
+
+    ``counts`` has the ``hits`` of at least the commonest values of ``location`` and of ``tag``, with
+    the ``mean_sentiment``. ``sizes`` has the hits of each bucket, then those on the period's last instant.
+    """
     one_row = counts.sparkSession.range(1, numPartitions=1)
     histogram = one_row.select(F.posexplode(F.from_json(F.lit(str(sizes[:-1])), "array<long>")).alias("bucket", "hits"))
 
@@ -276,6 +279,21 @@ def _as_panels(
     return union_all(conform(part, schemas.PANELS) for part in parts)
 
 
+def bucket_count(period: TimeRange, gap: Span) -> int:
+    if not gap.months:
+        return max(-((period.start - period.end) // timedelta(seconds=gap.seconds)), 0)
+    count = 0
+    while gap.after(period.start, count) < period.end:
+        count += 1
+    return count
+
+
+def _series(early: DataFrame, points: int, count: int) -> DataFrame:
+    order = ["datetime", *TIE_BREAKERS]
+    series = top(narrowed_to_first(early, order, points, count), order, points, rank="point_no")
+    return series.select("point_no", "datetime", "sentiment")
+
+
 def _value_counts(hits: DataFrame, field: str, exclude: Sequence[str]) -> DataFrame:
     if exclude:
         hits = hits.where(F.col(field).isNull() | ~F.col(field).isin(list(exclude)))
@@ -291,15 +309,6 @@ def _covering(periods) -> TimeRange:
     return TimeRange(min(p.start for p in periods), max(p.end for p in periods))
 
 
-def _bucket_count(period: TimeRange, gap: Span) -> int:
-    if not gap.months:
-        return max(-((period.start - period.end) // timedelta(seconds=gap.seconds)), 0)
-    count = 0
-    while gap.after(period.start, count) < period.end:
-        count += 1
-    return count
-
-
 def _bucket_number(time: Column, period: TimeRange, gap: Span) -> Column:
     """The number of the bucket that holds ``time``, or null if none does."""
     start = F.lit(period.start)

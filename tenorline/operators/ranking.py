@@ -1,13 +1,18 @@
 """Top-k lists that never sort a whole input or a whole group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenorline.runtime import save_table
+
 Order = Sequence[Column | str]
 
 _SAMPLE_STEP = 100
+# An increasing id holds a row's place in its task in so many bits, and the task's number above them.
+_PLACE_BITS = 33
 
 
 def top(rows: DataFrame, order: Order, k: int, rank: str = "rank_no") -> DataFrame:
@@ -19,6 +24,21 @@ def top(rows: DataFrame, order: Order, k: int, rank: str = "rank_no") -> DataFra
     return first.select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*")
 
 
+def numbered(
+    rows: DataFrame, order: Order, rank: str = "row_no", keep: Callable[[DataFrame], DataFrame] = save_table
+) -> DataFrame:
+    """All rows, however many, numbered from 1 in ``order`` in a new first column.
+
+    Each task sorts and numbers one range, which ``keep`` stores. Only the sizes of the ranges are collected.
+    """
+    placed = keep(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    task = F.shiftright("_place", _PLACE_BITS).cast("int")
+    sizes = dict(placed.groupBy(task).count().collect())
+    firsts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1))
+    first = F.get(F.from_json(F.lit(str(firsts)), "array<long>"), task)
+    return placed.select((first + F.col("_place") % (1 << _PLACE_BITS)).alias(rank), *rows.columns)
+
+
 def narrowed_to_first(rows: DataFrame, key: Sequence[str], k: int, count: int) -> DataFrame:
     """Some of the ``count`` rows that include the first ``k`` by their unique ``key``, about twice as many.
 

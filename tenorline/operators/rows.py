@@ -1,6 +1,6 @@
 """From scored posts to the rows of the sentence table and the tag table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorline import schemas
@@ -8,12 +8,12 @@ from tenorline.functions.text import tag_words
 from tenorline.operators.posts import POST_FIELDS
 
 
-def sentence_rows(scored_posts: DataFrame) -> DataFrame:
-    """One row per distinct sentence of a post, neutral ones too.
+def sentence_rows(scored_posts: DataFrame, *keep: Column | str) -> DataFrame:
+    """One row per distinct sentence of a post, neutral ones too, with the post's columns ``keep``.
 
     ``sentiment`` is the stored 32-bit value; the unrounded ``score`` stays for the next step.
     """
-    rows = scored_posts.select(*POST_FIELDS, "version", F.inline(F.array_distinct("sentences")))
+    rows = scored_posts.select(*POST_FIELDS, "version", *keep, F.inline(F.array_distinct("sentences")))
     return rows.withColumn("sentiment", F.col("score").cast("float"))
 
 
@@ -24,7 +24,7 @@ def with_tag_counts(sentences: DataFrame, tags: DataFrame) -> DataFrame:
     return sentences.join(counts.withColumnRenamed("count", "tag_rows"), key, "left").fillna(0, ["tag_rows"])
 
 
-def tag_rows(sentences: DataFrame) -> DataFrame:
+def tag_rows(sentences: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per distinct tag of each sentence that is not neutral, with that sentence's score.
 
     Takes fresh sentence rows or stored ones. Author, time and place are copied to every tag, so
@@ -40,4 +40,5 @@ def tag_rows(sentences: DataFrame) -> DataFrame:
         "location",
         "sentiment",
         *({"version"} & set(sentences.columns)),
+        *keep,
     )

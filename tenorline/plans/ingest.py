@@ -17,7 +17,9 @@ from tenorline.sources.snapshots import Snapshots
 from tenorline.sources.store import DEFAULT_NAMESPACE, Store
 from tenorline.streaming.consumer import LineConsumer, stream_lines
 from tenorline.streaming.drill import ingest_with_one_stop
+from tenorline.streaming.ledger import Ledger
 from tenorline.streaming.line_views import ArrivalCounts
+from tenorline.streaming.replay import replay_in_batches
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +69,7 @@ def quarantine_lines(
 
 def upsert_sentences(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge the scored lines into the existing sentence table, where the last write per key wins."""
-    data, store = Dataset(spark, data_dir), Store(spark, out or scratch_folder(spark, "store"))
+    data, store = Dataset(spark, data_dir), Store(spark, out or scratch_folder(spark, "store"), keep_retired=0)
     store.sentences.replace(data.sentences.read())
     LineConsumer(store).write_sentences(_scored_posts(data))
     store.sentences.compact()
@@ -76,7 +78,7 @@ def upsert_sentences(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def upsert_tags(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge the tags of the scored lines into the existing tag table. No tag is ever deleted."""
-    data, store = Dataset(spark, data_dir), Store(spark, out or scratch_folder(spark, "store"))
+    data, store = Dataset(spark, data_dir), Store(spark, out or scratch_folder(spark, "store"), keep_retired=0)
     store.tags.replace(data.tags.read())
     LineConsumer(store).write_tags(_scored_posts(data))
     store.tags.compact()
@@ -97,6 +99,22 @@ def ingest_batch_counts(spark: SparkSession, data_dir: str, seconds: int = 10, o
     return monitor.read()
 
 
+def ingest_with_ledger(
+    spark: SparkSession, data_dir: str, batches: int = 6, max_growth: float = 0.5, out: str | None = None
+) -> DataFrame:
+    """Stream the lines into the existing tables in equal batches; returns what each batch did to each table.
+
+    Both tables are declared to SQL once, before the stream. Replaced rows are compacted away whenever
+    the upserts reach ``max_growth`` of the days that they touch, and their files are removed.
+    """
+    data, out = Dataset(spark, data_dir), out or scratch_folder(spark, "ledger")
+    store = Store(spark, f"{out}/store", keep_retired=0).load_once(data.sentences.read(), data.tags.read())
+    ledger = Ledger(store, store.register_views())
+    consumer = LineConsumer(store, views=[ledger], max_growth=max_growth)
+    replay_in_batches(consumer, data.scored_lines.read(), f"{out}/landing", batches)
+    return ledger.read()
+
+
 def ingest_into_namespaces(
     spark: SparkSession,
     data_dir: str,
@@ -110,14 +128,15 @@ def ingest_into_namespaces(
     data, root = Dataset(spark, data_dir), out or scratch_folder(spark, "store")
     stores = [Store(spark, root, namespace) for namespace in namespaces]
     stores[0].load_once(data.sentences.read(), data.tags.read())
+    names = [store.register_views() for store in stores]
     run_together(
         spark, *[lambda store=store: LineConsumer(store).catch_up(data.scored_lines.stream()) for store in stores]
     )
 
     return union_all(
         _table_summary(spark, store.namespace, table, view)
-        for store in stores
-        for table, view in store.register_views().items()
+        for store, views in zip(stores, names)
+        for table, view in views.items()
     )
 
 

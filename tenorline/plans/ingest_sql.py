@@ -1,6 +1,6 @@
 """The results of the jobs in ``ingest``, stated in DuckDB SQL."""
 
-from tenorline.plans.shared_sql import LINES, MERGED_SENTENCES, MERGED_TAGS, STORED_SENTENCES
+from tenorline.plans.shared_sql import LINES, MERGED_SENTENCES, MERGED_TAGS, STORED_SENTENCES, STORED_TAGS, batched
 
 LINE_ITEMS = f"""WITH {LINES}
 SELECT line_no, tweet_id, user_id, datetime, location, reply_to, mentions, retweet, sentence_line, sentence, score
@@ -34,6 +34,26 @@ FROM (SELECT received_at, if(reason IS NULL, 'good', 'bad') AS kind FROM lines U
 GROUP BY ALL"""
 
 
+def _entries(table: str, rows: str, key: str, stored: str) -> str:
+    return f"""
+    SELECT batch_no, '{table}' AS table_name, line_count, rejected,
+           count(*) FILTER (is_new) AS inserted, count(*) FILTER (NOT is_new) AS replaced,
+           (SELECT count(*) FROM ({stored})) + sum(inserted) OVER (ORDER BY batch_no)::BIGINT AS row_count
+    FROM (SELECT batch_no, count(*) AS line_count, count(reason) AS rejected
+          FROM lines JOIN batches USING (line_no) GROUP BY batch_no)
+    LEFT JOIN (
+        SELECT batch_no, batch_no = min(batch_no) OVER (PARTITION BY {key}) AS is_new
+        FROM (SELECT batch_no, {key} FROM {rows} JOIN batches USING (line_no) UNION SELECT -1, {key} FROM ({stored})))
+    USING (batch_no) GROUP BY batch_no, line_count, rejected"""
+
+
+_SENTENCE_KEY = "user_id, tweet_id, datetime, sentence_line"
+_RENAMED_TAGS = f"SELECT *, userid AS user_id, tweetid AS tweet_id FROM ({STORED_TAGS})"
+LEDGER_ENTRIES = f"""WITH {LINES}, {batched(6)}
+{_entries("sentences", "items", _SENTENCE_KEY, STORED_SENTENCES)} UNION ALL
+{_entries("tags", "item_tags", f"tag, {_SENTENCE_KEY}", _RENAMED_TAGS)}"""
+
+
 def _size(namespace: str, table: str, post: str, rows: str) -> str:
     return f"""
     SELECT '{namespace}' AS namespace_name, '{table}' AS table_name, count(*) AS row_count,

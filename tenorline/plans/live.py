@@ -7,19 +7,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenorline.plans.defaults import LOCATION, SPAN, TAG, WATCHED_TAGS
+from tenorline.plans.defaults import LOCATION, SPAN, TAG, WATCHED_SEARCH, WATCHED_TAGS
 from tenorline.runtime import scratch_folder
 from tenorline.sources.dataset import Dataset
 from tenorline.sources.graph_store import GraphStore
 from tenorline.sources.store import DEFAULT_NAMESPACE, Store
-from tenorline.streaming.line_views import LiveGraph, LiveHistogram, LivePanels, LiveRanking, PostingBursts
+from tenorline.streaming.consumer import LineConsumer
+from tenorline.streaming.line_views import LiveGraph, LiveRanking, PostingBursts
+from tenorline.streaming.live_histogram import LiveHistogram
+from tenorline.streaming.live_panels import LivePanels
+from tenorline.streaming.replay import replay_in_batches
 from tenorline.streaming.tag_views import FrequentTags, SlidingSentiment
 
 
 def live_panels(spark: SparkSession, data_dir: str, span: str = SPAN, out: str | None = None) -> DataFrame:
     """All seven dashboard panels, over a time range that moves with the arriving lines."""
-    view = LivePanels(Store(spark, out or scratch_folder(spark, "store")), span)
-    view.catch_up(Dataset(spark, data_dir).scored_lines.stream())
+    store = Store(spark, out or scratch_folder(spark, "store"))
+    view = LivePanels(store, span)
+    LineConsumer(store, views=[view]).catch_up(Dataset(spark, data_dir).scored_lines.stream())
     return view.read()
 
 
@@ -34,14 +39,31 @@ def live_search_panels(
     """The seven panels of a search, over the stored tags and the arriving lines, with buckets that fit the span."""
     data, store = Dataset(spark, data_dir), Store(spark, out or scratch_folder(spark, "store"), namespace)
     view = LivePanels(store.load_once(None, data.tags.read()), span, search_text)
-    view.catch_up(data.scored_lines.stream())
+    LineConsumer(store, views=[view]).catch_up(data.scored_lines.stream())
     return view.read()
 
 
+def replay_live_panels(
+    spark: SparkSession,
+    data_dir: str,
+    batches: int = 4,
+    search_text: str = WATCHED_SEARCH,
+    span: str = SPAN,
+    out: str | None = None,
+) -> DataFrame:
+    """Replay the lines onto the stored tags in equal batches; returns the panels as they stood after each."""
+    data, out = Dataset(spark, data_dir), out or scratch_folder(spark, "replay")
+    store = Store(spark, f"{out}/store").load_once(None, data.tags.read())
+    view = LivePanels(store, span, search_text, keep=None)
+    replay_in_batches(LineConsumer(store, views=[view]), data.scored_lines.read(), f"{out}/landing", batches)
+    return view.history()
+
+
 def live_histogram(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Tag rows per ten minutes. A repeated line counts once, and one over 25 hours late not at all."""
-    view = LiveHistogram(spark, out or scratch_folder(spark, "histogram"))
-    view.catch_up(Dataset(spark, data_dir).scored_lines.stream())
+    store = Store(spark, out or scratch_folder(spark, "store"), keep_retired=1)
+    view = LiveHistogram(store)
+    LineConsumer(store, views=[view]).catch_up(Dataset(spark, data_dir).scored_lines.stream())
     return view.read()
 
 

@@ -2,7 +2,7 @@
 
 from tenorline.plans.dashboard_sql import panels_of_hits
 from tenorline.plans.defaults import LOCATION, TAG
-from tenorline.plans.shared_sql import LINES, MERGED_TAGS, STORED_TAGS, WATCHED, ranked
+from tenorline.plans.shared_sql import AS_TAG_COLUMNS, LINES, MERGED_TAGS, STORED_TAGS, WATCHED, batched, ranked
 
 _TIMELY = "datetime >= received_at - INTERVAL 25 HOUR"
 
@@ -22,6 +22,26 @@ hits AS MATERIALIZED (
     WHERE contains(tag, '{TAG}') OR location = '{LOCATION}')
 {panels_of_hits("1 HOUR")}"""
 
+
+def _panels_after(batch: int) -> str:
+    return f"""SELECT {batch} AS batch_no, * FROM (
+    WITH period AS (
+        SELECT hour - INTERVAL 24 HOUR AS range_start, hour + INTERVAL 1 HOUR AS range_end
+        FROM (SELECT date_trunc('hour', max(received_at)) AS hour FROM lines JOIN batches USING (line_no)
+              WHERE batch_no <= {batch} HAVING max(batch_no) = {batch})),
+    hits AS MATERIALIZED (
+        SELECT writes.* FROM writes JOIN period ON datetime BETWEEN range_start AND range_end WHERE batch_no <= {batch}
+        QUALIFY line_no = max(line_no) OVER (PARTITION BY tag, datetime, userid, tweetid, sentence_line))
+    {panels_of_hits()})"""
+
+
+PANELS_AFTER_EACH_BATCH = f"""WITH {LINES}, {batched(4)},
+writes AS MATERIALIZED (
+    FROM (SELECT {AS_TAG_COLUMNS}, batch_no, line_no::HUGEINT AS line_no FROM item_tags JOIN batches USING (line_no)
+          UNION SELECT *, -1, -(1::HUGEINT << 64) FROM ({STORED_TAGS}))
+    WHERE {WATCHED})
+{" UNION ALL ".join(map(_panels_after, range(4)))}"""
+
 BUCKET_COUNTS = f"""WITH {LINES}
 SELECT time_bucket(INTERVAL 10 MINUTE, datetime) AS bucket_start, count(*) AS hits
 FROM (SELECT DISTINCT tag, datetime, user_id, tweet_id, sentence_line FROM item_tags WHERE {_TIMELY}) GROUP BY ALL"""

@@ -51,6 +51,12 @@ def tagged(rows: str) -> str:
       AND tag NOT IN ('this', 'that', 'than', 'about', 'from')"""
 
 
+def batched(batches: int) -> str:
+    """``batches``: the ``batch_no`` of each line, where the lines come in so many equal batches."""
+    place = "row_number() OVER (ORDER BY line_no) - 1"
+    return f"batches AS (SELECT line_no, ({batches} * ({place}) // count(*) OVER ())::INT AS batch_no FROM lines)"
+
+
 WATCHED = f"tag IN {defaults.WATCHED_TAGS}"
 RANGE_START = "TIMESTAMP '2024-03-13 12:00:00'"
 RANGE_END = "TIMESTAMP '2024-03-14 13:00:00'"

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -35,6 +36,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# For each session and setting that open blocks have changed: the session's own value, then the blocks' values.
+_changed_settings: dict[tuple[int, str], list[str | None]] = {}
+_settings_lock = threading.Lock()
+
 
 def build_session(
     app_name: str = "tenorline",
@@ -179,18 +184,24 @@ def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside the block and restore the session's own afterwards."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply SQL settings inside the block. Blocks may overlap; the last to end restores the session's own."""
+    with _settings_lock:
+        for name, value in settings.items():
+            _changed_settings.setdefault((id(spark), name), [spark.conf.get(name, None)]).append(value)
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _settings_lock:
+            for name, value in settings.items():
+                values = _changed_settings.pop((id(spark), name))
+                del values[values.index(value, 1)]
+                if len(values) > 1:
+                    _changed_settings[id(spark), name] = values
+                if values[-1] is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, values[-1])
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

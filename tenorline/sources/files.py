@@ -1,10 +1,12 @@
 """The few folder operations that Spark's writers lack, on any Hadoop file system."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
 def _open(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -21,6 +23,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(hadoop_path).isFile()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` from its file system's root, with that system's scheme."""
+    system, hadoop_path = _open(spark, path)
+    return system.makeQualified(hadoop_path).toString()
+
+
 def size_of(spark: SparkSession, folder: str) -> int:
     """The bytes of all files under ``folder``."""
     system, hadoop_path = _open(spark, folder)
@@ -41,6 +49,22 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(hadoop_path)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    system, hadoop_path = _open(spark, path)
+    with closing(system.create(hadoop_path, False)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file; none if there is no such file."""
+    system, hadoop_path = _open(spark, path)
+    if not system.exists(hadoop_path):
+        return None
+    with closing(system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished folder its final name, which must be free."""
     system, target_path = _open(spark, target)

@@ -5,21 +5,25 @@ decided by the rows' own values, never by when they were written. So a batch may
 in half by a failure or delivered out of order, and the table comes out the same.
 
 Only partitions with pending upserts pay for that choice and, while the upserts are few, only the
-keys that they touch. All other rows are scanned as they are. ``compact`` settles the pending ones.
+keys that they touch. All other rows are scanned as they are. ``compact`` settles the pending ones;
+in a bucketed table, that shuffles the upserts and none of the stored rows.
 """
 
+import hashlib
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tenorline import schemas
-from tenorline.functions.times import TimeRange, utc_day, utc_month
-from tenorline.operators.keys import greatest_per_key
-from tenorline.sources import files
-from tenorline.sources.snapshots import PartitionedSnapshots, partition_folders, read_folders
+from tenorline.functions.times import TimeRange
+from tenorline.operators.frames import union_all
+from tenorline.operators.joins import JoinSide
+from tenorline.runtime import Scratch, shuffle_partitions
+from tenorline.sources import files, probing
+from tenorline.sources.buckets import BucketedSnapshots, bucket_of, default_buckets
+from tenorline.sources.snapshots import partition_folders, read_folders
+from tenorline.sources.table_spec import TableSpec
 
 # Up to this many pending rows, their keys are broadcast as 8-byte hashes.
 MAX_BROADCAST_KEYS = 1_000_000
@@ -27,82 +31,28 @@ MAX_BROADCAST_KEYS = 1_000_000
 # The version of a row that stands for the deletion of its key.
 DELETED = 2**63 - 1
 
-_CALENDAR = {"day": utc_day, "month": utc_month}
+_REVISION = "revision="
 
 
-@dataclass(frozen=True)
-class TableSpec:
-    """What a keyed table holds and which row wins a key.
+class KeyedTable:
+    """A table in one folder. Any number of jobs may read it while one writes.
 
-    ``precedence`` lists the other columns; the row that is greatest in that order wins. Columns in
-    ``earliest`` and ``latest`` instead keep their least or greatest value over all rows of the key.
-    ``partition`` is a key column, or ``day`` or ``month`` of the key column ``time``.
+    A rewrite retires folders, and by default they stay on disk. With ``keep_retired``, those that
+    this very object wrote are removed once so many further rewrites have passed: 0 suits a job
+    without readers beside it, and 1 gives a running query until the next compaction.
     """
 
-    schema: StructType
-    key: tuple[str, ...]
-    precedence: tuple[str, ...]
-    partition: str
-    time: str | None = None
-    file_order: tuple[str, ...] = ()
-    hidden: tuple[str, ...] = ("version",)
-    earliest: tuple[str, ...] = ()
-    latest: tuple[str, ...] = ()
-
-    @property
-    def columns(self) -> list[str]:
-        """The columns that readers see."""
-        return [name for name in self.schema.names if name not in self.hidden]
-
-    @property
-    def stored_schema(self) -> StructType:
-        if self.time is None:
-            return self.schema
-        return schemas.extend(self.schema, **{self.partition: schemas.DATE})
-
-    def stored_columns(self, given: Iterable[str]) -> list[Column]:
-        """The stored columns in their declared types; those not ``given`` are null."""
-        given = set(given)
-        columns = [
-            (F.col(field.name) if field.name in given else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in self.schema.fields
-        ]
-        if self.time is not None:
-            columns.append(_CALENDAR[self.partition](F.col(self.time)).alias(self.partition))
-        return columns
-
-    def winners(self, rows: DataFrame) -> DataFrame:
-        """One row per key."""
-        key = list(self.key)
-        if self.partition not in key and self.partition in rows.columns:
-            key.append(self.partition)
-        extremes = [F.min(name).alias(name) for name in self.earliest]
-        extremes += [F.max(name).alias(name) for name in self.latest]
-        return greatest_per_key(rows, key, self.precedence, extremes)
-
-    def merged(self, settled: DataFrame, upserts: DataFrame) -> DataFrame:
-        """One row per key, where ``settled`` is unique by key already and mostly need not be shuffled."""
-        if upserts.count() > MAX_BROADCAST_KEYS:
-            return self.winners(upserts.unionByName(settled))
-        # Two keys with one hash merely send one more settled row through the choice.
-        digest = F.xxhash64(*self.key)
-        upserted, same = F.broadcast(upserts.select(digest.alias("_digest"))), digest == F.col("_digest")
-        contested = upserts.unionByName(settled.join(upserted, same, "left_semi"))
-        return settled.join(upserted, same, "left_anti").unionByName(self.winners(contested))
-
-
-class KeyedTable:
-    """A table in one folder. Any number of jobs may read it while one writes."""
-
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, keep_retired: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.spec = spec
-        self._settled = PartitionedSnapshots(
-            spark, f"{self.path}/settled", spec.stored_schema, spec.partition
+        self._options = probing.file_options(spec.probe) if spec.probe else {}
+        self._settled = BucketedSnapshots(
+            spark, f"{self.path}/settled", spec.stored_schema, spec.partition, spec.key, self._options
         )
+        self._keep_retired = keep_retired
+        self._own_folders: set[str] = set()
+        self._expiring: list[list[str]] = []
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
@@ -111,11 +61,31 @@ class KeyedTable:
         """Make the table, empty, unless it exists."""
         files.make_folder(self.spark, self.path)
 
+    def is_new(self) -> bool:
+        """Whether nothing was ever written to the table."""
+        return self._settled.newest() is None and not self._pending_partitions(None)
+
+    def revision(self) -> int:
+        """A number that grows before every write that can change a row. A compaction is no such write."""
+        names = files.names_in(self.spark, self.path, _REVISION)
+        return max((int(name.removeprefix(_REVISION)) for name in names), default=0)
+
     def upsert(self, rows: DataFrame) -> None:
-        """Add rows, or replace those with the same key and a lower precedence. No shuffle."""
+        """Add rows, or replace those with the same key and a lower precedence.
+
+        Nothing is shuffled, but for the first rows of a bucketed table, which are settled at once.
+        """
         stored = rows.select(self.spec.stored_columns(rows.columns))
-        writer = self._sorted(stored).write.mode("append").partitionBy(self.spec.partition)
-        writer.parquet(self._pending_folder(self._settled.newest()))
+        self._advance()
+        if self.spec.bucketed and self.is_new():
+            self._settle(self._live(self.spec.winners(stored)))
+            return
+        folder = self._pending_folder(self._settled.newest())
+        if not files.exists(self.spark, folder):
+            self._own_folders.add(folder)
+        writer = self._sorted(stored).write.mode("append").options(**self._options)
+        writer.partitionBy(self.spec.partition).parquet(folder)
+        self._show_to_sql()
 
     def delete(self, keys: DataFrame) -> None:
         """Hide the rows with these keys, in a table whose first precedence is ``version``. No shuffle.
@@ -124,20 +94,16 @@ class KeyedTable:
         """
         self.upsert(keys.select(*self.spec.key, F.lit(DELETED).alias("version")))
 
-    def replace(self, rows: DataFrame, regroup: bool = True) -> None:
-        """Make ``rows``, which must be unique by key, the whole table.
-
-        ``regroup`` gathers each partition into few, evenly large files. Turn it off to save that
-        shuffle where each task already holds the rows of only a few partitions.
-        """
-        stored = rows.select(self.spec.stored_columns(rows.columns))
-        self._settled.replace(self._sorted(self._regrouped(stored) if regroup else stored))
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, which must be unique by key, the whole table. The number of buckets is chosen anew."""
+        self._advance()
+        self._settle(rows.select(self.spec.stored_columns(rows.columns)))
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[str]) -> None:
         """Make ``rows``, unique by key, all there is in the named partitions; leave the others."""
         self.compact()
-        stored = rows.select(self.spec.stored_columns(rows.columns))
-        self._settled.replace(self._sorted(stored), only=partitions)
+        self._advance()
+        self._settle(rows.select(self.spec.stored_columns(rows.columns)), partitions, regroup=self.spec.bucketed)
 
     def compact(self, min_growth: float = 0.0) -> None:
         """Rewrite the partitions with pending upserts, so that reading them needs no shuffle.
@@ -146,14 +112,15 @@ class KeyedTable:
         row is then rewritten only a few times, however long the table's history grows.
         """
         pending = self._pending_partitions(self._settled.newest())
-        if pending and min_growth:
-            touched = [folder for value, folder in self._settled.partition_folders().items() if value in pending]
+        if not pending:
+            return
+        touched = [folder for value, folder in self.settled_folders().items() if value in pending]
+        if min_growth:
             new, old = (sum(files.size_of(self.spark, f) for f in folders) for folders in (pending.values(), touched))
             if new < min_growth * old:
                 return
-        if pending:
-            rows = self._read(lambda value: value in pending)
-            self._settled.replace(self._sorted(self._regrouped(rows)), only=pending)
+        in_buckets = bool(touched and self._settled.buckets())
+        self._settle(self._read(pending.__contains__, in_buckets=in_buckets), pending, regroup=not in_buckets)
 
     def read(self, period: TimeRange | None = None) -> DataFrame:
         """The current rows; with ``period``, only those in it, and only their folders are opened."""
@@ -175,37 +142,146 @@ class KeyedTable:
         wanted = set(partitions)
         return self._read(lambda value: not wanted or value in wanted, resolved=False).select(self.spec.schema.names)
 
+    def read_pending(self, partition: str) -> DataFrame | None:
+        """The upserts of one partition that are not settled yet, if it has any."""
+        newest = self._settled.newest()
+        folder = self._pending_partitions(newest).get(partition)
+        return folder and self._read_upserts(newest, [folder]).select(self.spec.schema.names)
+
+    def lookup(self, keys: JoinSide) -> DataFrame:
+        """The current rows with these keys, hidden columns included, in a table that has a ``probe``.
+
+        What is read follows the keys' slots of time, not the length of the table's history.
+        """
+        key = list(self.spec.key)
+        scans = probing.scans_for(keys.rows, self.spec.time, self.spec.probe)
+        near = [self.read_written(scan.days).where(scan.holds) for scan in scans]
+        written = union_all(near) if near else self._settled.read_partitions([]).select(self.spec.schema.names)
+        return self._live(self.spec.winners(keys.joined_to(written, key, "left_semi")))
+
+    def changes(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
+        """What an upsert of ``rows`` would do: each of their keys with its values ``before`` and ``after``.
+
+        ``before`` is null where the table lacks the key. The result lies in ``scratch``.
+        """
+        key, values = list(self.spec.key), F.struct(*self.spec.values)
+        incoming = self.spec.winners(rows.select(self.spec.stored_columns(rows.columns)))
+        if self.is_new():
+            nothing = F.when(F.lit(False), values)
+            return scratch.table(incoming.select(*key, nothing.alias("before"), values.alias("after")))
+        offered = JoinSide(incoming, keep=scratch.table)
+        paired = offered.rows.join(self.lookup(offered).select(*key, values.alias("before")), key, "left")
+        after = F.struct(*self.spec.outcome(F.col("before"), values))
+        return scratch.table(paired.select(*key, "before", after.alias("after")))
+
+    def declare(self, name: str) -> None:
+        """Let this session's SQL read the table by ``name``, now and after every write made in the session.
+
+        The partition is a column too, and a filter on it spares the other folders even from being listed.
+        """
+        self.spark.conf.set(self._name_setting, name)
+        self._show_to_sql()
+
+    def settled_folders(self) -> dict[str, str]:
+        """The folder of each settled partition. Its files never change."""
+        return self._settled.partition_folders()
+
     def retired_folders(self) -> list[str]:
         """The folders that the current table no longer reads.
 
-        The library leaves them alone. Remove them once no query that began before the last
-        compaction is still running.
+        Those of other runs are never removed by the library. Remove them once no query that began
+        before the last compaction is still running.
         """
         current, pending = self._pending_folder(self._settled.newest()), f"{self.path}/pending"
         upserts = [f"{pending}/{name}" for name in files.names_in(self.spark, pending)]
         return self._settled.retired_folders() + [folder for folder in upserts if folder != current]
 
-    def _read(self, wanted: Callable[[str], bool], resolved: bool = True) -> DataFrame:
+    def _read(
+        self, wanted: Callable[[str], bool], resolved: bool = True, in_buckets: bool = False, unlisted: bool = False
+    ) -> DataFrame:
+        """``in_buckets`` merges by bucket however few the upserts are; ``unlisted`` leaves listing to the query."""
         newest = self._settled.newest()
         settled = {} if newest is None else self._settled.partition_folders(newest)
+        buckets = self.spec.bucketed and newest is not None and self._settled.buckets(newest)
         pending = {v: folder for v, folder in self._pending_partitions(newest).items() if wanted(v)}
         untouched = [folder for v, folder in settled.items() if wanted(v) and v not in pending]
+        is_touched = F.col(self.spec.partition).cast("string").isin(list(pending)).eqNullSafe(True)
+        if unlisted and buckets:
+            quiet = self._settled.as_table(newest).where(~is_touched)
+        else:
+            quiet = self._settled.read_partitions(untouched)
         if not pending:
-            return self._settled.read_partitions(untouched)
+            return quiet
 
-        upserts = read_folders(
-            self.spark, self._pending_folder(newest), list(pending.values()), self.spec.stored_schema
-        )
+        upserts = self._read_upserts(newest, pending.values())
         touched = [settled[value] for value in pending if value in settled]
         if not resolved:
-            return self._settled.read_partitions(untouched + touched).unionByName(upserts)
-        if touched:
-            rows = self.spec.merged(self._settled.read_partitions(touched), upserts)
-        else:
+            return union_all([quiet, self._settled.read_partitions(touched), upserts])
+        if not touched:
             rows = self.spec.winners(upserts)
-        if self.spec.precedence[0] == "version":
-            rows = rows.where(~F.col("version").eqNullSafe(DELETED))
-        return self._settled.read_partitions(untouched).unionByName(rows) if untouched else rows
+        elif not in_buckets and upserts.count() <= MAX_BROADCAST_KEYS:
+            rows = self.spec.merged_by_broadcast(self._settled.read_partitions(touched), upserts)
+        elif buckets:
+            rows = self.spec.merged_in_buckets(self._settled.as_table(newest).where(is_touched), upserts, buckets)
+        else:
+            rows = self.spec.winners(upserts.unionByName(self._settled.read_partitions(touched)))
+        return quiet.unionByName(self._live(rows)) if untouched else self._live(rows)
+
+    def _read_upserts(self, snapshot: int | None, folders: Iterable[str]) -> DataFrame:
+        return read_folders(self.spark, self._pending_folder(snapshot), list(folders), self.spec.stored_schema)
+
+    def _live(self, winners: DataFrame) -> DataFrame:
+        deletes = self.spec.precedence[0] == "version"
+        return winners.where(~F.col("version").eqNullSafe(DELETED)) if deletes else winners
+
+    def _settle(self, rows: DataFrame, only: Iterable[str] | None = None, regroup: bool = True) -> None:
+        """Write the next snapshot. ``regroup`` first gathers each partition or bucket into few, even files."""
+        buckets = None
+        if self.spec.bucketed:
+            is_whole = only is None or self._settled.newest() is None
+            buckets = default_buckets(self.spark) if is_whole else self._settled.buckets()
+        if buckets:
+            if regroup:
+                tasks = max(buckets, shuffle_partitions(self.spark))
+                rows = rows.repartition(tasks, self.spec.partition, bucket_of(self.spec.key, buckets))
+            number = self._settled.replace_in_buckets(self._sorted(rows, buckets), buckets, only)
+        else:
+            # Unlike repartition, a rebalance splits a partition that holds too many of the rows.
+            rows = rows.hint("rebalance", self.spec.partition) if regroup else rows
+            number = self._settled.replace(self._sorted(rows), only)
+        self._own_folders.add(self._settled.folder(number))
+        self._show_to_sql()
+        if self._keep_retired is not None:
+            self._expire(self._keep_retired)
+
+    def _expire(self, keep: int) -> None:
+        def is_own(folder: str) -> bool:
+            return folder in self._own_folders or folder.rpartition("/")[0] in self._own_folders
+
+        self._expiring.append(list(filter(is_own, self.retired_folders())))
+        while len(self._expiring) > keep:
+            for folder in self._expiring.pop(0):
+                files.remove_own(self.spark, folder)
+                self._own_folders.discard(folder)
+
+    def _show_to_sql(self) -> None:
+        """The name moves to the new rows in one step, so that no query sees half a write."""
+        if name := self.spark.conf.get(self._name_setting, None):
+            columns = dict.fromkeys([*self.spec.columns, self.spec.partition])
+            self._read(lambda value: True, unlisted=True).select(*columns).createOrReplaceTempView(name)
+
+    @cached_property
+    def _name_setting(self) -> str:
+        """The SQL name is kept by the session, where every writer of this folder finds it."""
+        folder = hashlib.sha256(files.qualified(self.spark, self.path).encode()).hexdigest()[:32]
+        return f"spark.tenorline.sqlName.{folder}"
+
+    def _advance(self) -> None:
+        mark = f"{self.path}/{_REVISION}"
+        if revision := self.revision():
+            files.rename(self.spark, f"{mark}{revision}", f"{mark}{revision + 1}")
+        else:
+            files.make_folder(self.spark, f"{mark}1")
 
     def _pending_folder(self, snapshot: int | None) -> str:
         """Upserts are filed under the snapshot they follow, so the next snapshot retires them."""
@@ -214,9 +290,7 @@ class KeyedTable:
     def _pending_partitions(self, snapshot: int | None) -> dict[str, str]:
         return partition_folders(self.spark, self._pending_folder(snapshot), self.spec.partition)
 
-    def _regrouped(self, rows: DataFrame) -> DataFrame:
-        # Unlike repartition, a rebalance splits a partition that holds too many of the rows.
-        return rows.hint("rebalance", self.spec.partition)
-
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(self.spec.partition, *self.spec.file_order)
+    def _sorted(self, rows: DataFrame, buckets: int | None = None) -> DataFrame:
+        bucket = [bucket_of(self.spec.key, buckets)] if buckets else []
+        slot = [probing.slot_of(self.spec.time)] if self.spec.probe else []
+        return rows.sortWithinPartitions(self.spec.partition, *bucket, *slot, *self.spec.file_order)

@@ -5,8 +5,10 @@ nothing and a failed job leaves nothing. Here each result is written to a hidden
 renamed to the next number. Readers take the newest number and never see half a result.
 """
 
+import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,6 +18,9 @@ from tenorline.sources import files
 _PREFIX = "snapshot="
 # A snapshot with this folder in it replaces only the partitions that it holds.
 _PARTIAL_MARK = "_partial"
+_NOTE = "_note.json"
+
+Note = dict[str, Any]
 
 
 class Snapshots:
@@ -40,7 +45,7 @@ class Snapshots:
         self.file_format = file_format
         self.options = dict(options or {})
         self._keep = keep
-        self._written: list[str] = []
+        self._written: list[int] = []
 
     def numbers(self) -> list[int]:
         return [int(name[len(_PREFIX) :]) for name in files.names_in(self.spark, self.path, _PREFIX)]
@@ -54,37 +59,51 @@ class Snapshots:
     def has(self, number: int) -> bool:
         return files.exists(self.spark, self.folder(number))
 
-    def publish(self, rows: DataFrame, number: int | None = None) -> None:
-        """Make ``rows`` the current result.
+    def publish(self, rows: DataFrame, number: int | None = None, note: Note | None = None) -> int:
+        """Make ``rows`` the current result, together with a small ``note`` about them; returns its number.
 
         A stream passes its batch id as ``number``. A replayed batch then finds its snapshot in
         place and writes nothing.
         """
-        if number is None or not self.has(number):
-            self._commit(self._writer(rows).save, number)
+        if number is not None and self.has(number):
+            return number
+        return self._commit(self._writer(rows).save, number, note)
+
+    def note(self, number: int | None = None) -> Note:
+        """What was noted with the given or else the newest snapshot; empty if nothing was."""
+        number = self.newest() if number is None else number
+        text = None if number is None else files.read_text(self.spark, f"{self.folder(number)}/{_NOTE}")
+        return json.loads(text or "{}")
+
+    def discard_before(self, number: int) -> None:
+        """Remove the older snapshots that this very object published."""
+        while self._written and self._written[0] < number:
+            files.remove_own(self.spark, self.folder(self._written.pop(0)))
 
     def read(self, number: int | None = None) -> DataFrame:
         """The given or else the newest snapshot; no rows if there is none yet."""
         number = self.newest() if number is None else number
         return self._load([] if number is None else [self.folder(number)])
 
-    def read_all(self) -> DataFrame:
-        """The rows of all snapshots, for a result that every batch adds to."""
-        return self._load([self.folder(number) for number in self.numbers()])
+    def read_all(self, numbers: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the given or else of all snapshots, for a result that every batch adds to."""
+        return self._load([self.folder(number) for number in (self.numbers() if numbers is None else numbers)])
 
     def _writer(self, rows: DataFrame):
         return rows.select(self.schema.names).write.format(self.file_format).options(**self.options)
 
-    def _commit(self, write: Callable[[str], None], number: int | None = None) -> None:
+    def _commit(self, write: Callable[[str], None], number: int | None = None, note: Note | None = None) -> int:
         if number is None:
             number = max(self.numbers(), default=-1) + 1
         pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
         write(pending)
+        if note:
+            files.write_text(self.spark, f"{pending}/{_NOTE}", json.dumps(note))
         files.rename(self.spark, pending, self.folder(number))
-        if self._keep is not None:
-            self._written.append(self.folder(number))
-            while len(self._written) > self._keep:
-                files.remove_own(self.spark, self._written.pop(0))
+        self._written.append(number)
+        if self._keep is not None and len(self._written) > self._keep:
+            self.discard_before(self._written[-self._keep])
+        return number
 
     def _load(self, folders: list[str]) -> DataFrame:
         return read_folders(
@@ -95,23 +114,30 @@ class Snapshots:
 class PartitionedSnapshots(Snapshots):
     """A table whose partitions, such as days, can be replaced one at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: str):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition: str,
+        options: Mapping[str, str] | None = None,
+    ):
+        super().__init__(spark, path, schema, options=options)
         self.partition = partition
 
-    def replace(self, rows: DataFrame, only: Iterable[object] | None = None) -> None:
-        """Replace the whole table or, given ``only``, just those partitions.
+    def replace(self, rows: DataFrame, only: Iterable[object] | None = None, note: Note | None = None) -> int:
+        """Replace the whole table or, given ``only``, just those partitions; returns the snapshot's number.
 
         ``rows`` must then lie in those partitions. One that gets no rows becomes empty.
         """
 
         def write(folder: str) -> None:
-            self._writer(rows).partitionBy(self.partition).save(folder)
+            self._save(rows, folder, note or {})
             if only is not None:
                 for name in [_PARTIAL_MARK, *(f"{self.partition}={value}" for value in only)]:
                     files.make_folder(self.spark, f"{folder}/{name}")
 
-        self._commit(write)
+        return self._commit(write, note=note)
 
     def partition_folders(self, newest: int | None = None) -> dict[str, str]:
         """For each partition value, its folder in the newest snapshot that holds it."""
@@ -121,15 +147,22 @@ class PartitionedSnapshots(Snapshots):
                 continue
             folder = self.folder(number)
             found = partition_folders(self.spark, folder, self.partition) | found
-            if not files.exists(self.spark, f"{folder}/{_PARTIAL_MARK}"):
+            if not self._is_partial(folder):
                 break
         return found
 
     def retired_folders(self) -> list[str]:
-        """The partition folders that a newer snapshot has replaced."""
-        current = set(self.partition_folders().values())
-        written = (partition_folders(self.spark, self.folder(n), self.partition) for n in self.numbers())
-        return [folder for held in written for folder in held.values() if folder not in current]
+        """The snapshots, and the partition folders of others, that newer snapshots have replaced."""
+        retired, replaced, all_replaced = [], set(), False
+        for age, folder in enumerate(map(self.folder, reversed(self.numbers()))):
+            held, is_partial = partition_folders(self.spark, folder, self.partition), self._is_partial(folder)
+            # The newest whole snapshot stays even when it is empty, since it hides all before it.
+            if all_replaced or (age and is_partial and replaced >= set(held)):
+                retired.append(folder)
+            else:
+                retired += [held[value] for value in held if value in replaced]
+            replaced, all_replaced = replaced | set(held), all_replaced or not is_partial
+        return retired
 
     def read(self, number: int | None = None) -> DataFrame:
         return self.read_partitions(self.partition_folders(number).values())
@@ -137,6 +170,12 @@ class PartitionedSnapshots(Snapshots):
     def read_partitions(self, folders: Iterable[str]) -> DataFrame:
         return self._load(list(folders))
 
+    def _save(self, rows: DataFrame, folder: str, note: Note) -> None:
+        self._writer(rows).partitionBy(self.partition).save(folder)
+
+    def _is_partial(self, folder: str) -> bool:
+        return files.exists(self.spark, f"{folder}/{_PARTIAL_MARK}")
+
 
 def partition_folders(spark: SparkSession, folder: str, partition: str) -> dict[str, str]:
     """The partition values that Spark wrote into ``folder``, each with its own folder."""

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tenorline import schemas
 from tenorline.runtime import run_together
 from tenorline.sources import files
-from tenorline.sources.keyed import KeyedTable, TableSpec
+from tenorline.sources.keyed import KeyedTable
+from tenorline.sources.table_spec import TableSpec
 
 DEFAULT_NAMESPACE = "main"
 
@@ -20,14 +21,21 @@ SENTENCE_TABLE = TableSpec(
     partition="day",
     time="datetime",
     file_order=("user_id",),
+    bucketed=True,
+    probe="tweet_id",
 )
+# ``first_seen`` is the earliest arrival of a line with that key, whichever line's values won.
 TAG_TABLE = TableSpec(
-    schemas.extend(schemas.TAGS, version=schemas.LONG),
+    schemas.extend(schemas.TAGS, version=schemas.LONG, first_seen=schemas.INSTANT),
     key=schemas.TAG_KEY,
     precedence=("version", "location", "sentiment"),
     partition="day",
     time="datetime",
     file_order=("tag",),
+    hidden=("version", "first_seen"),
+    earliest=("first_seen",),
+    bucketed=True,
+    probe="tweetid",
 )
 QUARANTINE_TABLE = TableSpec(
     schemas.extend(schemas.SCORED_LINES, reason=schemas.TEXT),
@@ -46,10 +54,16 @@ def checked_name(name: str) -> str:
 
 
 class Store:
-    """One copy of the store. Namespaces share a root folder and nothing else."""
+    """One copy of the store. Namespaces share a root folder and nothing else.
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE):
+    With ``keep_retired``, its tables remove their own replaced folders, as ``KeyedTable`` describes.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE, keep_retired: int | None = None
+    ):
         self.spark = spark
+        self._keep_retired = keep_retired
         self.namespace = checked_name(namespace)
         self.path = f"{str(root).rstrip('/')}/{namespace}"
         self.sentences = self.table("sentences", SENTENCE_TABLE)
@@ -57,7 +71,7 @@ class Store:
         self.quarantine = self.table("quarantine", QUARANTINE_TABLE)
 
     def table(self, name: str, spec: TableSpec) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.path}/{name}", spec)
+        return KeyedTable(self.spark, f"{self.path}/{name}", spec, self._keep_retired)
 
     def progress_folder(self, job: str) -> str:
         """Where a streaming job of this namespace saves how far it got."""
@@ -86,13 +100,17 @@ class Store:
             files.make_folder(self.spark, mark)
         return self
 
-    def compact(self) -> None:
-        run_together(self.spark, self.sentences.compact, self.tags.compact, self.quarantine.compact)
+    def compact(self, min_growth: float = 0.0) -> None:
+        tables = (self.sentences, self.tags, self.quarantine)
+        run_together(self.spark, *[lambda table=table: table.compact(min_growth) for table in tables])
 
     def register_views(self) -> dict[str, str]:
-        """Expose both tables, as they are now, to SQL as ``<namespace>_sentences`` and ``_tags``."""
+        """Declare both tables to SQL as ``<namespace>_sentences`` and ``_tags``, each with its UTC ``day``.
+
+        The names follow every later write in this session. Call it again to see those of another.
+        """
         views = {}
         for name, table in (("sentences", self.sentences), ("tags", self.tags)):
             views[name] = f"{self.namespace}_{name}"
-            table.read().createOrReplaceTempView(views[name])
+            table.declare(views[name])
         return views

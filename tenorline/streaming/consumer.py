@@ -1,7 +1,7 @@
 """Jobs that fill a store: from a stream of scored lines, or straight from raw posts or a JSON feed."""
 
-from collections.abc import Callable
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, ExitStack
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +11,17 @@ from tenorline.functions.text import tag_words
 from tenorline.operators import messages
 from tenorline.operators.joins import JoinSide
 from tenorline.operators.lines import accepted, parse_lines, rejected
-from tenorline.operators.rows import sentence_rows, tag_rows
+from tenorline.operators.rows import sentence_rows
 from tenorline.operators.scoring import PostScorer
-from tenorline.runtime import cached, checkpoint, run_together, spread, staged
+from tenorline.runtime import Scratch, cached, run_together, spread, staged
 from tenorline.sources import landed
 from tenorline.sources.dataset import ParquetTable
-from tenorline.sources.keyed import KeyedTable, TableSpec
+from tenorline.sources.post_days import PostDays, PostIds
 from tenorline.sources.snapshots import Snapshots
 from tenorline.sources.store import QUARANTINE_TABLE, Store
+from tenorline.sources.table_spec import TableSpec
 from tenorline.streaming.job import COMPACT_EVERY, StreamingJob
+from tenorline.streaming.store_view import Batch, StoreView, arriving_tags
 
 # Keeps a parsed or scored input for the several writes that read it: ``cached`` or ``staged``.
 Hold = Callable[[DataFrame], AbstractContextManager[DataFrame]]
@@ -48,7 +50,7 @@ class _StoreWriter(StreamingJob):
         self.store.sentences.upsert(sentence_rows(posts))
 
     def write_tags(self, posts: DataFrame) -> None:
-        self.store.tags.upsert(tag_rows(sentence_rows(posts)))
+        self.store.tags.upsert(arriving_tags(posts))
 
     def settle(self) -> None:
         self.store.compact()
@@ -71,42 +73,64 @@ class LineConsumer(_StoreWriter):
 
     The stream needs only a column ``value``. Lines without a number or a place in a file are
     ordered by their batch alone, and the bad ones are kept by batch in ``bare_rejects``.
+
+    ``views`` are kept current from the same batches. With ``max_growth``, the consumer also compacts
+    whenever the pending upserts reach that share of the days that they touch.
     """
 
     def __init__(
-        self, store: Store, name: str = "lines", ascii_only: bool = True, compact_every: int = COMPACT_EVERY
+        self,
+        store: Store,
+        name: str = "lines",
+        ascii_only: bool = True,
+        compact_every: int = COMPACT_EVERY,
+        views: Sequence[StoreView] = (),
+        max_growth: float | None = None,
     ):
         super().__init__(store, name, ascii_only, compact_every)
         self.bare_rejects = Snapshots(self.spark, f"{store.path}/rejects/{name}", QUARANTINE_TABLE.schema)
+        self.views = list(views)
+        self._max_growth = max_growth
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.ingest(landed.number_lines(batch, batch_id), bare_batch=None if landed.has_order(batch) else batch_id)
+        self.ingest(landed.number_lines(batch, batch_id), batch_id=batch_id, is_bare=not landed.has_order(batch))
+        if self._max_growth is not None:
+            self.store.compact(self._max_growth)
         self._compact_if_due(batch_id)
 
     def backfill(self, lines: DataFrame) -> None:
-        """Merge an archive of numbered lines, of any size, and settle the store."""
+        """Merge an archive of numbered lines, of any size, and settle the store. Views follow only the stream."""
         self.ingest(lines, staged)
         self.settle()
 
-    def ingest(self, lines: DataFrame, hold: Hold = cached, bare_batch: int | None = None) -> Row:
-        """Merge one batch of lines. It is parsed once for all three writes.
+    def settle(self) -> None:
+        super().settle()
+        run_together(self.spark, *[view.settle for view in self.views])
+
+    def ingest(self, lines: DataFrame, hold: Hold = cached, batch_id: int | None = None, is_bare: bool = False) -> Row:
+        """Merge one batch of lines. It is parsed once for all three writes and all views.
 
         Returns its numbers of ``posts``, ``tagged_posts`` and ``rejected`` lines, and its ``last_arrival``.
         """
         good = F.col("reason").isNull()
         parsed = parse_lines(spread(lines), self.ascii_only)
-        with hold(parsed.withColumn("value", F.when(~good, F.col("value")))) as batch:
-            counts = batch.agg(
+        with hold(parsed.withColumn("value", F.when(~good, F.col("value")))) as held, ExitStack() as watching:
+            counts = held.agg(
                 F.count_if(good).alias("posts"),
                 F.count_if(good & _has_tags()).alias("tagged_posts"),
                 F.count("reason").alias("rejected"),
                 F.unix_micros(F.max("received_at")).alias("last_arrival"),
             ).first()
-            writes = [lambda: self._write_posts(accepted(batch), counts)]
-            if counts.rejected and bare_batch is None:
-                writes.append(lambda: self.store.quarantine.upsert(rejected(batch)))
+            if self.views and batch_id is not None and counts.posts + counts.rejected:
+                scratch = watching.enter_context(Scratch(self.spark, "batch"))
+                batch = Batch(self.store, batch_id, accepted(held), counts, scratch)
+                for view in self.views:
+                    watching.enter_context(view.merging(batch))
+            writes = [lambda: self._write_posts(accepted(held), counts)]
+            if counts.rejected and is_bare:
+                writes.append(lambda: self.bare_rejects.publish(rejected(held), batch_id))
             elif counts.rejected:
-                writes.append(lambda: self.bare_rejects.publish(rejected(batch), bare_batch))
+                writes.append(lambda: self.store.quarantine.upsert(rejected(held)))
             run_together(self.spark, *writes)
         return counts
 
@@ -157,33 +181,45 @@ class FeedConsumer(PostConsumer):
     def __init__(self, store: Store, scorer: PostScorer, name: str = "feed", compact_every: int = COMPACT_EVERY):
         super().__init__(store, scorer, name, compact_every=compact_every)
         self.notices = store.table("notices", NOTICE_TABLE)
+        self._days = PostDays(store)
         self.corrupt = Snapshots(self.spark, f"{store.path}/rejects/{name}", schemas.UNNUMBERED_MESSAGES)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         classified = messages.classify_messages(spread(batch.select(schemas.UNNUMBERED_MESSAGES.names)))
-        with cached(messages.without_parsed_text(messages.with_deleted_id(classified))) as parsed:
+        kept = messages.without_parsed_text(messages.with_deleted_id(classified))
+        self._days.start()
+        with cached(kept) as parsed, Scratch(self.spark, "batch") as scratch:
             corrupt, notices = parsed.agg(F.count_if(F.col("kind") == "corrupt"), F.count("deleted_id")).first()
             if corrupt:
                 self.corrupt.publish(messages.corrupt_in(parsed), batch_id)
             if notices:
-                self._withdraw(parsed.select(F.col("deleted_id").alias("tweet_id"), "received_at").dropna(), batch_id)
+                named = parsed.select(F.col("deleted_id").alias("tweet_id"), "received_at").dropna()
+                self._withdraw(named, batch_id, scratch)
             posts = messages.posts_in(parsed).withColumn("tweet_id", F.col("id").cast("string"))
-            withdrawn = JoinSide(_rows_of_posts(self.notices, "tweet_id", posts).select("tweet_id").distinct())
+            refused = PostIds(posts, scratch).among(self.notices.read_written()).select("tweet_id").distinct()
+            withdrawn = JoinSide(refused, keep=scratch.table)
             self.ingest(withdrawn.joined_to(posts, ["tweet_id"], "left_anti").drop("tweet_id"))
         self._compact_if_due(batch_id)
 
     def settle(self) -> None:
-        run_together(self.spark, self.store.compact, self.notices.compact)
+        run_together(self.spark, self.store.compact, self.notices.compact, self._days.compact)
 
-    def _withdraw(self, notices: DataFrame, batch_id: int) -> None:
+    def _write_posts(self, posts: DataFrame, counts: Row) -> None:
+        if counts.posts:
+            self._days.record(posts)
+        super()._write_posts(posts, counts)
+
+    def _withdraw(self, notices: DataFrame, batch_id: int, scratch: Scratch) -> None:
         counted = notices.groupBy("tweet_id").agg(
             F.min("received_at").alias("received_at"), F.count("*").alias("notices")
         )
         self.notices.upsert(counted.withColumn("batch", F.lit(batch_id)))
-        for table, post in ((self.store.tags, "tweetid"), (self.store.sentences, "tweet_id")):
-            stored = checkpoint(_rows_of_posts(table, post, notices).select(*table.spec.key))
-            if not stored.isEmpty():
-                table.delete(stored)
+        named = PostIds(notices, scratch)
+        if days := self._days.of(named):
+            for table, post in ((self.store.tags, "tweetid"), (self.store.sentences, "tweet_id")):
+                stored = scratch.table(named.among(table.read_written(days), post).select(*table.spec.key))
+                if not stored.isEmpty():
+                    table.delete(stored)
 
 
 def stream_lines(
@@ -197,16 +233,5 @@ def stream_lines(
     raise ValueError(f"Lines come as 'parquet' or 'text', not as {source_format!r}")
 
 
-def _rows_of_posts(table: KeyedTable, column: str, named: DataFrame) -> DataFrame:
-    """The rows ever written whose ``column`` is a ``tweet_id`` of ``named``.
-
-    Ids grow with time, so their range lets the scan skip most old files by their statistics.
-    """
-    ids = JoinSide(named.select("tweet_id").distinct(), least=F.min("tweet_id"), greatest=F.max("tweet_id"))
-    least, greatest = (F.lit(ids.measures[end]) for end in ("least", "greatest"))
-    near = table.read_written().where(F.col(column).between(least, greatest))
-    return ids.joined_to(near, [column], "left_semi", tweet_id=column)
-
-
 def _has_tags():
     return F.exists("sentences", lambda s: F.array_size(tag_words(s["sentence"], s["score"])) > 0)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tenorline.runtime import session_settings
-from tenorline.sources.keyed import KeyedTable, TableSpec
+from tenorline.sources.keyed import KeyedTable
+from tenorline.sources.table_spec import TableSpec
 
 DEFAULT_INTERVAL = "10 seconds"
 # Tables are compacted after an hour of ten-second batches.

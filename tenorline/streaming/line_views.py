@@ -1,83 +1,35 @@
 """Views that a stream of scored lines keeps current. Each has a ``read`` for its present state."""
 
-from abc import abstractmethod
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tenorline import schemas
-from tenorline.functions import search
 from tenorline.functions.text import is_handle, tag_words
-from tenorline.functions.times import MINUTE, TimeRange, floor_time, utc_day
-from tenorline.operators import graph, panels, users
+from tenorline.functions.times import MINUTE, floor_time
+from tenorline.operators import graph, users
 from tenorline.operators.frames import union_all
-from tenorline.operators.joins import JoinSide
 from tenorline.operators.lines import accepted, parse_lines
 from tenorline.operators.ranking import top
-from tenorline.runtime import cached, measured, run_together, spread
+from tenorline.runtime import Scratch, cached, run_together, spread
 from tenorline.sources import landed
 from tenorline.sources.graph_store import GraphStore
-from tenorline.sources.keyed import KeyedTable, TableSpec
+from tenorline.sources.keyed import KeyedTable
 from tenorline.sources.snapshots import Snapshots
-from tenorline.sources.store import Store
-from tenorline.streaming.consumer import Hold, LineConsumer
+from tenorline.sources.table_spec import TableSpec
 from tenorline.streaming.job import COMPACT_EVERY, KEPT_SNAPSHOTS, StreamingJob, TableView
+from tenorline.streaming.live_histogram import MAX_LATENESS
 
-# A line this much older than its arrival has left the dashboard's range.
-MAX_LATENESS = timedelta(hours=25)
 # A graph has one folder per label and not per day, so it is rewritten only when it has grown by this share.
 GRAPH_GROWTH = 0.25
 
-_EPOCH = datetime.fromtimestamp(0, UTC)
-
 
 def timely_posts(lines: DataFrame, max_lateness: timedelta = MAX_LATENESS) -> DataFrame:
     """The well-formed lines that are not too late. Each is judged by its own arrival, never by another line's."""
     return accepted(parse_lines(lines)).where(F.col("datetime") >= F.col("received_at") - F.lit(max_lateness))
 
 
-class LivePanels(LineConsumer):
-    """The consumer, with all seven panels of a search published after every batch.
-
-    The range moves with the stream: ``now`` is the latest arrival so far, and is saved with the
-    panels. The histogram's buckets fit the span. All rows are stored, whether they match or not, so
-    a job with another search or span goes on from the same progress.
-    """
-
-    def __init__(self, store: Store, span: str = "24h", search_text: str = search.MATCH_ALL):
-        super().__init__(store, name="panels")
-        self._span, self._search_text = span, search_text
-        schema = schemas.extend(schemas.PANELS, now=schemas.LONG, span=schemas.TEXT, search_text=schemas.TEXT)
-        self.panels = Snapshots(self.spark, f"{store.path}/panels", schema, keep=KEPT_SNAPSHOTS)
-
-    def ingest(self, lines: DataFrame, hold: Hold = cached, bare_batch: int | None = None) -> Row:
-        counts = super().ingest(lines, hold, bare_batch)
-        if counts.last_arrival is not None:
-            shown = self._shown()
-            self._publish(max(counts.last_arrival, shown.now) if shown else counts.last_arrival)
-        return counts
-
-    def settle(self) -> None:
-        super().settle()
-        shown = self._shown()
-        if shown and (shown.span, shown.search_text) != (self._span, self._search_text):
-            self._publish(shown.now)
-
-    def read(self) -> DataFrame:
-        return self.panels.read().select(schemas.PANELS.names)
-
-    def _shown(self) -> Row | None:
-        return self.panels.read().select("now", "span", "search_text").first() if self.panels.numbers() else None
-
-    def _publish(self, now: int) -> None:
-        period = TimeRange.relative(_EPOCH + timedelta(microseconds=now), self._span)
-        hits = self.store.tags.read(period).where(search.from_search_box(self._search_text))
-        asked = {"now": F.lit(now).cast("long"), "span": F.lit(self._span), "search_text": F.lit(self._search_text)}
-        self.panels.publish(panels.all_panels(hits, period, gap=None).withColumns(asked))
-
-
 class ArrivalCounts(TableView):
     """Lines, rejects, sentences and tags per interval of arrival, for watching the consumer's input.
 
@@ -122,93 +74,26 @@ class ArrivalCounts(TableView):
         return self.table.read().groupBy("batch_start").agg(*[F.sum(name).alias(name) for name in self._COUNTS])
 
 
-class _DistinctCounts(TableView):
-    """A view that counts every key once, in whatever order and however often its lines arrive.
-
-    No watermark could do that, so the stream holds no state at all. The keys lie in a table by day,
-    each with the batch that brought it. A batch looks its keys up in just the days that it touches,
-    and publishes what the new ones add; a replay finds the same ones new and rewrites the same rows.
-    """
-
-    KEY: StructType
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        schema = schemas.extend(self.KEY, batch=schemas.LONG)
-        spec = TableSpec(schema, tuple(self.KEY.names), ("batch",), "day", time="datetime", file_order=("datetime",))
-        self.seen = KeyedTable(spark, f"{folder}/seen", spec)
-
-    @abstractmethod
-    def keys_of(self, posts: DataFrame) -> DataFrame: ...
-
-    @abstractmethod
-    def summed_up(self, keys: DataFrame) -> DataFrame: ...
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        key = self.KEY.names
-        keys = self.keys_of(timely_posts(spread(batch))).select(key).distinct()
-        days = F.collect_set(utc_day(F.col("datetime")).cast("string"))
-        keys, touched = measured(JoinSide, keys, days=days)
-        if keys.count:
-            earlier = self.seen.read_written(touched["days"]).where(F.col("batch") < batch_id)
-            known = JoinSide(keys.joined_to(earlier, key, "left_semi").select(key))
-            new = known.joined_to(keys.rows, key, "left_anti")
-            numbered = {"batch": F.lit(batch_id)}
-            run_together(
-                self.spark,
-                lambda: self.seen.upsert(new.withColumns(numbered)),
-                lambda: self.table.upsert(self.summed_up(new).withColumns(numbered)),
-            )
-        if (batch_id + 1) % COMPACT_EVERY == 0:
-            self.settle()
-
-    def settle(self) -> None:
-        run_together(self.spark, self.table.compact, self.seen.compact)
-
-
-class LiveHistogram(_DistinctCounts):
-    """Distinct tag rows per bucket of time."""
-
-    KEY = schemas.struct(
-        datetime=schemas.INSTANT,
-        user_id=schemas.TEXT,
-        tweet_id=schemas.TEXT,
-        sentence_line=schemas.INT,
-        tag=schemas.TEXT,
-    )
-    SPEC = TableSpec(
-        schemas.struct(bucket_start=schemas.INSTANT, batch=schemas.LONG, hits=schemas.LONG),
-        key=("bucket_start", "batch"),
-        precedence=("hits",),
-        partition="day",
-        time="bucket_start",
-    )
-
-    def __init__(self, spark: SparkSession, folder: str, bucket_seconds: int = 10 * MINUTE):
-        super().__init__(spark, folder)
-        self._bucket_seconds = bucket_seconds
-
-    def keys_of(self, posts: DataFrame) -> DataFrame:
-        sentences = posts.select("datetime", "user_id", "tweet_id", F.inline("sentences"))
-        return sentences.withColumn("tag", F.explode(tag_words(F.col("sentence"), F.col("score"))))
-
-    def summed_up(self, keys: DataFrame) -> DataFrame:
-        bucket = floor_time(F.col("datetime"), self._bucket_seconds).alias("bucket_start")
-        return keys.groupBy(bucket).agg(F.count("*").alias("hits"))
-
-    def read(self) -> DataFrame:
-        return self.table.read().groupBy("bucket_start").agg(F.sum("hits").alias("hits"))
-
-
-class PostingBursts(_DistinctCounts):
+class PostingBursts(TableView):
     """Runs of postings by one handle, each at most ``gap_seconds`` after the one before.
 
     Postings are counted per handle and time slot as wide as the gap. All postings of a slot are in
     one burst, so ``read`` only has to chain slots, and a handle has at most one row per slot there
     however much it posts. A late line that joins two bursts just adds to its slot.
+
+    A posting counts once, in whatever order and however often it arrives, which no watermark could
+    ensure. So each is kept in a table with the batch that first brought it. A batch looks its own up
+    there and publishes what the new ones add; a replay finds the same ones new and rewrites the same rows.
     """
 
-    KEY = schemas.struct(datetime=schemas.INSTANT, user_id=schemas.TEXT, tweet_id=schemas.TEXT)
+    _SEEN = TableSpec(
+        schemas.struct(datetime=schemas.INSTANT, user_id=schemas.TEXT, tweet_id=schemas.TEXT, batch=schemas.LONG),
+        key=("datetime", "user_id", "tweet_id"),
+        precedence=("batch",),
+        partition="day",
+        time="datetime",
+        probe="tweet_id",
+    )
     SPEC = TableSpec(
         schemas.struct(
             userid=schemas.TEXT,
@@ -227,11 +112,25 @@ class PostingBursts(_DistinctCounts):
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 5 * MINUTE):
         super().__init__(spark, folder)
         self._gap = gap_seconds
+        self.seen = KeyedTable(spark, f"{folder}/seen", self._SEEN)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        numbered = {"batch": F.lit(batch_id)}
+        with Scratch(self.spark, "batch") as scratch:
+            changes = self.seen.changes(timely_posts(spread(batch)).withColumns(numbered), scratch)
+            new = changes.where(F.coalesce("before.batch", "after.batch") == batch_id)
+            run_together(
+                self.spark,
+                lambda: self.seen.upsert(new.withColumns(numbered)),
+                lambda: self.table.upsert(self._per_slot(new).withColumns(numbered)),
+            )
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            self.settle()
 
-    def keys_of(self, posts: DataFrame) -> DataFrame:
-        return posts
+    def settle(self) -> None:
+        run_together(self.spark, self.table.compact, self.seen.compact)
 
-    def summed_up(self, keys: DataFrame) -> DataFrame:
+    def _per_slot(self, keys: DataFrame) -> DataFrame:
         slot = floor_time(F.col("datetime"), max(self._gap, 1)).alias("slot")
         return keys.groupBy(F.col("user_id").alias("userid"), slot).agg(
             F.min("datetime").alias("first"), F.max("datetime").alias("last"), F.count("*").alias("postings")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tenorline import schemas
 from tenorline.functions import search
 from tenorline.operators.sketches import frequent_in, merge_counters
-from tenorline.sources.keyed import TableSpec
 from tenorline.sources.snapshots import Snapshots
+from tenorline.sources.table_spec import TableSpec
 from tenorline.streaming.job import KEPT_SNAPSHOTS, StreamingJob, TableView
 
 
