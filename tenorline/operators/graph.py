@@ -8,7 +8,7 @@ Where several rows describe one element, the latest gives its properties. That r
 order is kept as ``origin``, so that a graph can be merged with one built from other rows.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,14 @@ from tenorline.operators import users
 from tenorline.operators.frames import union_all
 from tenorline.operators.keys import greatest_per_key
 
+# The properties of each vertex label, its key first.
+VERTEX_PROPERTIES = {
+    "user": ("userid", "location"),
+    "tweet": ("tweetid", "createdtime"),
+    "sentence": ("tweetid", "sentenceline", "sentence", "sentiment"),
+    "tag": ("tagword",),
+    "country": ("countryname",),
+}
 # The graph's schema: for each edge label, the labels of the vertices that it leaves and enters.
 EDGE_ENDS = {
     "tweeted": ("user", "tweet"),
@@ -31,6 +39,9 @@ EDGE_ENDS = {
     "residesin": ("user", "country"),
 }
 
+# A few vertex ids as a list, or any number as a table with just the column ``id``.
+Ids = Sequence[str] | DataFrame
+
 
 class Graph(Protocol):
     """A graph read by label; without labels, all of it. Edges may end at vertices it lacks."""
@@ -39,6 +50,14 @@ class Graph(Protocol):
 
     def edges(self, *labels: str) -> DataFrame: ...
 
+    def vertices_near(self, label: str, ids: Ids) -> DataFrame:
+        """The vertices of a label that have these ids, and perhaps others."""
+        return self.vertices(label)
+
+    def edges_near(self, label: str, end: str, ids: Ids) -> DataFrame:
+        """The ``src`` and ``dst`` of the edges of a label whose ``end`` is among these ids, and perhaps of others."""
+        return self.edges(label)
+
 
 def vertex_id(label: str, *keys: Column | str) -> Column:
     """The label and the key columns joined by colons, such as ``sentence:101:0``."""
@@ -170,7 +189,7 @@ EDGE_LABELS = tuple(_EDGE_BUILDERS)
 POST_EDGE_LABELS = ("tweeted", "repliedto", "mentions")
 
 
-class TableGraph:
+class TableGraph(Graph):
     """The graph as a view of the two tables. Only the labels that a query asks for are computed."""
 
     def __init__(self, sentences: DataFrame, tags: DataFrame):

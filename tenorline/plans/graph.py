@@ -143,10 +143,16 @@ def lines_to_graph_rankings(
     )
 
 
-def find_vertices(spark: SparkSession, data_dir: str, label: str = "user", key: str | None = None) -> DataFrame:
-    """All vertices of a label with their properties or, given its key, the one."""
-    found = traversals.find_vertices(_table_graph(Dataset(spark, data_dir)), label, *([key] if key else []))
-    return found.drop("origin")
+def find_vertices(
+    spark: SparkSession, data_dir: str, label: str = "user", key: str | None = None, out: str | None = None
+) -> DataFrame:
+    """All vertices of a label with their properties or, given its key, the one.
+
+    They come from the graph under ``out``, which is loaded unless it is there, and is then read by key.
+    """
+    source = _loaded_graph(spark, data_dir, out) if key or out else _table_graph(Dataset(spark, data_dir))
+    found = traversals.find_vertices(source, label, *([key] if key else []))
+    return found.select("id", "label", *graph.VERTEX_PROPERTIES[label])
 
 
 def out_degree(spark: SparkSession, data_dir: str, label: str = "tweeted") -> DataFrame:
@@ -156,10 +162,17 @@ def out_degree(spark: SparkSession, data_dir: str, label: str = "tweeted") -> Da
 
 
 def hop_out(
-    spark: SparkSession, data_dir: str, userid: str = AUTHOR, labels: Sequence[str] = ("tweeted", "mentions")
+    spark: SparkSession,
+    data_dir: str,
+    userid: str = AUTHOR,
+    labels: Sequence[str] = ("tweeted", "mentions"),
+    out: str | None = None,
 ) -> DataFrame:
-    """Walk forwards from a user over edges with these labels: by default, to all whom they mention."""
-    walked = _table_graph(Dataset(spark, data_dir))
+    """Walk forwards from a user over edges with these labels: by default, to all whom they mention.
+
+    The graph under ``out`` is loaded unless it is there, and is then read by key.
+    """
+    walked = _loaded_graph(spark, data_dir, out)
     return traversals.walk_out(walked, traversals.find_vertices(walked, "user", userid), labels)
 
 
@@ -168,9 +181,13 @@ def hop_in(
     data_dir: str,
     userid: str = PUBLIC_FIGURE,
     labels: Sequence[str] = ("mentions", "tweeted"),
+    out: str | None = None,
 ) -> DataFrame:
-    """Walk backwards from a user over edges with these labels: by default, to all who mention them."""
-    walked = _table_graph(Dataset(spark, data_dir))
+    """Walk backwards from a user over edges with these labels: by default, to all who mention them.
+
+    The graph under ``out`` is loaded unless it is there, and is then read by key.
+    """
+    walked = _loaded_graph(spark, data_dir, out)
     return traversals.walk_in(walked, traversals.find_vertices(walked, "user", userid), labels)
 
 
@@ -199,3 +216,12 @@ def _table_graph(data: Dataset) -> TableGraph:
 
 def _graph_store(spark: SparkSession, out: str | None, name: str) -> GraphStore:
     return GraphStore(spark, out or scratch_folder(spark, "graphs"), name)
+
+
+def _loaded_graph(spark: SparkSession, data_dir: str, out: str | None) -> GraphStore:
+    stored = _graph_store(spark, out, DEFAULT_GRAPH)
+    if stored.is_loaded():
+        stored.index()
+    else:
+        stored.load(_table_graph(Dataset(spark, data_dir)))
+    return stored
