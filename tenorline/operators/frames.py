@@ -1,6 +1,6 @@
 """Small helpers for composing DataFrames."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +31,11 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(F.struct(*fields))))
 
 
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def mean(total: Column | str, count: Column | str) -> Column:
     """The mean over groups that each hold a ``total`` of ``count`` values; null without values."""
     return F.try_divide(F.sum(total), F.sum(count))

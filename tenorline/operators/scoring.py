@@ -3,14 +3,13 @@
 The method follows Taboada et al., "Lexicon-Based Methods for Sentiment Analysis" (2011).
 """
 
-from collections.abc import Callable
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.functions import text
-from tenorline.operators.frames import with_costly_columns, zero_within
+from tenorline.operators.frames import given, with_costly_columns, zero_within
 from tenorline.operators.lookup import MAX_INLINE_ENTRIES, Find, Lookup
 from tenorline.operators.posts import flatten
 
@@ -34,15 +33,7 @@ class LexiconScorer:
     """
 
     def __init__(self, lexicon: DataFrame, max_inline_entries: int = MAX_INLINE_ENTRIES):
-        kind, value = F.col("kind"), F.col("value")
-        usable = (kind == "negator") | (kind.isin("polar", "intensifier") & value.isNotNull())
-        entry = F.struct(
-            F.when(kind == "polar", value).alias("polarity"),
-            F.when(kind == "intensifier", value).alias("strength"),
-            (kind == "negator").alias("negates"),
-        )
-        entries = lexicon.where(usable).select(F.col("word").alias("key"), entry.alias("value"))
-        self._entries = Lookup(entries, max_inline_entries)
+        self._entries = Lookup(lexicon_entries(lexicon), max_inline_entries)
 
     def score(self, rows: DataFrame, sentence: str = "sentence") -> DataFrame:
         """Add the ``score`` of each row's sentence; a null sentence scores 0."""
@@ -86,12 +77,19 @@ class LexiconScorer:
         return with_costly_columns(result, sentences=sentences)
 
 
-def _score(words: Column, find: Find) -> Column:
-    contributions = _given(F.transform(words, find), _contributions)
-    return F.coalesce(_given(contributions, _mean), F.lit(0.0))
+def lexicon_entries(lexicon: DataFrame) -> DataFrame:
+    """Each usable word as ``key``, with its polarity, its strength and whether it negates as ``value``."""
+    kind, value = F.col("kind"), F.col("value")
+    usable = (kind == "negator") | (kind.isin("polar", "intensifier") & value.isNotNull())
+    entry = F.struct(
+        F.when(kind == "polar", value).alias("polarity"),
+        F.when(kind == "intensifier", value).alias("strength"),
+        (kind == "negator").alias("negates"),
+    )
+    return lexicon.where(usable).select(F.col("word").alias("key"), entry.alias("value"))
 
 
-def _contributions(entries: Column) -> Column:
+def contributions(entries: Column) -> Column:
     """What each polar word adds, from the lexicon entries of a sentence's words."""
 
     def contribution(entry: Column, position: Column) -> Column:
@@ -104,13 +102,15 @@ def _contributions(entries: Column) -> Column:
     return F.array_compact(F.transform(entries, contribution))
 
 
-def _mean(values: Column) -> Column:
+def mean_contribution(values: Column) -> Column:
+    """The mean, as 0 where its sign would be rounding noise; null without values."""
+
     def finish(total: Column) -> Column:
         return zero_within(F.try_divide(total, F.array_size(values)), ZERO_TOLERANCE)
 
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value, finish)
 
 
-def _given(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
+def _score(words: Column, find: Find) -> Column:
+    values = given(F.transform(words, find), contributions)
+    return F.coalesce(given(values, mean_contribution), F.lit(0.0))

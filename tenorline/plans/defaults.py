@@ -3,6 +3,7 @@
 from datetime import UTC, date, datetime
 
 NOW = datetime(2024, 3, 14, 12, 29, 8, tzinfo=UTC)
+LAST_STORED = datetime(2024, 3, 14, 14, tzinfo=UTC)
 SPAN = "24h"
 YESTERDAY = date(2024, 3, 13)
 LAST_GRAPH_LOAD = datetime(2024, 3, 13, 19, 30, tzinfo=UTC)
@@ -14,3 +15,15 @@ AUTHOR = "wire_ombrel"
 PUBLIC_FIGURE = "mayor_quillox"
 LOCATION = "port anvel"
 LANGUAGES = ("en", "es")
+
+# Phrases and emoticons with their polarity.
+POLAR_PHRASES = {
+    "not bad": 0.5,
+    "so bad": -0.875,
+    "not very good": -0.25,
+    ":)": 0.5,
+    "🙂": 0.5,
+    "😡": -0.75,
+    "🔥": 0.25,
+    "🔥🔥": 0.75,
+}

@@ -1,6 +1,6 @@
 """Jobs on the raw feed: reading, choosing, splitting and scoring posts."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from tenorline.functions import text
 from tenorline.functions.times import TimeRange
 from tenorline.operators import lines, messages, panels, posts
 from tenorline.operators.frames import union_all, zero_within
+from tenorline.operators.phrases import PhraseScorer
 from tenorline.operators.rows import sentence_rows, tag_rows
 from tenorline.operators.scoring import LexiconScorer
 from tenorline.operators.tracking import TermTracker
@@ -79,6 +80,16 @@ def score_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return LexiconScorer(data.lexicon.read()).score(sentences).drop("sentence")
 
 
+def score_phrases_and_emoticons(
+    spark: SparkSession, data_dir: str, polar: Mapping[str, float] = defaults.POLAR_PHRASES
+) -> DataFrame:
+    """Score every sentence of the posts as written, with phrases and emoticons added to the word list."""
+    data = Dataset(spark, data_dir)
+    texts = spread(data.raw_posts.read().select("id", "received_at", "text"))
+    sentences = posts.split_into_sentences(texts, "id", "received_at", ascii_only=False)
+    return PhraseScorer(data.lexicon.read(), polar).score(sentences).drop("sentence")
+
+
 def top_tag_sentiment_from_posts(
     spark: SparkSession, data_dir: str, now: datetime = defaults.NOW, span: str = defaults.SPAN
 ) -> DataFrame:
@@ -134,9 +145,10 @@ def backfill_sentences_from_posts(spark: SparkSession, data_dir: str, out: str |
 def apply_delete_notices(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Stream the JSON feed into a store and withdraw the posts that its delete notices name.
 
-    Returns every post that is stored or named, with its notices and its rows in each table.
+    Returns every post that is stored or named, with its notices and its rows in each table. The files
+    in which this run had stored a withdrawn post are removed.
     """
-    data, store = Dataset(spark, data_dir), Store(spark, out or scratch_folder(spark, "store"))
+    data, store = Dataset(spark, data_dir), Store(spark, out or scratch_folder(spark, "store"), keep_retired=0)
     consumer = FeedConsumer(store, LexiconScorer(data.lexicon.read()))
     consumer.catch_up(data.feed_messages.stream())
     counted = union_all(

@@ -1,5 +1,6 @@
 """The results of the jobs in ``feed``, stated in DuckDB SQL."""
 
+from tenorline.plans.defaults import POLAR_PHRASES
 from tenorline.plans.shared_sql import (
     AS_TAG_COLUMNS,
     IN_RANGE,
@@ -128,3 +129,35 @@ SELECT tweet_id, notices, 0::BIGINT AS sentence_rows, 0::BIGINT AS tag_rows FROM
 UNION ALL
 SELECT tweet_id, 0, sentence_rows, coalesce(tag_rows, 0)
 FROM sentence_counts LEFT JOIN tag_counts USING (tweet_id) ANTI JOIN notices USING (tweet_id)"""
+
+# Each step takes the longest entry that the rest of a sentence starts with, or else a word or one character.
+PHRASE_SCORES = rf"""WITH RECURSIVE {_POSTS},
+added(word, value) AS (VALUES {", ".join(map(str, POLAR_PHRASES.items()))}),
+entries AS MATERIALIZED (
+    SELECT word, 'polar' AS kind, value::DOUBLE AS value FROM added UNION ALL
+    SELECT word, kind, value FROM polarity_lexicon ANTI JOIN added USING (word)
+    WHERE regexp_matches(word, '\S') AND (kind = 'negator' OR kind IN ('polar', 'intensifier') AND value IS NOT NULL)),
+written AS MATERIALIZED (
+    SELECT id, received_at, (generate_subscripts(kept, 1) - 1)::INT AS sentence_no,
+           regexp_replace(lower(replace(unnest(kept), 'İ', 'i' || chr(775))), '[ \t]+', ' ', 'g') AS sentence
+    FROM (SELECT id, received_at, [p FOR p IN pieces IF p <> ''] AS kept FROM posts)),
+reading(sentence, rest, units) AS (
+    SELECT DISTINCT sentence, sentence, []::VARCHAR[] FROM written UNION ALL
+    SELECT sentence, rest[length(coalesce(unit, ' ')) + 1:], if(unit IS NULL, units, list_append(units, unit))
+    FROM (SELECT sentence, rest, units,
+                 coalesce(arg_max(word, length(word)), nullif(regexp_extract(rest, '^[\pL'']+'), '')) AS unit
+          FROM reading LEFT JOIN entries ON word[1] = rest[1] AND starts_with(rest, word)
+              AND NOT regexp_full_match(rest[length(word):length(word) + 1], '[\pL'']{{2}}')
+          WHERE rest <> '' GROUP BY sentence, rest, units)),
+polarities AS (
+    SELECT sentence, count(*) AS polar_units, avg(greatest(-1, least(1,
+        polar.value * coalesce(stronger.value, 1) * if(negator.word IS NULL, 1, -0.5)))) AS score
+    FROM (SELECT sentence, units, generate_subscripts(units, 1) AS i FROM reading WHERE rest = '')
+    JOIN entries polar ON polar.word = units[i] AND polar.kind = 'polar'
+    LEFT JOIN (FROM entries WHERE kind = 'intensifier') stronger ON stronger.word = if(i > 1, units[i - 1], NULL)
+    LEFT JOIN (FROM entries WHERE kind = 'negator') negator
+        ON negator.word = if(stronger.word IS NULL, if(i > 1, units[i - 1], NULL), if(i > 2, units[i - 2], NULL))
+    GROUP BY sentence)
+SELECT id, received_at, sentence_no, coalesce(polar_units, 0)::INT AS polar_units,
+       if(abs(score) > 1e-9, score, 0)::DOUBLE AS score
+FROM written LEFT JOIN polarities USING (sentence)"""
