@@ -2,7 +2,8 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from typing import Any
 
@@ -10,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenorline import schemas
 from tenorline.functions.search import MATCH_ALL
+from tenorline.functions.times import TimeRange
 from tenorline.learning.boundaries import SentenceSplitter
 from tenorline.learning.classifier import SentimentClassifier
 from tenorline.learning.model_scorer import ModelScorer
 from tenorline.learning.outside_model import OutsideModel, named_loader
 from tenorline.operators.graph import TableGraph
+from tenorline.operators.paging import Cursor, fetch_page
+from tenorline.operators.phrases import PhraseScorer
 from tenorline.operators.scoring import LexiconScorer, PostScorer
 from tenorline.operators.traversals import Walk, paths_between
 from tenorline.plans import dashboard, feed, graph, ingest, learning, live, people, tags, upkeep
@@ -27,7 +31,9 @@ from tenorline.sources.graph_store import DEFAULT_GRAPH, GraphStore
 from tenorline.sources.store import DEFAULT_NAMESPACE, Store
 from tenorline.streaming.consumer import FeedConsumer, LineConsumer, stream_lines
 from tenorline.streaming.job import DEFAULT_INTERVAL, StreamingJob
-from tenorline.streaming.line_views import LivePanels
+from tenorline.streaming.ledger import Ledger
+from tenorline.streaming.live_histogram import LiveHistogram
+from tenorline.streaming.live_panels import LivePanels
 from tenorline.streaming.producer import MODES, SAMPLE_RATE, Producer
 
 _JOB_MODULES = (feed, ingest, dashboard, graph, people, tags, upkeep, live, learning)
@@ -41,6 +47,7 @@ _READERS: dict[Any, Callable[[str], Any]] = {
     datetime: lambda text: datetime.now(UTC) if text == "now" else datetime.fromisoformat(text),
     Sequence[str]: lambda text: text.split(","),
     Sequence[str] | None: lambda text: text.split(",") if text else None,
+    Mapping[str, float]: json.loads,
     tuple[date, date] | None: lambda text: tuple(map(date.fromisoformat, text.split(","))),
 }
 
@@ -100,14 +107,19 @@ def _produce(args: argparse.Namespace) -> None:
 
 def _consume(args: argparse.Namespace) -> None:
     spark = _session(args)
-    store = Store(spark, args.root, args.namespace)
-    consumer = LivePanels(store, args.span, args.search) if args.panels else LineConsumer(store)
+    store = Store(spark, args.root, args.namespace, args.keep_retired)
+    offered = [
+        (args.panels, lambda: LivePanels(store, args.span, args.search)),
+        (args.histogram, lambda: LiveHistogram(store)),
+        (args.ledger, lambda: Ledger(store)),
+    ]
+    consumer = LineConsumer(store, views=[view() for wanted, view in offered if wanted], max_growth=args.max_growth)
     _follow(consumer, stream_lines(spark, args.source, args.format, args.files_per_batch), args)
 
 
 def _follow_feed(args: argparse.Namespace) -> None:
     spark = _session(args)
-    consumer = FeedConsumer(Store(spark, args.root, args.namespace), _scorer(spark, args))
+    consumer = FeedConsumer(Store(spark, args.root, args.namespace, args.keep_retired), _scorer(spark, args))
     _follow(consumer, landed.read_messages(spark, args.source, streaming=True), args)
 
 
@@ -115,6 +127,20 @@ def _walk(args: argparse.Namespace) -> None:
     _deliver(paths_between(GraphStore(_session(args), args.graphs, args.graph), Walk(args.start, args.steps)), args)
 
 
+def _sql(args: argparse.Namespace) -> None:
+    spark = _session(args)
+    Store(spark, args.root, args.namespace).register_views()
+    _deliver(spark.sql(args.statement), args)
+
+
+def _page(args: argparse.Namespace) -> None:
+    store = Store(_session(args), args.root, args.namespace)
+    page = fetch_page(store.tags, args.search, TimeRange.relative(args.now, args.span), args.rows, args.cursor)
+    _deliver(page.rows, args)
+    if page.next_cursor:
+        print(page.next_cursor.token())
+
+
 def _scorer(spark: SparkSession, args: argparse.Namespace) -> PostScorer:
     splitter = SentenceSplitter.load(spark, args.splitter) if args.splitter else None
     if args.model:
@@ -122,6 +148,8 @@ def _scorer(spark: SparkSession, args: argparse.Namespace) -> PostScorer:
     if args.classifier:
         return ModelScorer(SentimentClassifier.load(spark, args.classifier), splitter)
     lexicon = ParquetTable(spark, args.lexicon, schemas.LEXICON).read() if args.lexicon else english_lexicon(spark)
+    if args.phrases:
+        return ModelScorer(PhraseScorer(lexicon), splitter)
     return ModelScorer(LexiconScorer(lexicon), splitter) if splitter else LexiconScorer(lexicon)
 
 
@@ -171,6 +199,11 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--root", required=True, help="the folder that holds the namespaces")
         sub.add_argument("--namespace", default=DEFAULT_NAMESPACE)
 
+    def add_expiry(sub: argparse.ArgumentParser) -> None:
+        sub.add_argument(
+            "--keep-retired", type=int, metavar="N", help="remove this run's replaced folders after N more compactions"
+        )
+
     def add_stream(sub: argparse.ArgumentParser, formats: Sequence[str]) -> None:
         sub.add_argument("--source", required=True, help="the folder in which the input lands")
         sub.add_argument("--format", choices=formats, default=formats[0])
@@ -184,6 +217,7 @@ def _parser() -> argparse.ArgumentParser:
         model.add_argument("--lexicon", help="a Parquet word list; otherwise a small English one is used")
         model.add_argument("--model", help="the loader of your own model, as package.module:function")
         model.add_argument("--classifier", help="the folder of a trained sentence classifier")
+        sub.add_argument("--phrases", action="store_true", help="match the word list's phrases and emoticons too")
         sub.add_argument("--splitter", help="the folder of a trained sentence splitter")
 
     def add_output(sub: argparse.ArgumentParser) -> None:
@@ -221,11 +255,29 @@ def _parser() -> argparse.ArgumentParser:
     consume.add_argument("--panels", action="store_true", help="publish the dashboard after every batch")
     consume.add_argument("--search", default=MATCH_ALL, help="the search that the panels show")
     consume.add_argument("--span", default=SPAN, help="how far back the panels look, such as 15m or 7d")
+    consume.add_argument("--histogram", action="store_true", help="keep the ten-minute counts of tag rows")
+    consume.add_argument("--ledger", action="store_true", help="record what each batch did to each table")
+    consume.add_argument("--max-growth", type=float, help="compact when upserts reach this share of their days")
+    add_expiry(consume)
 
     follow = command("follow-feed", _follow_feed, "Follow a JSON feed straight into a store, with its delete notices.")
     add_stream(follow, ("json",))
     add_store(follow)
     add_scorer(follow)
+    add_expiry(follow)
+
+    sql = command("sql", _sql, "Query a store's <namespace>_sentences and <namespace>_tags.")
+    add_store(sql)
+    sql.add_argument("statement")
+    add_output(sql)
+
+    page = command("page", _page, "Fetch the next hits of a search, newest first; print the cursor after them.")
+    add_store(page)
+    page.add_argument("--search", default=MATCH_ALL)
+    page.add_argument("--span", default=SPAN, help="how far back to look, such as 15m or 7d")
+    page.add_argument("--now", type=_READERS[datetime], default="now", help="the moment to look back from")
+    page.add_argument("--cursor", type=Cursor.from_token, help="what the page before printed")
+    add_output(page)
 
     load = command("load-graph", _load_graph, "Build a graph from the tables of a store.")
     add_store(load)

@@ -14,6 +14,7 @@ from tenorline.functions import search
 from tenorline.functions.times import HOUR, TimeRange
 from tenorline.operators.frames import mean, union_all
 from tenorline.operators.joins import JoinSide, skew_join
+from tenorline.operators.patterns import match_patterns
 from tenorline.runtime import checkpoint
 
 DEFAULT_SPAN_HOURS = 24
@@ -50,6 +51,23 @@ def answer_searches(tags: DataFrame, searches: DataFrame, now: datetime) -> Data
     return by_search.agg(*counts, mean("total", "scored").alias("mean_sentiment"))
 
 
+def hits_per_pattern(tags: DataFrame, field: str, patterns: DataFrame) -> DataFrame:
+    """For each distinct wildcard ``pattern``: the ``terms`` of a field that it matches, their hits and their mood."""
+    terms = tags.groupBy(F.col(field).alias("value")).agg(
+        F.count("*").alias("hits"), F.sum("sentiment").alias("total"), F.count("sentiment").alias("scored")
+    )
+    asked = patterns.select("pattern").dropna().distinct()
+    return (
+        union_all([asked, match_patterns(terms, asked)])
+        .groupBy("pattern")
+        .agg(
+            F.count("value").alias("terms"),
+            F.coalesce(F.sum("hits"), F.lit(0)).alias("hits"),
+            mean("total", "scored").alias("mean_sentiment"),
+        )
+    )
+
+
 def _clause_key(field: Column, pattern: Column) -> Column:
     return F.hex(F.xxhash64(field, pattern))
 
@@ -73,21 +91,7 @@ def _with_matched_clauses(rows: DataFrame, clauses: JoinSide) -> DataFrame:
         *[F.struct(F.lit(name).alias("field"), F.col(name).alias("value")) for name in search.SEARCH_FIELDS]
     )
     values = rows.select(F.inline(fields)).dropna().distinct()
-
-    # A term meets only the value that equals it. A pattern meets every value of its field.
-    is_pattern = F.col("pattern").contains("*")
-    asked = distinct.where(F.col("pattern") != "*").withColumns(
-        {
-            "term": F.when(is_pattern, "").otherwise(F.concat(F.lit("="), "pattern")),
-            "like": search.like_pattern(F.col("pattern")),
-        }
-    )
-    longest = F.array_max(
-        F.transform(F.split("pattern", r"\*"), lambda part: F.struct(F.length(part), part.alias("part")))
-    )
-    offered = values.withColumn("term", F.explode(F.array(F.concat(F.lit("="), "value"), F.lit(""))))
-    met = JoinSide(asked.withColumn("part", longest["part"])).joined_to(offered, ["field", "term"])
-    matches = met.where(F.col("value").contains(F.col("part")) & (~is_pattern | F.like("value", "like")))
+    matches = match_patterns(values, distinct.where(F.col("pattern") != "*"), ["field"])
     listed = F.array_join(F.sort_array(F.collect_list("clause")), ",")
     found = JoinSide(matches.groupBy("field", "value").agg(listed.alias("keys")))
 

@@ -3,6 +3,7 @@
 A job with ``now`` and ``span`` covers the dashboard's relative range, both ends included.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -11,14 +12,18 @@ from pyspark.sql import functions as F
 
 from tenorline.functions import search
 from tenorline.functions.line_format import MISSING_LOCATION
+from tenorline.functions.text import place_key
 from tenorline.functions.times import PICKER_SPANS, TimeRange
 from tenorline.operators import panels
 from tenorline.operators.frames import union_all
-from tenorline.operators.saved_searches import answer_searches
-from tenorline.plans.defaults import LOCATION, NOW, SPAN, WATCHED_SEARCH, WATCHED_TAGS
+from tenorline.operators.paging import fetch_page
+from tenorline.operators.saved_searches import answer_searches, hits_per_pattern
+from tenorline.plans.defaults import LAST_STORED, LOCATION, NOW, SPAN, WATCHED_SEARCH, WATCHED_TAGS
 from tenorline.runtime import run_together, scratch_folder
 from tenorline.sources.dataset import Dataset
 from tenorline.sources.exports import export_json
+from tenorline.sources.store import Store
+from tenorline.streaming.consumer import LineConsumer
 
 
 def dashboard_refresh(
@@ -32,7 +37,7 @@ def dashboard_refresh(
     """All seven panels for one search and one time range."""
     period = TimeRange.relative(now, span)
     hits = Dataset(spark, data_dir, namespace).tags.read(period).where(search.from_search_box(search_text))
-    return panels.all_panels(hits, period, gap=None)
+    return panels.all_panels(hits, period, gap=None, are_stored=True)
 
 
 def total_hits(spark: SparkSession, data_dir: str, now: datetime = NOW, span: str = SPAN) -> DataFrame:
@@ -110,6 +115,32 @@ def result_page(
     return panels.result_page(_hits(spark, data_dir, now, span), page, order=order)
 
 
+def scroll_search_results(
+    spark: SparkSession,
+    data_dir: str,
+    search_text: str = "tag:orbrin",
+    now: datetime = LAST_STORED,
+    span: str = SPAN,
+    page_size: int = 0,
+    out: str | None = None,
+) -> DataFrame:
+    """Page through all hits of a search by cursor, while the scored lines are merged in after the first page.
+
+    No hit is repeated or skipped. Without a ``page_size``, the hits at the start make about five pages.
+    """
+    data, period = Dataset(spark, data_dir), TimeRange.relative(now, span)
+    store = Store(spark, out or scratch_folder(spark, "store")).load_once(None, data.tags.read())
+    if not page_size:
+        hits = store.tags.read(period).where(search.from_search_box(search_text)).count()
+        page_size = max(math.ceil(hits / panels.PAGES), panels.PAGE_SIZE)
+    pages = [fetch_page(store.tags, search_text, period, page_size)]
+    LineConsumer(store).backfill(data.scored_lines.read())
+    while cursor := pages[-1].next_cursor:
+        pages.append(fetch_page(store.tags, search_text, period, page_size, cursor))
+    fetched = union_all(page.rows.withColumn("page_no", F.lit(number)) for number, page in enumerate(pages))
+    return fetched.select("row_no", "page_no", *store.tags.spec.columns)
+
+
 def export_facets(
     spark: SparkSession, data_dir: str, now: datetime = NOW, span: str = SPAN, out: str | None = None
 ) -> DataFrame:
@@ -159,6 +190,13 @@ def search_wildcard(
     return hits.select(F.explode(matched).alias("pattern"), "*").where(F.col("pattern").isNotNull())
 
 
+def search_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search the free-text locations for every name in the gazetteer at once, each as ``location:*name*``."""
+    data, name = Dataset(spark, data_dir), place_key(F.col("place_name"))
+    patterns = data.place_names.read().where(name != "").select(F.format_string("*%s*", name).alias("pattern"))
+    return hits_per_pattern(data.tags.read(), "location", patterns)
+
+
 def search_exists(
     spark: SparkSession, data_dir: str, fields: Sequence[str] = ("tag", "location", "sentiment")
 ) -> DataFrame:

@@ -1,6 +1,16 @@
 """The results of the jobs in ``dashboard``, stated in DuckDB SQL."""
 
-from tenorline.plans.shared_sql import IN_RANGE, RANGE_END, RANGE_START, STORED_TAGS, WATCHED, ranked
+from tenorline.plans.shared_sql import (
+    IN_RANGE,
+    LINES,
+    MERGED_TAGS,
+    RANGE_END,
+    RANGE_START,
+    STORED_TAGS,
+    WATCHED,
+    normalized,
+    ranked,
+)
 
 _TAGS = f"tags AS ({STORED_TAGS})"
 _PERIOD = f"period AS (SELECT {RANGE_START} AS range_start, {RANGE_END} AS range_end)"
@@ -70,6 +80,19 @@ _BY_SENTIMENT = ranked("FROM hits", f"sentiment DESC NULLS LAST, datetime, {_KEY
 SECOND_PAGE_BY_SENTIMENT = f"""WITH {_HITS}
 SELECT row_no, 1 AS page_no, * EXCLUDE (row_no) FROM ({_BY_SENTIMENT}) WHERE row_no > 25"""
 
+_SCROLLED = "tag = 'orbrin' AND datetime BETWEEN TIMESTAMP '2024-03-13 14:00:00' AND TIMESTAMP '2024-03-14 15:00:00'"
+_NEWEST_FIRST = f"row_number() OVER (ORDER BY datetime DESC, {_KEY})"
+SCROLLED_HITS = f"""WITH {LINES},
+at_start AS (SELECT {_NEWEST_FIRST} AS place, * FROM ({STORED_TAGS}) WHERE {_SCROLLED}),
+merged AS (SELECT {_NEWEST_FIRST} AS place, * FROM ({MERGED_TAGS}) WHERE {_SCROLLED}),
+page AS (SELECT greatest((count(*) + 4) // 5, 25) AS size FROM at_start),
+first_page AS (SELECT at_start.* FROM at_start, page WHERE place <= size),
+fetched AS (
+    FROM first_page UNION ALL
+    FROM merged WHERE place > (SELECT max(place) FROM merged SEMI JOIN first_page USING (datetime, {_KEY})))
+SELECT row_no, ((row_no - 1) // size)::INT AS page_no, * EXCLUDE (row_no, place, size)
+FROM (SELECT {_NEWEST_FIRST} AS row_no, * FROM fetched), page"""
+
 EXPORTED_FACETS = f"""WITH {_HITS}
 SELECT 'location' AS facet, rank_no, location AS label, hits, NULL::DOUBLE AS mean_sentiment
 FROM ({ranked(_LOCATION_COUNTS, "hits DESC, location", 10_000)})
@@ -142,3 +165,13 @@ hits AS (
                                     AND {RANGE_END})
 SELECT search_id, count(tag) AS hits, count(DISTINCT tweetid) AS posts, avg(sentiment::DOUBLE) AS mean_sentiment
 FROM saved_searches LEFT JOIN hits USING (search_id) GROUP BY search_id"""
+
+HITS_PER_PLACE_NAME = rf"""
+WITH patterns AS (
+    SELECT DISTINCT '*' || name || '*' AS pattern
+    FROM (SELECT trim({normalized("place_name")}, ' ') AS name FROM place_names) WHERE name <> ''),
+matches AS (
+    FROM patterns JOIN (SELECT DISTINCT location FROM stored_tags)
+    ON location LIKE replace(regexp_replace(pattern, '([\\%_])', '\\\1', 'g'), '*', '%') ESCAPE '\')
+SELECT pattern, count(DISTINCT location) AS terms, count(location) AS hits, avg(sentiment::DOUBLE) AS mean_sentiment
+FROM patterns LEFT JOIN (FROM matches JOIN stored_tags USING (location)) USING (pattern) GROUP BY pattern"""
