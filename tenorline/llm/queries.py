@@ -13,6 +13,7 @@ from tenorline.llm import (
     language_id,
     licenses,
     line_dedup,
+    minhash_dedup,
     packing,
     quality,
     token_files,
@@ -34,6 +35,11 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.near_duplicates(table(spark, data_dir, "documents"), shingle_words=4, min_percent=85)
 
 
+def minhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of every document and whether it is kept, where sets of 4-word shingles link at 80%."""
+    return minhash_dedup.dedup_documents(table(spark, data_dir, "documents"), shingle_words=4, min_percent=80)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language and spans of every document. A third, chosen by id, is ``held_out`` of training."""
     docs = spread(table(spark, data_dir, "documents"))
