@@ -1,16 +1,20 @@
 """Operators that turn a raw text corpus into training data for a language model.
 
-``html_extraction``   main text of web pages, by boosted trees over DOM nodes
-``language_id``       languages and their spans, by Viterbi over per-word scores
-``quality``           document statistics, hard rules and monotonic boosted trees
-``toxicity``          toxicity categories, by a chain of linear classifiers
-``licenses``          license notices, by MinHash bands over text windows
-``line_dedup``        removal of repeated and nearly repeated lines, by an exact similarity join
-``jaccard_join``      groups of near-duplicate documents, by a token-group matrix
-``decontamination``   copies of benchmark items, by n-gram seeds and local alignment
-``packing``           fixed-length training sequences, by best-two-fit
-``token_files``       token ids on disk, compressed with a shared dictionary
+``html_extraction``       main text of web pages, by boosted trees over DOM nodes
+``language_id``           languages and their spans, by Viterbi over per-word scores
+``quality``               document statistics, hard rules and monotonic boosted trees
+``toxicity``              toxicity categories, by a chain of linear classifiers
+``licenses``              license notices, by MinHash bands over text windows
+``line_dedup``            removal of repeated and nearly repeated lines, by an exact similarity join
+``jaccard_join``          groups of near-duplicate documents, by a token-group matrix
+``minhash_dedup``         one document of each group of near duplicates, by banded one-permutation hashing
+``decontamination``       copies of benchmark items, by n-gram seeds and local alignment
+``packing``               fixed-length training sequences, by best-two-fit
+``token_files``           token ids on disk, compressed with a shared dictionary
+``conversation_repair``   chats whose roles alternate, by bidirectional Dijkstra over their edits
+``prefix_trie``           the openings that chats share, rolled up by centroid decomposition
 
-Documents are rows with ``doc_id`` and ``text``. ``queries`` applies each operator to a data folder.
+Documents are rows with ``doc_id`` and ``text``, and conversations rows with ``conv_id``, ``turn``,
+``role`` and ``text``. ``queries`` applies the operators on documents and pages to a data folder.
 Nothing else in the library depends on this package.
 """
