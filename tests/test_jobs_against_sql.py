@@ -34,6 +34,7 @@ STATEMENTS = [
     (feed.flatten_posts, feed_sql.FLAT_POSTS),
     (feed.split_sentences, feed_sql.POST_SENTENCES),
     (feed.score_sentences, feed_sql.SENTENCE_SCORES),
+    (feed.score_phrases_and_emoticons, feed_sql.PHRASE_SCORES),
     (feed.top_tag_sentiment_from_posts, feed_sql.TOP_TAG_SENTIMENT),
     (feed.publish_tracked_posts, feed_sql.TRACKED_SENTENCES),
     (feed.publish_sampled_posts, feed_sql.SAMPLED_SENTENCES),
@@ -49,6 +50,7 @@ STATEMENTS = [
     (ingest.upsert_tags, ingest_sql.UPSERTED_TAGS),
     (ingest.resume_ingest_after_stop, ingest_sql.HOURLY_TOTALS),
     (ingest.ingest_batch_counts, ingest_sql.ARRIVAL_COUNTS),
+    (ingest.ingest_with_ledger, ingest_sql.LEDGER_ENTRIES),
     (ingest.ingest_into_namespaces, ingest_sql.NAMESPACE_SIZES),
     (ingest.export_scored_lines, ingest_sql.EXPORTED_LINES),
     (ingest.replay_store, ingest_sql.REPLAYED_SENTENCES),
@@ -63,11 +65,13 @@ STATEMENTS = [
     (dashboard.tag_cloud, dashboard_sql.TAG_CLOUD),
     (dashboard.result_pages, dashboard_sql.RESULT_PAGES),
     (dashboard.result_page, dashboard_sql.SECOND_PAGE_BY_SENTIMENT),
+    (dashboard.scroll_search_results, dashboard_sql.SCROLLED_HITS),
     (dashboard.export_facets, dashboard_sql.EXPORTED_FACETS),
     (dashboard.top_field_values, dashboard_sql.TOP_FIELD_VALUES),
     (dashboard.search_term, dashboard_sql.ROWS_AT_LOCATION),
     (dashboard.search_any, dashboard_sql.WATCHED_HITS),
     (dashboard.search_wildcard, dashboard_sql.WILDCARD_MATCHES),
+    (dashboard.search_place_names, dashboard_sql.HITS_PER_PLACE_NAME),
     (dashboard.search_exists, dashboard_sql.FILLED_FIELDS),
     (dashboard.time_range_hits, dashboard_sql.HITS_PER_SPAN),
     (dashboard.histogram_auto_gap, dashboard_sql.HISTOGRAM_PER_SPAN),
@@ -115,6 +119,7 @@ STATEMENTS = [
     (upkeep.rescore_stored_tables, upkeep_sql.VERDICT_MOVES),
     (live.live_panels, live_sql.LATEST_PANELS),
     (live.live_search_panels, live_sql.SEARCHED_PANELS),
+    (live.replay_live_panels, live_sql.PANELS_AFTER_EACH_BATCH),
     (live.live_histogram, live_sql.BUCKET_COUNTS),
     (live.live_most_active_users, live_sql.MOST_ACTIVE_ON_STREAM),
     (live.live_graph_edges, live_sql.EDGE_SIGHTINGS),
