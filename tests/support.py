@@ -1,9 +1,12 @@
 """Comparing results, and building small inputs."""
 
+import json
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
+from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -59,6 +62,31 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def records_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the tasks that ``work`` starts read from files and caches, by an event log of just those."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "work", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), plain
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            work()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "work").read_bytes().splitlines())
+    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+
+
+def bytes_in(folder) -> int:
+    return sum(path.stat().st_size for path in Path(folder).rglob("*") if path.is_file())
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
