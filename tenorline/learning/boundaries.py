@@ -6,6 +6,11 @@ either short or mostly followed by lower case where a new sentence would have a
 starter is a word that follows sure breaks far more than chance allows. A full stop after an
 abbreviation ends a sentence only if a capitalised starter comes next.
 
+An initial, an ordinal and an ellipsis may or may not end a sentence, and are judged by what follows.
+The sentence goes on before lower case, unless it began in lower case itself; before a word that is
+collocated with them across the full stop, as in "3. Mai"; and from an initial to a name, a word that
+keeps its capital inside sentences.
+
 The paper's penalty for each use without a full stop is left out: in a feed of any size, every
 abbreviation has enough such uses to be ruled out by it.
 """
@@ -17,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tenorline import schemas
 from tenorline.functions import text
-from tenorline.operators.frames import with_costly_columns
+from tenorline.operators.frames import union_all, with_costly_columns
 from tenorline.operators.joins import JoinSide
 from tenorline.operators.lookup import Find, Lookup
 from tenorline.runtime import checkpoint
@@ -26,6 +31,7 @@ from tenorline.sources.snapshots import Snapshots
 # The paper's thresholds, and its chance that an abbreviation is written with its full stop.
 ABBREVIATION_SCORE = 0.3
 STARTER_SCORE = 30.0
+COLLOCATION_SCORE = 7.88
 _STOP_AFTER_ABBREVIATION = 0.99
 # With fewer occurrences, one stray full stop would make any short word an abbreviation.
 MIN_OCCURRENCES = 3
@@ -34,7 +40,14 @@ MIN_OCCURRENCES = 3
 MAX_SHORT_LETTERS = 4
 LOWER_CASE_SCORE = 20.0
 
-MODEL = schemas.struct(word=schemas.TEXT, abbreviation=schemas.BOOLEAN, starter=schemas.BOOLEAN)
+# A collocation's two words are joined by a space.
+KINDS = ("abbreviation", "starter", "name", "collocation")
+MODEL = schemas.struct(word=schemas.TEXT, **dict.fromkeys(KINDS, schemas.BOOLEAN))
+
+# All numbers count as one word, and so does every ellipsis that stands alone.
+NUMBER, ELLIPSIS = "0", "…"
+_ENDS_IN_ELLIPSIS = r"(?:\.\.|…)\z"
+_DOUBTFUL_WORD = rf"\A(?:\p{{L}}|{NUMBER}|{ELLIPSIS})\z"
 
 
 class SentenceSplitter:
@@ -47,7 +60,7 @@ class SentenceSplitter:
         split = with_costly_columns(posts.select("text"), tokens=F.split(text.trimmed(F.col("text")), r"[ \t]+"))
         token, previous = F.col("token"), F.get("tokens", F.col("position") - 1)
         # ``after`` is null inside a sentence, empty after a sure break, else the word before a full stop.
-        after = F.when(previous.rlike(r"[!?]\z"), "").when(previous.endswith("."), _word(previous))
+        after = F.when(previous.rlike(r"[!?]\z"), "").when(previous.rlike(r"[.…]\z"), _word(previous))
         uses = checkpoint(
             split.select("tokens", F.posexplode("tokens").alias("position", "token"))
             .groupBy(_word(token).alias("word"), after.alias("after"))
@@ -60,10 +73,10 @@ class SentenceSplitter:
         )
         abbreviations = JoinSide(_abbreviations(uses))
         sure = abbreviations.joined_to(uses, ["after"], "left", word="after").withColumn(
-            "opens", F.when(F.col("after").isNotNull() & F.col("abbreviation").isNull(), F.col("uses")).otherwise(0)
+            "opens", F.when(~_is_after_doubt() & F.col("abbreviation").isNull(), F.col("uses")).otherwise(0)
         )
-        model = abbreviations.rows.join(_starters(sure), "word", "full").fillna(False)
-        return cls(model.select(MODEL.names))
+        learned = union_all([abbreviations.rows, _starters(sure), _names(uses), _collocations(uses)])
+        return cls(learned.groupBy("word").agg(*[(F.count(kind) > 0).alias(kind) for kind in KINDS]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SentenceSplitter":
@@ -84,36 +97,57 @@ class SentenceSplitter:
 
     def with_sentences(self, posts: DataFrame, name: str) -> DataFrame:
         """Add the array of the cleaned sentences of ``text`` as they were written; null if it has none."""
-        marked = F.regexp_replace(text.trimmed(F.col("text")), r"([.!?][ \t]+)", "$1" + text.BREAK)
+        marked = F.regexp_replace(text.trimmed(F.col("text")), r"([.!?…][ \t]+)", "$1" + text.BREAK)
         pieces = F.col("_pieces")
 
-        def ending(piece: Column) -> Column:
-            return F.regexp_extract(piece, r"(?:\A|[ \t])([^ \t]*[^ \t.]\.)[ \t]+\z", 1)
-
-        def opening(piece: Column) -> Column:
-            return F.regexp_extract(piece, r"\A(\p{Lu}[^ \t]*)", 1)
+        def around_break(piece: Column, position: Column) -> Column:
+            last = F.regexp_extract(piece, r"(?:\A|[ \t])([^ \t]*[.…])[ \t]+\z", 1)
+            following = F.regexp_extract(F.get(pieces, position + 1), r"\A[^ \t]*", 0)
+            return F.struct(piece.alias("piece"), last.alias("last"), following.alias("next"))
 
         def rejoined(find: Find) -> Column:
-            def closed(piece: Column, position: Column) -> Column:
-                following = F.get(pieces, position + 1)
-                starts = F.coalesce(find(_word(opening(following)))["starter"], F.lit(False))
-                goes_on = following.isNull() | (find(_word(ending(piece)))["abbreviation"] & ~starts)
-                return F.when(goes_on, piece).otherwise(F.concat(F.rtrim(piece, F.lit(" \t")), F.lit(text.BREAK)))
+            def closed(place: Column) -> Column:
+                ended = F.concat(F.rtrim(place["piece"], F.lit(" \t")), F.lit(text.BREAK))
+                return F.when(place["next"].isNull() | _goes_on(place, find), place["piece"]).otherwise(ended)
 
-            return text.split_at_breaks(F.array_join(F.transform(pieces, closed), ""))
+            return text.split_at_breaks(F.array_join(F.transform("_breaks", closed), ""))
 
-        asked = F.flatten(F.transform(pieces, lambda p: F.array(_word(ending(p)), _word(opening(p)))))
         cut = with_costly_columns(posts, _pieces=text.split_at_breaks(marked))
-        return self._known.with_column(cut, name, asked, rejoined).drop("_pieces")
+        cut = with_costly_columns(cut, _breaks=F.transform(pieces, around_break)).drop("_pieces")
+        asked = F.array_compact(F.flatten(F.transform("_breaks", lambda place: F.array(*_keys(place)))))
+        return self._known.with_column(cut, name, asked, rejoined).drop("_breaks")
 
     @cached_property
     def _known(self) -> Lookup:
-        return Lookup(self.model.select("word", F.struct("abbreviation", "starter")).toDF("key", "value"))
+        return Lookup(self.model.select("word", F.struct(*KINDS)).toDF("key", "value"))
 
 
 def _word(token: Column) -> Column:
     """A token in lower case, without the punctuation around it: ``(E.g.`` gives ``e.g``."""
-    return F.lower(F.btrim(token, F.lit("()[]'" + text.TRAILING_PUNCTUATION)))
+    bare = F.lower(F.btrim(token, F.lit("()[]'" + ELLIPSIS + text.TRAILING_PUNCTUATION)))
+    return F.when(token.rlike(r"\A(?:\.\.+|…)\z"), ELLIPSIS).when(bare.rlike(r"\A[0-9]+\z"), NUMBER).otherwise(bare)
+
+
+def _keys(place: Column) -> tuple[Column, Column, Column]:
+    """The word before a possible break, the word after it, and the two together."""
+    before, after = _word(place["last"]), _word(place["next"])
+    return before, after, F.concat(before, F.lit(" "), after)
+
+
+def _goes_on(place: Column, find: Find) -> Column:
+    """Whether a sentence goes on from the ``last`` token of a ``piece`` to the ``next`` one."""
+
+    def known_as(kind: str, key: Column) -> Column:
+        return find(key)[kind].eqNullSafe(True)
+
+    last, following, (before, after, pair) = place["last"], place["next"], _keys(place)
+    has_capital, is_ellipsis = following.rlike(r"\A\p{Lu}"), last.rlike(_ENDS_IN_ELLIPSIS)
+    is_abbreviation = known_as("abbreviation", before) & (~is_ellipsis | (before == ELLIPSIS))
+    by_case = following.rlike(r"\A\p{Ll}") & ~place["piece"].rlike(r"\A\p{Ll}")
+    by_name = last.rlike(r"\A\(?\p{Lu}\.\z") & (following.rlike(r"\A\p{Lu}\.") | has_capital & known_as("name", after))
+    is_doubtful = is_ellipsis | before.rlike(_DOUBTFUL_WORD)
+    is_tied = is_abbreviation | is_doubtful & (by_case | by_name | known_as("collocation", pair))
+    return (last != "") & is_tied & ~(has_capital & known_as("starter", after))
 
 
 def _abbreviations(uses: DataFrame) -> DataFrame:
@@ -130,7 +164,9 @@ def _abbreviations(uses: DataFrame) -> DataFrame:
     own = _share(lower, lower + upper)
     goes_on = (lower > upper) & (own > usual) & (_evidence(lower, upper, own, usual) >= LOWER_CASE_SCORE)
 
-    candidates = words.where(F.col("word").rlike(r"\A\p{L}[\p{L}.]*\z") & (stops >= MIN_OCCURRENCES) & (sticks > 0))
+    # A lone ellipsis that is mostly followed by lower case is a pause, and is treated like an abbreviation.
+    is_word = F.col("word").rlike(r"\A\p{L}[\p{L}.]*\z") & (stops >= MIN_OCCURRENCES) & (sticks > 0)
+    candidates = words.where(is_word | (F.col("word") == ELLIPSIS))
     return candidates.join(followers, "word", "left").where(short | goes_on).select(
         "word", F.lit(True).alias("abbreviation")
     )
@@ -144,6 +180,36 @@ def _starters(uses: DataFrame) -> DataFrame:
     return words.where(F.col("word").rlike(r"\A\p{L}[\p{L}']*\z") & likely).select("word", F.lit(True).alias("starter"))
 
 
+def _is_after_doubt() -> Column:
+    return F.col("after").rlike(_DOUBTFUL_WORD)
+
+
+def _names(uses: DataFrame) -> DataFrame:
+    """The words that were seen after an initial, and nearly always with a capital where no sentence begins."""
+    unforced = F.col("after").isNull() | _is_after_doubt()
+    words = uses.where(unforced).groupBy("word").agg(
+        F.sum("upper").alias("upper"),
+        F.sum("lower").alias("lower"),
+        F.bool_or(F.col("after").rlike(r"\A\p{L}\z")).alias("follows_initial"),
+    )
+    is_name = F.col("follows_initial") & (F.col("upper") >= F.greatest(F.lit(MIN_OCCURRENCES), 10 * F.col("lower")))
+    return words.where(is_name).select("word", F.lit(True).alias("name"))
+
+
+def _collocations(uses: DataFrame) -> DataFrame:
+    """The words that follow an initial, a number or an ellipsis far more often than they follow any break."""
+    following = uses.where(F.col("after").isNotNull())
+    pairs = following.where(_is_after_doubt())
+    firsts = JoinSide(pairs.groupBy("after").agg(F.sum("uses").alias("first_uses")))
+    seconds = following.groupBy("word").agg(F.sum("uses").alias("second_uses"))
+    counted = firsts.joined_to(pairs.where(F.col("uses") >= MIN_OCCURRENCES), ["after"]).join(seconds, "word")
+    together, apart = F.col("uses"), F.col("first_uses") - F.col("uses")
+    own = _share(together, F.col("first_uses"))
+    usual = _share(F.col("second_uses"), following.agg(F.sum("uses")).scalar())
+    likely = counted.where((own > 2 * usual) & (_evidence(together, apart, own, usual) >= COLLOCATION_SCORE))
+    return likely.select(F.concat_ws(" ", "after", "word").alias("word"), F.lit(True).alias("collocation"))
+
+
 def _share(hits: Column, total: Column) -> Column:
     """A share that is never quite 0 or 1, and a half where nothing was seen."""
     return (F.coalesce(hits, F.lit(0)) + 0.5) / (F.coalesce(total, F.lit(0)) + 1)

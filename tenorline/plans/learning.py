@@ -57,7 +57,7 @@ def learn_word_polarity(spark: SparkSession, data_dir: str, out: str | None = No
 
 
 def learn_sentence_boundaries(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Learn abbreviations and sentence starters from the posts, save them, and split every post with them."""
+    """Learn abbreviations, starters, names and collocations from the posts, save them, and split every post."""
     posts = spread(Dataset(spark, data_dir).raw_posts.read().select("id", "received_at", "text"))
     out = out or scratch_folder(spark, "splitter")
     SentenceSplitter.train(posts).save(out)

@@ -2,6 +2,8 @@
 
 import json
 import random
+import re
+from itertools import accumulate, batched
 from pathlib import Path
 
 import pytest
@@ -106,6 +108,55 @@ def test_abbreviations_survive_stray_punctuation_and_a_repeated_last_word_is_non
     assert rows_of(model.where("abbreviation"), "word") == [("approx",), ("prof",)]
 
 
+def test_initials_ordinals_and_ellipses_are_judged_by_what_follows(spark):
+    chance, words = random.Random(8), [f"word{letter}" for letter in "abcdefghijklmnopqrst"]
+
+    def clause():
+        return " ".join(chance.choices(words, k=5))
+
+    def sentence(middle=""):
+        return f"{clause().capitalize()} {middle} {clause()}{chance.choice('..!')}"
+
+    # Made-up posts with names after initials, dates with ordinals, and pauses.
+    middles = [(f"{chance.choice('BCDFGH')}. Bach", f"{day}. Mai", "...", "b c d f g h", "") for day in range(1, 40)]
+    texts = [" ".join(map(sentence, own)) for own in middles]
+    splitter = SentenceSplitter.train(table(spark, [(text,) for text in texts], "text string"))
+    assert ("0 mai",) in rows_of(splitter.model.where("collocation"), "word")
+    assert rows_of(splitter.model.where("name"), "word") == [("bach",)]
+
+    expected = [
+        ["We heard J. S. Bach play."],
+        ["Take plan B.", "Worda is next."],
+        ["Come on 31. Mai or the 2. time."],
+        ["We got 12.", "Wordb got more."],
+        ["Well... perhaps not.", "So…", "Wordc ... Wordd!"],
+        ["we got 12.", "they got more...", "oh well"],
+    ]
+    posts = table(spark, [(number, " ".join(own)) for number, own in enumerate(expected)], "id int, text string")
+    assert rows_of(splitter.with_sentences(posts, "found"), "id", "found") == list(enumerate(expected))
+
+
+def test_the_splitter_finds_the_ends_of_joined_sentences_better_than_abbreviations_alone(spark, data_dir):
+    data = Dataset(spark, data_dir)
+    splitter = SentenceSplitter.train(data.raw_posts.read())
+    whole = [row.sentence.replace('"', "") for row in data.rated_sentences.read().dropna().sort("rating_id").collect()]
+    groups = list(batched([own for own in whole if re.fullmatch(r"\S[^|\n\r]*[.!?…]", own)], 5))
+    posts = table(spark, [(number, " ".join(own)) for number, own in enumerate(groups)], "id int, text string")
+
+    def scores(split):
+        def ends(texts):
+            return {(n, end) for n, own in enumerate(texts) for end in accumulate(len(s.split()) for s in own[:-1])}
+
+        found, true = ends(split), ends(groups)
+        return len(found & true) / len(found), len(found & true) / len(true)
+
+    known = "".join(rf"(?<!\b{re.escape(row.word)}\.)" for row in splitter.model.where("abbreviation").collect())
+    plain = scores([re.split(rf"(?i)(?<=[.!?]){known}[ \t]+", " ".join(own)) for own in groups])
+    precision, recall = scores([row.found for row in splitter.with_sentences(posts, "found").sort("id").collect()])
+    assert precision > plain[0] and recall > plain[1]
+    assert min(precision, recall) > 0.99
+
+
 def test_the_learned_splitter_only_rejoins_and_loses_no_text(spark, data_dir):
     def letters(sentences):
         text = F.array_join(F.sort_array(F.collect_list(F.regexp_replace("sentence", r"\s", ""))), "")
