@@ -161,3 +161,16 @@ def odd_tables() -> dict[str, list[tuple]]:
         "place_names": [("Port Anvel", "Anvelia"), ("port anvel ", "Anvelia"), ("Brn", "Helvia"), ("Brn", None),
                         ("twin", "A"), ("Twin", "B"), ("É", "Nowhere")],
     }
+
+
+def steady_tags(spark, first, end, seconds_apart=1.0, step=1):
+    """A tag row for each number, of a post of its own, from 14 March 2024 on. Low tag numbers are the common ones."""
+    return spark.range(first, end, step).selectExpr(
+        "'tag' || floor(pow(5000, pmod(hash(id), 9973) / 9973)) AS tag",
+        "string(id) AS tweetid",
+        "0 AS sentence_line",
+        f"timestamp_seconds({int(at('2024-03-14').timestamp())} + floor(id * {seconds_apart})) AS datetime",
+        "'user' || pmod(id, 97) AS userid",
+        "'town' || pmod(id * id, 23) AS location",
+        "float(pmod(id, 9) / 4 - 1) AS sentiment",
+    )

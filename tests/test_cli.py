@@ -34,7 +34,10 @@ def test_from_a_json_feed_to_the_dashboard_and_the_graph(spark, tmp_path, capsys
 
     for command in (
         "produce --source {0}/feed --out {0}/producer --terms match,goal --languages en --once",
-        "consume --source {0}/producer/lines --root {0}/store --once",
+        "consume --source {0}/producer/lines --root {0}/store --once --panels --histogram --ledger",
+        "follow-feed --source {0}/feed --root {0}/twice --once --phrases",
+        "consume --source {0}/producer/lines --root {0}/twice --once",
+        "compact --root {0}/twice",
         "compact --root {0}/store",
         "load-graph --root {0}/store --graphs {0}/graphs",
         "follow-feed --source {0}/feed --root {0}/direct --once --model tests.test_cli:gloomy_model",
@@ -50,7 +53,15 @@ def test_from_a_json_feed_to_the_dashboard_and_the_graph(spark, tmp_path, capsys
     )
     assert spark.read.parquet(str(tmp_path / "walk")).count() == 2
     assert rows_of(Store(spark, str(tmp_path / "direct")).sentences.read(), "sentiment") == [(-1.0,)] * 3
-    assert "tags/pending/after-nothing" in capsys.readouterr().out
+    assert "twice/main/tags/pending/after-0" in capsys.readouterr().out
+
+    store = ["--root", str(tmp_path / "store")]
+    cli.main(["sql", *store, "SELECT count(*) FROM main_tags WHERE day = '2024-03-14'", "--save", str(tmp_path / "n")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "n"))) == [(4,)]
+    page = ["page", *store, "--now", "2024-03-14T10:00", "--rows", "3", "--save"]
+    cli.main([*page, str(tmp_path / "first")])
+    cli.main([*page, str(tmp_path / "second"), "--cursor", capsys.readouterr().out.strip()])
+    assert rows_of(spark.read.parquet(str(tmp_path / "second")), "row_no", "tag") == [(4, "match")]
 
 
 def test_options_take_the_types_that_a_job_declares():

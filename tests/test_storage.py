@@ -183,3 +183,12 @@ def test_temporary_settings_are_restored_after_a_failure(spark):
     with pytest.raises(KeyError), session_settings(spark, {"spark.sql.shuffle.partitions": "3", "a.b": "c"}):
         raise KeyError
     assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("a.b", None)) == ("8", None)
+
+
+def test_settings_of_blocks_that_overlap_end_as_the_sessions_own(spark):
+    first, second = (session_settings(spark, {"a.b": "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("a.b") == "on"
+    assert spark.conf.get("a.b", None) is None

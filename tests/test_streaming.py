@@ -4,6 +4,7 @@ import json
 import os
 import random
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -19,6 +20,8 @@ from tenorline.sources.store import Store
 from tenorline.streaming import line_views, tag_views
 from tenorline.streaming.consumer import FeedConsumer, LineConsumer, PostConsumer, stream_lines
 from tenorline.streaming.drill import ingest_with_one_stop
+from tenorline.streaming.live_histogram import LiveHistogram
+from tenorline.streaming.live_panels import LivePanels
 from tenorline.streaming.producer import Producer
 from tests.samples import BAD_LINES, LEXICON, SIX_LINES, line, numbered, odd_tables, raw_post
 from tests.support import assert_matches_sql, at, land, plan_of, rows_of, table, write_tables
@@ -59,6 +62,15 @@ DELIVERIES = [
 ]
 
 
+class WithView(LineConsumer):
+    """A consumer with one view, which it is read as."""
+
+    def __init__(self, view, spark, out):
+        store = Store(spark, out)
+        super().__init__(store, views=[view(store)])
+        self.read = self.views[0].read
+
+
 def run_with_replays(make_job, source, deliveries):
     """Land each delivery and run a new job over it, twice: the first run's commit is lost."""
     for number, rows in enumerate(deliveries):
@@ -87,11 +99,11 @@ def scorer(spark):
     "view, statement",
     [
         (line_views.ArrivalCounts, ingest_sql.ARRIVAL_COUNTS),
-        (line_views.LiveHistogram, live_sql.BUCKET_COUNTS),
+        (partial(WithView, LiveHistogram), live_sql.BUCKET_COUNTS),
         (line_views.PostingBursts, live_sql.POSTING_BURSTS),
         (line_views.LiveRanking, live_sql.MOST_ACTIVE_ON_STREAM),
         (lambda spark, out: line_views.LiveGraph(GraphStore(spark, out), compact_every=2), live_sql.EDGE_SIGHTINGS),
-        (lambda spark, out: line_views.LivePanels(Store(spark, out)), live_sql.LATEST_PANELS),
+        (partial(WithView, LivePanels), live_sql.LATEST_PANELS),
     ],
     ids=["arrivals", "histogram", "bursts", "ranking", "graph", "panels"],
 )
@@ -102,7 +114,7 @@ def test_views_of_lines(spark, tmp_path, line_source, view, statement):
 
 @pytest.mark.parametrize(
     "view, statement",
-    [(line_views.LiveHistogram, live_sql.BUCKET_COUNTS), (line_views.PostingBursts, live_sql.POSTING_BURSTS)],
+    [(partial(WithView, LiveHistogram), live_sql.BUCKET_COUNTS), (line_views.PostingBursts, live_sql.POSTING_BURSTS)],
     ids=["histogram", "bursts"],
 )
 @pytest.mark.parametrize("order", [(2, 1, 0), (3, 1, 2, 0)], ids=["newest_first", "after_a_future_arrival"])
@@ -227,7 +239,11 @@ def test_the_drill_stops_between_the_writes_and_ends_like_an_unbroken_run(spark,
     assert store.quarantine.read().count() == len(BAD_LINES)
 
     # Only the stopped batch's sentences were written twice; the finished batch was not read again.
-    appended = {name: spark.read.parquet(f"{store.path}/{name}/pending/*").count() for name in ("sentences", "tags")}
+    first_batch, later = "settled/snapshot=0000000000", "pending/*"
+    appended = {
+        name: sum(spark.read.parquet(f"{store.path}/{name}/{part}").count() for part in (first_batch, later))
+        for name in ("sentences", "tags")
+    }
     assert 40 < appended["sentences"] < 65 and appended["tags"] == 80
 
 
@@ -241,7 +257,7 @@ def test_the_histogram_holds_no_stream_state_however_old_it_gets(spark, tmp_path
     for day in range(6):
         time = (at("2018-02-01 09:00") + timedelta(days=2 * day)).strftime("%Y-%m-%d %H:%M:%S")
         land(line_source.path, numbered([line(day, "a", "words@@^^1", time)], day, time), schemas.SCORED_LINES)
-    view = line_views.LiveHistogram(spark, str(tmp_path / "out"))
+    view = WithView(LiveHistogram, spark, str(tmp_path / "out"))
     view.catch_up(line_source.stream(files_per_batch=1))
     assert view.read().count() == 6
     assert not Path(view.progress_folder, "state").exists()
