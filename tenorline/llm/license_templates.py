@@ -1,6 +1,6 @@
 """The customary notices of common licenses, each under its SPDX identifier."""
 
-NOTICES = (
+_WORDED = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     (
         "Apache-2.0",
@@ -33,6 +33,8 @@ NOTICES = (
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("GPL-2.0-only", "licensed under the GNU General Public License, version 2"),
     ("GPL-3.0-only", "licensed under the GNU General Public License, version 3"),
+    ("GPL-2.0-or-later", "GNU General Public License, version 2 or later"),
+    ("GPL-3.0-or-later", "GNU General Public License, version 3 or later"),
     (
         "GPL-2.0-or-later",
         "under the terms of the GNU General Public License as published by the Free Software Foundation; either "
@@ -43,6 +45,11 @@ NOTICES = (
         "under the terms of the GNU General Public License as published by the Free Software Foundation, either "
         "version 3 of the License, or (at your option) any later version",
     ),
+    (
+        "LGPL-2.1-or-later",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; "
+        "either version 2.1 of the License, or (at your option) any later version",
+    ),
     (
         "LGPL-3.0-or-later",
         "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, "
@@ -66,3 +73,6 @@ NOTICES = (
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
 )
+_TAGS = tuple((name, f"SPDX-License-Identifier: {name}") for name in dict(_WORDED) if "LicenseRef" not in name)
+
+NOTICES = _TAGS + _WORDED

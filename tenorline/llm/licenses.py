@@ -53,9 +53,10 @@ def scan_licenses(
     ``templates`` are pairs of a license and a notice of at least three words. Words are runs of
     letters and digits in lower case. A match has the ``license``, the number of its ``template``,
     the ``containment`` of that template's shingles, at least ``min_percent``, and its 0-based
-    ``first_word`` and ``last_word``. A template matches once, at its best and then first place. It
-    gives way to a better match on mostly the same words, as one version of a license does to
-    another; equal ones both stay.
+    ``first_word`` and ``last_word``. A template matches once, at its best and then first place. Its
+    numbers name a version, so no shingle with a number may be missing. It gives way to a match on
+    mostly the same words that is better, or as good and reads on, as "version 3 or later" does
+    after "version 3"; equal ones both stay.
 
     A null or empty text has no licenses. Texts of any length are scanned in whole. Rows without an
     id are left out, rows with the same id count once with their greatest text, and other columns
@@ -68,7 +69,7 @@ def scan_licenses(
 
     vocabulary = known.select("stride", F.explode("shingles").alias("shingle"), F.size("shingles").alias("size"))
     vocabulary = vocabulary.groupBy("stride", "shingle").agg(F.min("size").alias("smallest"))
-    hits = _shingles(texts, "doc_id").join(F.broadcast(vocabulary), "shingle")
+    hits = _shingles(texts, "doc_id").drop("has_number").join(F.broadcast(vocabulary), "shingle")
     own_window = F.floor(F.col("place") / F.col("stride"))
     windows = (
         hits.withColumn("window", F.explode(F.array(own_window - 1, own_window)))
@@ -84,7 +85,8 @@ def scan_licenses(
 
     held = F.size(F.array_intersect("shingles", "hits.shingle"))
     places = F.transform(F.array_intersect("shingles", "hits.shingle"), _first_place)
-    verified = candidates.where(100 * held >= min_percent * F.size("shingles")).select(
+    has_version = F.size(F.array_except("numbered", "hits.shingle")) == 0
+    verified = candidates.where(has_version & (100 * held >= min_percent * F.size("shingles"))).select(
         "doc_id",
         "license",
         "template",
@@ -102,21 +104,23 @@ def scan_licenses(
 
 
 def _shingles(texts: DataFrame, *keys: str) -> DataFrame:
-    """The hash of every ``shingle`` of ``text``, and the ``place`` of its first word."""
+    """The hash of every ``shingle`` of ``text``, the ``place`` of its first word, and whether it ``has_number``."""
     words = F.array_remove(F.split(F.lower("text"), _SEPARATORS), "")
     places = texts.select(*keys, words.alias("words")).select("*", F.posexplode("words").alias("place", "word"))
     following = [F.get("words", F.col("place") + step) for step in range(1, SHINGLE_WORDS)]
     whole = places.where(F.col("place") + SHINGLE_WORDS <= F.size("words"))
-    return whole.select(*keys, "place", F.xxhash64("word", *following).alias("shingle"))
+    has_number = F.concat_ws(" ", "word", *following).rlike(r"\b[0-9]+\b").alias("has_number")
+    return whole.select(*keys, "place", F.xxhash64("word", *following).alias("shingle"), has_number)
 
 
 def _template_sets(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """Each template's distinct ``shingles``, and the ``stride`` of the windows that look for it."""
+    """Each template's distinct ``shingles``, the ``numbered`` ones, and the ``stride`` of its windows."""
     licenses, notices = (F.lit(list(column)) for column in zip(*templates))
     numbered = spark.range(1, numPartitions=1).select(F.posexplode(notices).alias("template", "text"))
     stride = F.pow(2, F.ceil(F.log2(_STRETCH * F.count("*")))).cast("int")
     by_template = _shingles(numbered, "template").groupBy("template")
-    sets = by_template.agg(F.collect_set("shingle").alias("shingles"), stride.alias("stride"))
+    numbered = F.collect_set(F.when(F.col("has_number"), F.col("shingle"))).alias("numbered")
+    sets = by_template.agg(F.collect_set("shingle").alias("shingles"), numbered, stride.alias("stride"))
     return sets.withColumn("license", licenses[F.col("template")])
 
 
@@ -138,4 +142,5 @@ def _first_place(shingle: Column) -> Column:
 
 def _outdoes(other: Column, own: Column) -> Column:
     overlap = F.least(own["last_word"], other["last_word"]) - F.greatest(own["first_word"], other["first_word"]) + 1
-    return (other["containment"] > own["containment"]) & (2 * overlap > own["last_word"] - own["first_word"] + 1)
+    is_better = F.struct(other["containment"], other["last_word"]) > F.struct(own["containment"], own["last_word"])
+    return is_better & (2 * overlap > own["last_word"] - own["first_word"] + 1)

@@ -49,6 +49,18 @@ def test_two_versions_count_only_if_both_are_there_and_odd_rows_have_none(spark)
     assert found == dict.fromkeys(by_id(rows), []) | {1: ["GPL-2.0-only", "GPL-3.0-only"], 2: [NOTICES[-1][0]]}
 
 
+def test_a_notice_is_named_by_its_own_version_or_not_at_all(spark):
+    lesser = dict(NOTICES)["LGPL-3.0-or-later"]
+    expected = {
+        lesser.replace("version 3", "version 2.1"): ["LGPL-2.1-or-later"],
+        lesser.replace("version 3", "version 7"): [],
+        "It is licensed under the GNU General Public License, version 3 or later.": ["GPL-3.0-or-later"],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+    }
+    found = found_in(spark, list(enumerate(expected)))
+    assert [found[number].licenses for number in range(len(expected))] == list(expected.values())
+
+
 @pytest.mark.parametrize("rows_per_band", [1, 2])
 def test_the_bands_keep_the_promised_probability(rows_per_band):
     bands = licenses.bands_needed(80, rows_per_band, 1e-4)
