@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 
 from tenorline.llm.documents import annotate, sample_by_id, with_texts
-from tenorline.llm.html_tree import TEXT, Tree, parse
+from tenorline.llm.html_tree import ANCHOR, TEXT, Tree, parse
 from tenorline.llm.page_layouts import laid_out
 from tenorline.llm.trees import Forest, fit_forest
 from tenorline.llm.words import offsets
@@ -41,9 +41,10 @@ TOKEN_KINDS = {
     ),
     "header": "header topbar",
     "comments": "comment comments discussion disqus replies reply respond responses",
+    "anchor": ANCHOR,
+    # These name a part of the page even where they repeat a heading.
+    "plainly": "comment comments advertisement footer menu navigation newsletter posts replies sidebar subscribe",
 }
-# What a sampled page may add to the training set, which bounds what is collected.
-NODES_PER_SAMPLE = 400
 
 _TAGS = {kind: frozenset(names.split()) for kind, names in TAG_KINDS.items()}
 _TOKENS = {f"named_{kind}": frozenset(names.split()) for kind, names in TOKEN_KINDS.items()}
@@ -51,17 +52,18 @@ _LAYOUTS_PER_PAGE = 3
 _MIN_LAYOUTS = 600
 
 
-def train_extractor(pages: DataFrame, sample_size: int = 200) -> Forest:
+def train_extractor(pages: DataFrame, sample_size: int = 200, nodes_per_page: int = 400) -> Forest:
     """Fit the trees to at most ``sample_size`` rows of ``page_id`` and ``html``, without hand labels.
 
     A page teaches in two ways: as it is, if it marks its content with ``data-main`` or has one
     ``article`` element, and through its text set in other layouts, whose main part is known. Made-up
-    text fills in for missing pages, so even an empty table gives a working model.
+    text fills in for missing pages, so even an empty table gives a working model. Of the labelled
+    nodes that a page gives, at most ``nodes_per_page`` evenly spread ones are collected.
     """
     chosen = sample_by_id(pages.select("page_id").dropna().distinct(), "page_id", sample_size)
 
     def teach(htmls: list[str]) -> Mapping[str, Any]:
-        return {"examples": [_examples(html).tobytes() for html in htmls]}
+        return {"examples": [_examples(html, nodes_per_page).tobytes() for html in htmls]}
 
     taught = annotate(with_texts(chosen, pages, "page_id", "html"), teach, "examples binary", ["page_id"], "html")
     rows = [np.frombuffer(row.examples, np.float32) for row in sorted(taught.collect())]
@@ -78,7 +80,8 @@ def extract_main_text(pages: DataFrame, model: Forest, keep: Sequence[str | Colu
     order by ``\\n``; a ``<br>`` ends a block. Null or empty HTML, or a page without main text, gives
     the empty text. Broken markup is read as far as it makes sense, and pages of any length and depth
     in whole. Repeated rows and rows with a null id are treated like any other; other columns are
-    ignored. Nothing is shuffled.
+    ignored. A part that is worth as much kept as dropped is dropped. An empty table gives an empty
+    result. Nothing is shuffled.
     """
 
     def extract(htmls: list[str]) -> Mapping[str, Any]:
@@ -128,6 +131,12 @@ class _Nodes:
         for node in range(len(ends) - 1, -1, -1):
             ends[parents[node]] = max(ends[parents[node]], ends[node])
         self.ends = np.array(ends)
+        # In the content, an id that repeats a heading names a subject, such as side effects, and no part of the page.
+        in_content = self.above(self.kinds["article"] | self.kinds["main"] | self.kinds["named_content"]) > 0
+        in_content |= self.kinds["heading"]
+        is_subject = self.kinds.pop("named_anchor") & ~self.kinds.pop("named_plainly") & in_content
+        for kind in ("named_chrome", "named_header", "named_comments"):
+            self.kinds[kind] &= ~is_subject
 
     def below(self, values: np.ndarray) -> np.ndarray:
         """For each node, the sum over it and its descendants."""
@@ -143,6 +152,8 @@ class _Nodes:
         kinds, chars = self.kinds, self.below(self.chars)
         is_large = 2 * chars > chars[self.roots]
         has_title, has_article = (is_large & (self.below(kinds[kind]) > 0) for kind in ("title", "article"))
+        # However short the article is, whatever holds its title is a wrapper.
+        has_title |= self.below(kinds["title"] & (self.above(kinds["article"] | kinds["main"]) > 0)) > 0
         # A comment may itself be an ``article`` element, but it does not have the page's title.
         named = (kinds["chrome"] | kinds["named_chrome"]) & ~has_article | kinds["named_comments"]
         return self.above(named & ~has_title) > 0
@@ -208,7 +219,7 @@ def _labelled(trees: Sequence[Tree]) -> np.ndarray:
     return np.column_stack([nodes.below(nodes.marked & (nodes.chars > 0)) > 0, nodes.features()])[~nodes.is_root]
 
 
-def _examples(html: str) -> np.ndarray:
+def _examples(html: str, limit: int) -> np.ndarray:
     tree = parse(html)
     nodes = _Nodes([tree])
     if not any(tree.marked) and nodes.kinds["article"].sum() == 1:
@@ -217,4 +228,4 @@ def _examples(html: str) -> np.ndarray:
     blocks = marked or [text for text, links in zip(tree.texts, tree.link_chars) if len(text) > 2 * links]
     layouts = [parse(laid_out(blocks, len(html) * _LAYOUTS_PER_PAGE + number)) for number in range(_LAYOUTS_PER_PAGE)]
     examples = _labelled([tree, *layouts] if marked else layouts)
-    return examples[:: len(examples) // NODES_PER_SAMPLE + 1]
+    return examples[:: len(examples) // limit + 1]

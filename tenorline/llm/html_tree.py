@@ -1,21 +1,25 @@
 """A forgiving reading of HTML as a flat tree of elements and runs of text, in page order."""
 
 import re
-from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 TEXT = "#text"
+ANCHOR = "#anchor"
 # Training pages mark their main content with this attribute.
 MAIN_MARK = "data-main"
 
 # HTML elements by how they are parsed and rendered.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNRENDERED = frozenset("script style title template noscript iframe svg object canvas select textarea button".split())
-INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small "
-    "span strike strong sub sup time tt u var wbr".split()
+BLOCK = frozenset(
+    "address article aside blockquote body br caption center dd details dialog dir div dl dt fieldset figcaption "
+    "figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre search section "
+    "summary table tbody td tfoot th thead tr ul".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Names that set even an inline element apart from the text around it.
+ADVERT_TOKENS = frozenset("ad ads advert advertisement adverts sponsor sponsored".split())
 # Elements whose end tag may be left out, with the start tags that end them and the ancestors that shield them.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -26,6 +30,8 @@ IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"tr", "table"}),
 }
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Such a name says what an element has or is filed under, and not what it is.
+_DESCRIBING_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -34,7 +40,8 @@ class Tree:
     """Block elements and text blocks as parallel lists. Node 0 is the page; a parent precedes its children.
 
     Inline elements are no nodes: they leave their text in the block, and links their ``link_chars``.
-    ``tokens`` are the words of an element's class, id and role.
+    ``tokens`` are the words of an element's class, id and role. An id that only repeats the element's
+    heading, as an anchor, adds the token ``ANCHOR``.
     """
 
     parents: list[int] = field(default_factory=lambda: [0])
@@ -72,6 +79,10 @@ def parse(html: str) -> Tree:
     return builder.tree
 
 
+def _name_parts(names: str) -> tuple[str, ...]:
+    return tuple(part.lower() for part in _NAME_PARTS.findall(names))
+
+
 class _Builder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -81,47 +92,60 @@ class _Builder(HTMLParser):
         self._pieces: list[str] = []
         self._link_chars = 0
         self._in_link = False
-        self._unrendered: Counter[str] = Counter()
+        self._named_by_id: list[int] = []
+        # The element whose content is being skipped, and the elements that are open inside it, itself included.
+        self._skipped: str | None = None
+        self._skipped_open: dict[str, int] = {}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._unrendered:
-            if tag in self._unrendered:
-                self._unrendered[tag] += 1
+        if self._skipped:
+            self._skipped_open[tag] = self._skipped_open.get(tag, 0) + 1
             return
         values = dict(attrs)
         hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style") or ""))
-        if tag in UNRENDERED or hidden and tag in INLINE and tag not in VOID:
-            self._unrendered[tag] = 1
-        elif tag in INLINE:
-            self._in_link |= tag == "a" and "href" in values
-        else:
+        names = " ".join(values.get(name) or "" for name in ("class", "id", "role", "itemprop"))
+        tokens = (*_name_parts(_DESCRIBING_NAME.sub("", names)), *["hidden"] * hidden)
+        # A custom element is a block unless it stands in running text.
+        if tag in BLOCK or "-" in tag and not self._pieces and self.tree.tags[self._open[-1]] != "p":
             self.end_block()
             if tag not in VOID:
                 self._end_implied(tag)
-                names = " ".join(values.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-                tokens = (*(part.lower() for part in _NAME_PARTS.findall(names)), *["hidden"] * hidden)
                 self._depths.setdefault(tag, []).append(len(self._open))
                 self._open.append(self.tree.add(self._open[-1], tag, tokens, marked=MAIN_MARK in values))
+                if tokens and tokens == _name_parts(values.get("id") or ""):
+                    self._named_by_id.append(self._open[-1])
+        elif tag in UNRENDERED or tag not in VOID and (hidden or not ADVERT_TOKENS.isdisjoint(tokens)):
+            self._skipped, self._skipped_open = tag, {tag: 1}
+        else:
+            self._in_link |= tag == "a" and "href" in values
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in self._unrendered:
-            self._unrendered -= {tag: 1}
-        elif tag in INLINE:
-            self._in_link &= tag != "a"
-        elif not self._unrendered and tag not in UNRENDERED:
+        if self._skipped and self._skipped_open.get(tag):
+            self._skipped_open[tag] -= 1
+            self._skipped = self._skipped if self._skipped_open[self._skipped] else None
+        elif depth := self._depth_of(tag):
+            # The end of an enclosing element also ends a skipped one that was left open.
+            self.end_block()
+            self._close_to(depth)
+            self._skipped, self._in_link = None, False
+        elif tag in BLOCK and not self._skipped:
             self.end_block()
-            if depth := self._depth_of(tag):
-                self._close_to(depth)
-                self._in_link = False
+        else:
+            self._in_link &= tag != "a"
 
     def handle_data(self, data: str) -> None:
-        if not self._unrendered:
+        if not self._skipped and (self._pieces or not data.isspace()):
             self._pieces.append(data)
             self._link_chars += self._in_link * len(data.strip())
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self.tree.add(self._open[-1], TEXT, text=text, link_chars=min(self._link_chars, len(text)))
+            if self._named_by_id and self.tree.tags[self._open[-1]] in HEADINGS:
+                heading = _name_parts(text)
+                for node in self._named_by_id:
+                    self.tree.tokens[node] += (ANCHOR,) * (self.tree.tokens[node] == heading)
+            self._named_by_id = []
         self._pieces, self._link_chars = [], 0
 
     def _end_implied(self, tag: str) -> None:

@@ -38,6 +38,32 @@ LAYOUTS = [
     (f"<body class=has-comments><form><nav>{MENU}</nav><h1>Wrapped</h1><p>{A}</form>", f"Wrapped\n{A}"),
     (f"<body><p>{A}</p><p>{B}</p></body>", f"{A}\n{B}"),
     (f"<nav>{MENU}</nav><footer>Nothing here.</footer>", ""),
+    *[
+        (f"{before}<article><h1>Title</h1><p>{A}</p></article>{after}", f"Title\n{A}")
+        for before, after in [
+            ("<nav><button>Menu</nav>", ""),
+            ("<div><span hidden>x</div>", ""),
+            ('<div class="has-sidebar">', f"</div><div id=comments><p>{B}<p>{C}<p>{D}</div>"),
+            ('<div class="sidebar-right">', f"</div><div id=comments><p>{B}<p>{C}<p>{D}</div>"),
+            ("<header><svg><g><path></header><main>", f"<section id=comments><h2>Comments</h2><p>{B}</section></main>"),
+            (f"<site-frame><site-menu class=menu>{MENU}</site-menu>", "</site-frame>"),
+        ]
+    ],
+    *[
+        (f"<nav>{MENU}</nav><article><h1>Title</h1><p>{A}</p>{more}</article>", f"Title\n{A}\n{text}")
+        for more, text in [
+            (
+                f'<section id="related-work"><h2>Related work</h2><p>{B}</p></section>'
+                f'<section id="discussion"><h2>Discussion</h2><p>{C}</p></section>',
+                f"Related work\n{B}\nDiscussion\n{C}",
+            ),
+            (f'<h2 id="side-effects">Side effects</h2><p>{B}</p>', f"Side effects\n{B}"),
+            (f'<div class="post tag-social"><p>{B}</p><p>{C}</p></div>', f"{B}\n{C}"),
+            (f'<ins class="ad">Buy now, at half price.</ins><p>{B}</p>', B),
+            ("<p>The <acronym>UN</acronym> met <x-when>today</x-when>, at last.</p>", "The UN met today, at last."),
+            (f'<p>{B}</p><div id="related-posts"><h2>Related posts</h2>{MENU}</div>', B),
+        ]
+    ],
 ]
 
 
