@@ -44,7 +44,8 @@ def find_leaks(
 ) -> DataFrame:
     """A row for each document and each ``item_id`` of ``benchmark`` that it holds a copy of.
 
-    Words are runs of letters and digits in lower case. ``score`` is the best alignment's share of
+    Words are runs of letters and digits in lower case, or single characters of scripts that are
+    written without spaces, such as Chinese and Thai. ``score`` is the best alignment's share of
     the points of an exact copy, and ``start`` and ``end`` are its code points in the text; of equal
     alignments, the first. A copy has ``min_score`` or more, within the limits of
     ``MIN_MATCHED_WORDS`` and ``ENOUGH_MATCHED_WORDS``, and is found if it keeps ``seed_words`` of the
@@ -132,7 +133,7 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, seed_words: int, min_score: f
 
 
 def _seeded(numbers: np.ndarray, items: list[str], seed_words: int) -> _Block:
-    words = Words.normalised(items)
+    words = Words.of_any_script(items)
     places, hashes = words.ngrams(seed_words)
     seeds, seed_items = np.unique(np.stack([hashes, words.owners[places].astype(np.uint64)]), axis=1)
     return _Block(numbers, words.hashes, words.first, seeds, seed_items.astype(np.int64))
@@ -151,7 +152,7 @@ def _search(texts: DataFrame, block: _Block, seed_words: int, min_score: float)
         aligned = lru_cache(maxsize=4096)(_aligned)
 
         for batch in slices:
-            words, doc_ids = Words.normalised(batch["text"].to_pylist()), batch["doc_id"].to_pylist()
+            words, doc_ids = Words.of_any_script(batch["text"].to_pylist()), batch["doc_id"].to_pylist()
             for passages in _passages(words, block, finder, seed_words):
                 promising, leaks = _most_points(words, passages, item_words) >= needed[passages[:, 1]], []
                 for text, item, first, end in passages[promising].tolist():

@@ -72,15 +72,21 @@ class Words:
 
     ``codes`` holds all texts, each followed by a line break, and ``text_starts`` their places there.
     Word ``i`` is ``codes[starts[i]:ends[i]]``; text ``t`` has the words ``first[t]:first[t + 1]``.
-    ``fold`` maps code points before words are compared.
+    ``fold`` maps code points before words are compared. One that is set in ``alone`` is a word by itself.
     """
 
-    def __init__(self, texts: Sequence[str], classes: np.ndarray, fold: np.ndarray | None = None):
+    def __init__(
+        self, texts: Sequence[str], classes: np.ndarray, fold: np.ndarray | None = None, alone: np.ndarray | None = None
+    ):
         codes = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), "<u4")
         self.text_starts = offsets([len(text) + 1 for text in texts])
         self.codes = codes if fold is None else fold.take(codes)
         kinds = classes.take(codes)
-        changes = np.flatnonzero(np.diff(kinds, prepend=kinds.dtype.type(0)))
+        changes = np.diff(kinds, prepend=kinds.dtype.type(0)) != 0
+        if alone is not None:
+            is_alone = alone.take(codes)
+            changes |= is_alone | np.roll(is_alone, 1)
+        changes = np.flatnonzero(changes)
         opens = np.flatnonzero(kinds[changes])
         self.starts, self.ends = changes[opens], changes[opens + 1]
         self.lengths = self.ends - self.starts
@@ -98,6 +104,12 @@ class Words:
         """Runs of letters and digits in lower case, so that punctuation and case hide nothing."""
         return cls(texts, characters(r"[\p{L}\p{M}\p{N}]"), lower_case())
 
+    @classmethod
+    def of_any_script(cls, texts: Sequence[str]) -> "Words":
+        """Like ``normalised``, but in scripts that are written without spaces each character is a word."""
+        unspaced = characters(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]")
+        return cls(texts, characters(r"[\p{L}\p{M}\p{N}]"), lower_case(), unspaced)
+
     @cached_property
     def owners(self) -> np.ndarray:
         """The text of each word."""

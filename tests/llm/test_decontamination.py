@@ -110,6 +110,14 @@ def test_spans_ties_and_odd_rows(spark):
     assert (found[9000].score, found[9000].leaks) == (0.0, [])
 
 
+def test_a_copy_is_found_in_a_script_without_spaces(spark):
+    # Made-up runs of Chinese characters.
+    item, before, other = ("".join(chr(0x4E00 + start + 7 * n) for n in range(30)) for start in (0, 300, 600))
+    rows = [(1, item), (2, f"{before}abc{item[:14]}的{item[15:]}{other}"), (3, other)]
+    leaks = decontamination.find_leaks(documents(spark, rows), table(spark, [(1, item)], BENCHMARK))
+    assert sorted(rows_of(leaks, "doc_id", "score", "start", "end")) == [(1, 1.0, 0, 30), (2, 57 / 60, 33, 63)]
+
+
 def test_empty_tables(spark, no_documents):
     assert decontamination.find_leaks(no_documents, table(spark, [(1, ITEMS[0])], BENCHMARK)).collect() == []
     assert decontamination.find_leaks(documents(spark, [(1, ITEMS[0])]), table(spark, [], BENCHMARK)).collect() == []
