@@ -22,13 +22,18 @@ from tenorline.runtime import Scratch, spread
 
 # A term is a word, or its first few letters, which stand for all forms of the word.
 STEM_LENGTHS = (4, 5, 6, 7)
-MAX_TERMS = 512
 FOLDS = 4
 
+# A term speaks for toxicity if so many toxic texts have it, and it is so many times as common in them.
 _MIN_DOCUMENTS = 2
+_MIN_LIFT = 2
 _LASSO = 1.0
 _RIDGE = 0.02
 _STEPS = 300
+_STEPS_PER_REVIEW = 20
+
+# Sparse inputs: a record for each value that is not 0.
+_CELL = np.dtype([("row", np.int32), ("column", np.int32), ("value", np.float32)])
 
 
 @dataclass(frozen=True)
@@ -42,10 +47,11 @@ class ToxicityChain:
     def probabilities(self, texts: list[str]) -> np.ndarray:
         """A row for each text and a column for each category. A text without words has zeros."""
         words = Words.normalised(texts)
-        inputs = _term_features(words, self.terms)
-        for weights in self.weights:
-            inputs = np.column_stack([inputs, sigmoid(weights[0] + inputs @ weights[1:])])
-        return inputs[:, len(self.terms) :] * (words.counts > 0)[:, None]
+        cells, chances = _term_features(words, self.terms), []
+        for column, weights in enumerate(self.weights, start=len(self.terms)):
+            chances.append(_predicted(cells, len(texts), weights))
+            cells = _with_column(cells, column, chances[-1])
+        return np.column_stack(chances) * (words.counts > 0)[:, None]
 
 
 def train_toxicity_chain(
@@ -55,8 +61,9 @@ def train_toxicity_chain(
 
     ``labels`` has ``doc_id`` and 0/1 columns. Each category is a condition on those columns and on
     ``text``, and a row for which the last one is null is unlabelled. At most ``sample_size`` labelled
-    documents are used, and equal texts only once. Spark chooses the ``MAX_TERMS`` most telling terms,
-    and only their features are collected. Without a positive label, the chain flags nothing.
+    documents are used, and equal texts only once. Spark finds all their terms that speak for
+    toxicity, however many, and only the uses of those are collected. Without a positive label, the
+    chain flags nothing.
     """
     names = [f"label_{number}" for number in range(len(categories))]
     *_, verdict = categories.values()
@@ -71,22 +78,16 @@ def train_toxicity_chain(
         terms = _telling_terms(sample.select("text", F.greatest(*names, F.lit(0)).alias("positive")))
 
         def describe(texts: list[str]) -> Mapping[str, Any]:
-            return {"features": [row.tobytes() for row in _term_features(Words.normalised(texts), terms)]}
+            cells = _term_features(Words.normalised(texts), terms)
+            bounds = np.searchsorted(cells["row"], np.arange(1, len(texts)))
+            return {"features": [own.tobytes() for own in np.split(cells, bounds)]}
 
         described = annotate(sample, describe, "features binary", [F.xxhash64("text").alias("key"), *names])
         table = described.toArrow().sort_by("key")
-    inputs = np.frombuffer(b"".join(table["features"].to_pylist()), np.float32).reshape(len(table), len(terms))
-    folds, weights = np.arange(len(table)) % FOLDS, []
-    for name in names:
-        wanted = table[name].to_numpy()
-        weights.append(_fit_logistic(inputs, wanted, len(terms)))
-        if name != names[-1]:
-            unseen = np.zeros(len(table), np.float32)
-            for fold in range(FOLDS):
-                fitted = _fit_logistic(inputs[folds != fold], wanted[folds != fold], len(terms))
-                unseen[folds == fold] = sigmoid(fitted[0] + inputs[folds == fold] @ fitted[1:])
-            inputs = np.column_stack([inputs, unseen])
-    return ToxicityChain(list(categories), terms, weights)
+    features = table["features"].to_pylist()
+    cells = np.frombuffer(b"".join(features), _CELL).copy()
+    cells["row"] = np.repeat(np.arange(len(table)), np.array([len(own) // _CELL.itemsize for own in features], int))
+    return ToxicityChain(list(categories), terms, _fit_chain(cells, [table[n].to_numpy() for n in names], len(terms)))
 
 
 def score_toxicity(
@@ -96,7 +97,7 @@ def score_toxicity(
 
     A score above ``threshold`` flags; one equal to it does not. A text that is null or has no word
     scores 0. Texts of any length count in whole. Repeated rows and rows with a null id are scored
-    like any other; other columns are ignored. Nothing is shuffled.
+    like any other; other columns are ignored. An empty table gives an empty result. Nothing is shuffled.
     """
     names = [f"{category}_score" for category in chain.categories]
 
@@ -116,19 +117,34 @@ def _terms_of(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _term_features(words: Words, terms: np.ndarray) -> np.ndarray:
-    """How much each text uses each term: the root of its count, discounted in long texts."""
-    maybe = np.zeros(1 << 16, bool)
-    maybe[terms.astype(np.uint16)] = True
-    counts = np.zeros((len(words.counts), len(terms)), np.float32)
+    """Cells by row, for how much each text uses each term: the root of its count, discounted in long texts."""
+    maybe, low_bits, uses = np.zeros(1 << 22, bool), np.uint64((1 << 22) - 1), []
+    maybe[terms & low_bits] = True
     for owners, hashes in _terms_of(words):
-        near = np.flatnonzero(maybe[hashes.astype(np.uint16)])
+        near = np.flatnonzero(maybe[hashes & low_bits])
         found, columns = lookup(terms, hashes[near])
-        np.add.at(counts, (owners[near[found]], columns), 1)
-    return np.sqrt(counts * (300 / (words.counts + 100)).astype(np.float32)[:, None])
+        uses.append(owners[near[found]] * len(terms) + columns)
+    places, counts = np.unique(np.concatenate(uses), return_counts=True)
+    rows, columns = np.divmod(places, max(len(terms), 1))
+    return _cells(rows, columns, np.sqrt(counts * 300 / (words.counts[rows] + 100)))
+
+
+def _cells(rows: np.ndarray, columns: np.ndarray | int, values: np.ndarray) -> np.ndarray:
+    cells = np.empty(len(rows), _CELL)
+    cells["row"], cells["column"], cells["value"] = rows, columns, values
+    return cells
+
+
+def _with_column(cells: np.ndarray, column: int, values: np.ndarray) -> np.ndarray:
+    return np.concatenate([cells, _cells(np.arange(len(values)), column, values)])
+
+
+def _predicted(cells: np.ndarray, n_rows: int, weights: np.ndarray) -> np.ndarray:
+    return sigmoid(weights[0] + np.bincount(cells["row"], cells["value"] * weights[1:][cells["column"]], n_rows))
 
 
 def _telling_terms(sample: DataFrame) -> np.ndarray:
-    """The terms whose presence speaks most for ``positive``, by a lower bound of their log-odds ratio."""
+    """The terms that speak for ``positive``. Weights are never negative, so the others have little to add."""
 
     def count(slices: Iterator[pa.RecordBatch]) -> Iterator[Mapping[str, Any]]:
         for batch in slices:
@@ -140,35 +156,50 @@ def _telling_terms(sample: DataFrame) -> np.ndarray:
 
     counts = map_slices(sample, count, "term long, total long, hits long").groupBy("term")
     counts = counts.agg(F.sum("hits").alias("hits"), (F.sum("total") - F.sum("hits")).alias("misses"))
-    hits, misses = F.col("hits") + 0.5, F.col("misses") + 1.5
-    evidence = F.log(hits / misses) - 2 * F.sqrt(1 / hits + 1 / misses)
-    best = counts.where(F.col("hits") >= _MIN_DOCUMENTS).orderBy(evidence.desc(), "term").limit(MAX_TERMS)
-    return np.sort(np.array([row.term for row in best.collect()], np.int64).view(np.uint64))
+    positives, negatives = sample.agg(*[F.count_if(F.col("positive") == label) for label in (1, 0)]).first()
+    is_telling = F.col("hits") * negatives >= _MIN_LIFT * F.col("misses") * positives
+    telling = counts.where((F.col("hits") >= _MIN_DOCUMENTS) & is_telling).select("term").toArrow()
+    return np.sort(telling["term"].to_numpy().view(np.uint64))
+
+
+def _fit_chain(cells: np.ndarray, labels: Sequence[np.ndarray], n_terms: int) -> list[np.ndarray]:
+    """The weights of each category. Later ones learn from what models that did not see a row say of it."""
+    folds, weights = np.arange(len(labels[0])) % FOLDS, []
+    for column, wanted in enumerate(labels, start=n_terms):
+        weights.append(_fit_logistic(cells, wanted, folds >= 0, n_terms, column))
+        if len(weights) < len(labels):
+            fitted = (_fit_logistic(cells, wanted, folds != fold, n_terms, column) for fold in range(FOLDS))
+            unseen = np.choose(folds, [_predicted(cells, len(folds), own) for own in fitted])
+            cells = _with_column(cells, column, unseen)
+    return weights
 
 
-def _fit_logistic(inputs: np.ndarray, labels: np.ndarray, n_terms: int) -> np.ndarray:
-    """The bias and the weights of an elastic-net logistic model, by accelerated proximal steps.
+def _fit_logistic(cells: np.ndarray, labels: np.ndarray, seen: np.ndarray, n_terms: int, n_inputs: int) -> np.ndarray:
+    """The bias and the weights of an elastic-net logistic model of the ``seen`` rows, by accelerated proximal steps.
 
     Weights are never negative, so padding a text with harmless words cannot outweigh abuse. Only
-    the terms, which are the first inputs, must earn their weight against the lasso.
+    the terms, which are the first inputs, must earn their weight against the lasso. Most never do,
+    so those at 0 are looked at again only every few steps.
     """
-    rows, columns = np.nonzero(inputs)
-    values = inputs[rows, columns].astype(np.float64)
     # The bias is one more input, which is 1 in every row.
-    rows = np.concatenate([np.arange(len(inputs)), rows])
-    columns = np.concatenate([np.zeros(len(inputs), int), columns + 1])
-    values = np.concatenate([np.ones(len(inputs)), values])
-    width = inputs.shape[1] + 1
-    # A diagonal bound on the curvature gives every weight its own safe step.
-    steps = 1 / (np.bincount(columns, values * np.bincount(rows, values)[rows], width) / 4 + _RIDGE)
+    cells = _with_column(cells, -1, np.ones(len(labels)))
+    cells, width = cells[seen[cells["row"]]], n_inputs + 1
+    every = cells["row"].astype(int), cells["column"].astype(int) + 1, cells["value"].astype(float)
     is_weight = np.arange(width) > 0
     lasso = _LASSO * (np.arange(width) <= n_terms)
     weights = np.zeros(width)
-    weights[0] = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1))
+    weights[0] = np.log((labels[seen].sum() + 0.5) / (seen.sum() - labels[seen].sum() + 1))
     ahead = weights
-    for step in range(_STEPS if len(inputs) else 0):
-        errors = sigmoid(np.bincount(rows, values * ahead[columns])) - labels
+    for step in range(_STEPS if seen.any() else 0):
+        if is_review := step % _STEPS_PER_REVIEW == 0:
+            rows, columns, values = every
+        errors = sigmoid(np.bincount(rows, values * ahead[columns], len(labels))) - labels
         slopes = np.bincount(columns, values * errors[rows], width) + is_weight * (_RIDGE * ahead + lasso)
+        if is_review:
+            is_moving = (~is_weight | (ahead != 0) | (weights != 0) | (slopes < 0))[columns]
+            rows, columns, values = (part[is_moving] for part in every)
+            # A diagonal bound on the curvature gives every weight its own safe step.
+            steps = 1 / (np.bincount(columns, values * np.bincount(rows, values)[rows], width) / 4 + _RIDGE)
         moved = ahead - steps * slopes
         moved = np.where(is_weight, np.maximum(moved, 0), moved)
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)

@@ -1,5 +1,6 @@
 """Boosted trees, quality rules and the toxicity chain: exact counts, constraints and held-out accuracy."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -105,3 +106,28 @@ def test_a_chain_passes_its_categories_on_and_scores_odd_rows(spark, no_document
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "some words")])
     assert not toxicity.score_toxicity(docs, queries.toxicity_chain(docs, table(spark, [], LABELS))).first().flagged
+
+
+@pytest.mark.parametrize("uses_per_word, recall", [(9, 0.93), (24, 0.98)])
+def test_a_large_abusive_vocabulary_is_learned_in_whole(spark, uses_per_word, recall):
+    # 400 made-up abusive words, which have 2,000 terms between them.
+    chance, labelled = random.Random(4), 400 * uses_per_word
+    abusive = ["".join(chance.choices("cfghjqvwxyz", k=9)) for _ in range(400)]
+    rows = [(n, f"{prose(n, 60)} {prose(n, 3, abusive) * (n % 3 == 0)}") for n in range(labelled + 2400)]
+    docs, marks = documents(spark, rows), [(n, 1, int(n % 3 == 0)) for n in range(labelled)]
+    scored = toxicity.score_toxicity(docs, queries.toxicity_chain(docs, table(spark, marks, LABELS)))
+    flagged = [row.doc_id for row in scored.where(f"flagged AND doc_id >= {labelled}").collect()]
+    assert len(flagged) >= recall * 800 and not any(doc_id % 3 for doc_id in flagged)
+
+
+def test_a_later_category_learns_from_predictions_that_did_not_see_the_row():
+    # Each row has a term of its own, which gives its label away to a model that saw it and to no other.
+    rows, labels = np.arange(200), np.arange(200) % 3 == 0
+    first, second = toxicity._fit_chain(toxicity._cells(rows, rows, np.full(200, 9.0)), [labels, labels], 200)
+    assert (first[1:] > 0).tolist() == (second[1:-1] > 0).tolist() == labels.tolist()
+    assert second[-1] < 1
+
+
+def test_a_score_equal_to_the_threshold_does_not_flag(spark):
+    undecided = toxicity.ToxicityChain(["toxic"], np.array([], np.uint64), [np.zeros(1, np.float32)])
+    assert rows_of(toxicity.score_toxicity(documents(spark, [(1, "words")]), undecided)) == [(1, 0.5, False)]
