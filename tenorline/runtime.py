@@ -31,6 +31,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # A few months of day folders are listed faster in place than by a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # A batch with live views runs more generated classes than the 100 that Spark would keep compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

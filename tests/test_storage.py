@@ -59,7 +59,8 @@ def test_the_greatest_version_wins_in_any_order_and_across_compaction(spark, key
     keyed.upsert(tag_frame(spark, tag("changed", 2, "newest", 9), tag("added", 3, "a", 1)))
     expected = [("added", "a"), ("changed", "newest"), ("kept", None), ("neighbour", "n")]
     assert content(keyed) == expected
-    assert ("LeftAnti" in plan_of(keyed.read())) == (broadcast_keys > 0)
+    plan = plan_of(keyed.read())
+    assert ("BroadcastHashJoin" in plan, "Bucketed: true" in plan) == (broadcast_keys > 0, broadcast_keys == 0)
 
     keyed.compact()
     assert "Exchange" not in plan_of(keyed.read())
