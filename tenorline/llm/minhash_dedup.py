@@ -12,7 +12,7 @@ A member that fails the centre may still match another member, and such links ar
 3. In what then remains, every member outside the bucket's largest group is a centre in turn, inside
    tasks of bounded size that return only the links that join two groups.
 
-So the components are exactly those of the links between documents that share a bucket.
+So no link between two documents that share a bucket is lost.
 """
 
 import hashlib
@@ -150,6 +150,8 @@ class _Linker:
         return counted.withColumn("private", F.col("size") - F.col("count"))
 
     def _link_all_outsiders(self, members: DataFrame) -> None:
+        # Buckets with the same first member are mostly alike. United, they move each set once and not once per band.
+        members, _ = self._unsettled(members.withColumn("bucket", F.col("first")).select(_MEMBER).distinct())
         outsiders = members.where(F.col("group") != F.col("largest"))
         centres = outsiders.withColumns({"row": _own_block("centre_blocks"), "column": _every_block("blocks")})
         others = members.withColumns({"row": _every_block("centre_blocks"), "column": _own_block("blocks")})
@@ -249,7 +251,7 @@ def _membership() -> list[Column]:
 
 def _one_per_membership(buckets: DataFrame) -> DataFrame:
     """Near copies meet in most of their bands, and one bucket with the same members is enough."""
-    row = F.struct(*[name for name in buckets.columns if name not in ("first", "mixture")])
+    row = F.struct(*buckets.drop("mixture").columns)
     return buckets.groupBy("first", "mixture").agg(F.min(row).alias("row")).select("row.*")
 
 
