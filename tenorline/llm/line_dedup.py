@@ -27,15 +27,10 @@ MAX_BUCKETS = 1 << 20
 _BUCKETS_PER_DOCUMENT = 16
 _BUCKETS_PER_ROW = 1024
 _LEVELS_PER_DOUBLING = 3
-# Lines are compared with a leader for their first few prefix words that occur more often than this.
-COMMON = 128
-_LEADER_WORDS = 2
-# Fewer lines than this need no leader; the join pairs them cheaply.
-_MIN_GATHERING = 8
+# Where more lines of about one size than this have a word in their prefix, they first meet a leader.
+GATHERING = 128
 # A word that occurs more often than this is crowded. Any other pairs a line with at most as many.
 CROWDED = 2048
-# Edits can fill a near copy's first common places, so its first crowded words have leaders as well.
-_CROWDED_LEADER_WORDS = 3
 # The bitmaps of so many words of a line are made in generated code, a block at a time; a lambda does the rest.
 _UNROLLED_WORDS = 160
 _WORDS_PER_BLOCK = 16
@@ -59,7 +54,8 @@ def dedup_lines(docs: DataFrame, min_percent: int = 80, removed_column: str | No
 
     Lines without words stay. Null and empty texts are unchanged, and a text that loses all its lines
     is empty. Texts and lines of any length count in whole. Rows without an id are left out, and rows
-    with the same id count once, with their greatest text. Other columns pass through untouched.
+    with the same id count once, with their greatest text. Other columns pass through untouched. An
+    empty table gives an empty result.
     """
     docs = one_row_per_id(docs)
     removed = later_matches(docs.select("doc_id", text_of().alias("text")), min_percent)
@@ -199,29 +195,23 @@ def _least_token(count: int) -> Column:
     return F.lit((math.floor(_LEVELS_PER_DOUBLING * math.log2(count)) + 1) << 56).cast("long")
 
 
-def _first_more_frequent(count: int, words: int) -> Column:
-    """The first ``words`` tokens of ``prefix`` that occur more often than ``count``, found without a lambda."""
-    bound = _least_token(count)
-    return F.slice("prefix", F.array_position(F.sort_array(F.array_append("prefix", bound)), bound).cast("int"), words)
-
-
 def _with_leaders(lines: DataFrame) -> DataFrame:
-    """Each line beside the leaders of its first common and crowded words, among the lines of about its size.
+    """Each line beside the leaders of those prefix words on which many lines of about its size gather.
 
     An edit brings rare words and makes a line unique. So the leader is the line whose rarest word is
     the most frequent, and then the one with the most exact copies.
     """
-    leading = F.array_union(
-        _first_more_frequent(COMMON, _LEADER_WORDS), _first_more_frequent(CROWDED, _CROWDED_LEADER_WORDS)
-    )
     described = lines.withColumns(
         {"rarity": -F.shiftright(F.col("prefix")[0], 56), "size_class": F.floor(F.log2("size"))}
     )
-    postings = described.select(*_SKETCH, "rarity", "copies", "size_class", F.explode(leading).alias("token"))
+    postings = described.select(*_SKETCH, "rarity", "copies", "size_class", F.explode("prefix").alias("token"))
+    # No word is in more prefixes than it has occurrences.
+    postings = postings.where(F.col("token") >= _least_token(GATHERING))
     key, rank = ["token", "size_class"], F.struct("rarity", -F.col("copies"), *_SKETCH)
-    gathered = postings.groupBy(key).agg(F.min(rank).alias("leader"), F.count("*").alias("lines"))
+    gatherings = JoinSide(postings.groupBy(key).agg(F.count("*").alias("lines")).where(F.col("lines") > GATHERING))
+    gathered = gatherings.joined_to(postings, key, size="lines").groupBy(*key, "lines")
     earlier = [F.col("leader")[name].alias(f"earlier_{name}") for name in _SKETCH]
-    leaders = JoinSide(gathered.where(F.col("lines") >= _MIN_GATHERING).select(*key, "lines", *earlier))
+    leaders = JoinSide(gathered.agg(F.min(rank).alias("leader")).select(*key, "lines", *earlier))
     return leaders.joined_to(postings.select(*key, *_SKETCH), key, size="lines")
 
 

@@ -37,7 +37,7 @@ def corpus():
 
 @pytest.mark.parametrize("common, crowded", [(128, 2048), (4, 40)])
 def test_the_same_lines_go_as_by_brute_force(spark, monkeypatch, request, common, crowded):
-    monkeypatch.setattr(line_dedup, "COMMON", common)
+    monkeypatch.setattr(line_dedup, "GATHERING", common)
     monkeypatch.setattr(line_dedup, "CROWDED", crowded)
     if common < 10:
         request.getfixturevalue("as_if_large")
@@ -60,11 +60,12 @@ def test_a_bitmap_counts_every_token_of_short_and_long_lines(spark):
 
 
 def test_near_copies_meet_a_leader_although_their_edits_are_common_words(spark):
-    common, crowded = 25 << 56, 40 << 56
-    rows = [(n, 0, 12, 0, 0, 1, [common + 2 * n, common + 2 * n + 1, crowded]) for n in range(10)]
+    common, crowded, copies = 25 << 56, 40 << 56, range(line_dedup.GATHERING + 1)
+    rows = [(n, 0, 12, 0, 0, 1, [common + 2 * n, common + 2 * n + 1, crowded]) for n in copies]
     schema = "doc_id long, line_no int, size int, all_bits long, high_bits long, copies long, prefix array<long>"
     pairs = line_dedup._with_leaders(spark.createDataFrame(rows, schema))
-    assert rows_of(pairs, "doc_id", "earlier_doc_id") == [(n, 0) for n in range(10)]
+    assert sorted(rows_of(pairs, "doc_id", "earlier_doc_id")) == [(n, 0) for n in copies]
+    assert line_dedup._with_leaders(spark.createDataFrame(rows[1:], schema)).isEmpty()
 
 
 def test_the_later_line_is_found_whether_it_is_the_shorter_or_the_longer(spark):
