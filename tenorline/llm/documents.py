@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tenorline.llm import worker
 from tenorline.operators.joins import JoinSide
 from tenorline.runtime import share_package
 
@@ -87,14 +88,14 @@ def map_slices(
 ) -> DataFrame:
     """Run ``work`` over each partition's slices; it yields columns by name, as ``schema`` lists them."""
     share_package(rows.sparkSession)
+    worker.limit_batches(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(text_slices(batches, slice_bytes)):
-            yield pa.RecordBatch.from_pydict(columns, arrow_schema)
-        # The worker outlives the task, and should not sit on memory that the executor's next stage needs.
-        pa.default_memory_pool().release_unused()
+        with worker.task():
+            for columns in work(text_slices(batches, slice_bytes)):
+                yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
     return rows.mapInArrow(run, schema)
 

@@ -1,7 +1,6 @@
 """Token ids from a ready-made tokenizer file, with each distinct word encoded only once per worker."""
 
 import os
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -12,6 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from tenorline.llm import worker
 from tenorline.llm.words import offsets
 
 DEFAULT_FILE = "word_bpe_49k.json"
@@ -30,10 +30,9 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
-@lru_cache(maxsize=1)
 def encoder(definition: str) -> "Encoder":
-    """The worker's encoder for a shared tokenizer. It outlives a task, and so does its cache."""
-    return Encoder(definition)
+    """The worker's encoder for a shared tokenizer. It stays, with its cache, until a task does other work."""
+    return worker.kept(definition, lambda: Encoder(definition))
 
 
 class Encoder:
