@@ -100,7 +100,8 @@ def identify_languages(
 
     A text that is null or has no letter is ``und`` with score 0 and no spans, and so is every text
     if the model has no language. Texts of any length are read in whole. Repeated rows and rows with
-    a null id are labelled like any other; other columns are ignored. Nothing is shuffled.
+    a null id are labelled like any other; other columns are ignored. An empty table gives an empty
+    result. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.weights, model.candidates))
 

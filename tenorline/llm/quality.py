@@ -60,7 +60,8 @@ def judge_quality(
     and else says whether ``quality_score``, the trees' probability, is at least ``min_score``.
 
     A null or empty text has zeros and fails. Texts of any length count in whole. Repeated rows and
-    rows with a null id are judged like any other; other columns are ignored.
+    rows with a null id are judged like any other; other columns are ignored. An empty table gives an
+    empty result.
     """
 
     def judge(texts: list[str]) -> Mapping[str, np.ndarray]:

@@ -22,7 +22,8 @@ def conversations(spark, rows):
 def chatter(seed, conv_id, length):
     """A conversation with few different texts, so that there are faults and shared openings of every kind."""
     chance = random.Random(seed)
-    roles, texts = ["user", "assistant"] * 4 + ["system", "tool"], ["Yes.", "No! \n", "cut off", " \t", "Why?", "é🙂."]
+    roles = ["user", "assistant"] * 4 + ["system", "tool"]
+    texts = ["Yes.", "No! \n", "cut off", " \t", "Why?", "é🙂."]
     said = [chance.choice(texts) if chance.random() < 3 / (turn + 3) else f"{turn}." for turn in range(length)]
     return [(conv_id, turn + turn // 5, chance.choice(roles), text) for turn, text in enumerate(said)]
 
