@@ -178,7 +178,12 @@ class KeyedTable:
         """Let this session's SQL read the table by ``name``, now and after every write made in the session.
 
         The partition is a column too, and a filter on it spares the other folders even from being listed.
+        A table that had the name before loses it.
         """
+        owner = f"spark.tenorline.sqlOwner.{name.lower()}"
+        if former := self.spark.conf.get(owner, None):
+            self.spark.conf.unset(former)
+        self.spark.conf.set(owner, self._name_setting)
         self.spark.conf.set(self._name_setting, name)
         self._show_to_sql()
 

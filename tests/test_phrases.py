@@ -47,7 +47,8 @@ def plain_score(sentence):
 def test_scores_are_those_of_a_plain_matcher(spark, inline_entries):
     chance = random.Random(1)
     parts = [*(word for word, *_ in WORD_LIST), *POLAR_PHRASES, "NOT", "So", "by no", "ly", "'", "é", "7", ",", "\t"]
-    sentences = ["".join(p + chance.choice(["", " ", " "]) for p in chance.choices(parts, k=n % 12)) for n in range(1500)]
+    gaps = ["", " ", " "]
+    sentences = ["".join(part + chance.choice(gaps) for part in chance.choices(parts, k=n % 12)) for n in range(1500)]
     sentences += [None, "good " * 2000]
     scorer = PhraseScorer(table(spark, WORD_LIST, schemas.LEXICON), POLAR_PHRASES, inline_entries)
     scored = scorer.score(table(spark, enumerate(sentences), "id int, sentence string"))

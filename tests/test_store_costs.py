@@ -148,3 +148,11 @@ def test_a_name_that_is_declared_once_follows_every_write_and_prunes_days(spark,
         if "day=2024-03-16" not in str(path):
             path.write_text("not Parquet")
     assert counted("day = '2024-03-16'") == 144
+
+
+def test_a_name_stays_with_the_store_that_declared_it_last(spark, tmp_path):
+    first, second = (Store(spark, str(tmp_path / root), "shared") for root in "ab")
+    for store in (first, second):
+        store.register_views()
+    first.tags.upsert(steady_tags(spark, 0, 5))
+    assert spark.table("shared_tags").isEmpty()
