@@ -8,7 +8,7 @@
 ``line_dedup``            removal of repeated and nearly repeated lines, by an exact similarity join
 ``jaccard_join``          groups of near-duplicate documents, by a token-group matrix
 ``minhash_dedup``         one document of each group of near duplicates, by banded one-permutation hashing
-``decontamination``       copies of benchmark items, by n-gram seeds and local alignment
+``decontamination``       copies of benchmark items, by rare n-gram seeds and local alignment
 ``packing``               fixed-length training sequences, by best-two-fit
 ``token_files``           token ids on disk, compressed with a shared dictionary
 ``conversation_repair``   chats whose roles alternate, by bidirectional Dijkstra over their edits

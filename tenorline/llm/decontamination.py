@@ -1,71 +1,93 @@
 """Copies of benchmark items in training text, edited or paraphrased ones too, by seed and extend.
 
-Every n-gram of the items is a seed. Where one occurs in a document, the passage around it is
-aligned with the item by Smith-Waterman over words, which tolerates replaced, added and missing ones.
-What is found in a document thus depends neither on the rest of the corpus nor on its size.
+The items' rare n-grams are seeds (see ``seeds``). Where one occurs in a document, the passage around
+it is aligned with the item by Smith-Waterman over words, which tolerates replaced, added and missing
+ones. A passage with too few of the item's words to reach the points needed is not aligned.
 
-A seed leads to every item that holds it, however many do. Two shortcuts that change no result keep
-this cheap: a passage with too few of the item's words to reach the points needed is not aligned, and
-items that have the same words in common with a passage share one alignment.
+The items that have the same seed, such as the questions on one reading passage, are a class. A passage
+meets the shortest of them first, and the others only if it is no copy of that one. So text that many
+documents and many items share gives a row for each document, not one for each pair.
+
+A benchmark that is measured to be small is broadcast, and the corpus is scanned twice and not shuffled.
+Of a larger one, each block is joined to the documents that hold its seeds, which takes a third scan.
 """
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import lru_cache, reduce
+from functools import lru_cache
 from itertools import pairwise
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenorline.llm.documents import keyed_texts, map_slices, text_of
+from tenorline.llm import worker
+from tenorline.llm.documents import keyed_texts, map_slices, text_of, text_slices
+from tenorline.llm.seeds import documents_with, rare_seeds
 from tenorline.llm.words import Words, distinct, lookup, mix, offsets, ranges
-from tenorline.runtime import spread
+from tenorline.operators.joins import JoinSide
+from tenorline.runtime import Scratch, measured, save_table, spread
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 # An alignment needs as many points as this many matching words give, or else the whole item.
 MIN_MATCHED_WORDS = 8
 # This many are enough, however long the item is, so that a copy of a part of it is found too.
 ENOUGH_MATCHED_WORDS = 13
-# The benchmark is sent to the executors in blocks of about this much text, with one scan for each.
-BLOCK_BYTES = 8 << 20
+# A task holds about this much of the benchmark, texts and seeds together.
+BLOCK_BYTES = 16 << 20
 
+# The documents that are joined to one block are shared among tasks in parts of about this size.
+_PART_BYTES = 32 << 20
+_SEED_BYTES = 24
 _FILTER_BITS = 24
 # Items take turns with about this many words of passages, so that widely shared seeds fit in memory.
 _TURN_WORDS = 1 << 19
 
-_LEAKS = "doc_id long, item_no long, score double, start long, end long"
+_SEED = ("gram", "class_id", "n_items")
+_FOUND = ("doc_id", "item_no", "start", "end", "class_id", "n_items", "score")
+_FOUND_SCHEMA = "doc_id long, item_no long, start long, end long, class_id long, n_items long, score double"
+_PASSAGE = ("item_id", "score", "start", "end", "class_id", "n_items")
 
 
-def find_leaks(
+class LeakedPassages(NamedTuple):
+    """The ``passages`` that copy an item, and the ``members`` of their classes, as ``class_id`` and ``item_id``."""
+
+    passages: DataFrame
+    members: DataFrame
+
+
+def leaked_passages(
     docs: DataFrame, benchmark: DataFrame, seed_words: int = 3, min_score: float = 0.4, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
-    """A row for each document and each ``item_id`` of ``benchmark`` that it holds a copy of.
+) -> LeakedPassages:
+    """A row for each passage of a document that copies an item of ``benchmark``, however many items share it.
 
     Words are runs of letters and digits in lower case, or single characters of scripts that are
-    written without spaces, such as Chinese and Thai. ``score`` is the best alignment's share of
-    the points of an exact copy, and ``start`` and ``end`` are its code points in the text; of equal
-    alignments, the first. A copy has ``min_score`` or more, within the limits of
-    ``MIN_MATCHED_WORDS`` and ``ENOUGH_MATCHED_WORDS``, and is found if it keeps ``seed_words`` of the
-    item's words in a row. Words that several items share count for each of them, be they a reading
-    passage or a long instruction. The corpus is not shuffled.
+    written without spaces, such as Chinese and Thai. ``score`` is the alignment's share of the points
+    of an exact copy of ``item_id``, and ``start`` and ``end`` are its code points in the text. A copy has
+    ``min_score`` or more, within the limits of ``MIN_MATCHED_WORDS`` and ``ENOUGH_MATCHED_WORDS``. It is
+    found if it keeps a seed, as any ``seed_words + seeds.WINDOW - 1`` of the item's words in a row do.
+
+    ``class_id`` names the ``n_items`` items that have the passage's least shared seed; ``members`` lists
+    them. A passage that lies within another is left out. Of equal ones the best score stays, and then
+    the least ``item_id``. Use ``find_leaks`` to score a document against every item.
 
     Null and empty texts, and items shorter than a seed, match nothing. Texts of any length are
     searched in whole. Repeated items count once, and an item without an id is reported with a null.
     Documents without an id are left out, and those with the same id count once, with their greatest
     text. Other columns are ignored, and an empty table on either side gives no rows.
     """
-    return _leaks(keyed_texts(docs), benchmark, seed_words, min_score, block_bytes)
+    return _leaked_passages(keyed_texts(docs), benchmark, _Rule(seed_words, min_score, every_item=False), block_bytes)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seed_words: int = 3, min_score: float = 0.4) -> DataFrame:
-    """For each document whether ``find_leaks`` finds it ``contaminated``, its best ``score`` and its ``leaks``."""
+    """For each document: ``contaminated``, its ``leaked_passages`` as ``leaks``, and their best ``score``."""
     texts = keyed_texts(docs)
-    leaks = _leaks(texts, benchmark, seed_words, min_score, BLOCK_BYTES).groupBy("doc_id")
-    listed = F.sort_array(F.collect_list(F.struct("item_id", "score", "start", "end")))
-    found = leaks.agg(F.max("score").alias("score"), listed.alias("leaks"))
+    passages = _leaked_passages(texts, benchmark, _Rule(seed_words, min_score, every_item=False), BLOCK_BYTES).passages
+    listed = F.sort_array(F.collect_list(F.struct(*_PASSAGE)))
+    found = passages.groupBy("doc_id").agg(F.max("score").alias("score"), listed.alias("leaks"))
     return texts.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id",
         F.col("score").isNotNull().alias("contaminated"),
@@ -74,6 +96,23 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seed_words: int = 3
     )
 
 
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, seed_words: int = 3, min_score: float = 0.4, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """A row for each document and each ``item_id`` that it holds a copy of, to audit chosen documents or items.
+
+    Copies and odd rows are those of ``leaked_passages``. ``score``, ``start`` and ``end`` are the best
+    alignment's; of equal ones, the first's. Words that several items share count for each of them, so
+    the result can be as large as documents times items.
+    """
+    items, rule = _numbered(benchmark), _Rule(seed_words, min_score, every_item=True)
+    with Scratch(docs.sparkSession, "leaks") as scratch:
+        found, _ = _search(keyed_texts(docs), items, rule, block_bytes, scratch)
+        best = F.max(F.struct("score", (-F.col("start")).alias("early"), "start", "end")).alias("best")
+        pairs = found.join(items.drop("text"), "item_no").groupBy("doc_id", "item_id").agg(best)
+        return save_table(pairs.select("doc_id", "item_id", "best.*").drop("early"))
+
+
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The points of the best local alignment, and where it ends in ``item`` and in ``passage``."""
     slope = -GAP * np.arange(len(passage) + 1)
@@ -88,14 +127,74 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
 
 
 @dataclass(frozen=True)
-class _Block:
-    """Some items' ``words``, which begin at ``first``, and their sorted ``seeds``, once for each item."""
+class _Rule:
+    """What counts as a copy, and whether a passage meets ``every_item`` of a class or only until one matches."""
 
-    numbers: np.ndarray
-    words: np.ndarray
-    first: np.ndarray
-    seeds: np.ndarray
-    seed_items: np.ndarray
+    seed_words: int
+    min_score: float
+    every_item: bool
+
+
+def _numbered(benchmark: DataFrame) -> DataFrame:
+    """The distinct items; those with the same text have the same ``item_no``."""
+    return benchmark.select("item_id", text_of().alias("text")).distinct().withColumn("item_no", F.xxhash64("text"))
+
+
+def _leaked_passages(texts: DataFrame, benchmark: DataFrame, rule: _Rule, block_bytes: int) -> LeakedPassages:
+    items = _numbered(benchmark)
+    with Scratch(texts.sparkSession, "leaks") as scratch:
+        found, seeds = _search(texts, items, rule, block_bytes, scratch)
+        names = JoinSide(items.groupBy("item_no").agg(F.min("item_id").alias("item_id")), keep=scratch.table)
+        in_text = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), F.desc("score"), "item_id", "class_id")
+        reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+        passages = names.joined_to(found, ["item_no"]).withColumn("reached", F.coalesce(reached, F.lit(0)))
+        passages = save_table(passages.where(F.col("end") > F.col("reached")).select("doc_id", *_PASSAGE))
+        members = seeds.join(passages.select("class_id").distinct(), "class_id").join(items.drop("text"), "item_no")
+        return LeakedPassages(passages, save_table(members.select("class_id", "item_id").distinct()))
+
+
+def _search(
+    texts: DataFrame, items: DataFrame, rule: _Rule, block_bytes: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The alignments that are copies, and the seeds that led to them."""
+    texts = spread(texts)
+    wordings = items.groupBy("item_no", "text").agg(F.count("*").alias("copies"))
+    seeds = rare_seeds(wordings, texts, rule.seed_words, scratch)
+    seeded = wordings.join(seeds.groupBy("item_no").agg(F.collect_list(F.struct(*_SEED)).alias("seeds")), "item_no")
+    size = F.sum(F.octet_length("text") + _SEED_BYTES * F.size("seeds").cast("long"))
+    seeded, total = measured(scratch.table, seeded.drop("copies"), bytes=size)
+    n_blocks = -(-(total["bytes"] or 0) // block_bytes)
+    if n_blocks == 0:
+        return texts.sparkSession.createDataFrame([], _FOUND_SCHEMA), seeds
+    if n_blocks > 1:
+        return scratch.table(_search_by_join(texts, seeded, seeds, n_blocks, rule, scratch)), seeds
+    with worker.broadcast(texts.sparkSession, seeded.toArrow()) as shared:
+        found = map_slices(texts, lambda slices: _Block(shared.value, rule).search(slices), _FOUND_SCHEMA)
+        return scratch.table(found), seeds
+
+
+def _search_by_join(
+    texts: DataFrame, seeded: DataFrame, seeds: DataFrame, n_blocks: int, rule: _Rule, scratch: Scratch
+) -> DataFrame:
+    """Send each document to the blocks whose seeds it holds. A block that many want is repeated for parts of them."""
+    block = F.pmod("item_no", F.lit(n_blocks)).alias("block")
+    wanted = documents_with(texts, seeds.select("gram", block).distinct(), rule.seed_words, scratch)
+    wanted = scratch.table(wanted.select("doc_id", "bytes", "block").distinct())
+    parts = F.ceil(F.sum("bytes") / _PART_BYTES).alias("parts")
+    loads = JoinSide(wanted.groupBy("block").agg(parts), keep=scratch.table)
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part")
+    routed = loads.joined_to(wanted, ["block"]).select("block", part, "doc_id").join(texts, "doc_id")
+    repeated = loads.joined_to(seeded.select("*", block), ["block"]).select(
+        "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), *seeded.columns
+    )
+    schema = pa.schema(dict.fromkeys(_FOUND, pa.int64()) | {"score": pa.float64()})
+
+    def search(docs: pa.Table, items: pa.Table) -> pa.Table:
+        found = _Block(items, rule).search(text_slices(docs.to_batches())) if len(docs) else ()
+        return pa.Table.from_batches([pa.RecordBatch.from_pydict(columns, schema) for columns in found], schema)
+
+    together = routed.groupBy("block", "part").cogroup(repeated.groupBy("block", "part"))
+    return together.applyInArrow(search, _FOUND_SCHEMA)
 
 
 class _Finder:
@@ -116,84 +215,85 @@ class _Finder:
         return values.view(np.int64) & ((1 << _FILTER_BITS) - 1)
 
 
-def _leaks(texts: DataFrame, benchmark: DataFrame, seed_words: int, min_score: float, block_bytes: int) -> DataFrame:
-    texts = spread(texts)
-    items = benchmark.select("item_id", text_of().alias("text")).withColumn("item_no", F.xxhash64("text"))
-    wordings = items.select("item_no", "text").distinct()
-    n_blocks = (wordings.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // block_bytes + 1
-    found = []
-    for number in range(n_blocks):
-        rows = sorted(wordings.where(F.pmod("item_no", F.lit(n_blocks)) == number).collect())
-        numbers = np.array([row.item_no for row in rows], np.int64)
-        block = _seeded(numbers, [row.text for row in rows], seed_words)
-        found.append(_search(texts, block, seed_words, min_score))
-    named = reduce(DataFrame.union, found).join(items.select("item_no", "item_id").distinct(), "item_no")
-    best = F.max(F.struct("score", (-F.col("start")).alias("early"), "start", "end")).alias("best")
-    return named.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*").drop("early")
-
-
-def _seeded(numbers: np.ndarray, items: list[str], seed_words: int) -> _Block:
-    words = Words.of_any_script(items)
-    places, hashes = words.ngrams(seed_words)
-    seeds, seed_items = np.unique(np.stack([hashes, words.owners[places].astype(np.uint64)]), axis=1)
-    return _Block(numbers, words.hashes, words.first, seeds, seed_items.astype(np.int64))
-
-
-def _search(texts: DataFrame, block: _Block, seed_words: int, min_score: float) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(vars(block))
-
-    def work(slices: Iterator[pa.RecordBatch]) -> Iterator[Mapping[str, Any]]:
-        block = _Block(**shared.value)
-        lengths = np.diff(block.first)
-        enough = np.minimum(lengths, ENOUGH_MATCHED_WORDS)
-        needed = MATCH * np.minimum(np.maximum(min_score * lengths, MIN_MATCHED_WORDS), enough)
-        finder = _Finder(block.seeds)
-        item_words = _Finder(distinct(_of_item(block.words, np.repeat(np.arange(len(lengths)), lengths))))
-        aligned = lru_cache(maxsize=4096)(_aligned)
-
+class _Block:
+    """Some items and their seeds, sorted so that a seed's holders lie together, the shortest first."""
+
+    def __init__(self, items: pa.Table, rule: _Rule):
+        items = items.sort_by("item_no").combine_chunks()
+        words = Words.of_any_script(items["text"].to_pylist())
+        self._rule, self._numbers = rule, items["item_no"].to_pylist()
+        self._words, self._first = words.hashes, words.first
+        enough = np.minimum(words.counts, ENOUGH_MATCHED_WORDS)
+        self._needed = MATCH * np.minimum(np.maximum(rule.min_score * words.counts, MIN_MATCHED_WORDS), enough)
+        # The seed may lie anywhere in the item; half its length more on each side leaves room for added words.
+        self._reaches = words.counts * 3 // 2 + 1
+
+        seeds, holders = pc.list_flatten(items["seeds"]), pc.list_parent_indices(items["seeds"]).to_numpy()
+        grams, classes, class_sizes = (pc.struct_field(seeds, name).to_numpy() for name in _SEED)
+        order = np.lexsort((holders, words.counts[holders], grams))
+        self._grams, self._holders = grams[order], holders[order]
+        self._classes, self._class_sizes = classes[order], class_sizes[order]
+        self._holdings = np.sort(np.searchsorted(self._grams, self._grams) * len(items) + self._holders)
+
+        self._seed_finder = _Finder(self._grams)
+        self._word_finder = _Finder(distinct(_of_item(words.hashes, words.owners)))
+        self._aligned = lru_cache(maxsize=4096)(_aligned)
+
+    def search(self, slices: Iterator[pa.RecordBatch]) -> Iterator[Mapping[str, Any]]:
         for batch in slices:
-            words, doc_ids = Words.of_any_script(batch["text"].to_pylist()), batch["doc_id"].to_pylist()
-            for passages in _passages(words, block, finder, seed_words):
-                promising, leaks = _most_points(words, passages, item_words) >= needed[passages[:, 1]], []
-                for text, item, first, end in passages[promising].tolist():
-                    wording, passage = block.words[block.first[item] : block.first[item + 1]], words.hashes[first:end]
-                    skipped, common = _in_common(passage, wording, blank=0)
-                    points, start, stop = aligned(_in_common(wording, passage, blank=1)[1], common)
-                    if points >= needed[item]:
-                        first += skipped
-                        places = np.array([words.starts[first + start], words.ends[first + stop - 1]])
-                        score = points / (MATCH * len(wording))
-                        leaks.append((doc_ids[text], block.numbers[item], score, *(places - words.text_starts[text])))
-                if leaks:
-                    yield dict(zip(("doc_id", "item_no", "score", "start", "end"), zip(*leaks)))
-
-    return map_slices(texts, work, _LEAKS)
-
-
-def _passages(words: Words, block: _Block, finder: _Finder, seed_words: int) -> Iterator[np.ndarray]:
-    """Rows of the text, the item and the range of words of every passage around seeds, some items at a time."""
-    places, hashes = words.ngrams(seed_words)
-    found, first_seeds = finder.find(hashes)
-    places = places[found[np.argsort(first_seeds)]]
-    met, counts = np.unique(first_seeds, return_counts=True)
-    holders = np.searchsorted(block.seeds, block.seeds[met], "right") - met
-    # A row for each seed that was met and each item that holds it, with the seed's run of ``places``.
-    held = block.seed_items[ranges(met, holders)]
-    runs = np.repeat(np.column_stack([offsets(counts)[:-1], counts]), holders, axis=0)[np.argsort(held)]
-    held.sort()
-    # The seed may lie anywhere in the item; half its length more on each side leaves room for added words.
-    reaches = np.diff(block.first) * 3 // 2 + 1
-    turns = offsets(2 * reaches[held] * runs[:, 1])[np.searchsorted(held, held)] // _TURN_WORDS
-    for low, high in pairwise([*np.flatnonzero(np.diff(turns, prepend=-1)), len(held)]):
-        hits, items = places[ranges(*runs[low:high].T)], np.repeat(held[low:high], runs[low:high, 1])
-        order = np.lexsort((hits, items))
-        hits, items = hits[order], items[order]
-        texts = words.owners[hits]
-        firsts = np.maximum(hits - reaches[items], words.first[texts])
-        ends = np.minimum(hits + reaches[items], words.first[texts + 1])
-        opens = np.ones(len(texts), bool)
-        opens[1:] = (items[1:] != items[:-1]) | (firsts[1:] >= ends[:-1])
-        yield np.column_stack([texts[opens], items[opens], firsts[opens], ends[np.roll(opens, -1)]])
+            words = Words.of_any_script(batch["text"].to_pylist())
+            if found := list(self._copies(words, batch["doc_id"].to_pylist())):
+                yield dict(zip(_FOUND, zip(*found)))
+
+    def _copies(self, words: Words, doc_ids: list[int]) -> Iterator[tuple]:
+        """Rows of ``_FOUND``. Hits meet their seed's first holder, and then the others until one explains them."""
+        places, hashes = words.ngrams(self._rule.seed_words)
+        found, seeds = self._seed_finder.find(hashes.view(np.int64))
+        hits, is_open = places[found], np.ones(len(found), bool)
+        for leaders in (True, False):
+            for text, item, first, end in self._passages(words, hits[is_open], seeds[is_open], leaders):
+                near = np.arange(*np.searchsorted(hits, (first, end)))
+                own = near[lookup(self._holdings, seeds[near] * len(self._numbers) + item)[0]]
+                if not leaders and not is_open[own].any():
+                    continue
+                wording, passage = self._words[self._first[item] : self._first[item + 1]], words.hashes[first:end]
+                skipped, common = _in_common(passage, wording, blank=0)
+                points, start, stop = self._aligned(_in_common(wording, passage, blank=1)[1], common)
+                if points < self._needed[item]:
+                    continue
+                start, stop = first + skipped + start, first + skipped + stop
+                inside = own[(hits[own] >= start) & (hits[own] + self._rule.seed_words <= stop)]
+                if not self._rule.every_item:
+                    is_open[inside] = False
+                telling = seeds[inside if len(inside) else own]
+                n_items, class_id = min(zip(self._class_sizes[telling].tolist(), self._classes[telling].tolist()))
+                span = np.array([words.starts[start], words.ends[stop - 1]]) - words.text_starts[text]
+                yield doc_ids[text], self._numbers[item], *span, class_id, n_items, points / (MATCH * len(wording))
+
+    def _passages(self, words: Words, places: np.ndarray, seeds: np.ndarray, leaders: bool) -> Iterator[list[int]]:
+        """The text, the item and the range of words of each passage around ``seeds`` that may be a copy.
+
+        The items are the seeds' first holders if ``leaders`` is set, and else all their other ones.
+        """
+        places = places[np.argsort(seeds)]
+        met, counts = np.unique(seeds, return_counts=True)
+        lows, highs = (met, met + 1) if leaders else (met + 1, np.searchsorted(self._grams, self._grams[met], "right"))
+        # A row for each seed that was met and each of those holders, with the seed's run of ``places``.
+        held = self._holders[ranges(lows, highs - lows)]
+        runs = np.repeat(np.column_stack([offsets(counts)[:-1], counts]), highs - lows, axis=0)[np.argsort(held)]
+        held.sort()
+        turns = offsets(2 * self._reaches[held] * runs[:, 1])[np.searchsorted(held, held)] // _TURN_WORDS
+        for low, high in pairwise([*np.flatnonzero(np.diff(turns, prepend=-1)), len(held)]):
+            hits, items = places[ranges(*runs[low:high].T)], np.repeat(held[low:high], runs[low:high, 1])
+            order = np.lexsort((hits, items))
+            hits, items = hits[order], items[order]
+            texts = words.owners[hits]
+            firsts = np.maximum(hits - self._reaches[items], words.first[texts])
+            ends = np.minimum(hits + self._reaches[items], words.first[texts + 1])
+            opens = np.ones(len(texts), bool)
+            opens[1:] = (items[1:] != items[:-1]) | (firsts[1:] >= ends[:-1])
+            passages = np.column_stack([texts[opens], items[opens], firsts[opens], ends[np.roll(opens, -1)]])
+            yield from passages[_most_points(words, passages, self._word_finder) >= self._needed[items[opens]]].tolist()
 
 
 def _of_item(hashes: np.ndarray, items: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -30,6 +31,16 @@ def kept[Value](key: Hashable, build: Callable[[], Value]) -> Value:
     return _kept[key]
 
 
+@contextmanager
+def broadcast(spark: SparkSession, value: Any) -> Iterator[Broadcast]:
+    """A value of bounded size for the tasks of the block, after which the executors let go of it."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.unpersist()
+
+
 @contextmanager
 def task() -> Iterator[None]:
     """A task's work, after which all that it did not ask to keep goes back to the system."""

@@ -5,9 +5,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tenorline.llm import decontamination
-from tenorline.llm.decontamination import GAP, MATCH, MISMATCH
-from tests.llm.samples import VOCABULARY, by_id, documents, edited, odd_rows, prose
+from tenorline.llm import decontamination, seeds
+from tenorline.llm.decontamination import ENOUGH_MATCHED_WORDS, GAP, MATCH, MIN_MATCHED_WORDS, MISMATCH
+from tenorline.llm.words import Words
+from tenorline.runtime import Scratch
+from tests.llm.samples import DOCUMENTS, VOCABULARY, by_id, documents, edited, odd_rows, prose
 from tests.support import rows_of, table
 
 BENCHMARK = "item_id long, text string"
@@ -100,12 +102,13 @@ def test_spans_ties_and_odd_rows(spark):
     shouted = ITEMS[0].upper().replace(" ", ", ")
     rows = [(1, f"🙂 {shouted}! {prose(1, 200)} {ITEMS[0]}"), (2, f"{prose(2, 30_000)} {ITEMS[1]}"), *odd_rows()]
     items = [(0, ITEMS[0]), (0, ITEMS[0]), (5, ITEMS[0]), (None, ITEMS[1]), (7, None), (8, ""), (9, "same row")]
-    found = {
-        row.doc_id: row
-        for row in decontamination.flag_contaminated(documents(spark, rows), table(spark, items, BENCHMARK)).collect()
-    }
+    docs, benchmark = documents(spark, rows), table(spark, items, BENCHMARK)
+    found = {row.doc_id: row for row in decontamination.flag_contaminated(docs, benchmark).collect()}
     assert set(found) == set(by_id(rows)) and {n for n, row in found.items() if row.contaminated} == {1, 2}
-    assert [tuple(leak) for leak in found[1].leaks] == [(item, 1.0, 2, 2 + len(shouted)) for item in (0, 5)]
+    spans = [(2, 2 + len(shouted)), (len(rows[0][1]) - len(ITEMS[0]), len(rows[0][1]))]
+    assert [(*leak[:4], leak.n_items) for leak in found[1].leaks] == [(0, 1.0, *span, 2) for span in spans]
+    pairs = decontamination.find_leaks(docs, benchmark).where("doc_id = 1")
+    assert sorted(rows_of(pairs)) == [(1, item, 1.0, *spans[0]) for item in (0, 5)]
     assert [leak.item_id for leak in found[2].leaks] == [None]
     assert (found[9000].score, found[9000].leaks) == (0.0, [])
 
@@ -118,6 +121,63 @@ def test_a_copy_is_found_in_a_script_without_spaces(spark):
     assert sorted(rows_of(leaks, "doc_id", "score", "start", "end")) == [(1, 1.0, 0, 30), (2, 57 / 60, 33, 63)]
 
 
+def test_a_stock_phrase_is_no_seed_but_a_much_copied_run_keeps_its_own(spark):
+    item = VOCABULARY[:30]
+    rows = [" ".join(item)] + [" ".join(item[5:8])] * 20 + [" ".join(item[15:25])] * 50
+    items = table(spark, [(7, " ".join(item), 1)], "item_no long, text string, copies long")
+    with Scratch(spark, "test") as scratch:
+        found = seeds.rare_seeds(items, table(spark, list(enumerate(rows)), DOCUMENTS), 3, scratch).collect()
+    grams = Words.of_any_script([" ".join(item)]).ngrams(3)[1].view(np.int64).tolist()
+    assert sorted(grams.index(row.gram) for row in found) == [place for place in range(28) if place != 5]
+
+
+def test_recall_against_aligning_every_document_with_every_item(spark):
+    items = [prose(4000 + n, 24 + 4 * n, VOCABULARY[:40]) for n in range(8)]
+    copies = [edited(items[n % 8], n, len(items[n % 8].split()) * (1 + n % 7) // 10) for n in range(280)]
+    rows = [(n, f"{prose(n, 150, VOCABULARY[:40])} {copy}") for n, copy in enumerate(copies)]
+    expected = set()
+    for number, item in enumerate(Words.of_any_script([text]).hashes for text in items):
+        needed = MATCH * min(max(0.4 * len(item), MIN_MATCHED_WORDS), ENOUGH_MATCHED_WORDS)
+        for doc_id, text in rows:
+            if decontamination.smith_waterman(item, Words.of_any_script([text]).hashes)[0] >= needed:
+                expected.add((doc_id, number))
+    leaked = decontamination.leaked_passages(documents(spark, rows), table(spark, list(enumerate(items)), BENCHMARK))
+    found = set(rows_of(leaked.passages, "doc_id", "item_id"))
+    print(f"found {len(found)} of {len(expected)} copies")
+    assert found <= expected and len(found) >= 0.9 * len(expected) > 150
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 20, 40_000])
+def test_text_that_many_items_share_gives_one_row_for_each_document(spark, monkeypatch, request, block_bytes):
+    if block_bytes < 1 << 20:
+        request.getfixturevalue("as_if_large")
+        monkeypatch.setattr(decontamination, "_PART_BYTES", 10_000)
+        monkeypatch.setattr(seeds, "_SIEVE_CELLS", 1)
+    instruction = prose(80, 15)
+    items = [(n, f"{instruction} {prose(5000 + n, 12 if n == 9 else 20, VOCABULARY[:600])}") for n in range(500)]
+    rows = [(n, f"{instruction} {prose(n, 20, VOCABULARY[600:])}") for n in range(200)]
+    rows += [(200, items[4][1]), (201, prose(81, 99))]
+    leaked = decontamination.leaked_passages(
+        documents(spark, rows), table(spark, items, BENCHMARK), block_bytes=block_bytes
+    )
+    assert sorted(rows_of(leaked.passages, "doc_id", "item_id", "n_items", "score")) == [
+        *[(n, 9, 500, 15 / 27) for n in range(200)],
+        (200, 4, 1, 1.0),
+    ]
+    members = leaked.passages.where("doc_id >= 199").drop("item_id").join(leaked.members, "class_id")
+    assert sorted(rows_of(members, "doc_id", "item_id")) == [*[(199, n) for n in range(500)], (200, 4)]
+
+
+def test_a_copy_is_found_although_the_first_holder_of_each_of_its_seeds_does_not_match(spark):
+    item = VOCABULARY[:40]
+    items = [(n, " ".join(item[n : n + 3] + VOCABULARY[100 + 9 * n : 109 + 9 * n])) for n in range(38)]
+    benchmark = table(spark, [*items, (99, " ".join(item))], BENCHMARK)
+    leaked = decontamination.leaked_passages(documents(spark, [(1, " ".join(item))]), benchmark)
+    assert rows_of(leaked.passages, "doc_id", "item_id", "score") == [(1, 99, 1.0)]
+
+
 def test_empty_tables(spark, no_documents):
     assert decontamination.find_leaks(no_documents, table(spark, [(1, ITEMS[0])], BENCHMARK)).collect() == []
     assert decontamination.find_leaks(documents(spark, [(1, ITEMS[0])]), table(spark, [], BENCHMARK)).collect() == []
+    leaked = decontamination.leaked_passages(no_documents, table(spark, [], BENCHMARK))
+    assert leaked.passages.collect() == leaked.members.collect() == []
