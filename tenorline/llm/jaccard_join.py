@@ -8,8 +8,10 @@ a group by more than it overlaps the group's union, so most groups never need to
    could qualify for it, and it is its own component.
 2. Partition the others into groups of bounded size around central documents, the pivots. Link each
    group within itself and store its union. Groups that are linked to the same pivot form a family.
-3. Look each document's rarest shingles up in the matrix to find groups of other families, bound
-   its overlap by their unions, and open those that qualify.
+3. Look each document's rarest shingles up in the matrix to find groups of other families, and count
+   its overlap with their unions from the matrix alone. Equal columns, such as those of a shared
+   paragraph, are merged into one with a weight.
+4. Open a group only for the documents that qualify; no other set is sent anywhere.
 
 Only a spanning forest of the links is kept, and a family is never compared with itself, so a
 million copies cost a million comparisons. Shingles are compared by 64-bit hashes.
@@ -17,16 +19,16 @@ million copies cost a million comparisons. Shingles are compared by 64-bit hashe
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.llm.documents import keyed_texts, map_slices
+from tenorline.llm.private_shingles import private_counts
 from tenorline.llm.words import Words, distinct, lookup, lower_case, mix, offsets, ranges, run_sums
 from tenorline.operators.clusters import components
 from tenorline.operators.joins import JoinSide, skew_join
@@ -36,11 +38,10 @@ GROUP_MEMBERS = 256
 GROUP_SHINGLES = 250_000
 # A near copy misses its original's bucket only if it differs from it in all of these MinHash values.
 _PIVOT_KEYS = 4
-# The shingles are counted in hash ranges of about this many; each range is sorted by one task.
-_SHINGLES_PER_RANGE = 2_000_000
 _COLUMNS_PER_PRODUCT = 8192
 
 _PAYLOAD = ("members", "sizes", "tokens", "cells")
+_OUTLINE = ("columns", "askers", "sizes", "lengths", "cells", "weights")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
@@ -60,7 +61,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     texts = keyed_texts(docs)
     with Scratch(docs.sparkSession, "jaccard-join") as scratch:
         profiles, total = measured(scratch.table, _profiles(texts, shingle_words), shingles=F.sum("size"))
-        private = _private_counts(texts, shingle_words, total["shingles"] or 0)
+        private = private_counts(texts, partial(_shingle_sets, shingle_words=shingle_words), total["shingles"] or 0)
         linkable = scratch.table(
             profiles.join(private, "doc_id", "left")
             .fillna(0, ["private"])
@@ -68,7 +69,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
         )
         groups = scratch.table(_groups(_partition(linkable, scratch), texts, shingle_words, min_percent))
         inside = groups.select(F.inline(F.arrays_zip("src", "dst")))
-        across = _open_groups(_candidate_groups(groups, min_percent, scratch), groups, min_percent)
+        qualified = scratch.table(_qualified(scratch.table(_outlines(groups, min_percent, scratch)), min_percent))
+        across = _open_groups(qualified, groups, min_percent)
         links = inside.unionByName(across)
         linked = components(linkable.select(F.col("doc_id").alias("node")), links)
         return save_table(
@@ -100,6 +102,10 @@ class _Group:
     def stored_in(cls, batch: pa.RecordBatch, row: int, prefix: str = "") -> "_Group":
         return cls(*(batch[prefix + name][row].values.to_numpy() for name in _PAYLOAD))
 
+    def only(self, members: np.ndarray) -> "_Group":
+        chosen, bounds = np.flatnonzero(np.isin(self.members, members)), offsets(self.sizes)
+        return _Group.of(self.members[chosen], [self.tokens[self.cells[bounds[m] : bounds[m + 1]]] for m in chosen])
+
     def per_member(self, token_values: np.ndarray) -> np.ndarray:
         return run_sums(token_values[self.cells], offsets(self.sizes))
 
@@ -151,61 +157,6 @@ def _profiles(texts: DataFrame, shingle_words: int) -> DataFrame:
     return map_slices(texts, work, "doc_id long, size long, keys array<long>")
 
 
-def _private_counts(texts: DataFrame, shingle_words: int, total_shingles: int) -> DataFrame:
-    """For each document, a lower bound on the number of its shingles that no other document has.
-
-    Shingles travel to their hash range in packed blocks, as 32 bits; a collision only makes one look
-    shared. One that repeats within a slice is sent once, so a common passage floods no range. The
-    counts travel back in the same blocks, and are added up by the slice that they came from.
-    """
-    n_ranges = total_shingles // _SHINGLES_PER_RANGE + 1
-
-    def scatter(slices: Iterator[pa.RecordBatch]) -> Iterator[Mapping[str, Any]]:
-        for batch in slices:
-            sets = _shingle_sets(batch["text"].to_pylist(), shingle_words)
-            hashes, ids = np.concatenate(sets), batch["doc_id"].to_numpy()
-            repeated = pd.Index(hashes).duplicated(keep=False)
-            shared = distinct(hashes[repeated])
-            owners = np.repeat(np.arange(len(sets)), [len(own) for own in sets])[~repeated]
-            hashes = np.concatenate([hashes[~repeated], shared])
-            parts = (hashes >> np.uint64(32)) % np.uint64(n_ranges)
-            order = np.argsort(parts.astype(np.min_scalar_type(n_ranges)), kind="stable")
-            blocks = {"part": [], "owned": [], "shared": [], "owners": [], "counts": []}
-            for block in filter(len, np.split(order, np.flatnonzero(np.diff(parts[order])) + 1)):
-                alone = np.searchsorted(block, len(owners))
-                tokens, holders = hashes[block].astype(np.uint32), owners[block[:alone]]
-                firsts = np.flatnonzero(np.diff(holders, prepend=-1))
-                counts = np.diff(firsts, append=alone).astype(np.int32)
-                arrays = (tokens[:alone], tokens[alone:], ids[holders[firsts]], counts)
-                for column, value in zip(blocks.values(), (int(parts[block[0]]), *(a.tobytes() for a in arrays))):
-                    column.append(value)
-            yield {"slice": [ids[0]] * len(blocks["part"]), **blocks}
-
-    def count(blocks: pa.Table) -> pa.Table:
-        owned, counts = _unpacked(blocks["owned"], np.uint32), _unpacked(blocks["counts"], np.int32)
-        everything = np.concatenate([owned, _unpacked(blocks["shared"], np.uint32)])
-        private = run_sums(~pd.Index(everything).duplicated(keep=False)[: len(owned)], offsets(counts)).astype(np.int32)
-        bounds = offsets(pc.binary_length(blocks["counts"]).to_numpy() // counts.itemsize)
-        answers = pa.array([own.tobytes() for own in np.split(private, bounds[1:-1])], pa.binary())
-        return blocks.select(["slice", "owners"]).append_column("private", answers)
-
-    def add_up(blocks: pa.Table) -> pa.Table:
-        numbers, ids = pd.factorize(_unpacked(blocks["owners"], np.int64))
-        private = np.bincount(numbers, _unpacked(blocks["private"], np.int32), len(ids))
-        return pa.table({"doc_id": ids, "private": private.astype(np.int64)})
-
-    schema = "slice long, part long, owned binary, shared binary, owners binary, counts binary"
-    blocks = map_slices(texts, scatter, schema)
-    answers = blocks.groupBy("part").applyInArrow(count, "slice long, owners binary, private binary")
-    counted = answers.groupBy("slice").applyInArrow(add_up, "doc_id long, private long")
-    # A task that runs again may cut its slices elsewhere, so a document can be in two of them.
-    return counted.groupBy("doc_id").agg(F.sum("private").alias("private"))
-
-
-def _unpacked(blocks: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(blocks.to_pylist()), kind)
-
-
 def _partition(linkable: DataFrame, scratch: Scratch) -> DataFrame:
     """Each document's ``pivot`` and a ``chunk`` of bounded size; every chunk also lists its pivot.
 
@@ -262,59 +213,112 @@ def _groups(partition: DataFrame, texts: DataFrame, shingle_words: int, percent:
     )
 
 
-def _candidate_groups(groups: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """The pairs of a ``query`` group and a ``target`` group of another family that a link may join.
+def _outlines(groups: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Each group's row of the matrix, as ``_outline`` gives it, with its ``least`` and ``most`` shingles in a set.
 
-    A member that needs ``k`` of its ``n`` shingles in another family must find one of any
-    ``n - k + 1`` of them there. It looks up those that the fewest groups hold.
+    Only shingles that several families hold count. Those held by the very same groups are one column.
     """
     matrix = groups.select("group_id", "family", F.explode("tokens").alias("token"))
     columns = matrix.groupBy("token").agg(
-        F.count("*").alias("holders"), (F.min("family") != F.max("family")).alias("crosses")
+        F.count("*").alias("holders"),
+        F.bit_xor(F.xxhash64("group_id")).alias("column"),
+        (F.min("family") != F.max("family")).alias("crosses"),
     )
-    columns = scratch.table(columns.where("crosses").drop("crosses"))
-    crossing = scratch.table(skew_join(matrix, columns, ["token"], size="holders"))
-    listed = crossing.groupBy("group_id").agg(F.collect_list(F.struct("token", "holders")).alias("crossing"))
-    described = groups.join(listed, "group_id").select(
-        "group_id", "family", *_PAYLOAD, F.col("crossing.token").alias("crossing"), "crossing.holders"
+    crossing = skew_join(matrix, scratch.table(columns.where("crosses").drop("crosses")), ["token"], size="holders")
+    entry = ("token", "holders", "column")
+    listed = crossing.groupBy("group_id").agg(F.collect_list(F.struct(*entry)).alias("entries"))
+    kept = ("group_id", "family", "least", "most")
+    extremes = {"least": F.array_min("sizes"), "most": F.array_max("sizes")}
+    described = groups.join(listed, "group_id").withColumns(extremes)
+    lists = (*_OUTLINE, "probes")
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [
+                _outline(_Group.stored_in(batch, row), *(batch[name][row].values.to_numpy() for name in entry), percent)
+                for row in range(len(batch))
+            ]
+            yield pa.record_batch({name: batch[name] for name in kept} | _as_lists(rows, lists))
+
+    schema = ", ".join([*(f"{name} long" for name in kept), *(f"{name} array<long>" for name in lists)])
+    return described.select(*kept, *_PAYLOAD, *[f"entries.{name}" for name in entry]).mapInArrow(work, schema)
+
+
+def _outline(
+    group: _Group, tokens: np.ndarray, holders: np.ndarray, token_columns: np.ndarray, percent: int
+) -> dict[str, np.ndarray]:
+    """A group's sorted ``columns``, the ``askers`` that have enough shingles in them, and their ``probes``.
+
+    Each asker has so many ``lengths`` of ``cells``, its places in ``columns``, with the ``weights`` of its
+    shingles there. One that needs ``k`` of these ``n`` shingles in another group must find one of any
+    ``n - k + 1`` there. It looks up those that the fewest groups hold.
+    """
+    columns, firsts, numbers = np.unique(token_columns, return_index=True, return_inverse=True)
+    column_of = np.full(len(group.tokens), -1)
+    column_of[np.searchsorted(group.tokens, tokens)] = numbers
+    needed = -(-percent * group.sizes // 100)
+    spare = group.per_member(column_of >= 0) - needed
+    asks = spare >= 0
+    owners, cells = np.repeat(np.arange(len(asks)), group.sizes), column_of[group.cells]
+    keys, weights = np.unique((owners * len(columns) + cells)[asks[owners] & (cells >= 0)], return_counts=True)
+    owners, cells = np.divmod(keys, len(columns))
+    by_rarity = np.lexsort((-weights, holders[firsts][cells], owners))
+    cells, weights = cells[by_rarity], weights[by_rarity]
+    passed = offsets(weights)[:-1]
+    is_probe = passed - passed[np.searchsorted(owners, owners)] <= spare[owners]
+    return {
+        "columns": columns,
+        "askers": group.members[asks],
+        "sizes": group.sizes[asks],
+        "lengths": np.bincount(owners, minlength=len(asks))[asks],
+        "cells": cells,
+        "weights": weights,
+        "probes": columns[distinct(cells[is_probe])],
+    }
+
+
+def _as_lists(rows: Sequence[Mapping[str, np.ndarray]], names: Sequence[str]) -> dict[str, pa.Array]:
+    return {name: pa.array([row[name] for row in rows], pa.list_(pa.int64())) for name in names}
+
+
+def _qualified(outlines: DataFrame, percent: int) -> DataFrame:
+    """Each ``query`` group and ``target`` group of another family, with the ``askers`` that its union allows."""
+    held = outlines.select(F.col("group_id").alias("target"), "family", F.explode("columns").alias("column"))
+    asked = outlines.select(
+        F.col("group_id").alias("query"), F.col("family").alias("query_family"), F.explode("probes").alias("column")
     )
+    met = skew_join(held, asked, ["column"]).where(F.col("query_family") < F.col("family"))
+    queries = outlines.select(F.col("group_id").alias("query"), *_OUTLINE)
+    targets = outlines.select(F.col("group_id").alias("target"), F.col("columns").alias("union"), "least", "most")
 
-    def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chosen = []
-            for row in range(len(batch)):
-                group = _Group.stored_in(batch, row)
-                holders = np.zeros(len(group.tokens), np.int64)
-                places = np.searchsorted(group.tokens, batch["crossing"][row].values.to_numpy())
-                holders[places] = batch["holders"][row].values.to_numpy()
-                chosen.append(group.tokens[_rarest_tokens(group, holders, percent)])
-            tokens = pa.array(chosen, pa.list_(pa.int64()))
-            yield pa.record_batch({"query": batch["group_id"], "query_family": batch["family"], "tokens": tokens})
-
-    asked = described.mapInArrow(probes, "query long, query_family long, tokens array<long>")
-    asked = asked.select("query", "query_family", F.explode("tokens").alias("token"))
-    found = skew_join(crossing, asked, ["token"]).where(F.col("query_family") < F.col("family"))
-    return found.select("query", F.col("group_id").alias("target")).distinct()
-
-
-def _rarest_tokens(group: _Group, holders: np.ndarray, percent: int) -> np.ndarray:
-    """Which tokens the members must look up; ``holders`` is 0 for those found in no other family."""
-    needed = -(-percent * group.sizes // 100)
-    spare = group.per_member(holders > 0) - needed
-    bounds = offsets(group.sizes)
-    chosen = np.zeros(len(group.tokens), bool)
-    for member in np.flatnonzero(spare >= 0):
-        cells = group.cells[bounds[member] : bounds[member + 1]]
-        cells = cells[holders[cells] > 0]
-        chosen[cells[np.argsort(holders[cells], kind="stable")[: spare[member] + 1]]] = True
-    return chosen
+            rows = []
+            for row, (least, most) in enumerate(zip(batch["least"].to_pylist(), batch["most"].to_pylist())):
+                own = {name: batch[name][row].values.to_numpy() for name in (*_OUTLINE, "union")}
+                in_union = np.zeros(len(own["columns"]), bool)
+                in_union[lookup(own["union"], own["columns"])[0]] = True
+                overlaps = np.minimum(run_sums(in_union[own["cells"]] * own["weights"], offsets(own["lengths"])), most)
+                rows.append({"askers": own["askers"][100 * overlaps >= percent * np.maximum(own["sizes"], least)]})
+            yield pa.record_batch({"query": batch["query"], "target": batch["target"]} | _as_lists(rows, ["askers"]))
+
+    pairs = met.select("query", "target").distinct().join(targets, "target").join(queries, "query")
+    return pairs.mapInArrow(bound, "query long, target long, askers array<long>").where(F.size("askers") > 0)
 
 
-def _open_groups(candidates: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """A spanning forest, as ``src`` and ``dst``, of the links between each pair of groups."""
+def _open_groups(qualified: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """A spanning forest, as ``src`` and ``dst``, of the links between the qualified documents and their targets."""
 
-    def side(name: str) -> DataFrame:
-        return groups.select(F.col("group_id").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in _PAYLOAD])
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(F.col("group_id").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in _PAYLOAD])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [
+                vars(_Group.stored_in(batch, row).only(batch["askers"][row].values.to_numpy()))
+                for row in range(len(batch))
+            ]
+            yield pa.record_batch({"group_id": batch["group_id"]} | _as_lists(rows, _PAYLOAD))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -326,7 +330,15 @@ def _open_groups(candidates: DataFrame, groups: DataFrame, percent: int) -> Data
                 links.append(np.stack([members, roots])[:, members != roots])
             yield pa.record_batch(list(np.concatenate(links, axis=1)), ["src", "dst"])
 
-    pairs = candidates.join(side("query"), "query").join(side("target"), "target")
+    def chosen(name: str) -> DataFrame:
+        ids = JoinSide(qualified.select(F.col(name).alias("group_id")).distinct())
+        return ids.joined_to(groups.select("group_id", *_PAYLOAD), ["group_id"])
+
+    askers = qualified.select(F.col("query").alias("group_id"), F.explode("askers").alias("asker"))
+    queries = chosen("query").join(askers.groupBy("group_id").agg(F.collect_set("asker").alias("askers")), "group_id")
+    queries = queries.mapInArrow(cut, groups.select("group_id", *_PAYLOAD).schema)
+    targets = chosen("target")
+    pairs = qualified.drop("askers").join(side(queries, "query"), "query").join(side(targets, "target"), "target")
     return pairs.mapInArrow(verify, "src long, dst long").distinct()
 
 

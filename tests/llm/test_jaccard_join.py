@@ -1,12 +1,14 @@
 """The token-group matrix against a comparison of all pairs."""
 
+import random
 import re
 from collections import Counter
+from functools import partial
 from itertools import combinations
 
 import pytest
 
-from tenorline.llm import jaccard_join
+from tenorline.llm import jaccard_join, private_shingles
 from tests.llm.samples import VOCABULARY, by_id, documents, edited, odd_rows, prose, words_of
 from tests.support import rows_of
 
@@ -42,8 +44,9 @@ def corpus():
 @pytest.mark.parametrize("size, percent, members", [(4, 85, 256), (5, 80, 4)])
 def test_components_are_those_of_all_pairs(spark, monkeypatch, request, size, percent, members):
     monkeypatch.setattr(jaccard_join, "GROUP_MEMBERS", members)
-    monkeypatch.setattr(jaccard_join, "_SHINGLES_PER_RANGE", 9000)
+    monkeypatch.setattr(private_shingles, "SHINGLES_PER_RANGE", 9000)
     if members < 10:
+        monkeypatch.setattr(private_shingles, "FAN_OUT", 3)
         request.getfixturevalue("as_if_large")
     rows = corpus() + odd_rows() + [(9500, edited(prose(9000, 30_000), 0, 40))]
     expected = brute_force(rows, size, percent)
@@ -51,6 +54,37 @@ def test_components_are_those_of_all_pairs(spark, monkeypatch, request, size, pe
     assert 30 < len({row[2] for row in expected}) < len(expected) - 100
 
 
+def test_groups_that_only_share_a_paragraph_are_not_opened(spark, monkeypatch):
+    paragraphs = [prose(700 + n, 40) for n in range(16)]
+    rows = [(n, " ".join(random.Random(n).sample(paragraphs, 4))) for n in range(400)]
+    seen, open_groups = {}, jaccard_join._open_groups
+
+    def watched(qualified, groups, percent):
+        seen.update(opened=qualified.count(), groups=groups.count())
+        return open_groups(qualified, groups, percent)
+
+    monkeypatch.setattr(jaccard_join, "_open_groups", watched)
+    monkeypatch.setattr(jaccard_join, "GROUP_MEMBERS", 2)
+    assert sorted(rows_of(jaccard_join.near_duplicates(documents(spark, rows)))) == brute_force(rows, 5, 80)
+    pairs = seen["groups"] * (seen["groups"] - 1) // 2
+    print(f"opened {seen['opened']} of {pairs} pairs of groups")
+    assert 0 < seen["opened"] < 0.2 * pairs
+
+
+def test_relays_count_private_shingles_with_a_fixed_number_of_blocks_from_each_sender(spark, monkeypatch):
+    monkeypatch.setattr(private_shingles, "FAN_OUT", 3)
+    monkeypatch.setattr(private_shingles, "SHINGLES_PER_RANGE", 1000)
+    rows, sets_of = corpus(), partial(jaccard_join._shingle_sets, shingle_words=4)
+    sets = [own.tolist() for own in sets_of([text for _, text in rows])]
+    uses = Counter(shingle for own in sets for shingle in own)
+    texts = documents(spark, rows, 8).select("doc_id", "text")
+    found = dict(rows_of(private_shingles.private_counts(texts, sets_of, uses.total())))
+    assert [found.get(doc_id, 0) for doc_id, _ in rows] == [sum(uses[shingle] == 1 for shingle in own) for own in sets]
+    levels = private_shingles._parts_by_level(25)
+    senders = private_shingles._in_ranges(texts, sets_of, levels).groupBy("sender").count().collect()
+    assert levels == [3, 9, 27] and len(senders) <= 27 and {row["count"] for row in senders} == {3}
+
+
 def test_an_empty_table_has_no_components(no_documents):
     assert jaccard_join.near_duplicates(no_documents).collect() == []
 
