@@ -45,7 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a copy of a benchmark item, edited or not."""
     docs = one_row_per_id(docs)
-    return without(docs, decontamination.find_leaks(docs, queries.table(spark, sf_dir, "benchmark")))
+    return without(docs, decontamination.leaked_passages(docs, queries.table(spark, sf_dir, "benchmark")).passages)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
