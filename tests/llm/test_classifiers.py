@@ -39,6 +39,21 @@ def test_trees_learn_an_interaction():
     assert np.mean((forest.margins(rows[2000:]) > 0) == labels[2000:]) > 0.96
 
 
+def test_vectorised_scores_are_those_of_walking_each_tree():
+    rows = np.random.default_rng(3).integers(0, 8, (4200, 3)).astype(np.float32)
+    forest = fit_forest(rows, (rows[:, 0] > rows[:, 1] + rows[:, 2] / 2).astype(float), trees=8)
+    # These rows lie exactly on the thresholds.
+    rows[::2] += 0.5
+
+    def leaf_value(row, node):
+        while forest.left[node] != node:
+            node = forest.left[node] + (row[forest.feature[node]] > forest.threshold[node])
+        return forest.value[node]
+
+    expected = [forest.bias + sum(leaf_value(row, root) for root in forest.roots) for row in rows]
+    assert forest.margins(rows) == pytest.approx(expected)
+
+
 def test_monotonic_features_never_move_the_score_the_other_way():
     chance = np.random.default_rng(1)
     rows = chance.random((2000, 3))

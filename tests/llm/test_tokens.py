@@ -4,7 +4,7 @@ import os
 import random
 import zlib
 from collections import defaultdict
-from itertools import accumulate
+from itertools import accumulate, combinations
 from pathlib import Path
 
 import numpy as np
@@ -62,6 +62,33 @@ def test_every_piece_is_packed_once_and_no_bin_overflows(lengths):
     assert all(sum(lengths[index] for index in own) <= 20 for own in bins)
 
 
+def plain_best_two_fit(lengths, capacity):
+    left, bins = set(range(len(lengths))), []
+
+    def longest_first():
+        return sorted(left, key=lambda index: (-lengths[index], index))
+
+    def total(indexes):
+        return sum(lengths[index] for index in indexes)
+
+    while left:
+        packed = []
+        for index in longest_first():
+            if total([*packed, index]) <= capacity:
+                packed.append(index)
+        others = [index for index in longest_first() if index not in packed]
+        swapped = [[*packed[:-1], *pair] for pair in combinations(others, 2)] if len(packed) > 1 else []
+        bins.append(max((choice for choice in [packed, *swapped] if total(choice) <= capacity), key=total))
+        left -= set(bins[-1])
+    return bins
+
+
+def test_the_bins_are_those_of_trying_every_pair_ties_included():
+    for seed in range(500):
+        lengths = random.Random(seed).choices(range(1 + seed % 7, 14 + seed % 17), k=seed % 40)
+        assert packing.best_two_fit(lengths, 30) == plain_best_two_fit(lengths, 30)
+
+
 def test_a_piece_that_fits_no_bin_is_an_error():
     with pytest.raises(ValueError):
         packing.best_two_fit([21], 20)
