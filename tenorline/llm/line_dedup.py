@@ -5,6 +5,7 @@ detection" (2008). With all words in one order, rarest first, two similar lines
 near the start of both. Lines are joined on those words, and a pair is verified only if its lengths,
 the places of the shared word and a bitmap of each line allow the required overlap.
 
+Each text is split and hashed once; words are counted, and prefixes chosen, from the stored hashes.
 One earlier match settles a line, so groups of copies are never paired out. Equal sets are found by
 an aggregate, and lines that gather on a word first meet only the most central of them. The join then
 looks for partners of just the lines that are still unsettled.
@@ -20,20 +21,30 @@ from pyspark.sql import functions as F
 from tenorline.llm.documents import one_row_per_id, text_of
 from tenorline.operators.frames import with_costly_columns
 from tenorline.operators.joins import JoinSide, skew_join
-from tenorline.runtime import Scratch, save_table
+from tenorline.runtime import Scratch, save_table, session_settings
 
 # Words are counted by hash bucket. The table of counts has a byte per bucket and goes to every task.
 MAX_BUCKETS = 1 << 20
 _BUCKETS_PER_DOCUMENT = 16
 _BUCKETS_PER_ROW = 1024
 _LEVELS_PER_DOUBLING = 3
+# An aggregate keeps two to the power of this many keys in its fast hash map, and all others in a slower one.
+_FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
+# Hashes gain nothing from dictionaries or statistics, and Parquet's older lists cost less for each element.
+_PLAIN_LISTS = {
+    "spark.sql.parquet.writeLegacyFormat": "true",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+    "parquet.compression.codec.zstd.level": "1",
+}
 # Where more lines of about one size than this have a word in their prefix, they first meet a leader.
 GATHERING = 128
-# A word that occurs more often than this is crowded. Any other pairs a line with at most as many.
+# A word that more lines than this hold is crowded. Any other pairs a line with at most as many.
 CROWDED = 2048
 # The bitmaps of so many words of a line are made in generated code, a block at a time; a lambda does the rest.
 _UNROLLED_WORDS = 160
-_WORDS_PER_BLOCK = 16
+_WORDS_PER_BLOCK = 8
 
 _OTHER_SPACES = "\t\v\f\r"
 _LINE = ["doc_id", "line_no"]
@@ -60,7 +71,8 @@ def dedup_lines(docs: DataFrame, min_percent: int = 80, removed_column: str | No
     docs = one_row_per_id(docs)
     removed = later_matches(docs.select("doc_id", text_of().alias("text")), min_percent)
     rows = _by_document(removed).joined_to(docs.select("doc_id", F.struct("*").alias("row")), ["doc_id"], "left")
-    rows = rows.select("row", _listed_numbers().alias("gone"), F.split("row.text", "\n").alias("lines"))
+    lines = F.when(F.col("numbers").isNotNull(), F.split("row.text", "\n"))
+    rows = rows.select("row", _listed_numbers().alias("gone"), lines.alias("lines"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
     text = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
     row = F.col("row").withField("text", F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(text))
@@ -77,7 +89,7 @@ def later_matches(texts: DataFrame, min_percent: int = 80) -> DataFrame:
     if not 0 < min_percent <= 100:
         raise ValueError("The similarity must be from 1 to 100 percent")
     with Scratch(texts.sparkSession, "line-dedup") as scratch:
-        lines = _with_copies_marked(scratch.table(_line_sets(texts, min_percent, scratch)), scratch)
+        lines = _sketched_lines(texts, min_percent, scratch)
         originals = lines.where(~F.col("is_copy"))
         settled = _verified(_candidates(_with_leaders(originals), min_percent), texts, min_percent, scratch)
         flagged = JoinSide(settled.withColumn("settled", F.lit(True))).joined_to(originals, _LINE, "left")
@@ -113,11 +125,60 @@ def _spaced_lines(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", F.posexplode(F.split(_spaced(F.col("text")), "\n")).alias("line_no", "line"))
 
 
-def _rarity_table(texts: DataFrame, buckets: int) -> DataFrame:
-    """One row with an array of levels: the logarithm of each bucket's count of words in the whole corpus."""
-    words = _spaced_lines(texts).select(F.explode(F.split("line", " ")).alias("word"))
-    seen = words.select(F.xxhash64("word").bitwiseAND(buckets - 1).alias("bucket"), F.lit(1).alias("count"))
-    all_buckets = texts.sparkSession.range(buckets).select(F.col("id"), F.lit(0))
+def _sketched_lines(texts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """A table of all lines with a word: their size and bitmap, and their ``prefix`` unless they are a copy."""
+    spark = texts.sparkSession
+    buckets = min(1 << (texts.count() * _BUCKETS_PER_DOCUMENT).bit_length(), MAX_BUCKETS)
+    with session_settings(spark, _PLAIN_LISTS):
+        sets = scratch.table(_word_sets(texts))
+    with session_settings(spark, {_FAST_MAP_BITS: str(max(buckets.bit_length() - 1, 16))}):
+        levels = scratch.table(_rarity_table(sets, buckets))
+    with session_settings(spark, _PLAIN_LISTS):
+        lines = scratch.table(_with_prefixes(_with_copies_marked(sets), levels, buckets, percent))
+    scratch.release(sets)
+    return lines
+
+
+def _word_sets(texts: DataFrame) -> DataFrame:
+    """For each line with a word: the distinct ``hashes`` of its words, their number, fingerprint and 128-bit bitmap."""
+    hashes = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
+    sets = _spaced_lines(texts).where(F.trim("line") != "").select(*_LINE, hashes.alias("hashes"))
+    return _with_xors(
+        sets,
+        fingerprint="{hash}",
+        all_bits="shiftleft(1L, int({hash} >>> 58))",
+        high_bits="shiftleft({hash} & 1, int({hash} >>> 58))",
+    ).withColumn("size", F.size("hashes"))
+
+
+def _with_xors(sets: DataFrame, **terms: str) -> DataFrame:
+    """Add a column for each SQL term in ``{hash}``: its exclusive or over all ``hashes``.
+
+    Spark interprets a lambda for every element, so the terms of the first hashes are written out.
+    Each block is a step of its own, and so a method that is short enough for the JVM to compile.
+    """
+    sets = sets.withColumns(dict.fromkeys(terms, F.lit(0).cast("long")))
+    for first in range(0, _UNROLLED_WORDS, _WORDS_PER_BLOCK):
+        block = [f"get(hashes, {place})" for place in range(first, first + _WORDS_PER_BLOCK)]
+        xors = {name: " ^ ".join(f"coalesce({terms[name].format(hash=word)}, 0L)" for word in block) for name in terms}
+        sets = with_costly_columns(
+            sets, **{name: F.expr(f"{name} ^ if(size(hashes) > {first}, {xor}, 0L)") for name, xor in xors.items()}
+        )
+
+    def with_rest(name: str) -> Column:
+        tail = f"slice(hashes, {_UNROLLED_WORDS + 1}, size(hashes))"
+        whole = f"aggregate({tail}, {name}, (bits, word) -> bits ^ {terms[name].format(hash='word')})"
+        return F.expr(f"if(size(hashes) > {_UNROLLED_WORDS}, {whole}, {name})")
+
+    return sets.withColumns({name: with_rest(name) for name in terms})
+
+
+def _rarity_table(sets: DataFrame, buckets: int) -> DataFrame:
+    """One row with an array of levels: the logarithm of each bucket's count of words in all the lines' sets."""
+    words = sets.select(F.explode_outer("hashes").alias("word"))
+    # Counted before the union, which would end the generated loop and copy a row for every word.
+    seen = words.groupBy(F.col("word").bitwiseAND(buckets - 1).alias("bucket")).count()
+    all_buckets = sets.sparkSession.range(buckets).select(F.col("id"), F.lit(0))
     counts = seen.union(all_buckets).groupBy("bucket").agg(F.sum("count").alias("count"))
     level = F.least(F.ceil(_LEVELS_PER_DOUBLING * F.log2(F.greatest("count", F.lit(1)))), F.lit(127))
     entries = F.sort_array(F.collect_list(F.shiftleft("bucket", 8) + level))
@@ -127,71 +188,38 @@ def _rarity_table(texts: DataFrame, buckets: int) -> DataFrame:
     return rows.agg(F.flatten(F.sort_array(F.collect_list(F.struct("row", "levels")))["levels"]).alias("levels"))
 
 
-def _line_sets(texts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """For each line with a word: its ``size``, a fingerprint, a 128-bit bitmap and its rarest tokens.
+def _with_copies_marked(sets: DataFrame) -> DataFrame:
+    """Say whether an earlier line has the very same set, and drop the ``hashes`` of such a copy."""
+    # One number, unlike a struct, lets Spark aggregate without sorting.
+    place = F.col("doc_id").cast("decimal(19,0)") * (1 << 31) + F.col("line_no")
+    equal = sets.groupBy(*_SET).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    compared = JoinSide(equal.where(F.col("copies") > 1)).joined_to(sets, _SET, "left", size="copies")
+    is_copy = F.when(F.col("first").isNull(), False).otherwise(F.col("first") != place)
+    marked = compared.withColumns({"is_copy": is_copy, "hashes": F.when(~is_copy, F.col("hashes"))})
+    return marked.fillna(1, ["copies"]).drop("fingerprint", "first")
+
+
+def _with_prefixes(sets: DataFrame, levels: DataFrame, buckets: int, percent: int) -> DataFrame:
+    """In place of each line's ``hashes``, the ``prefix`` of its rarest tokens.
 
     A token is a word's hash below its level of frequency, so sorting tokens orders words by rarity.
     """
-    wanted = max(texts.count() * _BUCKETS_PER_DOCUMENT, 1)
-    buckets = min(1 << wanted.bit_length(), MAX_BUCKETS)
-    levels = scratch.table(_rarity_table(texts, buckets)).scalar()
 
     def token(word_hash: Column) -> Column:
         level = F.col("levels")[word_hash.bitwiseAND(F.lit(buckets - 1).cast("long")).cast("int")]
         # An array that cannot hold nulls is sorted as plain numbers, several times as fast.
         return F.coalesce(F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8)), F.lit(0))
 
-    # Whatever feeds a lambda is interpreted, and so is a generator that holds one. The set is therefore
-    # made in a projection of its own, which the generator only keeps apart from the next one.
-    hashes = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
-    hashed = _spaced_lines(texts).where(F.trim("line") != "").select(*_LINE, hashes.alias("distinct_hashes"))
-    hashed = with_costly_columns(hashed, hashes=F.col("distinct_hashes"))
+    length = F.floor(F.col("size").cast("long") * (100 - percent) / 100).cast("int") + 1
+    prefix = F.slice(F.sort_array(F.transform("hashes", token)), 1, "length")
     # A lambda may not hold a subquery, but the optimiser moves it there from a column that is used once.
-    sets = hashed.withColumn("levels", levels).select(
-        *_LINE, F.sort_array(F.transform("hashes", token)).alias("tokens")
-    )
-    size = F.size("tokens")
-    return sets.select(
-        *_LINE,
-        F.xxhash64("tokens").alias("fingerprint"),
-        size.alias("size"),
-        _xor_of_tokens("shiftleft(1L, int({token} & 63))").alias("all_bits"),
-        _xor_of_tokens("shiftleft(shiftright({token}, 6) & 1, int({token} & 63))").alias("high_bits"),
-        F.slice("tokens", 1, F.floor(size.cast("long") * (100 - percent) / 100).cast("int") + 1).alias("prefix"),
-    )
-
-
-def _xor_of_tokens(term: str) -> Column:
-    """The exclusive or of an SQL ``term`` in ``{token}`` over all ``tokens`` of a line.
-
-    Spark interprets a lambda for every element, so the terms of the first tokens are written out.
-    """
-
-    def block(first: int) -> str:
-        places = range(first, first + _WORDS_PER_BLOCK)
-        terms = (f"coalesce({term.format(token=f'get(tokens, {place})')}, 0L)" for place in places)
-        return f"if(size(tokens) > {first}, {' ^ '.join(terms)}, 0L)"
-
-    tail = f"slice(tokens, {_UNROLLED_WORDS + 1}, size(tokens))"
-    rest = f"aggregate({tail}, 0L, (bits, token) -> bits ^ {term.format(token='token')})"
-    blocks = map(block, range(0, _UNROLLED_WORDS, _WORDS_PER_BLOCK))
-    return F.expr(" ^ ".join([*blocks, f"if(size(tokens) > {_UNROLLED_WORDS}, {rest}, 0L)"]))
-
-
-def _with_copies_marked(lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """A new table in place of ``lines``, which says whether an earlier line has the very same set."""
-    # One number, unlike a struct, lets Spark aggregate without sorting.
-    place = F.col("doc_id").cast("decimal(19,0)") * (1 << 31) + F.col("line_no")
-    sets = lines.groupBy(*_SET).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    compared = JoinSide(sets.where(F.col("copies") > 1)).joined_to(lines, _SET, "left", size="copies")
-    is_copy = F.when(F.col("first").isNull(), False).otherwise(F.col("first") != place)
-    marked = scratch.table(compared.withColumn("is_copy", is_copy).fillna(1, ["copies"]).drop("fingerprint", "first"))
-    scratch.release(lines)
-    return marked
+    # The generator keeps earlier projections away, which could prevent that move.
+    ready = with_costly_columns(sets, length=length).withColumn("levels", levels.scalar())
+    return ready.select(*sets.drop("hashes").columns, prefix.alias("prefix"))
 
 
 def _least_token(count: int) -> Column:
-    """The tokens of words that occur more often than ``count`` begin here."""
+    """The tokens of words that more than ``count`` lines hold begin here."""
     return F.lit((math.floor(_LEVELS_PER_DOUBLING * math.log2(count)) + 1) << 56).cast("long")
 
 
@@ -205,7 +233,7 @@ def _with_leaders(lines: DataFrame) -> DataFrame:
         {"rarity": -F.shiftright(F.col("prefix")[0], 56), "size_class": F.floor(F.log2("size"))}
     )
     postings = described.select(*_SKETCH, "rarity", "copies", "size_class", F.explode("prefix").alias("token"))
-    # No word is in more prefixes than it has occurrences.
+    # No word is in more prefixes than lines.
     postings = postings.where(F.col("token") >= _least_token(GATHERING))
     key, rank = ["token", "size_class"], F.struct("rarity", -F.col("copies"), *_SKETCH)
     gatherings = JoinSide(postings.groupBy(key).agg(F.count("*").alias("lines")).where(F.col("lines") > GATHERING))
@@ -245,20 +273,20 @@ def _uncrowded_pairs(postings: DataFrame, percent: int) -> DataFrame:
     in_order = _precedes(_EARLIER, _LINE)
     later_is_open = (in_order & (F.col("rest") > 0)) | (_precedes(_LINE, _EARLIER) & (F.col("earlier_rest") > 0))
     by_size = (F.col("earlier_size") < F.col("size")) | ((F.col("earlier_size") == F.col("size")) & in_order)
-    pairs = _sharing_a_word(postings, shorter, percent).where(by_size & _may_match(percent) & later_is_open)
+    pairs = _sharing_a_word(postings, shorter, percent).where(by_size & later_is_open)
     opposite = {name: f"earlier_{name}" for name in _POSTING} | {f"earlier_{name}": name for name in _POSTING}
     ordered = {name: F.when(in_order, F.col(name)).otherwise(F.col(other)) for name, other in opposite.items()}
     return with_costly_columns(pairs, **ordered)
 
 
 def _sharing_a_word(postings: DataFrame, others: DataFrame, percent: int) -> DataFrame:
-    """Postings beside the ``others`` of their word, as ``earlier_`` columns, if enough words follow it in both."""
+    """Postings beside those ``others`` of their word, as ``earlier_`` columns, that pass all three filters."""
     own = [F.col(f"own.{name}") for name in _POSTING]
     renamed = [F.col(f"other.{name}").alias(f"earlier_{name}") for name in _POSTING]
     pairs = postings.alias("own").join(others.alias("other"), F.col("own.token") == F.col("other.token"))
     overlap = F.least(F.abs("rest"), F.abs("earlier_rest")).cast("long")
     sizes = F.col("size").cast("long") + F.col("earlier_size")
-    return pairs.select(*own, *renamed).where((100 + percent) * overlap >= percent * sizes)
+    return pairs.select(*own, *renamed).where(_may_match(percent) & ((100 + percent) * overlap >= percent * sizes))
 
 
 def _precedes(line: list[str], other: list[str]) -> Column:
@@ -274,9 +302,11 @@ def _bitmap_distance() -> Column:
 
 def _may_match(percent: int) -> Column:
     """Whether the lengths and bitmaps of two lines allow a match."""
-    size, other_size = F.col("size").cast("long"), F.col("earlier_size").cast("long")
-    by_length = 100 * F.least(size, other_size) >= percent * F.greatest(size, other_size)
-    return by_length & ((100 + percent) * _bitmap_distance() <= (100 - percent) * (size + other_size))
+    # Doubles hold these products exactly, and need no check for overflow.
+    size, other_size = F.col("size").cast("double"), F.col("earlier_size").cast("double")
+    by_bitmap = (100 + percent) * _bitmap_distance().cast("double") <= (100 - percent) * (size + other_size)
+    # The bitmaps come first, since they alone rule out nearly every pair.
+    return by_bitmap & (100 * F.least(size, other_size) >= percent * F.greatest(size, other_size))
 
 
 def _candidates(pairs: DataFrame, percent: int) -> DataFrame:

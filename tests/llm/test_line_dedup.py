@@ -2,6 +2,7 @@
 
 import random
 from functools import reduce
+from itertools import pairwise
 from operator import xor
 
 import pytest
@@ -54,11 +55,19 @@ def test_the_same_lines_go_as_by_brute_force(spark, monkeypatch, request, common
 
 def test_a_bitmap_counts_every_token_of_short_and_long_lines(spark):
     lines = [[random.Random(size + n).getrandbits(62) for n in range(size)] for size in (1, 16, 17, 160, 161, 900)]
-    tokens = spark.createDataFrame([(line,) for line in lines], "tokens array<long>")
-    found = tokens.select(line_dedup._xor_of_tokens("{token}")).collect()
+    sets = spark.createDataFrame([(line,) for line in lines], "hashes array<long>")
+    found = line_dedup._with_xors(sets, bits="{hash}").select("bits").collect()
     assert [row[0] for row in found] == [reduce(xor, line) for line in lines]
 
 
+def test_each_further_word_changes_one_bit_of_a_bitmap(spark):
+    words = [f"word{number}" for number in range(170)]
+    text = "\n".join(" ".join(words[:size]) for size in range(1, len(words) + 1))
+    sets = line_dedup._word_sets(documents(spark, [(1, text)])).orderBy("line_no").collect()
+    bitmaps = [0, *(row.high_bits % 2**64 << 64 | (row.all_bits ^ row.high_bits) % 2**64 for row in sets)]
+    assert [(before ^ after).bit_count() for before, after in pairwise(bitmaps)] == [1] * len(words)
+
+
 def test_near_copies_meet_a_leader_although_their_edits_are_common_words(spark):
     common, crowded, copies = 25 << 56, 40 << 56, range(line_dedup.GATHERING + 1)
     rows = [(n, 0, 12, 0, 0, 1, [common + 2 * n, common + 2 * n + 1, crowded]) for n in copies]
@@ -105,5 +114,6 @@ def test_both_sides_of_the_prefix_join_share_one_shuffle(spark, tmp_path):
 
 def test_the_table_of_word_counts_is_looked_up_in_place_and_without_python(spark):
     with Scratch(spark, "test") as scratch:
-        plan = plan_of(line_dedup._line_sets(documents(spark, [(1, "a b")]), 80, scratch))
+        sets = line_dedup._word_sets(documents(spark, [(1, "a b")]))
+        plan = plan_of(line_dedup._with_prefixes(sets, scratch.table(line_dedup._rarity_table(sets, 32)), 32, 80))
     assert " AS levels#" not in plan and "Python" not in plan and "Join" not in plan
