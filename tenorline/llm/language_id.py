@@ -52,7 +52,10 @@ class LanguageModel:
 
 
 def train_language_model(docs: DataFrame) -> LanguageModel:
-    """Count n-grams and scripts in all rows that have a ``lang``; only the bounded sums are collected."""
+    """Count n-grams and scripts in all rows that have a ``lang``; only the bounded sums are collected.
+
+    More than ``MAX_LANGUAGES`` different labels raise a ``ValueError``.
+    """
 
     def count(slices: Iterator[pa.RecordBatch]) -> Iterator[Mapping[str, Any]]:
         totals = defaultdict(lambda: np.zeros(_BUCKETS + _SCRIPT_CLASSES))

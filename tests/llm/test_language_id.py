@@ -1,5 +1,7 @@
-"""Viterbi against all paths, and languages against held-out text."""
+"""Viterbi against all paths, scores against plain n-gram counts, and languages against held-out text."""
 
+import math
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -40,6 +42,62 @@ def test_viterbi_finds_the_best_of_all_paths():
                 assert worth(path[start:end]) == pytest.approx(max(map(worth, product(range(3), repeat=end - start))))
 
 
+def ngrams(word):
+    padded = f"^^^{word.lower()} "
+    return [padded[end - order : end] for end in range(4, len(padded) + 1) for order in (1, 2, 3, 4)]
+
+
+def plain_chances(word, counts):
+    """The probability of each language of ``counts`` for one word, from n-grams that are not hashed."""
+    odds = {
+        lang: math.exp(sum(math.log(seen[gram] / seen.total() + 0.1 / 2**18) for gram in ngrams(word)) / 4)
+        for lang, seen in counts.items()
+    }
+    return {lang: 0.99 * own / sum(odds.values()) + 0.01 / len(odds) for lang, own in odds.items()}
+
+
+def plain_verdict(text, counts, penalty):
+    words = text.split()
+    chances = [plain_chances(word, counts) for word in words]
+
+    def worth(path):
+        switches = sum(before != after for before, after in zip(path, path[1:]))
+        return sum(math.log(chance[lang]) for chance, lang in zip(chances, path)) - penalty * switches
+
+    letters, certain = Counter(), Counter()
+    for word, chance, lang in zip(words, chances, max(product(counts, repeat=len(words)), key=worth)):
+        letters[lang] += len(word)
+        certain[lang] += len(word) * chance[lang]
+    best = max(sorted(letters), key=letters.get)
+    return best, certain[best] / letters.total()
+
+
+def test_languages_and_scores_equal_those_of_plain_counts_and_all_paths(spark, model):
+    counts = {
+        lang: Counter(gram for n in range(5) for word in prose(n, 50, WORDS[lang]).split() for gram in ngrams(word))
+        for lang in ("aa", "bb")
+    }
+    blends = ["".join(parts) for parts in product(["tha", "Ing", "que", "ñar", "o"], repeat=2)]
+    rows = [(seed, prose(seed, 1 + seed % 7, blends)) for seed in range(60)]
+    found = sorted(language_id.identify_languages(documents(spark, rows), model, switch_penalty=1.5).collect())
+    expected = [plain_verdict(text, counts, 1.5) for _, text in rows]
+    assert [row.lang_pred for row in found] == [lang for lang, _ in expected]
+    assert [row.score for row in found] == pytest.approx([score for _, score in expected], abs=1e-4)
+    assert {row.lang_pred for row in found} == set(counts) and any(len(row.spans) > 1 for row in found)
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark):
+    twins = language_id.train_language_model(table(spark, [("same words", "zz"), ("same words", "mm")], LABELLED))
+    found = language_id.identify_languages(documents(spark, [(1, "same words")]), twins).first()
+    assert (found.lang_pred, found.score) == ("mm", pytest.approx(0.5))
+
+
+def test_too_many_languages_are_refused(spark):
+    labelled = spark.range(language_id.MAX_LANGUAGES + 1).selectExpr("'word' AS text", "id AS lang")
+    with pytest.raises(ValueError, match="more than 250 languages"):
+        language_id.train_language_model(labelled)
+
+
 def test_spans_follow_the_languages_but_not_single_words(spark, model):
     parts = [prose(7, 20, WORDS["aa"]), prose(8, 30, WORDS["bb"]).upper(), WORDS["cc"][5]]
     loan = f"{prose(9, 9, WORDS['aa'])} {WORDS['bb'][0]} {prose(10, 9, WORDS['aa'])}"
