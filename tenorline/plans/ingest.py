@@ -15,10 +15,10 @@ from tenorline.sources.dataset import Dataset
 from tenorline.sources.exports import export_lines
 from tenorline.sources.snapshots import Snapshots
 from tenorline.sources.store import DEFAULT_NAMESPACE, Store
+from tenorline.streaming.arrivals import ArrivalCounts
 from tenorline.streaming.consumer import LineConsumer, stream_lines
 from tenorline.streaming.drill import ingest_with_one_stop
 from tenorline.streaming.ledger import Ledger
-from tenorline.streaming.line_views import ArrivalCounts
 from tenorline.streaming.replay import replay_in_batches
 
 log = logging.getLogger(__name__)
@@ -93,9 +93,10 @@ def resume_ingest_after_stop(spark: SparkSession, data_dir: str, out: str | None
 
 
 def ingest_batch_counts(spark: SparkSession, data_dir: str, seconds: int = 10, out: str | None = None) -> DataFrame:
-    """Watch the line stream: lines, rejects, sentences and tags for every ten seconds of arrivals."""
-    monitor = ArrivalCounts(spark, out or scratch_folder(spark, "arrivals"), seconds)
-    monitor.catch_up(Dataset(spark, data_dir).scored_lines.stream())
+    """Watch the consumer at work: lines, rejects, sentences and tags for every ten seconds of arrivals."""
+    store = Store(spark, out or scratch_folder(spark, "store"), keep_retired=1)
+    monitor = ArrivalCounts(store, seconds)
+    LineConsumer(store, views=[monitor]).catch_up(Dataset(spark, data_dir).scored_lines.stream())
     return monitor.read()
 
 

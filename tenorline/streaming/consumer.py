@@ -123,7 +123,7 @@ class LineConsumer(_StoreWriter):
             ).first()
             if self.views and batch_id is not None and counts.posts + counts.rejected:
                 scratch = watching.enter_context(Scratch(self.spark, "batch"))
-                batch = Batch(self.store, batch_id, accepted(held), counts, scratch)
+                batch = Batch(self.store, batch_id, held, counts, scratch)
                 for view in self.views:
                     watching.enter_context(view.merging(batch))
             writes = [lambda: self._write_posts(accepted(held), counts)]

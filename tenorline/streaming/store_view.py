@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tenorline.operators.lines import accepted
 from tenorline.operators.rows import sentence_rows, tag_rows
 from tenorline.runtime import Scratch
 from tenorline.sources.store import Store
@@ -22,7 +23,7 @@ def arriving_tags(posts: DataFrame) -> DataFrame:
 
 @dataclass
 class Batch:
-    """A batch of at least one line on its way into a store. ``scratch`` lasts until it is merged.
+    """A batch of at least one parsed line on its way into a store. ``scratch`` lasts until it is merged.
 
     The changes are those of ``KeyedTable.changes``. They are looked up once for all views, and must
     first be asked for before the merge.
@@ -30,10 +31,14 @@ class Batch:
 
     store: Store
     number: int
-    posts: DataFrame
+    lines: DataFrame
     counts: Row
     scratch: Scratch
 
+    @property
+    def posts(self) -> DataFrame:
+        return accepted(self.lines)
+
     @cached_property
     def sentence_changes(self) -> DataFrame:
         return self.store.sentences.changes(sentence_rows(self.posts), self.scratch)

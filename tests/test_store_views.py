@@ -14,6 +14,7 @@ from tenorline.operators import panels
 from tenorline.plans import ingest, ingest_sql, live_sql
 from tenorline.sources.store import Store
 from tenorline.streaming import incremental
+from tenorline.streaming.arrivals import ArrivalCounts
 from tenorline.streaming.consumer import LineConsumer
 from tenorline.streaming.ledger import Ledger
 from tenorline.streaming.live_histogram import LiveHistogram
@@ -178,3 +179,24 @@ def test_the_ledger_skips_empty_batches_piles_nothing_up_and_is_unchanged_by_a_r
     tags = Store(spark, str(out / "store")).tags
     assert tags.retired_folders() == []
     assert bytes_in(tags.path) < 1.1 * sum(map(bytes_in, tags.settled_folders().values()))
+
+
+def test_arrivals_count_once_their_batch_is_stored_and_not_again_in_a_replay(spark, tmp_path, monkeypatch):
+    def stop(posts):
+        raise InterruptedError
+
+    good = line(1, "ann", "lovely weather@@^^0.5", clock(0), "town")
+    store, lines = Store(spark, str(tmp_path)), frame(spark, numbered([good, BAD_LINES[0][0], good], 0, clock(1)))
+    stopping = LineConsumer(store, views=[ArrivalCounts(store)])
+    monkeypatch.setattr(stopping, "write_tags", stop)
+    with pytest.raises(InterruptedError):
+        stopping.write_batch(lines, 0)
+    view = ArrivalCounts(store)
+    assert view.read().isEmpty()
+
+    consumer, bare = LineConsumer(store, views=[view]), lines.select("value")
+    for number, batch in [(0, lines), (1, bare), (1, bare), (2, bare)]:
+        consumer.write_batch(batch, number)
+        view.settle()
+    counts = view.read().withColumn("batch_start", F.col("batch_start").isNull())
+    assert rows_of(counts) == [(False, 3, 1, 2, 4), (True, 6, 2, 4, 8)]

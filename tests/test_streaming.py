@@ -18,6 +18,7 @@ from tenorline.sources.dataset import ParquetTable
 from tenorline.sources.graph_store import GraphStore
 from tenorline.sources.store import Store
 from tenorline.streaming import line_views, tag_views
+from tenorline.streaming.arrivals import ArrivalCounts
 from tenorline.streaming.consumer import FeedConsumer, LineConsumer, PostConsumer, stream_lines
 from tenorline.streaming.drill import ingest_with_one_stop
 from tenorline.streaming.live_histogram import LiveHistogram
@@ -98,7 +99,7 @@ def scorer(spark):
 @pytest.mark.parametrize(
     "view, statement",
     [
-        (line_views.ArrivalCounts, ingest_sql.ARRIVAL_COUNTS),
+        (partial(WithView, ArrivalCounts), ingest_sql.ARRIVAL_COUNTS),
         (partial(WithView, LiveHistogram), live_sql.BUCKET_COUNTS),
         (line_views.PostingBursts, live_sql.POSTING_BURSTS),
         (line_views.LiveRanking, live_sql.MOST_ACTIVE_ON_STREAM),
