@@ -18,6 +18,8 @@ from tenorline.sources.snapshots import Note, PartitionedSnapshots
 
 # How many buckets each partition of a new table gets. A merge runs one task for each.
 BUCKETS = "spark.tenorline.buckets"
+# A partition has outgrown its buckets when they hold more than this on average.
+MAX_BUCKET_BYTES = 256 << 20
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -27,6 +29,13 @@ def default_buckets(spark: SparkSession) -> int:
     return int(spark.conf.get(BUCKETS, str(cores if is_local(spark) else max(cores, shuffle_partitions(spark)))))
 
 
+def grown_buckets(buckets: int, partition_bytes: int) -> int:
+    """``buckets``, doubled until a partition of that size fits them, so that a growing table is seldom rewritten."""
+    while partition_bytes > buckets * MAX_BUCKET_BYTES:
+        buckets *= 2
+    return buckets
+
+
 def bucket_of(key: Sequence[str], buckets: int) -> Column:
     """The bucket in which Spark files a row."""
     return F.pmod(F.hash(*key), F.lit(buckets))

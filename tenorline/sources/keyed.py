@@ -10,6 +10,7 @@ in a bucketed table, that shuffles the upserts and none of the stored rows.
 """
 
 import hashlib
+from collections import Counter
 from collections.abc import Callable, Iterable
 from functools import cached_property
 
@@ -21,7 +22,7 @@ from tenorline.operators.frames import union_all
 from tenorline.operators.joins import JoinSide
 from tenorline.runtime import Scratch, shuffle_partitions
 from tenorline.sources import files, probing
-from tenorline.sources.buckets import BucketedSnapshots, bucket_of, default_buckets
+from tenorline.sources.buckets import BucketedSnapshots, bucket_of, default_buckets, grown_buckets
 from tenorline.sources.snapshots import partition_folders, read_folders
 from tenorline.sources.table_spec import TableSpec
 
@@ -122,6 +123,27 @@ class KeyedTable:
         in_buckets = bool(touched and self._settled.buckets())
         self._settle(self._read(pending.__contains__, in_buckets=in_buckets), pending, regroup=not in_buckets)
 
+    def rebucket(self, buckets: int | None = None) -> int:
+        """Settle a bucketed table in so many ``buckets``, or else in as many as its largest partition needs.
+
+        A merge runs a task per bucket, so a table whose days grow needs more of them over time. All
+        partitions are rewritten only if the number changes. The rows, their hidden columns and the
+        revision stay as they are, and so views need no recount. Returns the number.
+        """
+        if not self.spec.bucketed or (buckets is not None and buckets < 1):
+            raise ValueError("Only a bucketed table can be given buckets, and it needs at least one")
+        newest, present = self._settled.newest(), self._settled.buckets()
+        if buckets is None:
+            sizes = Counter()
+            for value, folder in [*self.settled_folders().items(), *self._pending_partitions(newest).items()]:
+                sizes[value] += files.size_of(self.spark, folder)
+            buckets = grown_buckets(present or default_buckets(self.spark), max(sizes.values(), default=0))
+        if buckets == present:
+            self.compact()
+        else:
+            self._settle(self._read(lambda value: True), buckets=buckets)
+        return buckets
+
     def read(self, period: TimeRange | None = None) -> DataFrame:
         """The current rows; with ``period``, only those in it, and only their folders are opened."""
         if period is None:
@@ -239,10 +261,11 @@ class KeyedTable:
         deletes = self.spec.precedence[0] == "version"
         return winners.where(~F.col("version").eqNullSafe(DELETED)) if deletes else winners
 
-    def _settle(self, rows: DataFrame, only: Iterable[str] | None = None, regroup: bool = True) -> None:
+    def _settle(
+        self, rows: DataFrame, only: Iterable[str] | None = None, regroup: bool = True, buckets: int | None = None
+    ) -> None:
         """Write the next snapshot. ``regroup`` first gathers each partition or bucket into few, even files."""
-        buckets = None
-        if self.spec.bucketed:
+        if self.spec.bucketed and buckets is None:
             is_whole = only is None or self._settled.newest() is None
             buckets = default_buckets(self.spark) if is_whole else self._settled.buckets()
         if buckets:

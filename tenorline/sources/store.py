@@ -104,6 +104,10 @@ class Store:
         tables = (self.sentences, self.tags, self.quarantine)
         run_together(self.spark, *[lambda table=table: table.compact(min_growth) for table in tables])
 
+    def rebucket(self, buckets: int | None = None) -> None:
+        """Give both tables so many ``buckets`` a day, or else as many as each has grown to need."""
+        run_together(self.spark, lambda: self.sentences.rebucket(buckets), lambda: self.tags.rebucket(buckets))
+
     def register_views(self) -> dict[str, str]:
         """Declare both tables to SQL as ``<namespace>_sentences`` and ``_tags``, each with its UTC ``day``.
 

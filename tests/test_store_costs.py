@@ -51,6 +51,45 @@ def test_a_merge_shuffles_the_upserts_and_not_the_stored_rows(spark, tmp_path, m
     assert rows_of(tags.read().agg(F.count("*"), F.count_if(F.col("location") == "a"))) == [(3500, 1000)]
 
 
+def buckets_on_disk(folder):
+    return {int(re.search(r"_(\d{5})\.", path.name)[1]) for path in Path(folder).rglob("*.parquet")}
+
+
+def test_other_buckets_keep_every_row_with_its_version_and_later_merges_use_them(spark, tmp_path):
+    def written(first, end, version):
+        rows = steady_tags(spark, first, end, seconds_apart=600)
+        return rows.withColumns({"version": F.lit(version), "location": F.lit(f"v{version}")})
+
+    tags = KeyedTable(spark, str(tmp_path), TAG_TABLE, keep_retired=0)
+    assert tags.rebucket(2) == 2 and tags.read().isEmpty()
+    tags.declare("rebucketed_tags")
+    tags.upsert(written(0, 300, 5))
+    tags.compact()
+    assert buckets_on_disk(tmp_path) == {0, 1}
+    tags.upsert(written(280, 320, 7))
+    tags.delete(written(0, 10, 0))
+    before, revision = rows_of(tags.read_stored()), tags.revision()
+    assert tags.rebucket(5) == 5 and buckets_on_disk(tmp_path) == set(range(5))
+    assert (rows_of(tags.read_stored()), tags.revision()) == (before, revision)
+
+    tags.upsert(written(270, 290, 6))
+    tags.compact()
+    counts = spark.sql("SELECT location, count(*) FROM rebucketed_tags GROUP BY location")
+    assert rows_of(counts) == [("v5", 260), ("v6", 10), ("v7", 40)] and buckets_on_disk(tmp_path) == set(range(5))
+    with pytest.raises(ValueError):
+        tags.rebucket(0)
+
+
+def test_buckets_double_with_the_largest_day_and_a_table_that_fits_is_not_rewritten(spark, tmp_path, monkeypatch):
+    tags = KeyedTable(spark, str(tmp_path), TAG_TABLE, keep_retired=0)
+    with session_settings(spark, {BUCKETS: "1"}):
+        tags.replace(steady_tags(spark, -10, 5000, seconds_apart=1))
+    folders = tags.settled_folders()
+    assert tags.rebucket() == 1 and tags.settled_folders() == folders
+    monkeypatch.setattr("tenorline.sources.buckets.MAX_BUCKET_BYTES", max(map(bytes_in, folders.values())) // 3)
+    assert tags.rebucket() == 4 and buckets_on_disk(tmp_path) == set(range(4)) and tags.read().count() == 5010
+
+
 def test_disk_use_follows_the_live_rows_over_fifty_compactions(spark, tmp_path):
     tags, sizes, tables = KeyedTable(spark, str(tmp_path), TAG_TABLE, keep_retired=1), [], spark.sql("SHOW TABLES")
     with session_settings(spark, {BUCKETS: "1"}):
