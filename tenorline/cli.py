@@ -29,6 +29,7 @@ from tenorline.sources.dataset import ParquetTable
 from tenorline.sources.english_words import english_lexicon
 from tenorline.sources.graph_store import DEFAULT_GRAPH, GraphStore
 from tenorline.sources.store import DEFAULT_NAMESPACE, Store
+from tenorline.streaming.arrivals import ArrivalCounts
 from tenorline.streaming.consumer import FeedConsumer, LineConsumer, stream_lines
 from tenorline.streaming.job import DEFAULT_INTERVAL, StreamingJob
 from tenorline.streaming.ledger import Ledger
@@ -112,6 +113,7 @@ def _consume(args: argparse.Namespace) -> None:
         (args.panels, lambda: LivePanels(store, args.span, args.search)),
         (args.histogram, lambda: LiveHistogram(store)),
         (args.ledger, lambda: Ledger(store)),
+        (args.arrivals, lambda: ArrivalCounts(store)),
     ]
     consumer = LineConsumer(store, views=[view() for wanted, view in offered if wanted], max_growth=args.max_growth)
     _follow(consumer, stream_lines(spark, args.source, args.format, args.files_per_batch), args)
@@ -173,6 +175,10 @@ def _load_graph(args: argparse.Namespace) -> None:
     GraphStore(spark, args.graphs, args.graph).load(TableGraph(store.sentences.read(), store.tags.read()))
 
 
+def _rebucket(args: argparse.Namespace) -> None:
+    Store(_session(args), args.root, args.namespace).rebucket(args.buckets)
+
+
 def _compact(args: argparse.Namespace) -> None:
     store = Store(_session(args), args.root, args.namespace)
     store.compact()
@@ -257,6 +263,7 @@ def _parser() -> argparse.ArgumentParser:
     consume.add_argument("--span", default=SPAN, help="how far back the panels look, such as 15m or 7d")
     consume.add_argument("--histogram", action="store_true", help="keep the ten-minute counts of tag rows")
     consume.add_argument("--ledger", action="store_true", help="record what each batch did to each table")
+    consume.add_argument("--arrivals", action="store_true", help="count what arrives in every ten seconds")
     consume.add_argument("--max-growth", type=float, help="compact when upserts reach this share of their days")
     add_expiry(consume)
 
@@ -289,5 +296,9 @@ def _parser() -> argparse.ArgumentParser:
     walk.add_argument("steps", nargs="+", metavar="step", help="a direction and an edge label, such as 'in residesin'")
     add_output(walk)
 
+    rebucket = command("rebucket", _rebucket, "Give a stopped store's tables as many buckets as they now need.")
+    add_store(rebucket)
+    rebucket.add_argument("--buckets", type=int, help="this many a day, whatever the tables' size")
+
     add_store(command("compact", _compact, "Settle a stopped store's upserts; print the folders now unused."))
     return parser

@@ -34,10 +34,11 @@ def test_from_a_json_feed_to_the_dashboard_and_the_graph(spark, tmp_path, capsys
 
     for command in (
         "produce --source {0}/feed --out {0}/producer --terms match,goal --languages en --once",
-        "consume --source {0}/producer/lines --root {0}/store --once --panels --histogram --ledger",
+        "consume --source {0}/producer/lines --root {0}/store --once --panels --histogram --ledger --arrivals",
         "follow-feed --source {0}/feed --root {0}/twice --once --phrases",
         "consume --source {0}/producer/lines --root {0}/twice --once",
         "compact --root {0}/twice",
+        "rebucket --root {0}/store --buckets 3",
         "compact --root {0}/store",
         "load-graph --root {0}/store --graphs {0}/graphs",
         "follow-feed --source {0}/feed --root {0}/direct --once --model tests.test_cli:gloomy_model",
