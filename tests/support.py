@@ -63,7 +63,16 @@ def plan_of(frame: DataFrame) -> str:
 
 
 def records_read(spark: SparkSession, work: Callable[[], object]) -> int:
-    """How many rows the tasks that ``work`` starts read from files and caches, by an event log of just those."""
+    """How many rows the tasks that ``work`` starts read from files and caches."""
+    return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, work))
+
+
+def records_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in task_metrics(spark, work))
+
+
+def task_metrics(spark: SparkSession, work: Callable[[], object]) -> list[dict]:
+    """The metrics of each task that ``work`` starts, by an event log of just those."""
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with TemporaryDirectory() as folder:
@@ -80,7 +89,7 @@ def records_read(spark: SparkSession, work: Callable[[], object]) -> int:
             context.removeSparkListener(log)
             log.stop()
         events = map(json.loads, Path(folder, "work").read_bytes().splitlines())
-    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
 
 
 def bytes_in(folder) -> int:

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from tenorline import schemas
 from tenorline.operators.scoring import LexiconScorer
-from tenorline.runtime import Scratch, session_settings
+from tenorline.runtime import Scratch, session_settings, shuffle_partitions
 from tenorline.sources import keyed, probing
 from tenorline.sources.buckets import BUCKETS, BucketedSnapshots
 from tenorline.sources.keyed import KeyedTable
 from tenorline.sources.store import TAG_TABLE, Store
 from tenorline.streaming.consumer import FeedConsumer
 from tests.samples import LEXICON, numbered, steady_tags
-from tests.support import at, bytes_in, plan_of, records_read, rows_of, table
+from tests.support import at, bytes_in, plan_of, records_read, records_shuffled, rows_of, table
 
 
 def shuffles_above(plan, scan):
@@ -195,3 +195,13 @@ def test_a_name_stays_with_the_store_that_declared_it_last(spark, tmp_path):
         store.register_views()
     first.tags.upsert(steady_tags(spark, 0, 5))
     assert spark.table("shared_tags").isEmpty()
+
+
+def test_a_compaction_shuffles_each_upsert_once_and_keeps_those_with_a_null_key(spark, tmp_path):
+    tags = KeyedTable(spark, str(tmp_path), TAG_TABLE)
+    with session_settings(spark, {BUCKETS: str(shuffle_partitions(spark))}):
+        tags.replace(steady_tags(spark, 0, 3000))
+    nameless = steady_tags(spark, 0, 1).withColumn("userid", F.lit(None).cast("string"))
+    tags.upsert(steady_tags(spark, 2500, 3500).union(nameless).withColumn("version", F.lit(1)))
+    assert records_shuffled(spark, tags.compact) == 1001
+    assert rows_of(tags.read_stored().agg(F.count("*"), F.count("version"), F.count("userid"))) == [(3501, 1001, 3500)]
