@@ -20,6 +20,7 @@ def replay_in_batches(job: StreamingJob, lines: DataFrame, landing: str, batches
     if batches < 1:
         raise ValueError("A replay needs at least one batch")
     spark, deliveries = job.spark, Snapshots(job.spark, landing, schemas.SCORED_LINES)
+    cores = spark.sparkContext.defaultParallelism
     files.make_folder(spark, landing)
     source = spark.readStream.schema(schemas.SCORED_LINES).option("recursiveFileLookup", "true").parquet(landing)
     with Scratch(spark, "replay") as scratch:
@@ -28,7 +29,8 @@ def replay_in_batches(job: StreamingJob, lines: DataFrame, landing: str, batches
         query = job.start(source, interval="100 milliseconds")
         try:
             for number in range(batches):
-                deliveries.publish(placed.where(batch_no == number), number)
+                # A batch is one range of the sorted lines, and would else land in too few files for the cores.
+                deliveries.publish(placed.where(batch_no == number).repartitionByRange(cores, "place"), number)
                 query.processAllAvailable()
         finally:
             query.stop()

@@ -16,6 +16,8 @@ from tenorline.sources.buckets import BUCKETS, BucketedSnapshots
 from tenorline.sources.keyed import KeyedTable
 from tenorline.sources.store import TAG_TABLE, Store
 from tenorline.streaming.consumer import FeedConsumer
+from tenorline.streaming.job import StreamingJob
+from tenorline.streaming.replay import replay_in_batches
 from tests.samples import LEXICON, numbered, steady_tags
 from tests.support import at, bytes_in, plan_of, records_read, records_shuffled, rows_of, table
 
@@ -205,3 +207,14 @@ def test_a_compaction_shuffles_each_upsert_once_and_keeps_those_with_a_null_key(
     tags.upsert(steady_tags(spark, 2500, 3500).union(nameless).withColumn("version", F.lit(1)))
     assert records_shuffled(spark, tags.compact) == 1001
     assert rows_of(tags.read_stored().agg(F.count("*"), F.count("version"), F.count("userid"))) == [(3501, 1001, 3500)]
+
+
+def test_every_batch_of_a_replay_has_lines_for_all_cores(spark, tmp_path):
+    class Counter(StreamingJob):
+        def write_batch(self, batch, batch_id):
+            tasks = F.count_distinct("task")
+            seen.append(tuple(batch.withColumn("task", F.spark_partition_id()).agg(F.count("*"), tasks).first()))
+
+    seen, lines = [], table(spark, numbered(["a line"] * 3000), schemas.SCORED_LINES)
+    replay_in_batches(Counter(spark, str(tmp_path / "progress")), lines, str(tmp_path / "landing"), 3)
+    assert seen == [(1000, spark.sparkContext.defaultParallelism)] * 3
