@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tenorline import schemas
 from tenorline.operators.scoring import LexiconScorer
-from tenorline.runtime import Scratch, session_settings, shuffle_partitions
+from tenorline.runtime import Scratch, save_table, session_settings, shuffle_partitions
 from tenorline.sources import keyed, probing
 from tenorline.sources.buckets import BUCKETS, BucketedSnapshots
 from tenorline.sources.keyed import KeyedTable
@@ -218,3 +218,10 @@ def test_every_batch_of_a_replay_has_lines_for_all_cores(spark, tmp_path):
     seen, lines = [], table(spark, numbered(["a line"] * 3000), schemas.SCORED_LINES)
     replay_in_batches(Counter(spark, str(tmp_path / "progress")), lines, str(tmp_path / "landing"), 3)
     assert seen == [(1000, spark.sparkContext.defaultParallelism)] * 3
+
+
+def test_the_first_rows_of_a_table_are_shuffled_once(spark, tmp_path):
+    tags, rows = KeyedTable(spark, str(tmp_path), TAG_TABLE), save_table(steady_tags(spark, 0, 3000))
+    with session_settings(spark, {BUCKETS: str(shuffle_partitions(spark))}):
+        assert records_shuffled(spark, lambda: tags.upsert(rows)) == 3000
+    assert rows_of(tags.read(), *rows.columns) == rows_of(rows)
