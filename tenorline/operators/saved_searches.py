@@ -1,8 +1,8 @@
 """Answering any number of saved searches in two scans, without pairing rows with searches.
 
 The first scan finds the distinct values, which are matched with the distinct clauses. In the second,
-each row learns which clauses it matches and how many hours old it is. Rows and posts are counted by
-those two, and only the few distinct combinations are then handed to their searches.
+each row learns its *kind*: which clauses it matches and which spans reach back to it. Rows are counted
+by kind and posts by their set of kinds, and only these counts are then handed to their searches.
 """
 
 from datetime import datetime, timedelta
@@ -15,10 +15,12 @@ from tenorline.functions.times import HOUR, TimeRange
 from tenorline.operators.frames import mean, union_all
 from tenorline.operators.joins import JoinSide, skew_join
 from tenorline.operators.patterns import match_patterns
-from tenorline.runtime import checkpoint
+from tenorline.runtime import Scratch, bounded_tasks, save_table
 
 DEFAULT_SPAN_HOURS = 24
-_SUMS = ("hits", "posts", "total", "scored")
+# With more different spans than this, rows are told apart by their age in hours instead.
+MAX_LISTED_SPANS = 64
+_SUMS = ("hits", "total", "scored")
 
 
 def answer_searches(tags: DataFrame, searches: DataFrame, now: datetime) -> DataFrame:
@@ -40,13 +42,18 @@ def answer_searches(tags: DataFrame, searches: DataFrame, now: datetime) -> Data
         rows = rows.where(F.col("datetime") >= F.lit(end - timedelta(hours=hours)))
 
     age = F.ceil((F.unix_micros(F.lit(end)) - F.unix_micros("datetime")) / (HOUR * 1_000_000))
-    matched = _with_matched_clauses(rows, clauses).where(F.col("matched") != "")
-    combinations = _counted(matched.withColumn("answer", F.struct("matched", age.alias("age"))))
-    offered = combinations.select("*", F.inline("answers")).withColumn("clause", F.explode(F.split("matched", ",")))
-    answered = clauses.joined_to(offered, ["clause"]).where(F.col("age") <= F.col("hours"))
+    with bounded_tasks(rows):
+        matched = _with_matched_clauses(rows, clauses).where(F.col("matched") != "")
+        kinds, kind_sets = _counted(matched.withColumn("age", _rounded_to_span(age, clauses)))
+        offered = kinds.withColumn("clause", F.explode(F.split("matched", ",")))
+        answered = clauses.joined_to(offered, ["clause"]).where(F.col("age") <= F.col("hours"))
+        answers = JoinSide(answered.select("kind", "search_id", *_SUMS).distinct(), keep=save_table)
+        held = kind_sets.select("set_no", "posts", F.explode("kinds").alias("kind"))
+        reached = answers.joined_to(held, ["kind"]).select("set_no", "search_id", "posts").distinct()
+        posts = save_table(reached.groupBy("search_id").agg(F.sum("posts").alias("posts")))
     nothing = {"hits": F.lit(0), "posts": F.lit(0), "total": F.lit(0.0), "scored": F.lit(0)}
     unanswered = searches.select("search_id").withColumns(nothing)
-    by_search = union_all([unanswered, answered.select("search_id", "answers", *_SUMS).distinct()]).groupBy("search_id")
+    by_search = union_all([unanswered, answers.rows, posts]).groupBy("search_id")
     counts = [F.sum(name).alias(name) for name in ("hits", "posts")]
     return by_search.agg(*counts, mean("total", "scored").alias("mean_sentiment"))
 
@@ -105,15 +112,25 @@ def _with_matched_clauses(rows: DataFrame, clauses: JoinSide) -> DataFrame:
     return rows.withColumn("matched", F.concat_ws(",", *keys))
 
 
-def _counted(rows: DataFrame) -> DataFrame:
-    """The ``_SUMS`` by list of ``answers``: rows under their own, and posts under those of all their rows."""
-    per_post = checkpoint(
-        rows.groupBy("tweetid", "answer.matched", "answer.age").agg(
-            F.count("*").alias("hits"), F.sum("sentiment").alias("total"), F.count("sentiment").alias("scored")
+def _rounded_to_span(age: Column, clauses: JoinSide) -> Column:
+    """The shortest span that covers an age. No search tells the two apart."""
+    spans = [hours for hours, in clauses.rows.select("hours").distinct().limit(MAX_LISTED_SPANS + 1).collect()]
+    if len(spans) > MAX_LISTED_SPANS:
+        return age
+    return F.coalesce(*[F.when(age <= hours, hours) for hours in sorted(spans)], age)
+
+
+def _counted(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``_SUMS`` of each ``kind`` of row, and the number of ``posts`` with each set of ``kinds``."""
+    kind = F.xxhash64("matched", "age")
+    with Scratch(rows.sparkSession, "searches") as scratch:
+        per_post = scratch.table(
+            rows.groupBy("tweetid", "matched", "age").agg(
+                F.count("*").alias("hits"), F.sum("sentiment").alias("total"), F.count("sentiment").alias("scored")
+            )
         )
-    )
-    answer = F.struct("matched", "age")
-    of_rows = per_post.select(F.array(answer).alias("answers"), "hits", "total", "scored")
-    of_posts = per_post.groupBy("tweetid").agg(F.sort_array(F.collect_list(answer)).alias("answers"))
-    both = union_all([of_rows, of_posts.select("answers", F.lit(1).alias("posts"))])
-    return both.groupBy("answers").agg(*[F.sum(name).alias(name) for name in _SUMS])
+        kinds = per_post.groupBy("matched", "age").agg(*[F.sum(name).alias(name) for name in _SUMS])
+        of_posts = per_post.groupBy("tweetid").agg(F.sort_array(F.collect_list(kind)).alias("kinds"))
+        sets = of_posts.groupBy("kinds").agg(F.count("*").alias("posts"))
+        sets = sets.withColumn("set_no", F.monotonically_increasing_id())
+        return save_table(kinds.withColumn("kind", kind)), save_table(sets)

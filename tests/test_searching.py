@@ -2,19 +2,21 @@
 
 import random
 import re
+from datetime import timedelta
 from fnmatch import translate
 
 import pytest
 from pyspark.sql import functions as F
 
+from tenorline import schemas
 from tenorline.functions.times import TimeRange
-from tenorline.operators import paging, patterns
+from tenorline.operators import paging, patterns, saved_searches
 from tenorline.operators.paging import Cursor, fetch_page
 from tenorline.operators.ranking import numbered
 from tenorline.runtime import session_settings
 from tenorline.sources.store import Store
 from tests.samples import steady_tags
-from tests.support import at, records_read, rows_of, table
+from tests.support import at, records_read, rows_of, table, task_metrics
 
 MARCH = TimeRange(at("2024-03-01"), at("2024-03-31"))
 
@@ -82,3 +84,23 @@ def test_patterns_meet_only_values_of_their_own_field_also_when_salted(spark, as
     values = table(spark, [(field, f"word{n}") for field in "ab" for n in range(30)], "field string, value string")
     asked = table(spark, [("a", "*rd2*"), ("b", "word7"), ("c", "*")], "field string, pattern string")
     assert rows_of(patterns.match_patterns(values, asked, ["field"]).groupBy("field").count()) == [("a", 11), ("b", 1)]
+
+
+@pytest.mark.parametrize("listed_spans", [64, 0], ids=["by_span", "by_hour"])
+def test_posts_that_match_many_searches_are_shuffled_in_few_bytes(spark, monkeypatch, listed_spans):
+    monkeypatch.setattr(saved_searches, "MAX_LISTED_SPANS", listed_spans, raising=False)
+    chance, now, found = random.Random(5), at("2024-03-14 12:00"), []
+    posts = [(chance.sample(range(60), 20), chance.randrange(30)) for _ in range(500)]
+    rows = [
+        (f"t{tag}", str(post), 0, now - timedelta(hours=age), "ann", "", 0.5)
+        for post, (tags, age) in enumerate(posts)
+        for tag in tags
+    ]
+    asked = [(chance.sample(range(60), 2), chance.choice([6, 24])) for _ in range(60)]
+    searches = [(n, f"tag:t{a} OR tag:t{b}", span) for n, ((a, b), span) in enumerate(asked)]
+    given = table(spark, rows, schemas.TAGS), table(spark, searches, schemas.SAVED_SEARCHES)
+    tasks = task_metrics(spark, lambda: found.extend(rows_of(saved_searches.answer_searches(*given, now))))
+
+    hits = [[len({*tags} & {*wanted}) for tags, age in posts if age <= span] for wanted, span in asked]
+    assert sorted(found) == [(n, sum(own), sum(map(bool, own)), 0.5) for n, own in enumerate(hits)]
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks) < 110 * len(rows)
