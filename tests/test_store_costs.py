@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tenorline import schemas
 from tenorline.operators.scoring import LexiconScorer
+from tenorline.plans import live
 from tenorline.runtime import Scratch, save_table, session_settings, shuffle_partitions
 from tenorline.sources import keyed, probing
 from tenorline.sources.buckets import BUCKETS, BucketedSnapshots
@@ -19,7 +20,7 @@ from tenorline.streaming.consumer import FeedConsumer
 from tenorline.streaming.job import StreamingJob
 from tenorline.streaming.replay import replay_in_batches
 from tests.samples import LEXICON, numbered, steady_tags
-from tests.support import at, bytes_in, plan_of, records_read, records_shuffled, rows_of, table
+from tests.support import at, bytes_in, plan_of, records_read, records_shuffled, rows_of, table, write_tables
 
 
 def shuffles_above(plan, scan):
@@ -225,3 +226,9 @@ def test_the_first_rows_of_a_table_are_shuffled_once(spark, tmp_path):
     with session_settings(spark, {BUCKETS: str(shuffle_partitions(spark))}):
         assert records_shuffled(spark, lambda: tags.upsert(rows)) == 3000
     assert rows_of(tags.read(), *rows.columns) == rows_of(rows)
+
+
+def test_the_replay_of_the_panels_lands_a_batch_in_a_file_per_core(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", scored_lines=numbered(["a line"] * 1000))
+    live.replay_live_panels(spark, data_dir, batches=1, out=str(tmp_path / "out"))
+    assert len(list((tmp_path / "out" / "landing").rglob("*.parquet"))) == spark.sparkContext.defaultParallelism
