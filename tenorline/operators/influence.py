@@ -86,7 +86,9 @@ class _Walk:
             hot, on = None, ["src"]
         else:
             pooled, on = scatter(pooled, ["src"], hot), ["src", SALT]
-        tasks = min(shuffle_partitions(spark), math.ceil(size["links"] / _MIN_LINKS_PER_TASK))
+        # Every task of every step reports to the driver, so tasks outnumber cores only if the links need it.
+        cores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        tasks = min(cores, math.ceil(size["links"] / _MIN_LINKS_PER_TASK))
         tasks = max(tasks, math.ceil(size["links"] / _MAX_LINKS_PER_TASK))
         # Re-planning after every shuffle would cost more than the steps, and would undo the
         # partitioning that lets the links stay where they are.

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenorline import runtime
+from tenorline.operators import influence
 from tenorline.operators.graph import TableGraph
 from tenorline.runtime import SHUFFLE_PARTITIONS, session_settings
 from tenorline.sources.graph_store import GraphStore
@@ -41,3 +42,12 @@ def test_no_task_loads_most_of_a_labels_vertices(spark, tmp_path, tables, larges
     stored, settings = GraphStore(spark, str(tmp_path)), spark.conf.getAll
     assert largest_task(lambda: stored.load_vertices(tables)) < 0.75 * POSTS
     assert stored.vertices("sentence").count() == POSTS and spark.conf.getAll == settings
+
+
+def test_a_step_of_page_rank_takes_a_task_per_core_however_many_shuffle_partitions(spark, monkeypatch):
+    monkeypatch.setattr(influence, "_MIN_LINKS_PER_TASK", 1)
+    ring = spark.range(300).select(F.col("id").cast("string"), ((F.col("id") + 1) % 300).cast("string"))
+    links, cores = ring.toDF("src", "dst"), spark.sparkContext.defaultParallelism
+    seeds = links.select(F.col("src").alias("userid"), F.lit(1).alias("weight"))
+    with session_settings(spark, {SHUFFLE_PARTITIONS: str(5 * cores)}), influence._Walk.over(links, seeds) as walk:
+        assert walk.advance(walk.start(), 2).rdd.getNumPartitions() == cores
