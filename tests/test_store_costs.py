@@ -232,3 +232,17 @@ def test_the_replay_of_the_panels_lands_a_batch_in_a_file_per_core(spark, tmp_pa
     data_dir = write_tables(tmp_path / "data", scored_lines=numbered(["a line"] * 1000))
     live.replay_live_panels(spark, data_dir, batches=1, out=str(tmp_path / "out"))
     assert len(list((tmp_path / "out" / "landing").rglob("*.parquet"))) == spark.sparkContext.defaultParallelism
+
+
+def test_a_large_batch_meets_the_stored_rows_in_one_shuffle(spark, tmp_path, as_if_large):
+    def of_one_post(first, end):
+        rows = steady_tags(spark, first, end).withColumn("tag", F.col("tweetid"))
+        return rows.withColumns({"tweetid": F.lit("1"), "datetime": F.lit(at("2024-03-14"))})
+
+    tags, found = KeyedTable(spark, str(tmp_path), TAG_TABLE), []
+    tags.replace(of_one_post(0, 1000))
+    tags.delete(of_one_post(990, 1000))
+    batch = of_one_post(900, 3000).withColumn("version", F.lit(1))
+    with Scratch(spark, "test") as scratch:
+        assert records_shuffled(spark, lambda: found.append(tags.changes(batch, scratch))) < 1.1 * (1000 + 2100)
+        assert rows_of(found[0].agg(F.count("before"), F.sum("after.version"))) == [(90, 2100)]
