@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenorline import runtime
-from tenorline.operators import influence
+from tenorline.operators import influence, traversals
 from tenorline.operators.graph import TableGraph
 from tenorline.runtime import SHUFFLE_PARTITIONS, session_settings
 from tenorline.sources.graph_store import GraphStore
@@ -51,3 +51,7 @@ def test_a_step_of_page_rank_takes_a_task_per_core_however_many_shuffle_partitio
     seeds = links.select(F.col("src").alias("userid"), F.lit(1).alias("weight"))
     with session_settings(spark, {SHUFFLE_PARTITIONS: str(5 * cores)}), influence._Walk.over(links, seeds) as walk:
         assert walk.advance(walk.start(), 2).rdd.getNumPartitions() == cores
+
+
+def test_no_task_checks_most_of_a_graph(tables, largest_task):
+    assert largest_task(lambda: traversals.integrity_problems(tables).collect()) < POSTS
