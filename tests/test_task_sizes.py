@@ -55,3 +55,9 @@ def test_a_step_of_page_rank_takes_a_task_per_core_however_many_shuffle_partitio
 
 def test_no_task_checks_most_of_a_graph(tables, largest_task):
     assert largest_task(lambda: traversals.integrity_problems(tables).collect()) < POSTS
+
+
+def test_no_task_loads_most_of_a_labels_edges(spark, tmp_path, tables, largest_task):
+    stored = GraphStore(spark, str(tmp_path))
+    assert largest_task(lambda: stored.load_edges(tables)) < 0.75 * POSTS
+    assert stored.edges("containstag").count() == POSTS
