@@ -61,3 +61,10 @@ def test_no_task_loads_most_of_a_labels_edges(spark, tmp_path, tables, largest_t
     stored = GraphStore(spark, str(tmp_path))
     assert largest_task(lambda: stored.load_edges(tables)) < 0.75 * POSTS
     assert stored.edges("containstag").count() == POSTS
+
+
+def test_no_task_clusters_most_of_a_label(spark, tmp_path, tables, largest_task):
+    stored = GraphStore(spark, str(tmp_path))
+    stored.load_edges(tables)
+    assert largest_task(stored.index) < 0.75 * POSTS
+    assert stored.edges_near("tweeted", "dst", ["tweet:7"]).where("dst = 'tweet:7'").count() == 1
