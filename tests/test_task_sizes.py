@@ -1,29 +1,39 @@
 """The graph's jobs meet larger tables with more tasks, not with larger ones."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from tenorline import runtime
 from tenorline.operators import influence, traversals
 from tenorline.operators.graph import TableGraph
+from tenorline.plans import graph
 from tenorline.runtime import SHUFFLE_PARTITIONS, session_settings
+from tenorline.sources.dataset import Dataset
 from tenorline.sources.graph_store import GraphStore
 from tests.samples import steady_tags
-from tests.support import task_metrics
+from tests.support import task_metrics, write_tables
 
 POSTS = 20_000
 MIN_PARTITION_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 @pytest.fixture(scope="module")
-def tables(spark, tmp_path_factory):
+def folder(tmp_path_factory):
+    return Path(write_tables(tmp_path_factory.mktemp("tables")))
+
+
+@pytest.fixture(scope="module")
+def tables(spark, folder):
     """Posts of one sentence and one tag each."""
-    folder, tags = tmp_path_factory.mktemp("tables"), steady_tags(spark, 0, POSTS)
+    tags = steady_tags(spark, 0, POSTS)
     texts = dict.fromkeys(["sentence", "reply_to", "mentions", "retweet"], F.lit(""))
     sentences = tags.withColumnsRenamed({"tweetid": "tweet_id", "userid": "user_id"}).withColumns(texts)
     for name, rows in (("sentences", sentences), ("tags", tags)):
-        rows.repartition(8).write.parquet(str(folder / name))
-    return TableGraph(spark.read.parquet(str(folder / "sentences")), spark.read.parquet(str(folder / "tags")))
+        rows.repartition(8).write.parquet(str(folder / f"stored_{name}.parquet"), mode="overwrite")
+    data = Dataset(spark, str(folder))
+    return TableGraph(data.sentences.read(), data.tags.read())
 
 
 @pytest.fixture
@@ -68,3 +78,9 @@ def test_no_task_clusters_most_of_a_label(spark, tmp_path, tables, largest_task)
     stored.load_edges(tables)
     assert largest_task(stored.index) < 0.75 * POSTS
     assert stored.edges_near("tweeted", "dst", ["tweet:7"]).where("dst = 'tweet:7'").count() == 1
+
+
+def test_no_task_walks_most_of_a_stored_graph(spark, folder, tables, largest_task):
+    walks, found = {"posts": traversals.Walk("user", ["out tweeted"])}, []
+    assert largest_task(lambda: found.append(graph.walk_stored_graph(spark, str(folder), walks).count())) < 0.75 * POSTS
+    assert found == [POSTS]
