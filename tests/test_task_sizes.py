@@ -84,3 +84,10 @@ def test_no_task_walks_most_of_a_stored_graph(spark, folder, tables, largest_tas
     walks, found = {"posts": traversals.Walk("user", ["out tweeted"])}, []
     assert largest_task(lambda: found.append(graph.walk_stored_graph(spark, str(folder), walks).count())) < 0.75 * POSTS
     assert found == [POSTS]
+
+
+def test_no_task_merges_most_of_a_graph(spark, tmp_path, tables, largest_task):
+    stored = GraphStore(spark, str(tmp_path))
+    stored.load_vertices(tables)
+    assert largest_task(lambda: stored.merge(tables)) < POSTS
+    assert stored.edges("containstag").count() == POSTS
