@@ -108,11 +108,12 @@ def replay_changes(stored: DataFrame, replayed: DataFrame) -> DataFrame:
     values = [name for name in stored.columns if name not in key]
     copies = replayed.select(key[:-1]).distinct().withColumn("came_back", F.lit(True))
     new = replayed.select(*key, F.struct(*values).alias("new"))
-    paired = stored.join(new, key, "left").join(copies, key[:-1], "left")
+    paired = stored.join(new, key, "left")
     differing = F.array_compact(
         F.array(*[F.when(~F.col(name).eqNullSafe(F.col("new")[name]), name) for name in values])
     )
     found = F.col("new").isNotNull()
-    change = F.when(F.col("came_back").isNull(), "lost").when(~found, "moved").when(F.size(differing) > 0, "altered")
-    report = paired.select(*key, change.alias("change"), F.when(found, differing).alias("columns"))
-    return report.where(F.col("change").isNotNull())
+    # Most rows come back as they were, and need not be shuffled again to meet their post's copy.
+    changed = paired.where(~found | (F.size(differing) > 0)).select(*key, F.when(found, differing).alias("columns"))
+    change = F.when(F.col("came_back").isNull(), "lost").when(F.col("columns").isNull(), "moved").otherwise("altered")
+    return changed.join(copies, key[:-1], "left").select(*key, change.alias("change"), "columns")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenorline import schemas
+from tenorline.operators import upkeep
 from tenorline.operators.scoring import LexiconScorer
 from tenorline.plans import live
 from tenorline.runtime import Scratch, save_table, session_settings, shuffle_partitions
@@ -246,3 +247,13 @@ def test_a_large_batch_meets_the_stored_rows_in_one_shuffle(spark, tmp_path, as_
     with Scratch(spark, "test") as scratch:
         assert records_shuffled(spark, lambda: found.append(tags.changes(batch, scratch))) < 1.1 * (1000 + 2100)
         assert rows_of(found[0].agg(F.count("before"), F.sum("after.version"))) == [(90, 2100)]
+
+
+def test_the_rows_that_a_replay_left_alone_are_shuffled_once(spark):
+    stored = steady_tags(spark, 0, 1000).withColumnsRenamed({"tweetid": "tweet_id", "userid": "user_id"})
+    stored, found = save_table(stored), []
+    replayed = stored.where("tweet_id != '1'").withColumn("tag", F.expr("if(tweet_id = '2', '', tag)"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        changes = upkeep.replay_changes(stored, replayed)
+        assert records_shuffled(spark, lambda: found.extend(rows_of(changes, "tweet_id", "change", "columns"))) < 3100
+    assert found == [("1", "lost", None), ("2", "altered", ["tag"])]
