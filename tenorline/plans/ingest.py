@@ -11,6 +11,7 @@ from tenorline.operators.frames import union_all
 from tenorline.operators.posts import POST_FIELDS
 from tenorline.operators.rows import with_tag_counts
 from tenorline.runtime import run_together, save_table, scratch_folder, spread
+from tenorline.sources.buckets import sized_for
 from tenorline.sources.dataset import Dataset
 from tenorline.sources.exports import export_lines
 from tenorline.sources.snapshots import Snapshots
@@ -109,10 +110,12 @@ def ingest_with_ledger(
     the upserts reach ``max_growth`` of the days that they touch, and their files are removed.
     """
     data, out = Dataset(spark, data_dir), out or scratch_folder(spark, "ledger")
-    store = Store(spark, f"{out}/store", keep_retired=0).load_once(data.sentences.read(), data.tags.read())
-    ledger = Ledger(store, store.register_views())
-    consumer = LineConsumer(store, views=[ledger], max_growth=max_growth)
-    replay_in_batches(consumer, data.scored_lines.read(), f"{out}/landing", batches)
+    sentences, tags, archive = data.sentences.read(), data.tags.read(), data.scored_lines.read()
+    with sized_for(sentences, tags, archive):
+        store = Store(spark, f"{out}/store", keep_retired=0).load_once(sentences, tags)
+        ledger = Ledger(store, store.register_views())
+        consumer = LineConsumer(store, views=[ledger], max_growth=max_growth)
+        replay_in_batches(consumer, archive, f"{out}/landing", batches)
     return ledger.read()
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenorline.plans.defaults import LOCATION, SPAN, TAG, WATCHED_SEARCH, WATCHED_TAGS
 from tenorline.runtime import scratch_folder
+from tenorline.sources.buckets import sized_for
 from tenorline.sources.dataset import Dataset
 from tenorline.sources.graph_store import GraphStore
 from tenorline.sources.store import DEFAULT_NAMESPACE, Store
@@ -53,9 +54,11 @@ def replay_live_panels(
 ) -> DataFrame:
     """Replay the lines onto the stored tags in equal batches; returns the panels as they stood after each."""
     data, out = Dataset(spark, data_dir), out or scratch_folder(spark, "replay")
-    store = Store(spark, f"{out}/store").load_once(None, data.tags.read())
-    view = LivePanels(store, span, search_text, keep=None)
-    replay_in_batches(LineConsumer(store, views=[view]), data.scored_lines.read(), f"{out}/landing", batches)
+    tags, lines = data.tags.read(), data.scored_lines.read()
+    with sized_for(tags, lines):
+        store = Store(spark, f"{out}/store").load_once(None, tags)
+        view = LivePanels(store, span, search_text, keep=None)
+        replay_in_batches(LineConsumer(store, views=[view]), lines, f"{out}/landing", batches)
     return view.history()
 
 

@@ -3,7 +3,7 @@
 import math
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
@@ -15,7 +15,7 @@ from tenorline.functions import search
 from tenorline.functions.times import DAY, Span, TimeRange, floor_time
 from tenorline.operators import panels
 from tenorline.operators.frames import union_all
-from tenorline.runtime import measured, run_together
+from tenorline.runtime import measured, run_together, staged
 from tenorline.sources.snapshots import Note, Snapshots
 from tenorline.sources.store import Store
 from tenorline.streaming.incremental import LeadingRows, RunningTotals
@@ -100,12 +100,16 @@ class LivePanels(StoreView):
         if new.start > old.end or self._slot_seconds(now) != self._slot_seconds(state["now"]):
             return None
         sides = F.array(*[F.struct(F.lit(sign), F.col(side).alias("row")) for side, sign in _SIDES.items()])
+        is_hit = new.holds(F.col("datetime")) & search.from_search_box(self._search_text)
+        # An overwrite can move a row into or out of a search for locations, so that one needs every key's change.
+        by_key = search.narrows_by(self._search_text, schemas.TAG_KEY)
+        changes = batch.tag_changes_among(is_hit) if by_key else batch.tag_changes
         written = (
-            batch.tag_changes.select(*schemas.TAG_KEY, F.inline(sides).alias("sign", "row"))
+            changes.select(*schemas.TAG_KEY, F.inline(sides).alias("sign", "row"))
             .where(F.col("row").isNotNull())
             .select(*schemas.TAG_KEY, "row.location", "row.sentiment", "sign")
         )
-        parts = [written.where(new.holds(F.col("datetime")) & search.from_search_box(self._search_text))]
+        parts = [written.where(is_hit)]
         if new != old:
             parts.append(self._hits(TimeRange(old.start, new.start - _INSTANT), sign=-1))
             parts.append(self._hits(TimeRange(old.end + _INSTANT, new.end)))
@@ -121,7 +125,7 @@ class LivePanels(StoreView):
         slots.update(self._per_slot(signed, now))
 
         def followed(rows: LeadingRows, name: str) -> Note:
-            return rows.update(state[name], signed, count, lambda: self._filled(rows, +slots, now))
+            return rows.update(state[name], signed, count, lambda: self._filled(rows, +slots, now, self._hits))
 
         totals, oldest, newest = run_together(
             self._spark,
@@ -132,14 +136,18 @@ class LivePanels(StoreView):
         return {"slots": sorted((+slots).items()), "totals": totals, "oldest": oldest, "newest": newest}
 
     def _recounted(self, now: int) -> Note:
-        hits = self._hits(self._period(now))
-        slots = self._per_slot(hits, now)
-        totals, oldest, newest = run_together(
-            self._spark,
-            lambda: self._totals.start(hits),
-            lambda: self._filled(self._oldest, slots, now),
-            lambda: self._filled(self._newest, slots, now),
-        )
+        with staged(self._hits(self._period(now))) as hits:
+
+            def hits_in(period: TimeRange) -> DataFrame:
+                return hits.where(period.holds(F.col("datetime")))
+
+            slots = self._per_slot(hits, now)
+            totals, oldest, newest = run_together(
+                self._spark,
+                lambda: self._totals.start(hits),
+                lambda: self._filled(self._oldest, slots, now, hits_in),
+                lambda: self._filled(self._newest, slots, now, hits_in),
+            )
         return {"slots": sorted(slots.items()), "totals": totals, "oldest": oldest, "newest": newest}
 
     def _slot_seconds(self, now: int) -> int:
@@ -151,7 +159,9 @@ class LivePanels(StoreView):
         slot = F.unix_seconds(floor_time(F.col("datetime"), self._slot_seconds(now)))
         return dict(signed.groupBy(slot).agg(F.sum("sign")).collect())
 
-    def _filled(self, rows: LeadingRows, slots: dict[int, int], now: int) -> Note:
+    def _filled(
+        self, rows: LeadingRows, slots: dict[int, int], now: int, hits_in: Callable[[TimeRange], DataFrame]
+    ) -> Note:
         """Start a list from just the slots that hold its rows."""
         period, count = self._period(now), 0
         for slot, hits in sorted(slots.items(), reverse=rows.descending):
@@ -161,7 +171,7 @@ class LivePanels(StoreView):
                 end = min(start + timedelta(seconds=self._slot_seconds(now)) - _INSTANT, period.end)
                 period = TimeRange(start, period.end) if rows.descending else TimeRange(period.start, end)
                 break
-        return rows.start(self._hits(period), count)
+        return rows.start(hits_in(period), count)
 
     def _publish(self, state: Note, now: int, batch: int) -> None:
         period = self._period(now)

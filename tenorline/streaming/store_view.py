@@ -5,7 +5,7 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tenorline.operators.lines import accepted
@@ -47,6 +47,12 @@ class Batch:
     def tag_changes(self) -> DataFrame:
         return self.store.tags.changes(arriving_tags(self.posts), self.scratch)
 
+    def tag_changes_among(self, keys: Column) -> DataFrame:
+        """The ``tag_changes`` that meet a condition on key columns. Other keys are not looked up for them."""
+        if "tag_changes" in vars(self):
+            return self.tag_changes.where(keys)
+        return self.store.tags.changes(arriving_tags(self.posts), self.scratch, keys)
+
 
 class StoreView(ABC):
     """A result that follows a store's batches. It needs no stream, and no copy of past keys, of its own."""

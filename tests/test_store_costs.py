@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenorline import schemas
+from tenorline.functions.times import TimeRange
 from tenorline.operators import upkeep
 from tenorline.operators.scoring import LexiconScorer
-from tenorline.plans import live
+from tenorline.plans import ingest, live
 from tenorline.runtime import Scratch, save_table, session_settings, shuffle_partitions
 from tenorline.sources import keyed, probing
 from tenorline.sources.buckets import BUCKETS, BucketedSnapshots
@@ -21,7 +22,17 @@ from tenorline.streaming.consumer import FeedConsumer
 from tenorline.streaming.job import StreamingJob
 from tenorline.streaming.replay import replay_in_batches
 from tests.samples import LEXICON, numbered, steady_tags
-from tests.support import at, bytes_in, plan_of, records_read, records_shuffled, rows_of, table, write_tables
+from tests.support import (
+    at,
+    bytes_in,
+    plan_of,
+    records_read,
+    records_shuffled,
+    rows_of,
+    table,
+    task_metrics,
+    write_tables,
+)
 
 
 def shuffles_above(plan, scan):
@@ -257,3 +268,36 @@ def test_the_rows_that_a_replay_left_alone_are_shuffled_once(spark):
         changes = upkeep.replay_changes(stored, replayed)
         assert records_shuffled(spark, lambda: found.extend(rows_of(changes, "tweet_id", "change", "columns"))) < 3100
     assert found == [("1", "lost", None), ("2", "altered", ["tag"])]
+
+
+def test_an_hour_is_read_without_its_whole_day_whatever_the_sessions_time_encoding(spark, tmp_path):
+    tags, encoding = KeyedTable(spark, str(tmp_path), TAG_TABLE), "spark.sql.parquet.outputTimestampType"
+    with session_settings(spark, {BUCKETS: "1", encoding: "INT96"}):
+        tags.replace(steady_tags(spark, 0, 86_400, seconds_apart=1))
+        tags.upsert(steady_tags(spark, 86_400, 172_800, seconds_apart=1).coalesce(1))
+        assert spark.conf.get(encoding) == "INT96"
+    for day in ("2024-03-14", "2024-03-15"):
+        hour = tags.read(TimeRange(at(f"{day} 01:00:00"), at(f"{day} 01:59:59")))
+        assert records_read(spark, hour.count) < 86_400 / 3 and hour.count() == 3600
+
+
+def test_a_compaction_shares_out_large_files_that_lie_among_many_tiny_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tenorline.runtime.TASK_FILE_BYTES", 64 << 10)
+    tags = KeyedTable(spark, str(tmp_path), TAG_TABLE)
+    tags.replace(steady_tags(spark, 0, 10))
+    tags.upsert(steady_tags(spark, 0, 40_000, seconds_apart=1).repartition(4))
+    tags.upsert(steady_tags(spark, -30, 0, seconds_apart=86_400))
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "4"}):
+        assert max(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, tags.compact)) <= 20_000
+    assert tags.read().count() == 40_030
+
+
+@pytest.mark.parametrize("job", [live.replay_live_panels, ingest.ingest_with_ledger])
+def test_a_replay_meets_a_larger_input_with_more_buckets(spark, tmp_path, monkeypatch, job):
+    data_dir, cores = write_tables(tmp_path / "data"), spark.sparkContext.defaultParallelism
+    steady_tags(spark, 0, 5000).write.parquet(f"{data_dir}/stored_tags.parquet", mode="overwrite")
+    size = bytes_in(f"{data_dir}/stored_tags.parquet")
+    monkeypatch.setattr("tenorline.sources.buckets.BUCKET_INPUT_BYTES", size // (2 * cores), raising=False)
+    job(spark, data_dir, batches=1, out=str(tmp_path / "out"))
+    assert len(buckets_on_disk(Store(spark, str(tmp_path / "out" / "store")).tags.path)) >= 2 * cores
+    assert spark.conf.get(BUCKETS, None) is None

@@ -20,7 +20,17 @@ from tenorline.streaming.ledger import Ledger
 from tenorline.streaming.live_histogram import LiveHistogram
 from tenorline.streaming.live_panels import LivePanels
 from tests.samples import BAD_LINES, line, numbered, steady_tags
-from tests.support import assert_matches_sql, assert_same_rows, at, bytes_in, records_read, rows_of, table, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    bytes_in,
+    records_read,
+    records_shuffled,
+    rows_of,
+    table,
+    write_tables,
+)
 
 MIDNIGHT = at("2024-03-14")
 
@@ -72,6 +82,19 @@ def test_the_panels_equal_a_recount_after_overwrites_moves_and_restarts(spark, t
     assert len(recounts) == 1
 
 
+def test_the_panels_of_a_search_for_tags_equal_a_recount_and_shuffle_no_other_tags(spark, tmp_path, recounts):
+    store, searched = Store(spark, str(tmp_path)), "tag:word1 OR tag:word2*"
+    view = LivePanels(store, "2h", searched)
+    consumer = LineConsumer(store, views=[view])
+    consumer.write_batch(frame(spark, delivery(0, 130)), 0)
+    # A made-up post with 10,000 tags that the search does not ask for.
+    others = line(99, "ann", " ".join(f"other{n}" for n in range(10_000)) + "@@^^1", clock(150))
+    batch = frame(spark, delivery(1, 185) + numbered([others], 5000, clock(185)))
+    assert records_shuffled(spark, lambda: consumer.write_batch(batch, 1)) < 5000
+    assert_recounted(view, store, 185, "2h", searched)
+    assert len(recounts) == 1
+
+
 def test_the_panels_are_recounted_when_their_state_cannot_be_trusted(spark, tmp_path, recounts):
     store = Store(spark, str(tmp_path))
     view = LivePanels(store, "5y")
